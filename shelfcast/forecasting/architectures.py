@@ -1,0 +1,81 @@
+"""The three sequence networks. Arrays are laid out as (window, time step, channel).
+
+A network predicts how far each horizon day's ln(1 + sales) lies from the window's recent level.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from shelfcast.columns import HORIZON, WEEK
+from shelfcast.forecasting.layers import Pass, Signal
+
+DILATIONS = (1, 2, 4, 8, 16)
+
+# Rows and columns of each embedding table. Larger vocabularies share rows, so a network's size is fixed.
+EMBEDDING_ROWS, EMBEDDING_WIDTH = 1024, 4
+
+
+class Batch(NamedTuple):
+    """Network input. The first channel of ``history`` is sales; ``codes`` has a column per static feature."""
+
+    history: np.ndarray
+    future: np.ndarray
+    codes: np.ndarray
+
+
+def _static_context(net: Pass, batch: Batch) -> Signal:
+    embedded = [
+        net.part(net.embedding(f"static{place}", codes, EMBEDDING_ROWS, EMBEDDING_WIDTH), np.s_[:, None])
+        for place, codes in enumerate(batch.codes.T)
+    ]
+    return net.dropout(net.joined(embedded))
+
+
+def _weekly_states(net: Pass, batch: Batch, width: int) -> list[Signal]:
+    """The recurrent encoder. It reads a week per step, which takes a seventh of the steps of reading days."""
+    windows, days, channels = batch.history.shape
+    weeks = batch.history[:, days % WEEK :].reshape(windows, -1, WEEK * channels)
+    steps, states = net.dense("week", Signal(weeks), width, "tanh"), [Signal(np.zeros((windows, 1, width), weeks.dtype))]
+    for week in range(weeks.shape[1]):
+        states.append(net.gated_step("encoder", net.part(steps, np.s_[:, week : week + 1]), states[-1]))
+    return states[1:]
+
+
+def _all_days_at_once(net: Pass, batch: Batch, summary: list[Signal], width: int) -> Signal:
+    context = net.dense("context", net.joined([*summary, _static_context(net, batch)]), 2 * width)
+    days = net.dense("day", net.joined([net.repeated(context, HORIZON), Signal(batch.future)]), 2 * width)
+    return net.dense("output", net.dropout(days), 1, "linear", gain=0.1)
+
+
+def dilated_convolution(net: Pass, batch: Batch, width: int) -> Signal:
+    """Convolutions of doubling reach, read at the last day and by attention over all days."""
+    days = net.dense("input", Signal(batch.history), width)
+    for dilation in DILATIONS:
+        days = net.dilated_convolution(f"convolution{dilation}", days, dilation)
+    latest = net.part(days, np.s_[:, -1:])
+    return _all_days_at_once(net, batch, [latest, net.attention("attention", latest, days)], width)
+
+
+def one_shot_recurrent(net: Pass, batch: Batch, width: int) -> Signal:
+    """A recurrent encoder with attention, whose summary yields all horizon days together."""
+    states = _weekly_states(net, batch, width)
+    return _all_days_at_once(net, batch, [states[-1], net.attention("attention", states[-1], net.joined(states, 1))], width)
+
+
+def attention_encoder_decoder(net: Pass, batch: Batch, width: int) -> Signal:
+    """A recurrent decoder that attends to the encoded history and is fed its own last prediction."""
+    states, static = _weekly_states(net, batch, width), _static_context(net, batch)
+    memory, state, outputs = net.joined(states, 1), states[-1], [Signal(batch.history[:, -1:, :1])]
+    for day in range(HORIZON):
+        state = net.gated_step("decoder", net.joined([outputs[-1], Signal(batch.future[:, day : day + 1]), static]), state)
+        hidden = net.dense("day", net.joined([state, net.attention("attention", state, memory)]), 2 * width)
+        outputs.append(net.dense("output", net.dropout(hidden), 1, "linear", gain=0.1))
+    return net.joined(outputs[1:], 1)
+
+
+ARCHITECTURES = {
+    "cnn": dilated_convolution,
+    "seq2seq": attention_encoder_decoder,
+    "multi-step-seq2seq": one_shot_recurrent,
+}

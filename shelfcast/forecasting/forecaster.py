@@ -1,0 +1,53 @@
+"""What training and prediction expect of a kind of model."""
+
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.forecasting.settings import Settings
+
+# Beyond this a logarithm of sales would turn into an infinity.
+_LARGEST_LOG = 700.0
+
+
+class Forecaster(ABC):
+    """A kind of model. What it has learned is one vector of weights, whose size does not grow with the data.
+
+    All kinds predict ln(1 + sales), where least squares is least RMSLE.
+    """
+
+    # The arrays of a window that the model reads besides sales.
+    features: Sequence[str]
+
+    def __init__(self, settings: Settings):
+        self.settings = settings
+
+    @abstractmethod
+    def inputs(self, windows: DataFrame) -> DataFrame:
+        """``windows`` in the form that every epoch reads. The column ``split`` is kept."""
+
+    @abstractmethod
+    def initial_weights(self) -> np.ndarray:
+        """The weights before any training."""
+
+    @abstractmethod
+    def train_epoch(self, inputs: DataFrame, weights: np.ndarray, epoch: int, lr: float) -> np.ndarray:
+        """The weights after one more pass over all of ``inputs``."""
+
+    @abstractmethod
+    def predict(self, inputs: DataFrame, weights: np.ndarray) -> DataFrame:
+        """One row per window and ``horizon_day``, with its ``target`` and ``prediction``."""
+
+
+def clamped(log_sales: Column) -> Column:
+    """A predicted logarithm, kept to the range that stands for finite sales of 0 or more."""
+    return F.least(F.greatest(log_sales, F.lit(0.0)), F.lit(_LARGEST_LOG))
+
+
+def constant_array(values: np.ndarray) -> Column:
+    """An array literal that reaches Spark in one piece rather than as one call per element."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")

@@ -1,0 +1,128 @@
+"""The layers that the sequence networks are made of. They work on one mini-batch inside a Spark task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+import numpy as np
+
+# Each activation with its slope, the latter in terms of the output.
+_ACTIVATIONS = {
+    "linear": (lambda x: x, lambda y: 1),
+    "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
+    "tanh": (np.tanh, lambda y: 1 - y * y),
+    "sigmoid": (lambda x: 0.5 + 0.5 * np.tanh(0.5 * x), lambda y: y * (1 - y)),
+}
+
+
+class Signal:
+    """The values between two layers, and the gradient that flows back to them."""
+
+    def __init__(self, value: np.ndarray, gradient: np.ndarray | None = None):
+        self.value = value
+        self.gradient = np.zeros(value.shape, value.dtype) if gradient is None else gradient
+
+
+class Pass:
+    """One pass of a mini-batch through a network.
+
+    Layers take their weights from the flat vector in order of first use, or draw them if there is none yet.
+    Each notes how to hand a gradient back, and ``backward`` does so in reverse order.
+    """
+
+    def __init__(self, weights: np.ndarray | None, random: np.random.Generator | None = None, dropout: float = 0.0):
+        self.weights = None if weights is None else Signal(weights)
+        self.random, self.dropout_rate = random, dropout
+        self.parameters: dict[str, Signal] = {}
+        self._taken = 0
+        self._returns: list[tuple[Signal, Signal, Any, Callable[[np.ndarray], np.ndarray]]] = []
+
+    def backward(self, output: Signal, gradient: np.ndarray) -> np.ndarray:
+        """The gradient of the weights, given that of the network's output."""
+        output.gradient += gradient
+        for result, source, part, handed_back in reversed(self._returns):
+            source.gradient[part] += handed_back(result.gradient)
+        return self.weights.gradient
+
+    def dense(self, name: str, x: Signal, width: int, activation: str = "relu", gain: float = 1.0) -> Signal:
+        """An affine map of the last axis, followed by an activation."""
+        rows, (activate, slope) = x.value.reshape(-1, x.value.shape[-1]), _ACTIVATIONS[activation]
+        matrix = self._parameter(f"{name}.matrix", (rows.shape[1], width), gain / np.sqrt(rows.shape[1]))
+        bias = self._parameter(f"{name}.bias", (width,), 0.0)
+        affine = self._result(
+            rows @ matrix.value + bias.value,
+            (x, ..., lambda g: (g @ matrix.value.T).reshape(x.value.shape)),
+            (matrix, ..., lambda g: rows.T @ g),
+            (bias, ..., lambda g: g.sum(axis=0)),
+        )
+        y = activate(affine.value).reshape(*x.value.shape[:-1], width)
+        return self._result(y, (affine, ..., lambda g: (g * slope(y)).reshape(-1, width)))
+
+    def embedding(self, name: str, codes: np.ndarray, size: int, width: int) -> Signal:
+        """A learned vector for each code below ``size``."""
+        table, used = self._parameter(name, (size, width), 0.02), np.unique(codes)
+        return self._result(table.value[codes], (table, used, lambda g: (used[:, None] == codes).astype(g.dtype) @ g))
+
+    def dilated_convolution(self, name: str, x: Signal, dilation: int) -> Signal:
+        """A residual, causal convolution of two taps along time. The first ``dilation`` steps have no output."""
+        earlier, later = self.part(x, np.s_[:, :-dilation]), self.part(x, np.s_[:, dilation:])
+        change = self.dense(name, self.joined([earlier, later]), x.value.shape[-1], gain=0.5)
+        return self._result(later.value + change.value, (later, ..., lambda g: g), (change, ..., lambda g: g))
+
+    def gated_step(self, name: str, x: Signal, state: Signal) -> Signal:
+        """One step of a recurrent unit whose gate decides how much of its state a new candidate replaces."""
+        both, width = self.joined([x, state]), state.value.shape[-1]
+        gate, new = self.dense(f"{name}.gate", both, width, "sigmoid"), self.dense(f"{name}.new", both, width, "tanh")
+        return self._result(
+            state.value + gate.value * (new.value - state.value),
+            (gate, ..., lambda g: g * (new.value - state.value)),
+            (new, ..., lambda g: g * gate.value),
+            (state, ..., lambda g: g * (1 - gate.value)),
+        )
+
+    def attention(self, name: str, state: Signal, memory: Signal) -> Signal:
+        """The mean of ``memory`` over time, weighted by how well each step answers a query made from ``state``."""
+        query, keys = self.dense(name, state, memory.value.shape[-1], "linear", gain=0.3), memory.value.swapaxes(1, 2)
+        match = query.value @ keys
+        share = np.exp(match - match.max(axis=-1, keepdims=True))
+        share /= share.sum(axis=-1, keepdims=True)
+        scores = self._result(match, (query, ..., lambda g: g @ memory.value), (memory, ..., lambda g: g.swapaxes(1, 2) * query.value))
+        focus = self._result(share, (scores, ..., lambda g: share * (g - (g * share).sum(axis=-1, keepdims=True))))
+        return self._result(share @ memory.value, (focus, ..., lambda g: g @ keys), (memory, ..., lambda g: share.swapaxes(1, 2) * g))
+
+    def dropout(self, x: Signal) -> Signal:
+        if not self.dropout_rate:
+            return x
+        kept = (self.random.random(x.value.shape) >= self.dropout_rate).astype(x.value.dtype) / (1 - self.dropout_rate)
+        return self._result(x.value * kept, (x, ..., lambda g: g * kept))
+
+    def part(self, x: Signal, where: Any) -> Signal:
+        """A slice, which shares its gradient with the whole."""
+        return Signal(x.value[where], x.gradient[where])
+
+    def repeated(self, x: Signal, steps: int) -> Signal:
+        """A single time step, ``steps`` times over."""
+        return self._result(np.repeat(x.value, steps, axis=1), (x, ..., lambda g: g.sum(axis=1, keepdims=True)))
+
+    def joined(self, parts: Sequence[Signal], axis: int = 2) -> Signal:
+        """``parts`` side by side: as channels or, along axis 1, as time steps."""
+        ends = np.cumsum([part.value.shape[axis] for part in parts])
+        spans = [(*[slice(None)] * axis, slice(end - part.value.shape[axis], end)) for part, end in zip(parts, ends)]
+        returns = [(part, ..., lambda g, span=span: g[span]) for part, span in zip(parts, spans)]
+        return self._result(np.concatenate([part.value for part in parts], axis), *returns)
+
+    def _parameter(self, name: str, shape: tuple[int, ...], spread: float) -> Signal:
+        if name not in self.parameters:
+            span = slice(self._taken, self._taken + int(np.prod(shape)))
+            self._taken = span.stop
+            if self.weights is None:
+                self.parameters[name] = Signal(self.random.normal(0, spread, shape))
+            else:
+                self.parameters[name] = Signal(self.weights.value[span].reshape(shape), self.weights.gradient[span].reshape(shape))
+        return self.parameters[name]
+
+    def _result(self, value: np.ndarray, *returns: tuple[Signal, Any, Callable[[np.ndarray], np.ndarray]]) -> Signal:
+        result = Signal(value)
+        self._returns += [(result, *entry) for entry in returns]
+        return result

@@ -1,0 +1,151 @@
+"""Training the sequence networks across the cluster.
+
+Spark cuts and scales the windows and shards them by series. In an epoch every shard starts from the same
+weights and streams its windows through mini-batch Adam; Spark then averages the shards' weights by their
+window counts (iterative parameter mixing, McDonald, Hall and Mann 2010). Only that average is collected,
+and a lost task is simply repeated.
+"""
+
+import sys
+from collections.abc import Iterator
+from dataclasses import asdict
+from functools import partial
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.columns import CYCLICAL_FEATURES, HORIZON, STATIC_FEATURES
+from shelfcast.forecasting import architectures, layers
+from shelfcast.forecasting.architectures import ARCHITECTURES, EMBEDDING_ROWS, Batch
+from shelfcast.forecasting.data import WINDOW_ID, day_outlook, log_promotions
+from shelfcast.forecasting.forecaster import Forecaster, clamped
+from shelfcast.forecasting.layers import Pass
+from shelfcast.functions.dates import calendar_columns
+from shelfcast.operators.forecast_metrics import forecast_cells
+from shelfcast.plans.series.cache import AVERAGED_FEATURES
+
+# Tasks carry the code of these modules with them, so executors need not have the library installed.
+for _module in (layers, architectures, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
+
+SIDE_CHANNELS = [name for name in AVERAGED_FEATURES if name != "sales"]
+LEVEL_DAYS = 14
+LARGEST_GRADIENT_NORM = 1.0
+_PREDICTION_BATCH = 256
+
+
+class SequenceNetwork(Forecaster):
+    """One of the three networks, over 17 history channels, the known future and six embedded static codes."""
+
+    features = SIDE_CHANNELS
+
+    def inputs(self, windows: DataFrame) -> DataFrame:
+        days = self.settings.timesteps
+        channels = F.concat("sales_hist", *[F.slice(name, 1, days) for name in SIDE_CHANNELS])
+        future = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(HORIZON - 1)), lambda step: F.array(*self._known(step))))
+        # Row 0 of an embedding table stands for values that the dictionary lacks.
+        rows = F.transform("static_cat", lambda code: F.coalesce(code % (EMBEDDING_ROWS - 1) + 1, F.lit(0)))
+        return windows.select(
+            *WINDOW_ID,
+            F.col("sales_target").alias("targets"),
+            channels.cast("array<float>").alias("history"),
+            future.cast("array<float>").alias("future"),
+            rows.alias("codes"),
+        )
+
+    def initial_weights(self) -> np.ndarray:
+        settings, net = self.settings, Pass(None, np.random.default_rng(self.settings.seed))
+        blank = Batch(
+            history=np.zeros((1, settings.timesteps, 1 + len(SIDE_CHANNELS))),
+            future=np.zeros((1, HORIZON, len(self._known(F.lit(0))))),
+            codes=np.zeros((1, len(STATIC_FEATURES)), int),
+        )
+        ARCHITECTURES[settings.model_type](net, blank, settings.latent_dim)
+        return np.concatenate([parameter.value.ravel() for parameter in net.parameters.values()])
+
+    def train_epoch(self, inputs: DataFrame, weights: np.ndarray, epoch: int, lr: float) -> np.ndarray:
+        train = partial(_train_shard, weights=weights.astype(np.float32), settings=asdict(self.settings), epoch=epoch, lr=lr)
+        averaged = (
+            inputs.drop(*WINDOW_ID)
+            .mapInArrow(train, "place bigint, weight float, windows bigint")
+            .groupBy("place")
+            .agg((F.sum(F.col("weight") * F.col("windows").cast("double")) / F.sum("windows")).alias("weight"))
+        )
+        return averaged.toArrow().sort_by("place")["weight"].to_numpy()
+
+    def predict(self, inputs: DataFrame, weights: np.ndarray) -> DataFrame:
+        predict = partial(_predict_shard, weights=weights.astype(np.float32), settings=asdict(self.settings))
+        schema = f"{inputs.select(*WINDOW_ID, 'targets').schema.toNullable().toDDL()}, predictions array<double>"
+        forecasts = inputs.mapInArrow(predict, schema)
+        sales = F.transform("predictions", lambda log_sales: F.expm1(clamped(log_sales)))
+        return forecast_cells(forecasts.withColumn("predictions", sales)).drop("log_error")
+
+    def _known(self, step: Column) -> list[Column]:
+        """The inputs that describe one predicted day."""
+        days, calendar = self.settings.timesteps, calendar_columns(F.date_add("pred_start", step))
+        return [
+            *[log_promotions(F.col(name)[days + step]) for name in ("onpromotion", "promo_roll_sum_7")],
+            *day_outlook(step, days).values(),
+            *[calendar[name] for name in ("is_weekend", *CYCLICAL_FEATURES)],
+            step / HORIZON,
+        ]
+
+
+def _unpack(records: pa.RecordBatch, days: int) -> tuple[Batch, np.ndarray, np.ndarray]:
+    """The network input of some windows, their recent level of log sales, and their log targets."""
+    history, future, codes, targets = (
+        records[name].flatten().to_numpy().reshape(len(records), -1) for name in ("history", "future", "codes", "targets")
+    )
+    channels = np.copysign(np.log1p(np.abs(history)), history).reshape(len(records), -1, days)
+    level = channels[:, :1, -LEVEL_DAYS:].mean(axis=2, keepdims=True)
+    # Centred channels make a large and a small series look alike. The side channels are damped against sales.
+    channels[:, :1] -= level
+    channels[:, 1:] = 0.25 * (channels[:, 1:] - channels[:, 1:].mean(axis=2, keepdims=True))
+    batch = Batch(np.ascontiguousarray(channels.swapaxes(1, 2)), future.reshape(len(records), HORIZON, -1), codes)
+    return batch, level, np.log1p(targets, dtype=np.float32)[..., None]
+
+
+def _train_shard(
+    shard: Iterator[pa.RecordBatch], weights: np.ndarray, settings: dict[str, Any], epoch: int, lr: float
+) -> Iterator[pa.RecordBatch]:
+    random = np.random.default_rng([settings["seed"], epoch, TaskContext.get().partitionId()])
+    weights, momentum, energy = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+    steps = windows = 0
+    for records in shard:
+        order = random.permutation(len(records))
+        windows += len(records)
+        for start in range(0, len(order), settings["batch_size"]):
+            batch, level, targets = _unpack(records.take(order[start : start + settings["batch_size"]]), settings["timesteps"])
+            net = Pass(weights, random, settings["dropout"])
+            output = ARCHITECTURES[settings["model_type"]](net, batch, settings["latent_dim"])
+            gradient = net.backward(output, _loss_gradient(level + output.value, targets, settings["criterion"]))
+            gradient /= max(1.0, np.linalg.norm(gradient) / LARGEST_GRADIENT_NORM)
+
+            steps += 1
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient * gradient - energy)
+            weights -= lr * momentum / (1 - 0.9**steps) / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-4)
+    if windows:
+        yield pa.record_batch({"place": np.arange(len(weights)), "weight": weights, "windows": np.full(len(weights), windows)})
+
+
+def _loss_gradient(predicted: np.ndarray, targets: np.ndarray, criterion: str) -> np.ndarray:
+    if criterion == "rmsle":
+        return 2 * (predicted - targets) / targets.size
+    # Squared error of the sales themselves, in units of the batch's largest value so that nothing overflows.
+    unit = max(predicted.max(), targets.max())
+    return 2 * (np.exp(predicted - unit) - np.exp(targets - unit)) * np.exp(predicted - unit)
+
+
+def _predict_shard(shard: Iterator[pa.RecordBatch], weights: np.ndarray, settings: dict[str, Any]) -> Iterator[pa.RecordBatch]:
+    for records in shard:
+        for start in range(0, len(records), _PREDICTION_BATCH):
+            windows = records.slice(start, _PREDICTION_BATCH)
+            batch, level, _ = _unpack(windows, settings["timesteps"])
+            output = ARCHITECTURES[settings["model_type"]](Pass(weights), batch, settings["latent_dim"])
+            predictions = pa.array(list((level + output.value)[..., 0].astype(float)))
+            yield windows.select([*WINDOW_ID, "targets"]).append_column("predictions", predictions)
