@@ -49,10 +49,13 @@ def _all_days_at_once(net: Pass, batch: Batch, summary: list[Signal], width: int
 
 
 def dilated_convolution(net: Pass, batch: Batch, width: int) -> Signal:
-    """Convolutions of doubling reach, read at the last day and by attention over all days."""
+    """Causal convolutions of doubling dilation, read at the last day and by attention over every 32nd day before.
+
+    A layer computes only the days that the next one reads, so each has half the steps of the one below.
+    """
     days = net.dense("input", Signal(batch.history), width)
     for dilation in DILATIONS:
-        days = net.dilated_convolution(f"convolution{dilation}", days, dilation)
+        days = net.halving_convolution(f"dilation{dilation}", days)
     latest = net.part(days, np.s_[:, -1:])
     return _all_days_at_once(net, batch, [latest, net.attention("attention", latest, days)], width)
 

@@ -8,7 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting.data import ForecastData
 from shelfcast.forecasting.settings import Settings
+from shelfcast.operators.daily_arrays import DayRange
+from shelfcast.plans.series.splits import SplitPlan
 
 # Beyond this a logarithm of sales would turn into an infinity.
 _LARGEST_LOG = 700.0
@@ -26,9 +29,14 @@ class Forecaster(ABC):
     def __init__(self, settings: Settings):
         self.settings = settings
 
+    def prepare(self, data: ForecastData, plan: SplitPlan, splits: Sequence[str], new_series: bool = False) -> DataFrame:
+        """The model's inputs for the windows of ``splits``."""
+        days = plan.days(self.settings.timesteps, splits)
+        return self.inputs(data.shards(plan, splits, days, self.features, new_series), days)
+
     @abstractmethod
-    def inputs(self, windows: DataFrame) -> DataFrame:
-        """``windows`` in the form that every epoch reads. The column ``split`` is kept."""
+    def inputs(self, series: DataFrame, days: DayRange) -> DataFrame:
+        """The rows of ``ForecastData.shards`` in the form that every epoch reads. The column ``split`` is kept."""
 
     @abstractmethod
     def initial_weights(self) -> np.ndarray:

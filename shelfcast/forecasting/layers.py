@@ -64,9 +64,10 @@ class Pass:
         table, used = self._parameter(name, (size, width), 0.02), np.unique(codes)
         return self._result(table.value[codes], (table, used, lambda g: (used[:, None] == codes).astype(g.dtype) @ g))
 
-    def dilated_convolution(self, name: str, x: Signal, dilation: int) -> Signal:
-        """A residual, causal convolution of two taps along time. The first ``dilation`` steps have no output."""
-        earlier, later = self.part(x, np.s_[:, :-dilation]), self.part(x, np.s_[:, dilation:])
+    def halving_convolution(self, name: str, x: Signal) -> Signal:
+        """A residual convolution of two neighbouring time steps, evaluated at the last step and every second before."""
+        first = x.value.shape[1] % 2
+        earlier, later = self.part(x, np.s_[:, first::2]), self.part(x, np.s_[:, first + 1 :: 2])
         change = self.dense(name, self.joined([earlier, later]), x.value.shape[-1], gain=0.5)
         return self._result(later.value + change.value, (later, ..., lambda g: g), (change, ..., lambda g: g))
 

@@ -1,8 +1,8 @@
 """Training the sequence networks across the cluster.
 
-Spark cuts and scales the windows and shards them by series. In an epoch every shard starts from the same
-weights and streams its windows through mini-batch Adam; Spark then averages the shards' weights by their
-window counts (iterative parameter mixing, McDonald, Hall and Mann 2010). Only that average is collected,
+Spark prepares the daily inputs of each series and shards the series. In an epoch every shard starts from the
+same weights and streams all its windows through mini-batch Adam. Spark then averages the shards' weights by
+their window counts (iterative parameter mixing; McDonald, Hall and Mann, 2010). Only that average is collected,
 and a lost task is simply repeated.
 """
 
@@ -18,134 +18,160 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CYCLICAL_FEATURES, HORIZON, STATIC_FEATURES
+from shelfcast.columns import HORIZON, SERIES, STATIC_FEATURES, WEEK
 from shelfcast.forecasting import architectures, layers
 from shelfcast.forecasting.architectures import ARCHITECTURES, EMBEDDING_ROWS, Batch
-from shelfcast.forecasting.data import WINDOW_ID, day_outlook, log_promotions
+from shelfcast.forecasting.data import holiday_outlook, log_promotions
 from shelfcast.forecasting.forecaster import Forecaster, clamped
 from shelfcast.forecasting.layers import Pass
-from shelfcast.functions.dates import calendar_columns
+from shelfcast.functions.dates import cyclical, is_weekend
+from shelfcast.functions.numbers import flag, non_negative
+from shelfcast.operators.daily_arrays import DayRange
 from shelfcast.operators.forecast_metrics import forecast_cells
-from shelfcast.plans.series.cache import AVERAGED_FEATURES
 
 # Tasks carry the code of these modules with them, so executors need not have the library installed.
 for _module in (layers, architectures, sys.modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
-SIDE_CHANNELS = [name for name in AVERAGED_FEATURES if name != "sales"]
+# A day's first channels are known only afterwards: log sales, log transactions and whether anything was sold.
+OBSERVED_CHANNELS = 3
 LEVEL_DAYS = 14
 LARGEST_GRADIENT_NORM = 1.0
-_PREDICTION_BATCH = 256
+
+_PREDICTION_BATCH = 64
+_FORECAST_SCHEMA = (
+    "split string, store_nbr bigint, family string, pred_start date, targets array<double>, predictions array<double>"
+)
 
 
 class SequenceNetwork(Forecaster):
-    """One of the three networks, over 17 history channels, the known future and six embedded static codes."""
+    """One of the three networks, over the daily history, what is known of the horizon and six embedded codes."""
 
-    features = SIDE_CHANNELS
+    features = ["transactions", "onpromotion", "promo_roll_sum_7"]
 
-    def inputs(self, windows: DataFrame) -> DataFrame:
-        days = self.settings.timesteps
-        channels = F.concat("sales_hist", *[F.slice(name, 1, days) for name in SIDE_CHANNELS])
-        future = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(HORIZON - 1)), lambda step: F.array(*self._known(step))))
+    def inputs(self, series: DataFrame, days: DayRange) -> DataFrame:
+        """One row per series and split. Its windows overlap almost wholly, so the tasks cut them from that row."""
+        channels = F.transform("sales", lambda _, place: F.array(*self._channels(place, F.lit(days.first))))
         # Row 0 of an embedding table stands for values that the dictionary lacks.
         rows = F.transform("static_cat", lambda code: F.coalesce(code % (EMBEDDING_ROWS - 1) + 1, F.lit(0)))
-        return windows.select(
-            *WINDOW_ID,
-            F.col("sales_target").alias("targets"),
-            channels.cast("array<float>").alias("history"),
-            future.cast("array<float>").alias("future"),
+        return series.select(
+            "split",
+            *SERIES,
+            "starts",
+            "sales",
+            F.transform("starts", days.index).alias("places"),
+            F.flatten(channels).cast("array<float>").alias("channels"),
             rows.alias("codes"),
         )
 
     def initial_weights(self) -> np.ndarray:
         settings, net = self.settings, Pass(None, np.random.default_rng(self.settings.seed))
-        blank = Batch(
-            history=np.zeros((1, settings.timesteps, 1 + len(SIDE_CHANNELS))),
-            future=np.zeros((1, HORIZON, len(self._known(F.lit(0))))),
-            codes=np.zeros((1, len(STATIC_FEATURES)), int),
-        )
-        ARCHITECTURES[settings.model_type](net, blank, settings.latent_dim)
+        width = len(self._channels(F.lit(0), F.current_date()))
+        blank = np.zeros((1, settings.timesteps + HORIZON, width))
+        batch, _ = _as_batch(blank, np.zeros((1, len(STATIC_FEATURES)), int))
+        ARCHITECTURES[settings.model_type](net, batch, settings.latent_dim)
         return np.concatenate([parameter.value.ravel() for parameter in net.parameters.values()])
 
     def train_epoch(self, inputs: DataFrame, weights: np.ndarray, epoch: int, lr: float) -> np.ndarray:
-        train = partial(_train_shard, weights=weights.astype(np.float32), settings=asdict(self.settings), epoch=epoch, lr=lr)
-        averaged = (
-            inputs.drop(*WINDOW_ID)
-            .mapInArrow(train, "place bigint, weight float, windows bigint")
-            .groupBy("place")
-            .agg((F.sum(F.col("weight") * F.col("windows").cast("double")) / F.sum("windows")).alias("weight"))
+        settings = {**asdict(self.settings), "lr": lr, "epoch": epoch}
+        trained = inputs.mapInArrow(
+            partial(_train_shard, weights.astype(np.float32), settings), "place bigint, weight double, windows bigint"
         )
-        return averaged.toArrow().sort_by("place")["weight"].to_numpy()
+        mean = F.sum(F.col("weight") * F.col("windows")) / F.sum("windows")
+        return trained.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")["weight"].to_numpy()
 
     def predict(self, inputs: DataFrame, weights: np.ndarray) -> DataFrame:
-        predict = partial(_predict_shard, weights=weights.astype(np.float32), settings=asdict(self.settings))
-        schema = f"{inputs.select(*WINDOW_ID, 'targets').schema.toNullable().toDDL()}, predictions array<double>"
-        forecasts = inputs.mapInArrow(predict, schema)
-        sales = F.transform("predictions", lambda log_sales: F.expm1(clamped(log_sales)))
-        return forecast_cells(forecasts.withColumn("predictions", sales)).drop("log_error")
-
-    def _known(self, step: Column) -> list[Column]:
-        """The inputs that describe one predicted day."""
-        days, calendar = self.settings.timesteps, calendar_columns(F.date_add("pred_start", step))
+        predict = partial(_predict_shard, weights.astype(np.float32), asdict(self.settings))
+        cells = forecast_cells(inputs.mapInArrow(predict, _FORECAST_SCHEMA)).drop("log_error")
+        return cells.withColumn("prediction", F.expm1(clamped(F.col("prediction"))))
+
+    @staticmethod
+    def _channels(place: Column, first_date: Column) -> list[Column]:
+        """The inputs of one day: first the observed ones, then those known in advance."""
+        date = F.date_add(first_date, place)
         return [
-            *[log_promotions(F.col(name)[days + step]) for name in ("onpromotion", "promo_roll_sum_7")],
-            *day_outlook(step, days).values(),
-            *[calendar[name] for name in ("is_weekend", *CYCLICAL_FEATURES)],
-            step / HORIZON,
+            *[F.log1p(non_negative(F.col(name)[place])) for name in ("sales", "transactions")],
+            F.signum(F.col("sales")[place]),
+            log_promotions(F.col("onpromotion")[place]),
+            log_promotions(F.col("promo_roll_sum_7")[place] / WEEK),
+            *holiday_outlook(F.col("holiday_in")[place]),
+            flag(is_weekend(date)),
+            *cyclical(F.weekday(date), WEEK),
         ]
 
 
-def _unpack(records: pa.RecordBatch, days: int) -> tuple[Batch, np.ndarray, np.ndarray]:
-    """The network input of some windows, their recent level of log sales, and their log targets."""
-    history, future, codes, targets = (
-        records[name].flatten().to_numpy().reshape(len(records), -1) for name in ("history", "future", "codes", "targets")
-    )
-    channels = np.copysign(np.log1p(np.abs(history)), history).reshape(len(records), -1, days)
-    level = channels[:, :1, -LEVEL_DAYS:].mean(axis=2, keepdims=True)
-    # Centred channels make a large and a small series look alike. The side channels are damped against sales.
-    channels[:, :1] -= level
-    channels[:, 1:] = 0.25 * (channels[:, 1:] - channels[:, 1:].mean(axis=2, keepdims=True))
-    batch = Batch(np.ascontiguousarray(channels.swapaxes(1, 2)), future.reshape(len(records), HORIZON, -1), codes)
-    return batch, level, np.log1p(targets, dtype=np.float32)[..., None]
+def _as_batch(days: np.ndarray, codes: np.ndarray) -> tuple[Batch, np.ndarray]:
+    """Network input for windows given as (window, day, channel), and their recent level of log sales."""
+    history, known = days[:, :-HORIZON], days[:, -HORIZON:, OBSERVED_CHANNELS:]
+    # Centred on their recent levels, the sales and transactions of a large and a small series look alike.
+    levels = history[:, -LEVEL_DAYS:, :2].mean(axis=1, keepdims=True)
+    lead = np.broadcast_to(np.linspace(0, 1, HORIZON, dtype=days.dtype)[:, None], (len(days), HORIZON, 1))
+    centred = np.concatenate([history[..., :2] - levels, history[..., 2:]], axis=2)
+    return Batch(centred, np.concatenate([known, lead], axis=2), codes), levels[..., :1]
+
+
+class _Windows:
+    """The windows of the series in one Arrow batch."""
+
+    def __init__(self, records: pa.RecordBatch, history: int):
+        def matrix(name: str) -> np.ndarray:
+            return records[name].flatten().to_numpy().reshape(len(records), -1)
+
+        self.rows = records["places"].value_parent_indices().to_numpy()
+        self._days = records["places"].flatten().to_numpy()[:, None], np.arange(-history, HORIZON)
+        self._channels = matrix("channels").reshape(*matrix("sales").shape, -1)
+        self._codes = matrix("codes")
+        self.targets = matrix("sales")[self.rows[:, None], self._days[0] + np.arange(HORIZON)]
+
+    def batches(self, order: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, Batch, np.ndarray]]:
+        """The windows in ``order``, ``size`` at a time: their numbers, their network input and their level."""
+        starts, offsets = self._days
+        for chosen in np.split(order, range(size, len(order), size)):
+            rows = self.rows[chosen]
+            yield chosen, *_as_batch(self._channels[rows[:, None], starts[chosen] + offsets], self._codes[rows])
+
+
+def _loss_gradient(predicted: np.ndarray, targets: np.ndarray, criterion: str) -> np.ndarray:
+    if criterion == "rmsle":
+        return 2 * (predicted - targets) / targets.size
+    # Squared error of the sales themselves, in units of the batch's largest value so that nothing overflows.
+    unit = max(predicted.max(), targets.max())
+    return 2 * (np.exp(predicted - unit) - np.exp(targets - unit)) * np.exp(predicted - unit)
 
 
 def _train_shard(
-    shard: Iterator[pa.RecordBatch], weights: np.ndarray, settings: dict[str, Any], epoch: int, lr: float
+    weights: np.ndarray, settings: dict[str, Any], shard: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    random = np.random.default_rng([settings["seed"], epoch, TaskContext.get().partitionId()])
+    random = np.random.default_rng([settings["seed"], settings["epoch"], TaskContext.get().partitionId()])
     weights, momentum, energy = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-    steps = windows = 0
+    steps = seen = 0
     for records in shard:
-        order = random.permutation(len(records))
-        windows += len(records)
-        for start in range(0, len(order), settings["batch_size"]):
-            batch, level, targets = _unpack(records.take(order[start : start + settings["batch_size"]]), settings["timesteps"])
+        windows = _Windows(records, settings["timesteps"])
+        targets = np.log1p(windows.targets).astype(np.float32)[..., None]
+        for chosen, batch, level in windows.batches(random.permutation(len(targets)), settings["batch_size"]):
             net = Pass(weights, random, settings["dropout"])
             output = ARCHITECTURES[settings["model_type"]](net, batch, settings["latent_dim"])
-            gradient = net.backward(output, _loss_gradient(level + output.value, targets, settings["criterion"]))
+            gradient = net.backward(output, _loss_gradient(level + output.value, targets[chosen], settings["criterion"]))
             gradient /= max(1.0, np.linalg.norm(gradient) / LARGEST_GRADIENT_NORM)
 
-            steps += 1
+            steps, seen = steps + 1, seen + len(chosen)
             momentum += 0.1 * (gradient - momentum)
             energy += 0.001 * (gradient * gradient - energy)
-            weights -= lr * momentum / (1 - 0.9**steps) / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-4)
-    if windows:
-        yield pa.record_batch({"place": np.arange(len(weights)), "weight": weights, "windows": np.full(len(weights), windows)})
-
-
-def _loss_gradient(predicted: np.ndarray, targets: np.ndarray, criterion: str) -> np.ndarray:
-    if criterion == "rmsle":
-        return 2 * (predicted - targets) / targets.size
-    # Squared error of the sales themselves, in units of the batch's largest value so that nothing overflows.
-    unit = max(predicted.max(), targets.max())
-    return 2 * (np.exp(predicted - unit) - np.exp(targets - unit)) * np.exp(predicted - unit)
+            weights -= settings["lr"] * momentum / (1 - 0.9**steps) / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-4)
+    if seen:
+        places = np.arange(len(weights))
+        yield pa.record_batch({"place": places, "weight": weights.astype(float), "windows": np.full_like(places, seen)})
 
 
-def _predict_shard(shard: Iterator[pa.RecordBatch], weights: np.ndarray, settings: dict[str, Any]) -> Iterator[pa.RecordBatch]:
+def _predict_shard(
+    weights: np.ndarray, settings: dict[str, Any], shard: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for records in shard:
-        for start in range(0, len(records), _PREDICTION_BATCH):
-            windows = records.slice(start, _PREDICTION_BATCH)
-            batch, level, _ = _unpack(windows, settings["timesteps"])
-            output = ARCHITECTURES[settings["model_type"]](Pass(weights), batch, settings["latent_dim"])
-            predictions = pa.array(list((level + output.value)[..., 0].astype(float)))
-            yield windows.select([*WINDOW_ID, "targets"]).append_column("predictions", predictions)
+        windows, architecture = _Windows(records, settings["timesteps"]), ARCHITECTURES[settings["model_type"]]
+        outputs = [
+            level + architecture(Pass(weights), batch, settings["latent_dim"]).value
+            for _, batch, level in windows.batches(np.arange(len(windows.rows)), _PREDICTION_BATCH)
+        ]
+        keys = {name: records[name].take(windows.rows) for name in ("split", *SERIES)}
+        curves = {"targets": list(windows.targets), "predictions": list(np.concatenate(outputs, dtype=float)[..., 0])}
+        yield pa.record_batch({**keys, "pred_start": records["starts"].flatten(), **curves})

@@ -16,7 +16,7 @@ from shelfcast.operators.forecast_metrics import forecast_metrics
 from shelfcast.operators.ranking import top
 from shelfcast.plans.features.table import feature_table_build, load_feature_rows
 from shelfcast.plans.series.cache import SeriesCache
-from shelfcast.plans.series.samples import require_whole_windows
+from shelfcast.plans.series.samples import cut_windows, require_whole_windows
 from shelfcast.plans.series.splits import SPLITS, SplitPlan
 from shelfcast.session import run_together
 from shelfcast.sources.csv_files import read_csv, write_csv
@@ -85,7 +85,9 @@ class Workflow:
 
     def _validate_samples(self) -> None:
         self.plan.require_no_leakage()
-        samples = require_whole_windows(self._data().windows(self.plan, SPLITS, [], HISTORY))
+        days = self.plan.days(HISTORY)
+        starts = self._data().shards(self.plan, SPLITS, days, []).withColumn("pred_start", F.explode("starts"))
+        samples = require_whole_windows(cut_windows(starts, days))
         counts = dict(samples.groupBy("split").count().collect())
         if len(counts) < len(SPLITS):
             raise ValueError(f"Every split needs samples, but there are only {counts}.")

@@ -37,7 +37,7 @@ def with_promo_history(rows: DataFrame, order: Sequence[str] = ("date", "id", "c
         "days_since_last_promo": RunningMax(promo_date()),
         "days_since_any_promo": RunningMax(F.when(F.col("onpromotion") >= 1, F.col("date"))),
     }
-    return scan(rows, ["split", *SERIES], order, **sums, **latest).withColumns(
+    return scan(rows, [*SERIES, "split"], order, **sums, **latest).withColumns(
         {name: F.col(name).cast("double") for name in sums} | {name: days_since(name) for name in latest}
     )
 

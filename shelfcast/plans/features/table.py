@@ -46,12 +46,12 @@ def feature_rows(sales: DataFrame, tables: Tables) -> DataFrame:
 
 def save_feature_rows(rows: DataFrame, folder: Location) -> DataFrame:
     """Save feature rows for the later stages and return them as read back."""
-    (folder / "rows").write_table(rows, partition_by="split")
+    (folder / "rows").write_table(rows)
     return load_feature_rows(folder)
 
 
 def load_feature_rows(folder: Location) -> DataFrame:
-    return (folder / "rows").read_table(FEATURE_ROW_SCHEMA).select(*FEATURE_COLUMNS)
+    return (folder / "rows").read_table(FEATURE_ROW_SCHEMA)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

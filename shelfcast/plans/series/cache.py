@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CYCLICAL_FEATURES, SERIES, STATIC_FEATURES, STORE_ATTRIBUTES, TEXT_INTERACTIONS, encoded
@@ -51,19 +51,23 @@ class IncompleteCacheError(RuntimeError):
     """The folder holds no finished cache, or lacks something that its metadata lists."""
 
 
+def _arrival() -> Column:
+    """Train before test, then ``id`` and ``copy_no``, as one number. Ordering by a struct would force a sort."""
+    return F.expr("IF(split = 'test', 1e30BD, 0) + CAST(id AS DECIMAL(19)) * 1e10BD + copy_no")
+
+
 def feature_arrays(rows: DataFrame, days: DayRange, dictionary: LabelDictionary) -> DataFrame:
     """One row per series with the 21 cached features over ``days``.
 
     Numbers are averaged over a day's rows. Codes cannot be, so they are those of the day's last row.
     """
     series_cross, *daily_crosses = TEXT_INTERACTIONS
-    arrival = F.struct(F.col("split") == "test", "id", "copy_no")
-    last_codes = F.max_by(F.struct(*[encoded(name) for name in daily_crosses]), arrival)
-    values = daily_means(*AVERAGED_FEATURES) | {encoded(name): last_codes[encoded(name)] for name in daily_crosses}
-    values["booked"] = F.lit(1)
+    last_codes = {encoded(name): F.max_by(encoded(name), "arrival") for name in daily_crosses}
+    values = {**daily_means(*AVERAGED_FEATURES), **last_codes, "booked": F.lit(1)}
 
     def build(part: DataFrame) -> DataFrame:
-        return series_arrays(part, days, values, fills={"days_since_last_promo": NEVER_PROMOTED})
+        ordered = part.withColumn("arrival", _arrival())
+        return series_arrays(ordered, days, values, fills={"days_since_last_promo": NEVER_PROMOTED})
 
     # Partitioned by series, the rows become days and then arrays in one shuffle. Hot series take two.
     arrays = route_hot_groups(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import combinations
@@ -46,9 +47,9 @@ class SplitPlan:
             return [self.train_start - timedelta(self.step_days * offset) for offset in range(self.offsets)]
         return [{"val": self.val_start, "test": self.test_start}[split]]
 
-    def days(self, history: int) -> DayRange:
-        """The days that the windows of all splits cover."""
-        return DayRange.around([start for split in SPLITS for start in self.starts(split)], history, HORIZON)
+    def days(self, history: int, splits: Sequence[str] = SPLITS) -> DayRange:
+        """The days that the windows of ``splits`` cover."""
+        return DayRange.around([start for split in splits for start in self.starts(split)], history, HORIZON)
 
     def makes_active(self) -> Column:
         """Whether a booking qualifies its series for training."""
