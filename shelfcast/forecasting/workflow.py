@@ -61,7 +61,7 @@ class Workflow:
         """Run one stage, finished or not. An attempt that was stopped is taken up again."""
         previous = self._previous(stage)
         if previous and not self.is_finished(previous):
-            raise RuntimeError(f"The stage {stage} needs the stage {previous} to be finished first.")
+            raise ValueError(f"The stage {stage} needs the stage {previous} to be finished first.")
         receipt, basis = self._receipt(stage), self._basis(stage)
         if receipt.get("finished") or receipt.get("basis") != basis:
             receipt = {"attempt": uuid.uuid4().hex[:12], "basis": basis}
@@ -129,13 +129,17 @@ class Workflow:
 
 
 def raw_files_to_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stage: str | None = None,
+    plan: SplitPlan = HOLDOUT,
 ) -> DataFrame:
     """Build features and cache, validate the samples, train both regressions and rank them on the test window.
 
     Stages already finished in ``output_dir`` are reused. With ``stage`` only that one is run.
     """
-    workflow = Workflow(str(data_dir), output_location(spark, output_dir))
+    workflow = Workflow(str(data_dir), output_location(spark, output_dir), plan)
     if stage:
         workflow.run_stage(stage)
     else:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.scratch import materialize
 
+DEFAULT_SEED = 42
+
 
 def uniform(identity: Sequence[Column | str], seed: int, purpose: str) -> Column:
     """A number in [0, 1) fixed by the row's ``identity``. Draws for different purposes are independent."""

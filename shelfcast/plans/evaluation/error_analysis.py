@@ -1,4 +1,7 @@
-"""How each run's log errors are distributed, and samples of its forecasts for charts."""
+"""How each run's log errors are distributed, and samples of its forecasts for charts.
+
+The steps read their input twice, so the scored forecasts are saved first, 16 cells to a row.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from shelfcast.functions.errors import curve_rmsle, root_mean_square, segments
 from shelfcast.operators.forecast_metrics import forecast_cells
 from shelfcast.operators.histograms import histogram
 from shelfcast.operators.quantiles import QUARTILES, fences, quantiles
-from shelfcast.operators.sampling import sample_per_group
+from shelfcast.operators.sampling import DEFAULT_SEED, sample_per_group
 from shelfcast.plans.evaluation.scoring import WINDOW_KEY, read_scored_forecasts
 from shelfcast.sources.scratch import materialize, output_location
 from shelfcast.sources.tables import Tables
@@ -24,17 +27,9 @@ def daily_scores(cells: DataFrame) -> DataFrame:
     )
 
 
-def _saved_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored cells for queries that read them twice. They are saved as forecasts, 16 to a row."""
-    return forecast_cells(materialize(read_scored_forecasts(Tables(spark, data_dir))))
-
-
-def run_error_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typical size, spread and exact tail percentiles of each run's log errors.
-
-    Writes a JSON record per run to ``error_analysis``, which also lists the scores of each horizon day.
-    """
-    cells = _saved_cells(spark, data_dir).withColumn("size", F.abs("log_error"))
+def error_statistics(scored: DataFrame) -> DataFrame:
+    """Per run the typical size, spread and tail of its log errors, and its scores by day as ``errors_by_day``."""
+    cells = forecast_cells(scored).withColumn("size", F.abs("log_error"))
     moments = cells.groupBy("run_id").agg(
         F.count("*").alias("n_cells"),
         F.avg("size").alias("mean_absolute_error"),
@@ -43,21 +38,20 @@ def run_error_analysis(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     tails = quantiles(cells, ["run_id"], "size", {"percentile_95_error": 0.95, "percentile_99_error": 0.99})
     days = F.sort_array(F.collect_list(F.struct("horizon_day", "rmsle", "mae"))).alias("errors_by_day")
-    records = moments.join(tails.drop("n"), "run_id").join(daily_scores(cells).groupBy("run_id").agg(days), "run_id")
-    return (output_location(spark, output_dir) / "error_analysis").write_json_lines(records).drop("errors_by_day")
+    return moments.join(tails.drop("n"), "run_id").join(daily_scores(cells).groupBy("run_id").agg(days), "run_id")
 
 
-def errors_by_horizon_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each run's error grows over the horizon: scores and exact percentiles of the log errors' sizes per day."""
-    cells = _saved_cells(spark, data_dir).withColumn("size", F.abs("log_error"))
+def error_growth(scored: DataFrame) -> DataFrame:
+    """Per run and horizon day, the scores and exact percentiles of the log errors' sizes."""
+    cells = forecast_cells(scored).withColumn("size", F.abs("log_error"))
     levels = {f"p{percentile}": percentile / 100 for percentile in (25, 50, 75, 90, 95)}
     return daily_scores(cells).join(quantiles(cells, RUN_DAY, "size", levels).drop("n"), RUN_DAY)
 
 
-def error_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The box plot of each run's signed log errors on public and on private days."""
+def error_boxes(scored: DataFrame) -> DataFrame:
+    """Quartiles, whiskers and number of outliers of each run's signed log errors on public and on private days."""
     box, error = ["run_id", "segment"], F.col("log_error")
-    cells = _saved_cells(spark, data_dir).withColumn("segment", F.when(segments()["public"], "public").otherwise("private"))
+    cells = forecast_cells(scored).withColumn("segment", F.when(segments()["public"], "public").otherwise("private"))
     inside = error.between(*fences())
     return (
         cells.join(materialize(quantiles(cells, box, "log_error", QUARTILES)), box)
@@ -71,18 +65,52 @@ def error_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def error_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """The histogram of each run's signed log errors."""
-    return histogram(_saved_cells(spark, data_dir), ["run_id"], "log_error", F.lit(bins)).withColumnRenamed("n", "n_cells")
+def error_bins(scored: DataFrame, bins: int = 50) -> DataFrame:
+    return histogram(forecast_cells(scored), ["run_id"], "log_error", F.lit(bins)).withColumnRenamed("n", "n_cells")
 
 
-def residual_sample(spark: SparkSession, data_dir: str, size: int = 5_000, seed: int = 42) -> DataFrame:
-    """Random cells of each run, for charts of predicted against actual sales and of residuals."""
-    return sample_per_group(_saved_cells(spark, data_dir), ["run_id"], [*WINDOW_KEY, "horizon_day"], size, seed)
+def sampled_cells(scored: DataFrame, size: int = 5_000, seed: int = DEFAULT_SEED) -> DataFrame:
+    return sample_per_group(forecast_cells(scored), ["run_id"], [*WINDOW_KEY, "horizon_day"], size, seed)
 
 
-def forecast_curve_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 42) -> DataFrame:
-    """Random forecasts of each run with their predicted and actual curves."""
-    forecasts = materialize(read_scored_forecasts(Tables(spark, data_dir)))
-    drawn = sample_per_group(forecasts, ["run_id"], WINDOW_KEY, size, seed)
+def sampled_curves(scored: DataFrame, size: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    drawn = sample_per_group(scored, ["run_id"], WINDOW_KEY, size, seed)
     return drawn.withColumn("rmsle", curve_rmsle("predictions", "targets"))
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(read_scored_forecasts(Tables(spark, data_dir)))
+
+
+def run_error_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typical size, spread and exact tail percentiles of each run's log errors.
+
+    Writes a JSON record per run to ``error_analysis``, which also lists the scores of each horizon day.
+    """
+    target = output_location(spark, output_dir) / "error_analysis"
+    return target.write_json_lines(error_statistics(_scored(spark, data_dir))).drop("errors_by_day")
+
+
+def errors_by_horizon_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run's error grows over the 16 horizon days."""
+    return error_growth(_scored(spark, data_dir))
+
+
+def error_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of each run's signed log errors on public and on private days."""
+    return error_boxes(_scored(spark, data_dir))
+
+
+def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The histogram of each run's signed log errors in 50 bins."""
+    return error_bins(_scored(spark, data_dir))
+
+
+def residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 5,000 random cells of each run, for charts of predicted against actual sales and of residuals."""
+    return sampled_cells(_scored(spark, data_dir))
+
+
+def forecast_curve_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five random forecasts of each run with their predicted and actual curves."""
+    return sampled_curves(_scored(spark, data_dir))

@@ -51,6 +51,8 @@ def save_feature_rows(rows: DataFrame, folder: Location) -> DataFrame:
 
 
 def load_feature_rows(folder: Location) -> DataFrame:
+    if not (folder / "rows").exists():
+        raise FileNotFoundError(f"{folder} holds no feature rows. Build the features first.")
     return (folder / "rows").read_table(FEATURE_ROW_SCHEMA)
 
 

@@ -47,7 +47,7 @@ _CALENDAR_SCHEMA = "date date, dcoilwtico double, days_to_holiday int"
 _SERIES_FILE_OPTIONS = {"parquet.block.row.count.limit": 128}
 
 
-class IncompleteCacheError(RuntimeError):
+class IncompleteCacheError(FileNotFoundError):
     """The folder holds no finished cache, or lacks something that its metadata lists."""
 
 

@@ -15,7 +15,7 @@ from shelfcast.functions.arrays import trailing_mean
 from shelfcast.functions.numbers import flag
 from shelfcast.operators.daily_arrays import DayRange
 from shelfcast.operators.ranking import ranked
-from shelfcast.operators.sampling import uniform
+from shelfcast.operators.sampling import DEFAULT_SEED, uniform
 from shelfcast.plans.features.table import feature_rows
 from shelfcast.plans.series.cache import SeriesCache, cache_from_sources
 from shelfcast.plans.series.categories import coded_static_features, static_cat
@@ -132,7 +132,7 @@ def sample_validation(spark: SparkSession, data_dir: str, plan: SplitPlan = PRES
 
 
 def random_offset_epoch(
-    spark: SparkSession, data_dir: str, plan: SplitPlan = PRESETS["standard"], batch_size: int = 32, seed: int = 42
+    spark: SparkSession, data_dir: str, plan: SplitPlan = PRESETS["standard"], batch_size: int = 32, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """One shuffled training epoch: per active series as many windows as there are offsets, each at a random one."""
     days, draw = plan.days(HISTORY), [*SERIES, "draw_no"]
