@@ -3,8 +3,10 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -109,3 +111,23 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan of ``result`` after it has run, so with the choices of adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("+- == Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job half way."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1, afterwards: bool = False) -> Iterator[None]:
+    """Raise ``Stopped`` at the given call of a method, before it does its work or ``afterwards``."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments: Any, **options: Any) -> Any:
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if afterwards:
+            original(*arguments, **options)
+        raise Stopped
+
+    with mock.patch.object(owner, method, interrupted):
+        yield
