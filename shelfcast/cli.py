@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.catalog import all_queries
 from shelfcast.forecasting import jobs
-from shelfcast.forecasting.data import ForecastData
 from shelfcast.forecasting.review import analyse_run, rank_runs
 from shelfcast.forecasting.runs import Run
 from shelfcast.forecasting.settings import MODEL_TYPES, Settings
 from shelfcast.forecasting.workflow import STAGES, raw_files_to_leaderboard
 from shelfcast.operators.forecast_metrics import forecast_metrics
-from shelfcast.plans.features.table import feature_table_build, load_feature_rows
+from shelfcast.plans.features.table import FeatureTable, feature_table_build
 from shelfcast.plans.series.cache import SeriesCache
 from shelfcast.plans.series.splits import SplitPlan
 from shelfcast.session import create_session
@@ -56,7 +55,7 @@ def features(spark: SparkSession, options: Options) -> DataFrame:
 def prepare(spark: SparkSession, options: Options) -> DataFrame:
     """Turn the saved feature tables into the series cache."""
     folder = Location(spark, options.work_dir)
-    return SeriesCache.prepare(load_feature_rows(folder / "features"), folder / "cache").describe()
+    return SeriesCache.prepare(FeatureTable.load(folder / "features"), folder / "cache").describe()
 
 
 def describe(spark: SparkSession, options: Options) -> DataFrame:
@@ -67,8 +66,8 @@ def describe(spark: SparkSession, options: Options) -> DataFrame:
 def train(spark: SparkSession, options: Options) -> DataFrame:
     """Train a model from the series cache and test it."""
     folder, settings = Location(spark, options.work_dir), Settings.of(options.model_type, **_chosen_settings(options))
-    data = ForecastData.from_cache(SeriesCache(folder / "cache"))
-    _, cells = jobs.train_and_test(folder, data, SplitPlan.ending_at(options.start), settings, options.name)
+    plan = SplitPlan.ending_at(options.start)
+    _, cells = jobs.train_and_test(folder, SeriesCache(folder / "cache"), plan, settings, options.name)
     return forecast_metrics(cells, []).drop("per_day_rmsle")
 
 
@@ -80,9 +79,8 @@ def tune(spark: SparkSession, options: Options) -> DataFrame:
 
 def predict(spark: SparkSession, options: Options) -> DataFrame:
     """Forecast and score the test window with a saved model."""
-    folder = Location(spark, options.work_dir)
-    data = ForecastData.from_cache(SeriesCache(folder / "cache"))
-    cells = jobs.predict_from_saved(folder, data, SplitPlan.ending_at(options.start), options.run)
+    folder, plan = Location(spark, options.work_dir), SplitPlan.ending_at(options.start)
+    cells = jobs.predict_from_saved(folder, SeriesCache(folder / "cache"), plan, options.run)
     return forecast_metrics(cells, []).drop("per_day_rmsle")
 
 

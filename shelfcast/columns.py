@@ -3,6 +3,7 @@
 SERIES = ["store_nbr", "family"]
 SERIES_DAY = [*SERIES, "date"]
 STORE_DAY = ["date", "store_nbr"]
+CALENDAR_ENTRY = ["date", "copy_no"]
 
 # A forecast covers HORIZON days and sees HISTORY days. Its first PUBLIC_DAYS days are scored
 # as "public", the others as "private".

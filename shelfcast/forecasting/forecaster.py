@@ -1,6 +1,5 @@
 """What training and prediction expect of a kind of model."""
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -8,43 +7,56 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.data import ForecastData
+from shelfcast.forecasting.data import shards
 from shelfcast.forecasting.settings import Settings
 from shelfcast.operators.daily_arrays import DayRange
+from shelfcast.operators.dictionary import LabelDictionary
+from shelfcast.plans.series.cache import SeriesCache
 from shelfcast.plans.series.splits import SplitPlan
 
-# Beyond this a logarithm of sales would turn into an infinity.
-_LARGEST_LOG = 700.0
+# Beyond this a logarithm of sales would turn into an infinity when its error is squared.
+_LARGEST_LOG = 300.0
 
 
-class Forecaster(ABC):
+class Forecaster[TrainingSet](ABC):
     """A kind of model. What it has learned is one vector of weights, whose size does not grow with the data.
 
     All kinds predict ln(1 + sales), where least squares is least RMSLE.
     """
 
-    # The arrays of a window that the model reads besides sales.
+    # The cached arrays that the model reads besides sales.
     features: Sequence[str]
 
     def __init__(self, settings: Settings):
         self.settings = settings
 
-    def prepare(self, data: ForecastData, plan: SplitPlan, splits: Sequence[str], new_series: bool = False) -> DataFrame:
-        """The model's inputs for the windows of ``splits``."""
-        days = plan.days(self.settings.timesteps, splits)
-        return self.inputs(data.shards(plan, splits, days, self.features, new_series), days)
+    def prepare(
+        self,
+        cache: SeriesCache,
+        dictionary: LabelDictionary,
+        plan: SplitPlan,
+        splits: Sequence[str],
+        new_series: bool = False,
+    ) -> DataFrame:
+        """The model's inputs for the windows of ``splits``, static features being coded by ``dictionary``."""
+        days, starts = plan.days(self.settings.timesteps, splits), {split: plan.starts(split) for split in splits}
+        return self.inputs(shards(cache, dictionary, starts, days, self.features, new_series), days)
 
     @abstractmethod
     def inputs(self, series: DataFrame, days: DayRange) -> DataFrame:
-        """The rows of ``ForecastData.shards`` in the form that every epoch reads. The column ``split`` is kept."""
+        """The rows of ``shards`` in the form that every epoch reads. The column ``split`` is kept."""
+
+    @abstractmethod
+    def training_set(self, inputs: DataFrame) -> TrainingSet:
+        """What the epochs need in order to learn from ``inputs``."""
 
     @abstractmethod
     def initial_weights(self) -> np.ndarray:
         """The weights before any training."""
 
     @abstractmethod
-    def train_epoch(self, inputs: DataFrame, weights: np.ndarray, epoch: int, lr: float) -> np.ndarray:
-        """The weights after one more pass over all of ``inputs``."""
+    def train_epoch(self, training_set: TrainingSet, weights: np.ndarray, epoch: int, lr: float) -> np.ndarray:
+        """The weights after learning once more from all training windows."""
 
     @abstractmethod
     def predict(self, inputs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -54,8 +66,3 @@ class Forecaster(ABC):
 def clamped(log_sales: Column) -> Column:
     """A predicted logarithm, kept to the range that stands for finite sales of 0 or more."""
     return F.least(F.greatest(log_sales, F.lit(0.0)), F.lit(_LARGEST_LOG))
-
-
-def constant_array(values: np.ndarray) -> Column:
-    """An array literal that reaches Spark in one piece rather than as one call per element."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")

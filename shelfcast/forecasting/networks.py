@@ -44,7 +44,7 @@ _FORECAST_SCHEMA = (
 )
 
 
-class SequenceNetwork(Forecaster):
+class SequenceNetwork(Forecaster[DataFrame]):
     """One of the three networks, over the daily history, what is known of the horizon and six embedded codes."""
 
     features = ["transactions", "onpromotion", "promo_roll_sum_7"]
@@ -64,6 +64,9 @@ class SequenceNetwork(Forecaster):
             rows.alias("codes"),
         )
 
+    def training_set(self, inputs: DataFrame) -> DataFrame:
+        return inputs
+
     def initial_weights(self) -> np.ndarray:
         settings, net = self.settings, Pass(None, np.random.default_rng(self.settings.seed))
         width = len(self._channels(F.lit(0), F.current_date()))
@@ -72,9 +75,9 @@ class SequenceNetwork(Forecaster):
         ARCHITECTURES[settings.model_type](net, batch, settings.latent_dim)
         return np.concatenate([parameter.value.ravel() for parameter in net.parameters.values()])
 
-    def train_epoch(self, inputs: DataFrame, weights: np.ndarray, epoch: int, lr: float) -> np.ndarray:
+    def train_epoch(self, training_set: DataFrame, weights: np.ndarray, epoch: int, lr: float) -> np.ndarray:
         settings = {**asdict(self.settings), "lr": lr, "epoch": epoch}
-        trained = inputs.mapInArrow(
+        trained = training_set.mapInArrow(
             partial(_train_shard, weights.astype(np.float32), settings), "place bigint, weight double, windows bigint"
         )
         mean = F.sum(F.col("weight") * F.col("windows")) / F.sum("windows")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY, HORIZON
-from shelfcast.forecasting.data import ForecastData
+from shelfcast.forecasting.data import shards
 from shelfcast.forecasting.jobs import HOLDOUT, train_run
 from shelfcast.forecasting.runs import Run
 from shelfcast.forecasting.settings import REGRESSION_TYPES, Settings
 from shelfcast.operators.forecast_metrics import forecast_metrics
 from shelfcast.operators.ranking import top
-from shelfcast.plans.features.table import feature_table_build, load_feature_rows
+from shelfcast.plans.features.table import FeatureTable, feature_table_build
 from shelfcast.plans.series.cache import SeriesCache
 from shelfcast.plans.series.samples import cut_windows, require_whole_windows
 from shelfcast.plans.series.splits import SPLITS, SplitPlan
@@ -44,7 +44,7 @@ class Workflow:
         self.data_dir, self.folder, self.plan = data_dir, folder, plan
         self._work = {
             "features": lambda: feature_table_build(folder.spark, data_dir, (folder / "features").path),
-            "cache": lambda: SeriesCache.prepare(load_feature_rows(folder / "features"), folder / "cache"),
+            "cache": lambda: SeriesCache.prepare(FeatureTable.load(folder / "features"), folder / "cache"),
             "validation": self._validate_samples,
             **{model_type: partial(self._train, model_type) for model_type in REGRESSION_TYPES},
             "leaderboard": self._rank_models,
@@ -80,14 +80,14 @@ class Workflow:
             return self.folder.spark.createDataFrame([], _LEADERBOARD_SCHEMA)
         return read_csv(self.folder / "leaderboard.csv", _LEADERBOARD_SCHEMA)
 
-    def _data(self) -> ForecastData:
-        return ForecastData.from_cache(SeriesCache(self.folder / "cache"))
+    def _cache(self) -> SeriesCache:
+        return SeriesCache(self.folder / "cache")
 
     def _validate_samples(self) -> None:
         self.plan.require_no_leakage()
-        days = self.plan.days(HISTORY)
-        starts = self._data().shards(self.plan, SPLITS, days, []).withColumn("pred_start", F.explode("starts"))
-        samples = require_whole_windows(cut_windows(starts, days))
+        cache, days = self._cache(), self.plan.days(HISTORY)
+        series = shards(cache, cache.dictionary(), {split: self.plan.starts(split) for split in SPLITS}, days)
+        samples = require_whole_windows(cut_windows(series.withColumn("pred_start", F.explode("starts")), days))
         counts = dict(samples.groupBy("split").count().collect())
         if len(counts) < len(SPLITS):
             raise ValueError(f"Every split needs samples, but there are only {counts}.")
@@ -97,11 +97,11 @@ class Workflow:
         return f"{model_type}_{self._receipt(model_type)['attempt']}"
 
     def _train(self, model_type: str) -> None:
-        train_run(self.folder, self._data(), self.plan, Settings.of(model_type), self._run_name(model_type))
+        train_run(self.folder, self._cache(), self.plan, Settings.of(model_type), self._run_name(model_type))
 
     def _score(self, model_type: str) -> DataFrame:
         run = Run(self.folder / "runs" / self._run_name(model_type))
-        cells = run.record_test(run.load_model().forecast(self._data(), self.plan))
+        cells = run.record_test(run.load_model().forecast(self._cache(), self.plan))
         return cells.select(F.lit(model_type).alias("model"), "horizon_day", "prediction", "target")
 
     def _rank_models(self) -> None:

@@ -37,7 +37,8 @@ class DayRange:
 
     def dates(self, spark: SparkSession) -> DataFrame:
         """One row per ``date``."""
-        return spark.range(len(self), numPartitions=1).select(F.date_add(F.lit(self.first), F.col("id").cast("int")).alias("date"))
+        day = F.date_add(F.lit(self.first), F.col("id").cast("int"))
+        return spark.range(len(self), numPartitions=1).select(day.alias("date"))
 
     def holds(self, day: str) -> Column:
         return F.col(day).between(self.first, self.last)
@@ -75,6 +76,11 @@ def to_daily_arrays(
     return series.withColumn("_days", every_day).select(*series.drop("_booked").columns, *arrays)
 
 
+def shared_arrays(calendar: DataFrame, days: DayRange, fills: Mapping[str, float]) -> Column:
+    """A table of one row per date as a struct of daily arrays, which any other table can take as a column."""
+    return to_daily_arrays(calendar, [], days, fills).select(F.struct(*fills)).scalar()
+
+
 def realign(values: Column | str, stored: DayRange, wanted: DayRange) -> Column:
     """An array over the ``stored`` days as one over the ``wanted`` days. Days that are not stored are 0."""
     before = min(max((stored.first - wanted.first).days, 0), len(wanted))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import encoded
-from shelfcast.operators.ranking import ranked
+from shelfcast.operators.scans import RunningSum, scan
+from shelfcast.session import run_together
 from shelfcast.sources.location import Location
+from shelfcast.sources.scratch import materialize
+
+NULL_LABEL = "MISSING"
 
 _ENTRY_SCHEMA = "value string, code int"
 
@@ -22,31 +28,46 @@ class LabelDictionary:
     """Saved vocabularies. A code is the position, from 0, of a value's text in code point order.
 
     Each feature has a folder of its own. Spark therefore knows the size of every vocabulary, broadcasts
-    the small ones and joins those that grow with the data by shuffle.
+    the small ones and joins those that grow with the data by shuffle. Dictionaries with the same ``fit_id``
+    are copies and give the same codes.
     """
 
     def __init__(self, folder: Location):
         """Open the dictionary saved in ``folder``."""
         self.folder = folder
-        summary = (folder / "vocabularies.json").read_document()
-        self.null_label: str = summary["null_label"]
-        self.sizes: dict[str, int] = summary["sizes"]
+        self._summary = (folder / "vocabularies.json").read_document()
+        self.fit_id: str = self._summary["fit_id"]
+        self.null_label: str = self._summary["null_label"]
+        self.sizes: dict[str, int] = self._summary["sizes"]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], folder: Location, null_label: str = "MISSING"
-    ) -> LabelDictionary:
-        """Number the values that ``features`` take in ``rows``, a null counting as ``null_label``, and save them."""
-        labels = rows.select(*[_label(feature, null_label).alias(feature) for feature in features])
-        values = labels.unpivot([], list(features), "feature", "value").distinct()
-        entries = ranked(values, ["value"], within=["feature"])
-        entries = entries.select("feature", "value", (F.col("rank") - 1).cast("int").alias("code"))
-        return cls._save(entries, features, folder, null_label)
+    def fit(cls, sources: Sequence[DataFrame], folder: Location, null_label: str = NULL_LABEL) -> LabelDictionary:
+        """Number the values of every column of ``sources``, a null counting as ``null_label``, and save them."""
+
+        def labels(source: DataFrame) -> DataFrame:
+            texts = source.select(*[_label(feature, null_label).alias(feature) for feature in source.columns])
+            return texts.unpivot([], source.columns, "feature", "value")
+
+        values = materialize(reduce(DataFrame.union, map(labels, sources)).distinct())
+
+        def save_codes() -> None:
+            numbered = scan(values, ["feature"], ["value"], code=RunningSum(F.lit(1)))
+            entries = numbered.withColumn("code", (F.col("code") - 1).cast("int"))
+            (folder / "codes").write_table(entries, partition_by="feature")
+
+        counts, _ = run_together(folder.spark, values.groupBy("feature").count().collect, save_codes)
+        sizes = {feature: 0 for source in sources for feature in source.columns} | dict(counts)
+        summary = {"fit_id": uuid.uuid4().hex, "null_label": null_label, "sizes": sizes}
+        (folder / "vocabularies.json").write_document(summary)
+        return cls(folder)
 
     def copy(self, features: Sequence[str], folder: Location) -> LabelDictionary:
         """Save the vocabularies of ``features`` as a dictionary of their own."""
         entries = self.entries().where(F.col("feature").isin(*features)).drop("n_classes")
-        return self._save(entries, features, folder, self.null_label)
+        (folder / "codes").write_table(entries, partition_by="feature")
+        sizes = {feature: self.sizes[feature] for feature in features}
+        (folder / "vocabularies.json").write_document({**self._summary, "sizes": sizes})
+        return LabelDictionary(folder)
 
     def entries(self) -> DataFrame:
         """``feature``, ``value``, ``code`` and the size ``n_classes`` of the feature's vocabulary."""
@@ -54,9 +75,9 @@ class LabelDictionary:
         codes = (self.folder / "codes").read_table(f"{_ENTRY_SCHEMA}, feature string")
         return codes.select("feature", "value", "code", sizes[F.col("feature")].cast("long").alias("n_classes"))
 
-    def encode(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add ``<feature>_encoded`` for each feature. It is null for a value that the dictionary lacks."""
-        for feature in features:
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``<feature>_encoded`` for each column that has a vocabulary. It is null for a value that this lacks."""
+        for feature in [name for name in rows.columns if name in self.sizes]:
             if not self.sizes[feature]:
                 rows = rows.withColumn(encoded(feature), F.lit(None).cast("int"))
                 continue
@@ -64,11 +85,3 @@ class LabelDictionary:
             same_label = _label(feature, self.null_label) == F.col("_label")
             rows = rows.join(codes.toDF("_label", encoded(feature)), same_label, "left").drop("_label")
         return rows
-
-    @classmethod
-    def _save(cls, entries: DataFrame, features: Sequence[str], folder: Location, null_label: str) -> LabelDictionary:
-        saved = (folder / "codes").write_table(entries, partition_by="feature")
-        counts = dict(saved.groupBy("feature").count().collect())
-        sizes = {feature: counts.get(feature, 0) for feature in features}
-        (folder / "vocabularies.json").write_document({"null_label": null_label, "sizes": sizes})
-        return cls(folder)

@@ -1,6 +1,7 @@
 """Scoring forecasts. A *cell* is one predicted day of one forecast."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,14 @@ def forecast_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The cells are reduced per horizon day first. All days have equally many, so the days' means pool by averaging.
     """
+    return cells.groupBy(*keys, "horizon_day").agg(*_day_moments()).groupBy(*keys).agg(*_pooled_metrics())
+
+
+# Training asks for the metrics after every epoch, so their many expressions are built only once.
+@cache
+def _day_moments() -> list[Column]:
     error = F.col("prediction") - F.col("target")
-    days = cells.groupBy(*keys, "horizon_day").agg(
+    return [
         F.count("*").alias("n"),
         F.avg(log_error() * log_error()).alias("msle"),
         F.avg(error * error).alias("mse"),
@@ -33,15 +40,19 @@ def forecast_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.max("target").alias("highest"),
         *[F.avg(side).alias(f"mean_{side}") for side in ("prediction", "target")],
         *[F.var_pop(side).alias(f"variance_{side}") for side in ("prediction", "target")],
-    )
+    ]
+
+
+@cache
+def _pooled_metrics() -> list[Column]:
     by_day = F.sort_array(F.collect_list(F.struct("horizon_day", F.sqrt("msle").alias("rmsle"))))["rmsle"]
-    return days.groupBy(*keys).agg(
+    return [
         F.max("n").alias("n_forecasts"),
         *[metric for name, inside in segments().items() for metric in _segment_metrics(name, inside)],
         *[F.avg(f"mean_{side}").alias(f"mean_{side}") for side in ("prediction", "target")],
         *[F.sqrt(_pooled_variance(side, F.lit(True))).alias(f"std_{side}") for side in ("prediction", "target")],
         by_day.alias("per_day_rmsle"),
-    )
+    ]
 
 
 def _pooled_variance(side: str, inside: Column) -> Column:
@@ -51,8 +62,9 @@ def _pooled_variance(side: str, inside: Column) -> Column:
 def _segment_metrics(segment: str, inside: Column) -> list[Column]:
     msle, mse, mae = (F.avg(F.when(inside, F.col(name))) for name in ("msle", "mse", "mae"))
     targets_vary = F.min(F.when(inside, F.col("lowest"))) < F.max(F.when(inside, F.col("highest")))
+    unexplained = F.try_divide(mse, _pooled_variance("target", inside))
     # Constant targets leave nothing to explain: a perfect forecast scores 1 and any other 0.
-    r2 = F.when(targets_vary, 1 - F.try_divide(mse, _pooled_variance("target", inside))).when(mae == 0, 1.0).otherwise(0.0)
+    r2 = F.when(targets_vary, 1 - unexplained).when(mae == 0, 1.0).otherwise(0.0)
     metrics = {"rmsle": F.sqrt(msle), "r2": r2, "mae": mae}
     if segment == "overall":
         metrics["rmse"] = F.sqrt(mse)

@@ -11,6 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import zero_if_null
 from shelfcast.operators.skew import route_hot_groups
 from shelfcast.sources.scratch import materialize
 
@@ -94,13 +95,18 @@ class RunningMax:
 
 @dataclass(frozen=True)
 class TrailingSum:
-    """Sum of the non-null values of the last ``length`` rows, this one included; null if there is none."""
+    """Sum of the non-null whole numbers of the last ``length`` rows, this one included; null if there is none."""
 
     value: Column
     length: int
 
     def over(self, rows: WindowSpec) -> Column:
-        return F.sum(self.value).over(rows.rowsBetween(1 - self.length, 0))
+        # Spark adds up a sliding frame anew for every row. A difference of running totals takes one step per row.
+        def recent(total: Column) -> Column:
+            earlier = total.over(rows.rowsBetween(_START, -self.length))
+            return total.over(rows.rowsBetween(_START, 0)) - zero_if_null(earlier)
+
+        return F.when(recent(F.count(self.value)) > 0, recent(F.sum(self.value)))
 
     def summary(self, rows_after: Column) -> Column:
         entry = F.struct(rows_after.alias("age"), self.value.alias("value"))
@@ -116,13 +122,19 @@ class TrailingSum:
         return F.aggregate(borrowed, self.over(rows), lambda total, value: F.coalesce(total + value, value))
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
-    """Add one column per measure, computed within the groups of ``keys``. ``order`` must leave no ties."""
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Order, sized_by: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, computed within the groups of ``keys``. ``order`` must leave no ties.
+
+    Hot groups are looked for in ``sized_by``, a cheaper table with the same groups, or else in ``rows``.
+    """
     return route_hot_groups(
         rows,
         keys,
         ordinary=lambda groups: scan_whole(groups, keys, order, **measures),
         hot=lambda groups: scan_in_slices(groups, keys, order, **measures),
+        sized_by=sized_by,
     )
 
 

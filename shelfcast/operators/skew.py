@@ -10,26 +10,35 @@ from shelfcast.session import shuffle_partitions
 HOT_GROUP_SETTING = "spark.shelfcast.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 250_000
 
+# How many rows of a group at the limit enter the estimate of its size, which is then off by about 7%.
+_PROBED_ROWS = 200
+
 Step = Callable[[DataFrame], DataFrame]
 
 
-def route_hot_groups(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+def route_hot_groups(
+    rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Apply ``hot`` to the groups that are too large for one task and ``ordinary`` to all others.
 
-    The groups are counted first, which reads only the key columns. A group is hot if it has more rows than
-    ``spark.shelfcast.hotGroupRows`` and is among the P largest, P being the number of shuffle partitions.
-    So at most P key hashes are collected, and no ordinary group exceeds both that limit and a P-th of the rows.
+    Both steps must give the same result. The sizes only choose between them, so an estimate is enough. It is
+    taken from ``sized_by``, a cheaper table with the same groups, or else from ``rows``.
+
+    A group is hot if it has more rows than ``spark.shelfcast.hotGroupRows`` and is among the P largest, P being
+    the number of shuffle partitions. So at most P key hashes are collected, and no ordinary group exceeds both
+    that limit and a P-th of the rows.
     """
-    spark = rows.sparkSession
+    spark, probed = rows.sparkSession, rows if sized_by is None else sized_by
     limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     if not keys:
-        return hot(rows) if rows.count() > limit else ordinary(rows)
-    group = F.xxhash64(*keys)
-    oversized = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
-    largest = [size["group"] for size in oversized.orderBy(F.desc("count")).take(shuffle_partitions(spark))]
+        return hot(rows) if probed.count() > limit else ordinary(rows)
+
+    group, share = F.xxhash64(*keys), min(1.0, _PROBED_ROWS / limit)
+    sizes = probed.select(*keys).sample(share, seed=0).groupBy(group.alias("group")).count()
+    largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(shuffle_partitions(spark))
     if not largest:
         return ordinary(rows)
-    is_hot = group.isin(largest)
+    is_hot = group.isin([size["group"] for size in largest])
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 

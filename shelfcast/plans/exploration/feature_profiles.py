@@ -10,10 +10,10 @@ from shelfcast.operators.histograms import histogram
 from shelfcast.operators.quantiles import frequencies
 from shelfcast.operators.ranking import highest_first, top
 from shelfcast.plans.exploration.sales_levels import SALES_CATEGORIES, quartile_edges, sales_level
-from shelfcast.plans.features.holidays import with_copy_count, with_holiday_copies, with_holiday_distance
-from shelfcast.plans.features.oil import with_oil_price
-from shelfcast.plans.features.promotions import NEVER_PROMOTED, with_promo_history
-from shelfcast.plans.features.table import feature_rows
+from shelfcast.plans.features.holidays import with_copy_count
+from shelfcast.plans.features.promotions import NEVER_PROMOTED, promoted_rows
+from shelfcast.plans.features.table import FeatureTable, day_features
+from shelfcast.session import run_together
 from shelfcast.sources.tables import Tables
 
 NUMERIC_FEATURES = [
@@ -23,20 +23,18 @@ NUMERIC_FEATURES = [
     *("oil_pct_change", "days_since_last_promo", "days_to_holiday", "days_from_holiday"),
 ]
 
-HISTOGRAM_BINS = {
-    "promo_roll_sum_7": 30,
-    "promo_roll_sum_30": 30,
-    "days_since_last_promo": 50,
-    "days_to_holiday": 50,
-    "days_from_holiday": 50,
-    "oil_pct_change": 50,
-}
+# The features that get a histogram, with their numbers of bins: those of a row and those of its date.
+ROW_HISTOGRAMS = {"promo_roll_sum_7": 30, "promo_roll_sum_30": 30, "days_since_last_promo": 50}
+DATE_HISTOGRAMS = {"days_to_holiday": 50, "days_from_holiday": 50, "oil_pct_change": 50}
+
+
+def _training_rows(tables: Tables) -> DataFrame:
+    return FeatureTable.derive(tables.train_split, tables).rows()
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among sales and the 21 numeric features."""
-    tables = Tables(spark, data_dir)
-    return correlation_matrix(feature_rows(tables.train_split, tables), ["sales", *NUMERIC_FEATURES])
+    return correlation_matrix(_training_rows(Tables(spark, data_dir)), ["sales", *NUMERIC_FEATURES])
 
 
 def top_sales_correlations(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
@@ -49,25 +47,26 @@ def top_sales_correlations(spark: SparkSession, data_dir: str, count: int = 15)
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the promotion, holiday and oil features. Rows that never saw a promotion have no age."""
     tables = Tables(spark, data_dir)
-    rows = with_promo_history(with_holiday_copies(tables.train_split, tables.holidays))
-    rows = with_oil_price(with_holiday_distance(rows, tables.holidays), tables.oil)
-    rows = rows.withColumn("days_since_last_promo", F.nullif(F.col("days_since_last_promo"), F.lit(NEVER_PROMOTED)))
-    values = frequencies(rows.unpivot([], list(HISTOGRAM_BINS), "feature", "value"), ["feature"], "value")
-    bins = F.map_from_arrays(F.lit(list(HISTOGRAM_BINS)), F.lit(list(HISTOGRAM_BINS.values())))[F.col("feature")]
+    rows = promoted_rows(tables.train_split, tables.holidays).withColumns(
+        {"days_since_last_promo": F.nullif(F.col("days_since_last_promo"), F.lit(NEVER_PROMOTED)), "n_rows": F.lit(1)}
+    )
+    of_rows = rows.unpivot("n_rows", list(ROW_HISTOGRAMS), "feature", "value")
+    of_dates = day_features(tables.train, tables).unpivot("n_rows", list(DATE_HISTOGRAMS), "feature", "value")
+    values = frequencies(of_rows.union(of_dates), ["feature"], "value", "n_rows")
+    counts = ROW_HISTOGRAMS | DATE_HISTOGRAMS
+    bins = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("feature")]
     return histogram(values, ["feature"], "value", bins, "weight").withColumnRenamed("n", "n_rows")
 
 
 def feature_means_by_sales_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each numeric feature within each sales quartile, empty quartiles included."""
     tables = Tables(spark, data_dir)
-    level = sales_level(quartile_edges(with_copy_count(tables.train, tables.holidays)))
-    profiles = (
-        feature_rows(tables.train_split, tables)
-        .groupBy(level.alias("level"))
-        .agg(
-            F.array(*[F.count(name) for name in NUMERIC_FEATURES]).alias("counts"),
-            F.array(*[F.avg(name) for name in NUMERIC_FEATURES]).alias("means"),
-        )
+    edges, rows = run_together(
+        spark, lambda: quartile_edges(with_copy_count(tables.train, tables.holidays)), lambda: _training_rows(tables)
+    )
+    profiles = rows.groupBy(sales_level(edges).alias("level")).agg(
+        F.array(*[F.count(name) for name in NUMERIC_FEATURES]).alias("counts"),
+        F.array(*[F.avg(name) for name in NUMERIC_FEATURES]).alias("means"),
     )
     grid = (
         spark.range(1)

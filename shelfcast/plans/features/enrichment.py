@@ -16,17 +16,17 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def with_context(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the store day's transactions (0 if unknown), the store's attributes and the day's oil price."""
-    # The joins that may need a shuffle come first, while the rows are still narrow.
-    rows = rows.join(tables.transactions, STORE_DAY, "left").fillna({"transactions": 0})
-    return with_oil_price(rows.join(tables.stores, "store_nbr", "left"), tables.oil)
+def with_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add the transactions of the store day, 0 if unknown."""
+    return rows.join(transactions, STORE_DAY, "left").fillna({"transactions": 0})
 
 
 def sales_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table: all train and test rows with oil price, store, calendar entry and transactions."""
     tables = Tables(spark, data_dir)
-    return with_holiday_copies(with_context(tables.sales, tables), tables.holidays).select(*ENRICHED_COLUMNS)
+    # The joins that may need a shuffle come first, while the rows are still narrow.
+    rows = with_transactions(tables.sales, tables.transactions).join(tables.stores, "store_nbr", "left")
+    return with_holiday_copies(with_oil_price(rows, tables.oil), tables.holidays).select(*ENRICHED_COLUMNS)
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

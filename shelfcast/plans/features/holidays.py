@@ -30,6 +30,11 @@ def with_holiday_copies(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return rows.join(entries, "date", "left").fillna({"copy_no": 1})
 
 
+def calendar_entries(sales: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The dates and holiday copies that ``sales`` have in the merged table, each with its number of rows ``n_rows``."""
+    return with_holiday_copies(sales.groupBy("date").agg(F.count("*").alias("n_rows")), holidays)
+
+
 def with_copy_count(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the number of holiday ``copies`` as a weight. Aggregates need no more, and no row is multiplied."""
     counts = holidays.groupBy("date").agg(F.count("*").alias("copies"))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_weekend
 from shelfcast.functions.numbers import flag
-from shelfcast.plans.features.holidays import with_holiday_copies
-from shelfcast.plans.features.promotions import with_promo_history
+from shelfcast.plans.features.promotions import promoted_rows
 from shelfcast.sources.tables import Tables
 
 
@@ -14,31 +13,35 @@ def _crossed(first: Column, second: Column) -> Column:
     return F.concat(first.cast("string"), F.lit("_"), second)
 
 
-def series_label() -> Column:
+def series_cross() -> dict[str, Column]:
     """The series as one text, such as '7_BAKERY'."""
-    return _crossed(F.col("store_nbr"), F.col("family"))
+    return {"store_family_interaction": _crossed(F.col("store_nbr"), F.col("family"))}
 
 
-def interaction_columns() -> dict[str, Column]:
-    """Promotions on weekends as a number and four crosses as text. Each is null if a part of it is."""
+def promotion_crosses() -> dict[str, Column]:
+    """A row's promotions, those of its last seven rows and its state, crossed pairwise as text."""
     promoted, state = F.col("onpromotion"), F.col("state")
     # Spelled through a whole number, because a double turns to exponents from ten million on.
     recent = F.concat(F.col("promo_roll_sum_7").cast("long").cast("string"), F.lit(".0"))
     return {
-        "promo_weekend_interaction": promoted * flag(is_weekend("date")),
-        "store_family_interaction": series_label(),
         "onpromo_promo_sum7_interaction": _crossed(promoted, recent),
         "onpromo_state_interaction": _crossed(promoted, state),
         "promo_sum7_state_interaction": _crossed(recent, state),
     }
 
 
-def interaction_rows(tables: Tables) -> DataFrame:
-    """The merged rows with everything categorical: store attributes, calendar entry and the crosses."""
-    rows = with_promo_history(with_holiday_copies(tables.sales, tables.holidays))
-    return rows.join(tables.stores, "store_nbr", "left").withColumns(interaction_columns())
+def weekend_cross() -> dict[str, Column]:
+    """The promotions of a Saturday or Sunday, and 0 on other days."""
+    return {"promo_weekend_interaction": F.col("onpromotion") * flag(is_weekend("date"))}
+
+
+def interaction_columns() -> dict[str, Column]:
+    """All five crosses. Each is null if a part of it is."""
+    return {**weekend_cross(), **series_cross(), **promotion_crosses()}
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions crossed with weekend, recent promotions and state, and stores with families, per merged row."""
-    return interaction_rows(Tables(spark, data_dir)).select("split", "id", "copy_no", *interaction_columns())
+    tables, crosses = Tables(spark, data_dir), interaction_columns()
+    rows = promoted_rows(tables.sales, tables.holidays).join(tables.stores, "store_nbr", "left")
+    return rows.withColumns(crosses).select("split", "id", "copy_no", *crosses)

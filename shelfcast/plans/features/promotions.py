@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES, SERIES_DAY
+from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, SERIES_DAY
 from shelfcast.functions.numbers import zero_if_null
-from shelfcast.operators.scans import RunningMax, TrailingSum, scan
+from shelfcast.operators.scans import RunningMax, RunningSum, TrailingSum, scan
 from shelfcast.operators.skew import route_hot_groups
 from shelfcast.plans.features.holidays import with_holiday_copies
 from shelfcast.sources.tables import Tables
@@ -25,8 +25,8 @@ def days_since(event_date: Column | str, date: Column | str = "date") -> Column:
     return F.coalesce(F.date_diff(date, event_date), F.lit(NEVER_PROMOTED))
 
 
-def with_promo_history(rows: DataFrame, order: Sequence[str] = ("date", "id", "copy_no")) -> DataFrame:
-    """Add the promotion history that a row sees in its own split and series.
+def with_promo_history(rows: DataFrame, order: Sequence[str], sized_by: DataFrame | None = None) -> DataFrame:
+    """Add a row's place ``row_no`` in its own split and series, and the promotion history that it sees there.
 
     ``promo_roll_sum_7`` and ``promo_roll_sum_30`` count rows, not days: holiday copies and repeated bookings
     take a place, missing days take none. ``days_since_last_promo`` looks for exactly one promoted item,
@@ -37,11 +37,18 @@ def with_promo_history(rows: DataFrame, order: Sequence[str] = ("date", "id", "c
         "days_since_last_promo": RunningMax(promo_date()),
         "days_since_any_promo": RunningMax(F.when(F.col("onpromotion") >= 1, F.col("date"))),
     }
-    return scan(rows, [*SERIES, "split"], order, **sums, **latest).withColumns(
+    scanned = scan(rows, [*SERIES, "split"], order, sized_by, row_no=RunningSum(F.lit(1)), **sums, **latest)
+    return scanned.withColumns(
         {name: F.col(name).cast("double") for name in sums} | {name: days_since(name) for name in latest}
     )
 
 
+def promoted_rows(sales: DataFrame, holidays: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """The holiday copies of ``sales`` with their promotion history."""
+    copies = with_holiday_copies(sales, holidays).drop(*HOLIDAY_ATTRIBUTES)
+    return with_promo_history(copies, ["date", "id", "copy_no"], sales if sized_by is None else sized_by)
+
+
 def with_promo_calendar(rows: DataFrame) -> DataFrame:
     """Add ``promo_sum_7d``, ``promo_sum_30d`` and ``days_since_last_promo`` over whole calendar days.
 
@@ -70,13 +77,14 @@ def with_promo_calendar(rows: DataFrame) -> DataFrame:
 def promo_rolling_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the merged table with the promotions of its series' last 7 and 30 rows."""
     tables = Tables(spark, data_dir)
-    rows = with_promo_history(with_holiday_copies(tables.sales, tables.holidays))
-    return rows.select("split", "id", "copy_no", "date", *SERIES, "onpromotion", "promo_roll_sum_7", "promo_roll_sum_30")
+    return promoted_rows(tables.sales, tables.holidays).select(
+        "split", "id", "copy_no", "date", *SERIES, "onpromotion", "promo_roll_sum_7", "promo_roll_sum_30"
+    )
 
 
 def days_since_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test row with the days since its series was last promoted; -1 if it never was."""
-    rows = with_promo_history(Tables(spark, data_dir).sales, order=("date", "id"))
+    rows = with_promo_history(Tables(spark, data_dir).sales, order=["date", "id"])
     return rows.select("split", "id", "date", *SERIES, "days_since_last_promo", "days_since_any_promo")
 
 

@@ -1,81 +1,134 @@
 """The feature table: every merged row with all engineered features."""
 
+from __future__ import annotations
+
 import logging
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import TEXT_INTERACTIONS, encoded
+from shelfcast.columns import CALENDAR_ENTRY, CYCLICAL_FEATURES, TEXT_INTERACTIONS, encoded
 from shelfcast.functions.dates import calendar_columns
-from shelfcast.operators.dictionary import LabelDictionary
-from shelfcast.plans.features.enrichment import with_context
-from shelfcast.plans.features.holidays import is_holiday, with_holiday_copies, with_holiday_distance
-from shelfcast.plans.features.interactions import interaction_columns
-from shelfcast.plans.features.promotions import with_promo_history
+from shelfcast.plans.features.coding import Categories
+from shelfcast.plans.features.enrichment import ENRICHED_COLUMNS, with_transactions
+from shelfcast.plans.features.holidays import calendar_entries, is_holiday, with_holiday_distance
+from shelfcast.plans.features.interactions import interaction_columns, weekend_cross
+from shelfcast.plans.features.oil import with_oil_price
+from shelfcast.plans.features.promotions import promoted_rows
+from shelfcast.session import run_together
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.location import Location
+from shelfcast.sources.schemas import STORE_SCHEMA, column_names
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-FEATURE_ROW_SCHEMA = """
-    split string, id bigint, copy_no int, date date, store_nbr bigint, family string, sales double,
-    onpromotion bigint, dcoilwtico double, city string, state string, store_type string, cluster int,
-    holiday_type string, locale string, locale_name string, transactions bigint,
-    year int, month int, day int, dayofweek int, promo_roll_sum_7 double, promo_roll_sum_30 double,
-    is_weekend int, is_holiday int, promo_weekend_interaction bigint,
-    store_family_interaction string, onpromo_promo_sum7_interaction string,
-    onpromo_state_interaction string, promo_sum7_state_interaction string,
-    month_sin double, month_cos double, dow_sin double, dow_cos double, oil_pct_change double,
-    days_since_last_promo int, days_to_holiday int, days_from_holiday int
-"""
-FEATURE_COLUMNS = [field.split()[0] for field in FEATURE_ROW_SCHEMA.split(",")]
+FEATURE_COLUMNS = [
+    *ENRICHED_COLUMNS,
+    *("year", "month", "day", "dayofweek", "promo_roll_sum_7", "promo_roll_sum_30"),
+    *("is_weekend", "is_holiday", "promo_weekend_interaction"),
+    *TEXT_INTERACTIONS,
+    *CYCLICAL_FEATURES,
+    *("oil_pct_change", "days_since_last_promo", "days_to_holiday", "days_from_holiday"),
+]
 
 # The text columns that the exported table holds as codes, and the text under which it codes a null.
 CODED_COLUMNS = ["family", "city", "state", "store_type", "holiday_type", "locale_name", *TEXT_INTERACTIONS]
 MISSING_CATEGORY = "missing"
 
+_PART_SCHEMAS = {
+    "facts": """
+        split string, id bigint, copy_no int, row_no bigint, date date, store_nbr bigint, family string,
+        sales double, onpromotion bigint, transactions bigint, promo_roll_sum_7 double, promo_roll_sum_30 double,
+        days_since_last_promo int
+    """,
+    "days": """
+        date date, copy_no int, holiday_type string, locale string, locale_name string, is_holiday int,
+        days_to_holiday int, days_from_holiday int, dcoilwtico double, oil_pct_change double,
+        year int, month int, day int, dayofweek int, is_weekend int,
+        month_sin double, month_cos double, dow_sin double, dow_cos double
+    """,
+    "stores": STORE_SCHEMA,
+}
+
+
+def day_features(sales: DataFrame, tables: Tables) -> DataFrame:
+    """All that depends only on the date and the holiday copy, for the dates of ``sales``."""
+    entries = with_holiday_distance(calendar_entries(sales, tables.holidays), tables.holidays)
+    return with_oil_price(entries, tables.oil).withColumns({**calendar_columns(), "is_holiday": is_holiday()})
+
+
+class FeatureTable(NamedTuple):
+    """The feature table as a star, with categories still as text.
+
+    Only a third of its columns are a row's own. These are the ``facts``. The others are computed, shuffled and
+    stored once per date and holiday copy (``days``) or per store (``stores``), and joined on where they are read.
+    """
+
+    facts: DataFrame
+    days: DataFrame
+    stores: DataFrame
+
+    @classmethod
+    def derive(cls, sales: DataFrame, tables: Tables) -> FeatureTable:
+        """The features of ``sales``, which is ``tables.sales`` or one of its splits."""
+        # The join comes first, while the rows are narrow. The window then leaves them ordered by series and date.
+        facts = promoted_rows(with_transactions(sales, tables.transactions), tables.holidays, sized_by=sales)
+        return cls(facts, day_features(sales, tables), tables.stores)
+
+    @classmethod
+    def load(cls, folder: Location) -> FeatureTable:
+        status = folder / "status.json"
+        if not (status.exists() and status.read_document()["complete"]):
+            raise FileNotFoundError(f"{folder} holds no finished feature table. Build the features first.")
+        return cls(**{name: (folder / name).read_table(schema) for name, schema in _PART_SCHEMAS.items()})
 
-def feature_rows(sales: DataFrame, tables: Tables) -> DataFrame:
-    """All features of ``sales``, which is ``tables.sales`` or one of its splits. Categories are still text."""
-    rows = with_context(with_promo_history(with_holiday_copies(sales, tables.holidays)), tables)
-    derived = {**calendar_columns(), **interaction_columns(), "is_holiday": is_holiday()}
-    return with_holiday_distance(rows, tables.holidays).withColumns(derived).select(*FEATURE_COLUMNS)
+    def save(self, folder: Location) -> FeatureTable:
+        """Save the table for the later stages, in place of an earlier one, and return it as read back."""
 
+        def save_part(name: str) -> None:
+            (folder / name).write_table(getattr(self, name).select(*column_names(_PART_SCHEMAS[name])))
 
-def save_feature_rows(rows: DataFrame, folder: Location) -> DataFrame:
-    """Save feature rows for the later stages and return them as read back."""
-    (folder / "rows").write_table(rows)
-    return load_feature_rows(folder)
+        (folder / "status.json").write_document({"complete": False})
+        run_together(folder.spark, *[partial(save_part, name) for name in _PART_SCHEMAS])
+        (folder / "status.json").write_document({"complete": True})
+        return FeatureTable.load(folder)
 
+    def dated_facts(self) -> DataFrame:
+        """The facts with the features of their day."""
+        return self.facts.join(self.days, CALENDAR_ENTRY, "left")
 
-def load_feature_rows(folder: Location) -> DataFrame:
-    if not (folder / "rows").exists():
-        raise FileNotFoundError(f"{folder} holds no feature rows. Build the features first.")
-    return (folder / "rows").read_table(FEATURE_ROW_SCHEMA)
+    def rows(self) -> DataFrame:
+        """The flat table with all ``FEATURE_COLUMNS``."""
+        rows = self.facts.join(self.stores, "store_nbr", "left").join(self.days, CALENDAR_ENTRY, "left")
+        return rows.withColumns(interaction_columns()).select(*FEATURE_COLUMNS)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table of both splits and return it with its ten categorical columns coded.
 
-    ``output_dir`` receives ``rows`` (Parquet, categories as text, read by the series cache), ``dictionary``,
-    the coded exports ``train.csv`` and ``test.csv``, and ``shapes.json``. A rerun replaces them.
+    ``output_dir`` receives the saved ``FeatureTable`` (read by the series cache), its ``dictionary``, the flat,
+    coded exports ``train.csv`` and ``test.csv``, and their sizes in ``shapes.json``. A rerun replaces them.
     """
     tables, folder = Tables(spark, data_dir), output_location(spark, output_dir)
-    rows = save_feature_rows(feature_rows(tables.sales, tables), folder)
-    dictionary = LabelDictionary.fit(rows, CODED_COLUMNS, folder / "dictionary", MISSING_CATEGORY)
-    coded = dictionary.encode(rows, CODED_COLUMNS).select(
-        *[F.col(encoded(name)).alias(name) if name in CODED_COLUMNS else name for name in FEATURE_COLUMNS]
-    )
-
-    counts, shapes = dict(rows.groupBy("split").count().collect()), {}
-    for split, unknown in (("train", []), ("test", ["sales"])):
-        export = coded.where(F.col("split") == split).drop("split", "copy_no", *unknown)
-        write_csv(export, folder / f"{split}.csv")
-        shapes[split] = {"rows": counts.get(split, 0), "columns": len(export.columns)}
-    (folder / "shapes.json").write_document(shapes)
-    log.info("Feature tables written to %s: %s", folder, shapes)
+    table = FeatureTable.derive(tables.sales, tables).save(folder)
+    categories = Categories.found_in(*table)
+    dictionary = categories.fit(CODED_COLUMNS, folder / "dictionary", MISSING_CATEGORY)
+    columns = [F.col(encoded(name)).alias(name) if name in CODED_COLUMNS else name for name in FEATURE_COLUMNS]
+    coded = categories.coded(dictionary).attached_to(table.facts).withColumns(weekend_cross()).select(*columns)
+
+    def export(split: str, *unknown: str) -> dict[str, int]:
+        rows = coded.where(F.col("split") == split).drop("split", "copy_no", *unknown)
+        shape = {"rows": table.facts.where(F.col("split") == split).count(), "columns": len(rows.columns)}
+        write_csv(rows, folder / f"{split}.csv")
+        return shape
+
+    train, test = run_together(spark, partial(export, "train"), partial(export, "test", "sales"))
+    (folder / "shapes.json").write_document({"train": train, "test": test})
+    log.info("Feature tables written to %s: train %s, test %s", folder, train, test)
     return coded
 
 

@@ -17,7 +17,7 @@ from shelfcast.plans.exploration.sales_levels import QUARTILE_COLUMNS, promotion
 from shelfcast.plans.exploration.tallies import as_tallies, weighted_by_copies
 from shelfcast.plans.features.holidays import with_copy_count, with_holiday_distance
 from shelfcast.plans.features.oil import with_oil_price
-from shelfcast.plans.features.table import MISSING_CATEGORY, feature_rows, save_feature_rows
+from shelfcast.plans.features.table import MISSING_CATEGORY, FeatureTable
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
@@ -156,16 +156,16 @@ def hypothesis_test_report(spark: SparkSession, data_dir: str, output_dir: str |
     The p-values are not corrected for multiple testing.
     """
     tables, folder = Tables(spark, data_dir), output_location(spark, output_dir)
-    rows = save_feature_rows(feature_rows(tables.train_split, tables), folder / "train_features")
-    rows = rows.withColumn("copies", F.lit(1))
+    saved = FeatureTable.derive(tables.train_split, tables).save(folder / "train_features")
+    rows, dated = (part.withColumn("copies", F.lit(1)) for part in (saved.facts, saved.dated_facts()))
     tests = {
         "ttest_promotion": lambda: _t_line(promotion_effect(rows)),
         "ttest_weekend": lambda: _t_line(weekend_effect(rows)),
-        "ttest_pre_holiday": lambda: _t_line(pre_holiday_effect(rows)),
-        "ttest_oil_shock": lambda: _t_line(oil_shock_effect(rows)),
-        "anova_store_type": lambda: _anova_line(store_type_effect(rows, tables.stores)),
+        "ttest_pre_holiday": lambda: _t_line(pre_holiday_effect(dated)),
+        "ttest_oil_shock": lambda: _t_line(oil_shock_effect(dated)),
+        "anova_store_type": lambda: _anova_line(store_type_effect(rows, saved.stores)),
         "chi_square_promo_quartile": lambda: _chi_square_line(promotion_level_association(rows)),
-        "chi_square_state_performance": lambda: _chi_square_line(state_performance_association(rows, tables.stores)),
+        "chi_square_state_performance": lambda: _chi_square_line(state_performance_association(rows, saved.stores)),
     }
     lines = [line.select(F.lit(name), "*") for name, line in zip(tests, run_together(spark, *tests.values()))]
     report = reduce(DataFrame.union, lines).toDF("test", "n", "statistic", "dof", "p_value", "effect_size", "reject")

@@ -8,18 +8,20 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.columns import CYCLICAL_FEATURES, SERIES, STATIC_FEATURES, STORE_ATTRIBUTES, TEXT_INTERACTIONS, encoded
-from shelfcast.operators.daily_arrays import DayRange, realign
+from shelfcast.columns import CYCLICAL_FEATURES, SERIES, SERIES_DAY, STATIC_FEATURES, TEXT_INTERACTIONS, encoded
+from shelfcast.operators.daily_arrays import DayRange, realign, shared_arrays, to_daily_arrays
 from shelfcast.operators.dictionary import LabelDictionary
 from shelfcast.operators.skew import route_hot_groups
-from shelfcast.plans.features.interactions import series_label
+from shelfcast.plans.features.coding import PROMOTION_LEVELS, Categories
 from shelfcast.plans.features.promotions import NEVER_PROMOTED
-from shelfcast.plans.features.table import feature_rows, save_feature_rows
+from shelfcast.plans.features.table import FeatureTable
 from shelfcast.plans.series.categories import CATEGORICAL_FEATURES, STATIC_CODES
 from shelfcast.plans.series.panel import daily_means, series_arrays
 from shelfcast.session import run_together
 from shelfcast.sources.location import Location
+from shelfcast.sources.schemas import column_names
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
 
@@ -36,12 +38,20 @@ FEATURE_GROUPS = {
 }
 AVERAGED_FEATURES = [*FEATURE_GROUPS["numeric"], *FEATURE_GROUPS["flags"], *FEATURE_GROUPS["cyclical"]]
 CACHED_FEATURES = [*AVERAGED_FEATURES, *FEATURE_GROUPS["encoded"]]
+SALES_FEATURES = ["sales", "onpromotion"]
 
+# The numbers that are a series' own, and those that all series booked on a date have in common.
+SERIES_FEATURES = [*SALES_FEATURES, "transactions", "promo_roll_sum_7", "promo_roll_sum_30", "days_since_last_promo"]
+DATE_FEATURES = [
+    *("dcoilwtico", "oil_pct_change", "days_to_holiday", "days_from_holiday", "is_weekend", "is_holiday"),
+    *CYCLICAL_FEATURES,
+]
+
+CALENDAR_SCHEMA = "date date, dcoilwtico double, days_to_holiday double"
 _STATIC_SCHEMA = (
     "store_nbr bigint, family string, city string, state string, store_type string, cluster int, in_train boolean, "
     + ", ".join(f"{code} int" for code in STATIC_CODES)
 )
-_CALENDAR_SCHEMA = "date date, dcoilwtico double, days_to_holiday int"
 
 # A series row decodes to some 100 kB per two years. Small row groups keep a reader's batch in megabytes.
 _SERIES_FILE_OPTIONS = {"parquet.block.row.count.limit": 128}
@@ -51,36 +61,42 @@ class IncompleteCacheError(FileNotFoundError):
     """The folder holds no finished cache, or lacks something that its metadata lists."""
 
 
-def _arrival() -> Column:
-    """Train before test, then ``id`` and ``copy_no``, as one number. Ordering by a struct would force a sort."""
-    return F.expr("IF(split = 'test', 1e30BD, 0) + CAST(id AS DECIMAL(19)) * 1e10BD + copy_no")
+def daily_calendar(days: DataFrame) -> DataFrame:
+    """The ``DATE_FEATURES`` per date, averaged over its holiday copies, all of which every booking has."""
+    return days.groupBy("date").agg(*[F.avg(name).alias(name) for name in DATE_FEATURES])
+
 
+def _masked(values: Column | str, mask: Column | str) -> Column:
+    return F.zip_with(values, mask, lambda value, kept: F.when(kept == 1, value).otherwise(0.0))
 
-def feature_arrays(rows: DataFrame, days: DayRange, dictionary: LabelDictionary) -> DataFrame:
+
+def feature_arrays(facts: DataFrame, coded: Categories, calendar: DataFrame, days: DayRange) -> DataFrame:
     """One row per series with the 21 cached features over ``days``.
 
-    Numbers are averaged over a day's rows. Codes cannot be, so they are those of the day's last row.
+    Numbers are averaged over a day's rows. Codes cannot be, so they are those of the day's last row. Only what is
+    a series' own is shuffled; the features of the date are laid over its booked days afterwards.
     """
-    series_cross, *daily_crosses = TEXT_INTERACTIONS
-    last_codes = {encoded(name): F.max_by(encoded(name), "arrival") for name in daily_crosses}
-    values = {**daily_means(*AVERAGED_FEATURES), **last_codes, "booked": F.lit(1)}
+    series_code, *daily_codes = FEATURE_GROUPS["encoded"]
+    test_after_train = F.col("row_no") + F.when(F.col("split") == "test", 2**62).otherwise(0)
+    last_levels = {f"last_{name}": F.max_by(name, test_after_train) for name in PROMOTION_LEVELS}
+    values = {**daily_means(*SERIES_FEATURES), **last_levels, "booked": F.lit(1)}
+    fills = dict.fromkeys([*SERIES_FEATURES, *daily_codes, "booked"], 0) | {"days_since_last_promo": NEVER_PROMOTED}
 
-    def build(part: DataFrame) -> DataFrame:
-        ordered = part.withColumn("arrival", _arrival())
-        return series_arrays(ordered, days, values, fills={"days_since_last_promo": NEVER_PROMOTED})
+    def build(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy(*SERIES_DAY).agg(*[value.alias(name) for name, value in values.items()])
+        cells = coded.with_series_and_crosses(cells, list(last_levels))
+        return to_daily_arrays(cells, [*SERIES, series_code], days, fills)
 
     # Partitioned by series, the rows become days and then arrays in one shuffle. Hot series take two.
-    arrays = route_hot_groups(
-        rows,
-        SERIES,
-        ordinary=lambda part: build(dictionary.encode(part, daily_crosses).repartition(*SERIES)),
-        hot=lambda part: build(dictionary.encode(part, daily_crosses)),
-    )
-    # This vocabulary grows with the series but is constant within one, so it is joined last.
-    coded = dictionary.encode(arrays.withColumn(series_cross, series_label()), [series_cross])
-    on_booked_days = F.transform("booked", lambda booked: booked * F.col(encoded(series_cross)))
-    coded = coded.withColumns({encoded(series_cross): on_booked_days, "first_date": F.lit(days.first)})
-    return coded.select(*SERIES, "first_date", *CACHED_FEATURES)
+    arrays = route_hot_groups(facts, SERIES, ordinary=lambda rows: build(rows.repartition(*SERIES)), hot=build)
+    derived = {
+        "first_date": F.lit(days.first),
+        **{name: _masked(f"calendar.{name}", "booked") for name in DATE_FEATURES},
+        "promo_weekend_interaction": _masked("onpromotion", "calendar.is_weekend"),
+        series_code: F.transform("booked", lambda booked: booked * F.col(series_code)),
+    }
+    arrays = arrays.withColumn("calendar", shared_arrays(calendar, days, dict.fromkeys(DATE_FEATURES, 0)))
+    return arrays.withColumns(derived).select(*SERIES, "first_date", *CACHED_FEATURES)
 
 
 class SeriesCache:
@@ -95,40 +111,56 @@ class SeriesCache:
 
     def __init__(self, folder: Location):
         """Open the cache saved in ``folder``."""
-        document = folder / "metadata.json"
-        self.folder = folder
-        self.metadata = document.read_document() if document.exists() else {}
-        if not self.metadata.get("complete"):
+        if not self.is_saved_in(folder):
             raise IncompleteCacheError(f"{folder} holds no finished series cache. Prepare it first.")
+        self.folder = folder
+        self.metadata = (folder / "metadata.json").read_document()
         self.features: list[str] = [name for group in self.metadata["features"].values() for name in group]
         self.days = DayRange(*(date.fromisoformat(self.metadata[end]) for end in ("first_date", "last_date")))
 
+    @staticmethod
+    def is_saved_in(folder: Location) -> bool:
+        document = folder / "metadata.json"
+        return document.exists() and document.read_document()["complete"]
+
     @classmethod
-    def prepare(cls, rows: DataFrame, folder: Location) -> SeriesCache:
-        """Build the cache from saved feature rows of both splits, in place of an earlier one."""
+    def prepare(cls, table: FeatureTable, folder: Location) -> SeriesCache:
+        """Build the cache from the saved feature table of both splits, in place of an earlier one."""
         (folder / "metadata.json").write_document({"complete": False})
-        dated = rows.groupBy("date").agg(*[F.max(name).alias(name) for name in ("dcoilwtico", "days_to_holiday")])
-        days, dictionary = run_together(
+
+        def code_categories() -> Categories:
+            categories = Categories.found_in(*table)
+            return categories.coded(categories.fit(CATEGORICAL_FEATURES, folder / "dictionary"))
+
+        coded, calendar, days = run_together(
             folder.spark,
-            lambda: DayRange.covering((folder / "calendar").write_table(dated)),
-            lambda: LabelDictionary.fit(rows, CATEGORICAL_FEATURES, folder / "dictionary"),
+            code_categories,
+            lambda: (folder / "calendar").write_table(daily_calendar(table.days)),
+            lambda: DayRange.covering(table.days),
         )
         counts, _ = run_together(
             folder.spark,
-            lambda: cls._save_static(rows, dictionary, folder),
-            lambda: (folder / "series").write_table(feature_arrays(rows, days, dictionary), **_SERIES_FILE_OPTIONS),
+            lambda: _save_static(coded.series, folder),
+            lambda: _save_series(feature_arrays(table.facts, coded, calendar, days), folder),
         )
-        (folder / "metadata.json").write_document(
-            {
-                "complete": True,
-                "features": FEATURE_GROUPS,
-                "categorical_features": CATEGORICAL_FEATURES,
-                "first_date": days.first,
-                "last_date": days.last,
-                **counts,
-            }
+        return cls._finish(folder, FEATURE_GROUPS, CATEGORICAL_FEATURES, days, counts)
+
+    @classmethod
+    def prepare_sales_only(
+        cls, sales: DataFrame, stores: DataFrame, calendar: DataFrame, days: DayRange, folder: Location
+    ) -> SeriesCache:
+        """Build a cache of just the ``SALES_FEATURES`` over ``days``. They need no feature table."""
+        (folder / "metadata.json").write_document({"complete": False})
+        arrays = series_arrays(sales, days, daily_means(*SALES_FEATURES), in_train=F.col("split") == "train")
+        series, _ = run_together(
+            folder.spark,
+            lambda: _save_series(arrays.withColumn("first_date", F.lit(days.first)), folder),
+            lambda: (folder / "calendar").write_table(calendar.to(StructType.fromDDL(CALENDAR_SCHEMA))),
         )
-        return cls(folder)
+        register = series.select(*SERIES, "in_train").join(stores, "store_nbr", "left")
+        dictionary = LabelDictionary.fit([register.select(*STATIC_FEATURES)], folder / "dictionary")
+        counts = _save_static(dictionary.encode(register), folder)
+        return cls._finish(folder, {"numeric": SALES_FEATURES}, STATIC_FEATURES, days, counts)
 
     def series(self, features: Sequence[str] | None = None, days: DayRange | None = None) -> DataFrame:
         """The arrays of ``features`` (default: all), over ``days`` if given, with 0 outside the cached calendar."""
@@ -145,7 +177,7 @@ class SeriesCache:
         return (self.folder / "static").read_table(_STATIC_SCHEMA)
 
     def calendar(self) -> DataFrame:
-        return (self.folder / "calendar").read_table(_CALENDAR_SCHEMA)
+        return (self.folder / "calendar").read_table(CALENDAR_SCHEMA)
 
     def dictionary(self) -> LabelDictionary:
         return LabelDictionary(self.folder / "dictionary")
@@ -162,7 +194,7 @@ class SeriesCache:
             )
             for name in self.features
         ]
-        counts = {name: F.lit(self.metadata[name]).cast("long") for name in ("n_stores", "n_families", "n_combinations")}
+        counts = ["n_stores", "n_families", "n_combinations"]
         return (
             self.series()
             .select(F.inline(F.array(*per_series)))
@@ -174,25 +206,39 @@ class SeriesCache:
                 F.max("highest").alias("max_value"),
                 (F.sum("magnitude") / F.sum("days")).alias("mean_abs"),
             )
-            .withColumns(counts)
+            .withColumns({name: F.lit(self.metadata[name]).cast("long") for name in counts})
         )
 
-    @staticmethod
-    def _save_static(rows: DataFrame, dictionary: LabelDictionary, folder: Location) -> dict[str, int]:
-        register = rows.groupBy(*SERIES, *STORE_ATTRIBUTES).agg(F.bool_or(F.col("split") == "train").alias("in_train"))
-        booked = (folder / "static").write_table(dictionary.encode(register, STATIC_FEATURES)).where("in_train")
-        counts = booked.agg(
-            F.count_distinct("store_nbr").alias("n_stores"),
-            F.count_distinct("family").alias("n_families"),
-            F.count("*").alias("n_combinations"),
-        )
-        return counts.first().asDict()
+    @classmethod
+    def _finish(
+        cls, folder: Location, features: dict[str, list[str]], categorical: list[str], days: DayRange, counts: dict
+    ) -> SeriesCache:
+        contents = {"features": features, "categorical_features": categorical}
+        span = {"first_date": days.first, "last_date": days.last}
+        (folder / "metadata.json").write_document({"complete": True, **contents, **span, **counts})
+        return cls(folder)
+
+
+def _save_series(arrays: DataFrame, folder: Location) -> DataFrame:
+    return (folder / "series").write_table(arrays, **_SERIES_FILE_OPTIONS)
+
+
+def _save_static(coded_series: DataFrame, folder: Location) -> dict[str, int]:
+    """Save the static features and count all series, and the stores, families and series with bookings."""
+    static = (folder / "static").write_table(coded_series.select(*column_names(_STATIC_SCHEMA)))
+    booked = F.col("in_train")
+    counts = static.agg(
+        F.count("*").alias("n_series"),
+        F.count_distinct(F.when(booked, F.col("store_nbr"))).alias("n_stores"),
+        F.count_distinct(F.when(booked, F.col("family"))).alias("n_families"),
+        F.count_if(booked).alias("n_combinations"),
+    )
+    return counts.first().asDict()
 
 
 def cache_from_sources(tables: Tables, folder: Location) -> SeriesCache:
-    """Save the feature rows to ``features`` and prepare ``cache`` from them."""
-    rows = save_feature_rows(feature_rows(tables.sales, tables), folder / "features")
-    return SeriesCache.prepare(rows, folder / "cache")
+    """Save the feature table to ``features`` and prepare ``cache`` from it."""
+    return SeriesCache.prepare(FeatureTable.derive(tables.sales, tables).save(folder / "features"), folder / "cache")
 
 
 def series_cache_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -203,8 +249,8 @@ def series_cache_prepare(spark: SparkSession, data_dir: str, output_dir: str | N
 def series_cache_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe the cache in ``output_dir`` from its files alone. It is prepared first only if there is none."""
     folder = output_location(spark, output_dir)
-    if not (folder / "cache").exists():
+    if not SeriesCache.is_saved_in(folder / "cache"):
         cache_from_sources(Tables(spark, data_dir), folder)
     cache = SeriesCache(folder / "cache")
-    log.info("Reloaded static features of %d series and vocabularies %s", cache.static().count(), cache.dictionary().sizes)
+    log.info("Reloaded %d static rows and the vocabularies %s", cache.static().count(), cache.dictionary().sizes)
     return cache.describe()

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, STATIC_FEATURES, STORE_ATTRIBUTES, TEXT_INTERACTIONS, encoded
 from shelfcast.operators.dictionary import LabelDictionary
-from shelfcast.plans.features.interactions import interaction_rows
+from shelfcast.plans.features.coding import Categories
+from shelfcast.plans.features.holidays import calendar_entries
+from shelfcast.plans.features.promotions import promoted_rows
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize, output_location
 from shelfcast.sources.tables import Tables
@@ -32,8 +34,8 @@ def series_register(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def coded_static_features(tables: Tables, folder: Location) -> DataFrame:
     """The booked series with their attributes and codes. The dictionary is fitted over both splits and saved."""
     register = materialize(series_register(tables.sales, tables.stores))
-    dictionary = LabelDictionary.fit(register, STATIC_FEATURES, folder / "dictionary")
-    coded = dictionary.encode(register.where("in_train"), STATIC_FEATURES)
+    dictionary = LabelDictionary.fit([register.select(*STATIC_FEATURES)], folder / "dictionary")
+    coded = dictionary.encode(register.where("in_train"))
     return (folder / "static").write_table(coded.select(*SERIES, *STORE_ATTRIBUTES, *STATIC_CODES))
 
 
@@ -53,8 +55,10 @@ def series_static_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 def label_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save integer codes for the 13 categorical features, and return them as reloaded."""
-    folder = output_location(spark, output_dir) / "dictionary"
-    return LabelDictionary.fit(interaction_rows(Tables(spark, data_dir)), CATEGORICAL_FEATURES, folder).entries()
+    tables, folder = Tables(spark, data_dir), output_location(spark, output_dir)
+    sales, holidays = tables.sales, tables.holidays
+    categories = Categories.found_in(promoted_rows(sales, holidays), calendar_entries(sales, holidays), tables.stores)
+    return categories.fit(CATEGORICAL_FEATURES, folder / "dictionary").entries()
 
 
 def vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CYCLICAL_FEATURES, HISTORY, HORIZON, SERIES
 from shelfcast.functions.arrays import trailing_mean
-from shelfcast.functions.numbers import flag
+from shelfcast.functions.numbers import flag, zero_if_null
 from shelfcast.operators.daily_arrays import DayRange
 from shelfcast.operators.ranking import ranked
 from shelfcast.operators.sampling import DEFAULT_SEED, uniform
-from shelfcast.plans.features.table import feature_rows
-from shelfcast.plans.series.cache import SeriesCache, cache_from_sources
+from shelfcast.plans.features.promotions import promoted_rows
+from shelfcast.plans.features.table import day_features
+from shelfcast.plans.series.cache import DATE_FEATURES, SeriesCache, cache_from_sources, daily_calendar
 from shelfcast.plans.series.categories import coded_static_features, static_cat
 from shelfcast.plans.series.panel import daily_means, series_arrays
 from shelfcast.plans.series.splits import PRESETS, SPLITS, SplitPlan
+from shelfcast.session import run_together
 from shelfcast.sources.scratch import materialize, output_location, scratch_location
 from shelfcast.sources.tables import Tables
 
@@ -159,18 +161,29 @@ def horizon_training_rows(spark: SparkSession, data_dir: str, plan: SplitPlan =
     """
     tables, history = Tables(spark, data_dir), max(RECENT_SPANS)
     days = DayRange.around(plan.starts("train"), history, HORIZON)
-    series = series_arrays(
-        feature_rows(tables.sales, tables),
-        days,
-        daily_means("sales", *KNOWN_FUTURE_FEATURES),
-        active=(F.col("split") == "train") & plan.makes_active(),
-    ).join(coded_static_features(tables, scratch_location(spark)).select(*SERIES, static_cat()), SERIES)
+    own = [name for name in KNOWN_FUTURE_FEATURES if name not in DATE_FEATURES]
+
+    def own_arrays() -> DataFrame:
+        values = {**daily_means("sales", *own), "booked": F.lit(1)}
+        active = (F.col("split") == "train") & plan.makes_active()
+        return materialize(series_arrays(promoted_rows(tables.sales, tables.holidays), days, values, active=active))
+
+    series, static, calendar = run_together(
+        spark,
+        own_arrays,
+        lambda: coded_static_features(tables, scratch_location(spark)).select(*SERIES, static_cat()),
+        lambda: materialize(daily_calendar(day_features(tables.sales.where(days.holds("date")), tables))),
+    )
+    windows = cut_windows(with_starts(series.join(static, SERIES), plan, ["train"]), days, [*own, "booked"], history)
 
+    place = history + F.col("step")
     levels = {f"sales_mean_{span}": trailing_mean("sales_hist", span) for span in RECENT_SPANS}
-    known = [F.col(name)[history + F.col("step")].alias(name) for name in KNOWN_FUTURE_FEATURES]
+    known = {name: zero_if_null(F.when(F.col("booked")[place] == 1, F.col(name))) for name in DATE_FEATURES}
+    known |= {name: F.col(name)[place] for name in own}
     return (
-        cut_windows(with_starts(series, plan, ["train"]), days, KNOWN_FUTURE_FEATURES, history)
-        .withColumns(levels)
+        windows.withColumns(levels)
         .select("*", F.posexplode("sales_target").alias("step", "target"))
-        .select(*SERIES, "pred_start", (F.col("step") + 1).alias("horizon_day"), *levels, *known, "static_cat", "target")
+        .join(calendar, F.col("date") == F.date_add("pred_start", "step"), "left")
+        .withColumns({"horizon_day": F.col("step") + 1, **known})
+        .select(*SERIES, "pred_start", "horizon_day", *levels, *KNOWN_FUTURE_FEATURES, "static_cat", "target")
     )

@@ -1,5 +1,9 @@
 """Declared schemas of the input tables. Nothing is ever inferred from the files."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 TABLE_SCHEMAS = {
     "sales_train": "id bigint, date date, store_nbr bigint, family string, sales double, onpromotion bigint",
     "sales_test": "id bigint, date date, store_nbr bigint, family string, onpromotion bigint",
@@ -18,6 +22,9 @@ TABLE_SCHEMAS = {
     "run_forecasts": "run_id bigint, store_nbr bigint, family string, pred_start date, predictions array<double>",
 }
 
+# The store register as the jobs see it, with a name for its type that no other table uses.
+STORE_SCHEMA = "store_nbr bigint, city string, state string, store_type string, cluster int"
+
 # The six raw sources, each with the short name under which its CSV file is commonly delivered.
 RAW_SOURCES = {
     "sales_train": "train",
@@ -27,3 +34,14 @@ RAW_SOURCES = {
     "stores": "stores",
     "store_transactions": "transactions",
 }
+
+
+def column_names(schema: str) -> list[str]:
+    """The columns of a declared schema without nested types."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows. Unlike a DataFrame made from an empty list, this one starts no Python worker."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])

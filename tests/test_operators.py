@@ -83,6 +83,6 @@ def test_realigned_arrays_are_zero_outside_the_stored_days(spark, first, last, e
 def test_a_reloaded_dictionary_codes_in_code_point_order(spark, tmp_path):
     labels = ["10", "2", "MISSING", None, "Z", "a", "～", "😀"]
     rows = spark.createDataFrame([(label,) for label in [*labels, "unseen"]], "label string")
-    LabelDictionary.fit(rows.where("label IS DISTINCT FROM 'unseen'"), ["label"], Location(spark, str(tmp_path)))
-    coded = LabelDictionary(Location(spark, str(tmp_path))).encode(rows, ["label"])
+    LabelDictionary.fit([rows.where("label IS DISTINCT FROM 'unseen'")], Location(spark, str(tmp_path)))
+    coded = LabelDictionary(Location(spark, str(tmp_path))).encode(rows)
     assert dict(coded.collect()) == {**dict(zip(labels, [0, 1, 2, 2, 3, 4, 5, 6])), "unseen": None}

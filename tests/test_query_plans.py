@@ -10,7 +10,7 @@ from shelfcast.plans.evaluation.scoring import errors_by_series
 from shelfcast.plans.exploration.rankings import top_stores
 from shelfcast.plans.features.holidays import holiday_proximity
 from shelfcast.plans.features.promotions import days_since_promotion
-from shelfcast.plans.features.table import calendar_features, feature_rows
+from shelfcast.plans.features.table import FeatureTable, calendar_features
 from shelfcast.plans.series.splits import active_series
 from shelfcast.sources.tables import Tables
 from tests.support import executed_plan, session_settings
@@ -42,7 +42,7 @@ def test_features_of_the_date_shuffle_no_sales(spark, sample_dir):
 
 def test_all_promotion_features_share_one_shuffle_and_no_join_pairs_everything(spark, sample_dir):
     tables = Tables(spark, sample_dir)
-    plan = executed_plan(feature_rows(tables.sales, tables))
+    plan = executed_plan(FeatureTable.derive(tables.sales, tables).rows())
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*family", plan)) == 1
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
