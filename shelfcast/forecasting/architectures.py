@@ -25,26 +25,26 @@ class Batch(NamedTuple):
 
 
 def _static_context(net: Pass, batch: Batch) -> Signal:
-    embedded = [
-        net.part(net.embedding(f"static{place}", codes, EMBEDDING_ROWS, EMBEDDING_WIDTH), np.s_[:, None])
-        for place, codes in enumerate(batch.codes.T)
-    ]
-    return net.dropout(net.joined(embedded))
+    return net.dropout(net.embedding("static", batch.codes, EMBEDDING_ROWS, EMBEDDING_WIDTH))
 
 
-def _weekly_states(net: Pass, batch: Batch, width: int) -> list[Signal]:
+def _weekly_states(net: Pass, batch: Batch, width: int) -> Signal:
     """The recurrent encoder. It reads a week per step, which takes a seventh of the steps of reading days."""
     windows, days, channels = batch.history.shape
     weeks = batch.history[:, days % WEEK :].reshape(windows, -1, WEEK * channels)
-    steps, states = net.dense("week", Signal(weeks), width, "tanh"), [Signal(np.zeros((windows, 1, width), weeks.dtype))]
+    steps = net.dense("week", Signal(weeks), width, "tanh")
+    states = [Signal(np.zeros((windows, 1, width), weeks.dtype))]
     for week in range(weeks.shape[1]):
-        states.append(net.gated_step("encoder", net.part(steps, np.s_[:, week : week + 1]), states[-1]))
-    return states[1:]
+        states.append(net.gated_step("encoder", [net.time_step(steps, week)], states[-1]))
+    return net.joined(states[1:], axis=1)
 
 
-def _all_days_at_once(net: Pass, batch: Batch, summary: list[Signal], width: int) -> Signal:
-    context = net.dense("context", net.joined([*summary, _static_context(net, batch)]), 2 * width)
-    days = net.dense("day", net.joined([net.repeated(context, HORIZON), Signal(batch.future)]), 2 * width)
+def _all_days_at_once(net: Pass, batch: Batch, encoded: Signal, width: int) -> Signal:
+    """The horizon from the last encoded step, attention over all of them, the static codes and each day's facts."""
+    latest = net.time_step(encoded, -1)
+    summary = net.joined([latest, net.attention("attention", latest, encoded), _static_context(net, batch)])
+    context = net.repeated(net.dense("context", summary, 2 * width), HORIZON)
+    days = net.dense("day", net.joined([context, Signal(batch.future)]), 2 * width)
     return net.dense("output", net.dropout(days), 1, "linear", gain=0.1)
 
 
@@ -56,25 +56,23 @@ def dilated_convolution(net: Pass, batch: Batch, width: int) -> Signal:
     days = net.dense("input", Signal(batch.history), width)
     for dilation in DILATIONS:
         days = net.halving_convolution(f"dilation{dilation}", days)
-    latest = net.part(days, np.s_[:, -1:])
-    return _all_days_at_once(net, batch, [latest, net.attention("attention", latest, days)], width)
+    return _all_days_at_once(net, batch, days, width)
 
 
 def one_shot_recurrent(net: Pass, batch: Batch, width: int) -> Signal:
     """A recurrent encoder with attention, whose summary yields all horizon days together."""
-    states = _weekly_states(net, batch, width)
-    return _all_days_at_once(net, batch, [states[-1], net.attention("attention", states[-1], net.joined(states, 1))], width)
+    return _all_days_at_once(net, batch, _weekly_states(net, batch, width), width)
 
 
 def attention_encoder_decoder(net: Pass, batch: Batch, width: int) -> Signal:
     """A recurrent decoder that attends to the encoded history and is fed its own last prediction."""
-    states, static = _weekly_states(net, batch, width), _static_context(net, batch)
-    memory, state, outputs = net.joined(states, 1), states[-1], [Signal(batch.history[:, -1:, :1])]
+    memory, static = _weekly_states(net, batch, width), _static_context(net, batch)
+    state, outputs = net.time_step(memory, -1), [Signal(batch.history[:, -1:, :1])]
     for day in range(HORIZON):
-        state = net.gated_step("decoder", net.joined([outputs[-1], Signal(batch.future[:, day : day + 1]), static]), state)
+        state = net.gated_step("decoder", [outputs[-1], Signal(batch.future[:, day, None]), static], state)
         hidden = net.dense("day", net.joined([state, net.attention("attention", state, memory)]), 2 * width)
         outputs.append(net.dense("output", net.dropout(hidden), 1, "linear", gain=0.1))
-    return net.joined(outputs[1:], 1)
+    return net.joined(outputs[1:], axis=1)
 
 
 ARCHITECTURES = {

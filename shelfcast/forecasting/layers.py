@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -12,16 +13,24 @@ _ACTIVATIONS = {
     "linear": (lambda x: x, lambda y: 1),
     "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
     "tanh": (np.tanh, lambda y: 1 - y * y),
-    "sigmoid": (lambda x: 0.5 + 0.5 * np.tanh(0.5 * x), lambda y: y * (1 - y)),
 }
 
 
 class Signal:
-    """The values between two layers, and the gradient that flows back to them."""
+    """The values between two layers, and the gradient that has flowed back to them so far."""
 
-    def __init__(self, value: np.ndarray, gradient: np.ndarray | None = None):
+    def __init__(self, value: np.ndarray):
         self.value = value
-        self.gradient = np.zeros(value.shape, value.dtype) if gradient is None else gradient
+        self._gradient: np.ndarray | None = None
+
+    @property
+    def gradient(self) -> np.ndarray:
+        if self._gradient is None:
+            self._gradient = np.zeros(self.value.shape, self.value.dtype)
+        return self._gradient
+
+    def receive(self, gradient: np.ndarray, where: Any = ...) -> None:
+        self.gradient[where] += gradient
 
 
 class Pass:
@@ -32,55 +41,71 @@ class Pass:
     """
 
     def __init__(self, weights: np.ndarray | None, random: np.random.Generator | None = None, dropout: float = 0.0):
-        self.weights = None if weights is None else Signal(weights)
-        self.random, self.dropout_rate = random, dropout
+        self.weights, self.random, self.dropout_rate = weights, random, dropout
         self.parameters: dict[str, Signal] = {}
         self._taken = 0
-        self._returns: list[tuple[Signal, Signal, Any, Callable[[np.ndarray], np.ndarray]]] = []
+        self._steps: list[tuple[Signal, Callable[[np.ndarray], None]]] = []
 
     def backward(self, output: Signal, gradient: np.ndarray) -> np.ndarray:
         """The gradient of the weights, given that of the network's output."""
-        output.gradient += gradient
-        for result, source, part, handed_back in reversed(self._returns):
-            source.gradient[part] += handed_back(result.gradient)
-        return self.weights.gradient
+        output.receive(gradient)
+        for result, hand_back in reversed(self._steps):
+            hand_back(result.gradient)
+        return np.concatenate([parameter.gradient.ravel() for parameter in self.parameters.values()])
 
     def dense(self, name: str, x: Signal, width: int, activation: str = "relu", gain: float = 1.0) -> Signal:
         """An affine map of the last axis, followed by an activation."""
         rows, (activate, slope) = x.value.reshape(-1, x.value.shape[-1]), _ACTIVATIONS[activation]
-        matrix = self._parameter(f"{name}.matrix", (rows.shape[1], width), gain / np.sqrt(rows.shape[1]))
+        matrix = self._parameter(f"{name}.matrix", (rows.shape[1], width), gain / math.sqrt(rows.shape[1]))
         bias = self._parameter(f"{name}.bias", (width,), 0.0)
-        affine = self._result(
-            rows @ matrix.value + bias.value,
-            (x, ..., lambda g: (g @ matrix.value.T).reshape(x.value.shape)),
-            (matrix, ..., lambda g: rows.T @ g),
-            (bias, ..., lambda g: g.sum(axis=0)),
-        )
-        y = activate(affine.value).reshape(*x.value.shape[:-1], width)
-        return self._result(y, (affine, ..., lambda g: (g * slope(y)).reshape(-1, width)))
+        y = activate(rows @ matrix.value + bias.value)
+
+        def hand_back(gradient: np.ndarray) -> None:
+            inner = gradient.reshape(y.shape) * slope(y)
+            x.receive((inner @ matrix.value.T).reshape(x.value.shape))
+            matrix.receive(rows.T @ inner)
+            bias.receive(np.ones(len(inner), inner.dtype) @ inner)
+
+        return self._result(y.reshape(*x.value.shape[:-1], width), hand_back)
 
     def embedding(self, name: str, codes: np.ndarray, size: int, width: int) -> Signal:
-        """A learned vector for each code below ``size``."""
-        table, used = self._parameter(name, (size, width), 0.02), np.unique(codes)
-        return self._result(table.value[codes], (table, used, lambda g: (used[:, None] == codes).astype(g.dtype) @ g))
+        """For each column of ``codes`` a learned vector per code below ``size``, side by side as one time step."""
+        table, chosen = self._parameter(name, (codes.shape[1], size, width), 0.02), (np.arange(codes.shape[1]), codes)
+        vectors = table.value[chosen]
+
+        def hand_back(gradient: np.ndarray) -> None:
+            np.add.at(table.gradient, chosen, gradient.reshape(vectors.shape))
+
+        return self._result(vectors.reshape(len(codes), 1, -1), hand_back)
 
     def halving_convolution(self, name: str, x: Signal) -> Signal:
         """A residual convolution of two neighbouring time steps, evaluated at the last step and every second before."""
-        first = x.value.shape[1] % 2
-        earlier, later = self.part(x, np.s_[:, first::2]), self.part(x, np.s_[:, first + 1 :: 2])
-        change = self.dense(name, self.joined([earlier, later]), x.value.shape[-1], gain=0.5)
-        return self._result(later.value + change.value, (later, ..., lambda g: g), (change, ..., lambda g: g))
+        windows, steps, width = x.value.shape
+        paired, later = np.s_[:, steps % 2 :], np.s_[:, steps % 2 + 1 :: 2]
+        pairs = self._result(
+            x.value[paired].reshape(windows, -1, 2 * width),
+            lambda gradient: x.receive(gradient.reshape(windows, -1, width), paired),
+        )
+        change = self.dense(name, pairs, width, gain=0.5)
+
+        def hand_back(gradient: np.ndarray) -> None:
+            x.receive(gradient, later)
+            change.receive(gradient)
 
-    def gated_step(self, name: str, x: Signal, state: Signal) -> Signal:
+        return self._result(x.value[later] + change.value, hand_back)
+
+    def gated_step(self, name: str, inputs: Sequence[Signal], state: Signal) -> Signal:
         """One step of a recurrent unit whose gate decides how much of its state a new candidate replaces."""
-        both, width = self.joined([x, state]), state.value.shape[-1]
-        gate, new = self.dense(f"{name}.gate", both, width, "sigmoid"), self.dense(f"{name}.new", both, width, "tanh")
-        return self._result(
-            state.value + gate.value * (new.value - state.value),
-            (gate, ..., lambda g: g * (new.value - state.value)),
-            (new, ..., lambda g: g * gate.value),
-            (state, ..., lambda g: g * (1 - gate.value)),
-        )
+        width = state.value.shape[-1]
+        both = self.dense(name, self.joined([*inputs, state]), 2 * width, "tanh")
+        gate, change = 0.5 + 0.5 * both.value[..., :width], both.value[..., width:] - state.value
+
+        def hand_back(gradient: np.ndarray) -> None:
+            replaced = gradient * gate
+            both.receive(np.concatenate([0.5 * gradient * change, replaced], axis=-1))
+            state.receive(gradient - replaced)
+
+        return self._result(state.value + gate * change, hand_back)
 
     def attention(self, name: str, state: Signal, memory: Signal) -> Signal:
         """The mean of ``memory`` over time, weighted by how well each step answers a query made from ``state``."""
@@ -88,42 +113,50 @@ class Pass:
         match = query.value @ keys
         share = np.exp(match - match.max(axis=-1, keepdims=True))
         share /= share.sum(axis=-1, keepdims=True)
-        scores = self._result(match, (query, ..., lambda g: g @ memory.value), (memory, ..., lambda g: g.swapaxes(1, 2) * query.value))
-        focus = self._result(share, (scores, ..., lambda g: share * (g - (g * share).sum(axis=-1, keepdims=True))))
-        return self._result(share @ memory.value, (focus, ..., lambda g: g @ keys), (memory, ..., lambda g: share.swapaxes(1, 2) * g))
+
+        def hand_back(gradient: np.ndarray) -> None:
+            of_share = gradient @ keys
+            of_match = share * (of_share - (of_share * share).sum(axis=-1, keepdims=True))
+            query.receive(of_match @ memory.value)
+            memory.receive(np.hstack([share, of_match]).swapaxes(1, 2) @ np.hstack([gradient, query.value]))
+
+        return self._result(share @ memory.value, hand_back)
 
     def dropout(self, x: Signal) -> Signal:
         if not self.dropout_rate:
             return x
         kept = (self.random.random(x.value.shape) >= self.dropout_rate).astype(x.value.dtype) / (1 - self.dropout_rate)
-        return self._result(x.value * kept, (x, ..., lambda g: g * kept))
+        return self._result(x.value * kept, lambda gradient: x.receive(gradient * kept))
 
-    def part(self, x: Signal, where: Any) -> Signal:
-        """A slice, which shares its gradient with the whole."""
-        return Signal(x.value[where], x.gradient[where])
+    def time_step(self, x: Signal, step: int) -> Signal:
+        where = np.s_[:, step, None]
+        return self._result(x.value[where], lambda gradient: x.receive(gradient, where))
 
     def repeated(self, x: Signal, steps: int) -> Signal:
         """A single time step, ``steps`` times over."""
-        return self._result(np.repeat(x.value, steps, axis=1), (x, ..., lambda g: g.sum(axis=1, keepdims=True)))
+        return self._result(x.value.repeat(steps, axis=1), lambda gradient: x.receive(gradient.sum(1, keepdims=True)))
 
     def joined(self, parts: Sequence[Signal], axis: int = 2) -> Signal:
         """``parts`` side by side: as channels or, along axis 1, as time steps."""
-        ends = np.cumsum([part.value.shape[axis] for part in parts])
-        spans = [(*[slice(None)] * axis, slice(end - part.value.shape[axis], end)) for part, end in zip(parts, ends)]
-        returns = [(part, ..., lambda g, span=span: g[span]) for part, span in zip(parts, spans)]
-        return self._result(np.concatenate([part.value for part in parts], axis), *returns)
+
+        def hand_back(gradient: np.ndarray) -> None:
+            end = 0
+            for part in parts:
+                start, end = end, end + part.value.shape[axis]
+                part.receive(gradient[:, start:end] if axis == 1 else gradient[..., start:end])
+
+        return self._result(np.concatenate([part.value for part in parts], axis), hand_back)
 
     def _parameter(self, name: str, shape: tuple[int, ...], spread: float) -> Signal:
         if name not in self.parameters:
-            span = slice(self._taken, self._taken + int(np.prod(shape)))
-            self._taken = span.stop
+            start, self._taken = self._taken, self._taken + math.prod(shape)
             if self.weights is None:
                 self.parameters[name] = Signal(self.random.normal(0, spread, shape))
             else:
-                self.parameters[name] = Signal(self.weights.value[span].reshape(shape), self.weights.gradient[span].reshape(shape))
+                self.parameters[name] = Signal(self.weights[start : self._taken].reshape(shape))
         return self.parameters[name]
 
-    def _result(self, value: np.ndarray, *returns: tuple[Signal, Any, Callable[[np.ndarray], np.ndarray]]) -> Signal:
+    def _result(self, value: np.ndarray, hand_back: Callable[[np.ndarray], None]) -> Signal:
         result = Signal(value)
-        self._returns += [(result, *entry) for entry in returns]
+        self._steps.append((result, hand_back))
         return result

@@ -25,7 +25,7 @@ from shelfcast.forecasting.data import holiday_outlook, log_promotions
 from shelfcast.forecasting.forecaster import Forecaster, clamped
 from shelfcast.forecasting.layers import Pass
 from shelfcast.functions.dates import cyclical, is_weekend
-from shelfcast.functions.numbers import flag, non_negative
+from shelfcast.functions.numbers import flag, non_negative, zero_if_null
 from shelfcast.operators.daily_arrays import DayRange
 from shelfcast.operators.forecast_metrics import forecast_cells
 
@@ -91,12 +91,13 @@ class SequenceNetwork(Forecaster[DataFrame]):
     @staticmethod
     def _channels(place: Column, first_date: Column) -> list[Column]:
         """The inputs of one day: first the observed ones, then those known in advance."""
-        date = F.date_add(first_date, place)
+        date, oil_price = F.date_add(first_date, place), F.col("oil_price")
         return [
             *[F.log1p(non_negative(F.col(name)[place])) for name in ("sales", "transactions")],
             F.signum(F.col("sales")[place]),
             log_promotions(F.col("onpromotion")[place]),
             log_promotions(F.col("promo_roll_sum_7")[place] / WEEK),
+            zero_if_null(F.log(F.try_divide(oil_price[place], F.get(oil_price, place - 1)))),
             *holiday_outlook(F.col("holiday_in")[place]),
             flag(is_weekend(date)),
             *cyclical(F.weekday(date), WEEK),

@@ -21,6 +21,7 @@ from shelfcast.plans.series.splits import SPLITS, SplitPlan
 from shelfcast.session import run_together
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.location import Location
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.scratch import output_location
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ class Workflow:
     def leaderboard(self) -> DataFrame:
         """The saved leaderboard; empty while it is due."""
         if not self.is_finished("leaderboard"):
-            return self.folder.spark.createDataFrame([], _LEADERBOARD_SCHEMA)
+            return small_table(self.folder.spark, [], _LEADERBOARD_SCHEMA)
         return read_csv(self.folder / "leaderboard.csv", _LEADERBOARD_SCHEMA)
 
     def _cache(self) -> SeriesCache:

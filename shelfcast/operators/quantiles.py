@@ -1,30 +1,37 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. Here a value's
-position comes from a running sum of weights, which spills and which splits hot groups.
+Spark's ``percentile`` gathers all distinct values of a group in the memory of one task. Here a value's position
+comes from a running sum of weights, which spills. A hot group is not sorted as a whole at all: a histogram tells
+which of its narrow buckets hold the wanted positions, and only the values in those are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import snap_to_zero, zero_if_null
-from shelfcast.operators.scans import GroupSum, RunningSum, scan_in_slices, scan_whole
-from shelfcast.operators.skew import route_hot_groups
+from shelfcast.operators.scans import GroupSum, RunningSum, scan, scan_whole
+from shelfcast.operators.skew import join_bounded, route_hot_groups
 from shelfcast.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
 FENCE_TOLERANCE = 1e-9
 
+# Buckets are a thousandth wide on a logarithmic scale, so all finite doubles fill at most 1.5 million of them.
+_BUCKETS_PER_LOG_UNIT = 1_000
+
 
 def frequencies(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Each distinct non-null ``value`` of a group with its total ``weight``, saved for repeated use.
 
     Sales repeat so often that this table is far smaller than the rows, which are then read only once.
     """
-    return materialize(_summed(_weighted(rows, keys, value, weight)))
+    return materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(_total(weight)))
 
 
 def quantiles(
@@ -33,20 +40,18 @@ def quantiles(
     """One row per group: the count ``n`` of its non-null values and one column per entry of ``levels``.
 
     Level p lies at position p * (n - 1) of the sorted values and is interpolated linearly. A row stands for
-    ``weight`` equal values. ``rows`` are read twice, so costly ones should be materialized.
+    ``weight`` equal values. ``rows`` are read more than once, so costly ones should be materialized.
     """
-    measures = {"_through": RunningSum(F.col("weight")), "_n": GroupSum(F.col("weight"))}
+    wanted = _Quantiles(keys, value, levels, weight)
+    return route_hot_groups(rows.where(F.isnotnull(value)), keys, wanted.by_sorting, wanted.by_buckets)
 
-    def interpolate(positioned: DataFrame) -> DataFrame:
-        results = [_quantile(value, level).alias(name) for name, level in levels.items()]
-        return positioned.groupBy(*keys).agg(zero_if_null(F.max("_n")).alias("n"), *results)
 
-    return route_hot_groups(
-        _weighted(rows, keys, value, weight),
-        keys,
-        ordinary=lambda groups: interpolate(scan_whole(groups, keys, [value], **measures)),
-        hot=lambda groups: interpolate(scan_in_slices(_summed(groups), keys, [value], **measures)),
-    )
+def with_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
+    """The rows that have a ``value``, each with the ``quantiles`` of its group, at the price of one shuffle."""
+    wanted = _Quantiles(keys, value, levels, weight)
+    return route_hot_groups(rows.where(F.isnotnull(value)), keys, wanted.attached_by_window, wanted.attached_by_join)
 
 
 def fences(factor: float = FENCE_FACTOR) -> tuple[Column, Column]:
@@ -60,24 +65,71 @@ def without_outliers(
 ) -> DataFrame:
     """The rows within their group's fences, with ``lower_bound``, ``upper_bound`` and the ``median``."""
     lower, upper = (snap_to_zero(fence, FENCE_TOLERANCE) for fence in fences(factor))
-    bounds = quantiles(rows, keys, value, QUARTILES, weight).select(
-        *keys, lower.alias("lower_bound"), upper.alias("upper_bound"), F.col("q2").alias("median")
+    bounded = with_quantiles(rows, keys, value, QUARTILES, weight).select(
+        *rows.columns, lower.alias("lower_bound"), upper.alias("upper_bound"), F.col("q2").alias("median")
+    )
+    return bounded.where(
+        F.col(value).between(F.col("lower_bound") - FENCE_TOLERANCE, F.col("upper_bound") + FENCE_TOLERANCE)
     )
-    inside = F.col(value).between(F.col("lower_bound") - FENCE_TOLERANCE, F.col("upper_bound") + FENCE_TOLERANCE)
-    return rows.join(materialize(bounds), list(keys)).where(inside)
 
 
-def _weighted(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
-    count = F.col(weight) if weight else F.lit(1)
-    return rows.where(F.col(value).isNotNull()).select(*keys, value, count.cast("long").alias("weight"))
+def _weight(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
+def _total(weight: str | None) -> Column:
+    return F.sum(_weight(weight)).alias("weight")
+
+
+def _positioned(rows: DataFrame, keys: Sequence[str], order: str, weight: str | None) -> DataFrame:
+    """Add the weight of the group up to and including the row (``_through``), and in all (``_n``)."""
+    return scan_whole(rows, keys, [order], _through=RunningSum(_weight(weight)), _n=GroupSum(_weight(weight)))
+
+
+@dataclass(frozen=True)
+class _Quantiles:
+    """The wanted quantiles and the ways to get them, two for ordinary groups and two for hot ones."""
+
+    keys: Sequence[str]
+    value: str
+    levels: Mapping[str, float]
+    weight: str | None
+
+    def by_sorting(self, rows: DataFrame) -> DataFrame:
+        return _positioned(rows, self.keys, self.value, self.weight).groupBy(*self.keys).agg(*self._results())
+
+    def by_buckets(self, rows: DataFrame) -> DataFrame:
+        number = F.floor(F.signum(self.value) * F.log1p(F.abs(self.value)) * _BUCKETS_PER_LOG_UNIT)
+        rows, bucket = rows.withColumn("_bucket", number), [*self.keys, "_bucket"]
+        histogram = _positioned(rows.groupBy(*bucket).agg(_total(self.weight)), self.keys, "_bucket", "weight")
+
+        through, before = F.col("_through"), F.col("_through") - F.col("weight")
+        holds = [(before <= F.ceil(position)) & (F.floor(position) < through) for position in self._positions()]
+        # At most two buckets per level and hot group remain.
+        telling = histogram.where(reduce(or_, holds)).select(*bucket, before.alias("_before"), "_n")
+
+        inside = join_bounded(rows, telling, bucket)
+        values = frequencies(inside, [*self.keys, "_before", "_n"], self.value, self.weight)
+        values = scan(values, [*self.keys, "_before"], [self.value], _within=RunningSum(F.col("weight")))
+        values = values.withColumn("_through", F.col("_before") + F.col("_within"))
+        return values.groupBy(*self.keys).agg(*self._results())
+
+    def attached_by_window(self, rows: DataFrame) -> DataFrame:
+        results = self._results(lambda aggregate: aggregate.over(Window.partitionBy(*self.keys)))
+        return _positioned(rows, self.keys, self.value, self.weight).select(*rows.columns, *results)
 
+    def attached_by_join(self, rows: DataFrame) -> DataFrame:
+        return join_bounded(rows, self.by_buckets(rows), self.keys)
 
-def _summed(values: DataFrame) -> DataFrame:
-    return values.groupBy(*values.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+    def _positions(self) -> list[Column]:
+        return [level * (F.col("_n") - 1) for level in self.levels.values()]
 
+    def _results(self, of_group: Callable[[Column], Column] = lambda aggregate: aggregate) -> list[Column]:
+        def value_at(position: Column) -> Column:
+            return of_group(F.min(F.when(F.col("_through") > position, F.col(self.value))))
 
-def _quantile(value: str, level: float) -> Column:
-    position = level * (F.col("_n") - 1)
-    below = F.min(F.when(F.col("_through") > F.floor(position), F.col(value)))
-    above = F.min(F.when(F.col("_through") > F.ceil(position), F.col(value)))
-    return below + (above - below) * F.max(position - F.floor(position))
+        results = [zero_if_null(of_group(F.max("_n"))).alias("n")]
+        for name, position in zip(self.levels, self._positions()):
+            below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+            results.append((below + (above - below) * of_group(F.max(position - F.floor(position)))).alias(name))
+        return results

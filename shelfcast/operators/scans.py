@@ -4,7 +4,7 @@ An ordinary group is one window partition. A hot group is cut into contiguous sl
 Each slice is windowed alone and then corrected by a small carry, which sums up the slices before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import zero_if_null
-from shelfcast.operators.skew import route_hot_groups
+from shelfcast.operators.skew import join_bounded, route_hot_groups
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -32,13 +33,17 @@ class Measure(Protocol):
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         """What a slice takes over from the summaries of its group."""
 
-    def continued(self, rows: WindowSpec, carry: Column) -> Column:
-        """The function over one ordered slice, given its carry."""
+    def continued(self, local: Column, carry: Column, place: Column) -> Column:
+        """The result of the row at ``place``, counted from 1, given its ``local`` result within the slice."""
+
+
+def _add_known(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)
 
 
 @dataclass(frozen=True)
 class RunningSum:
-    """Sum of a non-null value up to and including the row."""
+    """Sum of the non-null values up to and including the row."""
 
     value: Column
 
@@ -49,10 +54,10 @@ class RunningSum:
         return F.sum(self.value)
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
-        return F.sum(summary).over(slices.rowsBetween(_START, 0)) - summary
+        return F.sum(summary).over(slices.rowsBetween(_START, -1))
 
-    def continued(self, rows: WindowSpec, carry: Column) -> Column:
-        return carry + self.over(rows)
+    def continued(self, local: Column, carry: Column, place: Column) -> Column:
+        return _add_known(local, carry)
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,7 @@ class GroupSum:
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.sum(summary).over(slices.rowsBetween(_START, _END))
 
-    def continued(self, rows: WindowSpec, carry: Column) -> Column:
+    def continued(self, local: Column, carry: Column, place: Column) -> Column:
         return carry
 
 
@@ -89,8 +94,8 @@ class RunningMax:
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
         return F.max(summary).over(slices.rowsBetween(_START, -1))
 
-    def continued(self, rows: WindowSpec, carry: Column) -> Column:
-        return F.greatest(carry, self.over(rows))
+    def continued(self, local: Column, carry: Column, place: Column) -> Column:
+        return F.greatest(local, carry)
 
 
 @dataclass(frozen=True)
@@ -113,13 +118,16 @@ class TrailingSum:
         return F.sort_array(F.collect_list(F.when(rows_after < self.length, entry)))["value"]
 
     def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        """The sums of the last 1, 2, 3 and so on rows before the slice."""
+
+        def sum_of_newest(values: Column, last: Column) -> Column:
+            return F.aggregate(F.slice(values, 1, last + 1), F.lit(None).cast("long"), _add_known)
+
         newest_first = F.flatten(F.reverse(F.collect_list(summary).over(slices.rowsBetween(-self.length, -1))))
-        return F.slice(newest_first, 1, self.length)
+        return F.transform(F.array_repeat(newest_first, self.length), sum_of_newest)
 
-    def continued(self, rows: WindowSpec, carry: Column) -> Column:
-        missing = F.greatest(self.length - F.row_number().over(rows), F.lit(0))
-        borrowed = F.array_compact(F.slice(carry, 1, missing))
-        return F.aggregate(borrowed, self.over(rows), lambda total, value: F.coalesce(total + value, value))
+    def continued(self, local: Column, carry: Column, place: Column) -> Column:
+        return _add_known(local, F.get(carry, self.length - place - 1))
 
 
 def scan(
@@ -146,21 +154,27 @@ def scan_whole(rows: DataFrame, keys: Sequence[str], order: Order, **measures: M
 
 def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
     """``scan`` for groups of any size."""
-    # Range bounds come from a sample, so the slices are saved: both passes must see the same ones.
-    slice_key = F.struct(*keys, F.spark_partition_id().alias("_number"))
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", slice_key))
-    one_slice = Window.partitionBy("_slice").orderBy(*order)
-    slices_of_group = Window.partitionBy(*[f"_slice.{key}" for key in keys]).orderBy("_slice._number")
-
-    rows_after = F.count("*").over(one_slice.rowsBetween(_START, _END)) - F.row_number().over(one_slice)
-    summaries = (
-        sliced.withColumn("_rows_after", rows_after)
-        .groupBy("_slice")
-        .agg(*[measure.summary(F.col("_rows_after")).alias(name) for name, measure in measures.items()])
-    )
+    tasks, one_slice = shuffle_partitions(rows.sparkSession), ["_range", *keys]
+    ranges = rows.repartitionByRange(tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    # Range bounds come from a sample, so the slices are saved: every pass below must see the same ones.
+    sliced = materialize(ranges)
+
+    place = RunningSum(F.lit(1))
+    local = scan_whole(sliced.repartitionById(tasks, "_range"), one_slice, ["_position"], _place=place, **measures)
+    results = [
+        measure.continued(F.col(name), F.col("_carry")[name], F.col("_place")).alias(name)
+        for name, measure in measures.items()
+    ]
+    # There is one slice per range, plus one for each hot group that begins inside a range.
+    return join_bounded(local, _carries(sliced, keys, measures), one_slice).select(*rows.columns, *results)
+
+
+def _carries(sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Per slice, what each measure takes over from the other slices of its group, as the struct ``_carry``."""
+    one_slice, slices_of_group = ["_range", *keys], Window.partitionBy(*keys).orderBy("_range")
+    ends = sliced.groupBy(*one_slice).agg(F.max("_position").alias("_end"))
+    summaries = [measure.summary(F.col("_end") - F.col("_position")).alias(name) for name, measure in measures.items()]
     carry = F.struct(*[measure.carry(F.col(name), slices_of_group).alias(name) for name, measure in measures.items()])
-    # One carry per range partition, plus one for each hot group that begins inside a partition.
-    carries = F.broadcast(summaries.select("_slice", carry.alias("_carry")))
-
-    results = [measure.continued(one_slice, F.col("_carry")[name]).alias(name) for name, measure in measures.items()]
-    return sliced.join(carries, "_slice").select(*rows.columns, *results)
+    summed_up = join_bounded(sliced, ends, one_slice).groupBy(*one_slice).agg(*summaries)
+    return summed_up.select(*one_slice, carry.alias("_carry"))

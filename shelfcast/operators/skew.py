@@ -42,6 +42,16 @@ def route_hot_groups(
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join by broadcast, a null key matching a null key, so that a hot key of ``rows`` is never shuffled.
+
+    ``bounded`` must not grow with the data. A fixed number of rows per hot group or per partition is fine.
+    """
+    key = F.struct(*keys)
+    keyed = F.broadcast(bounded.withColumn("_key", key).drop(*keys))
+    return rows.withColumn("_key", key).join(keyed, "_key").drop("_key")
+
+
 def lookup(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to an aggregate by ``keys`` in such a way that Spark can split a hot key.
 

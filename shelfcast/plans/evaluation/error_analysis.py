@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.errors import curve_rmsle, root_mean_square, segments
 from shelfcast.operators.forecast_metrics import forecast_cells
 from shelfcast.operators.histograms import histogram
-from shelfcast.operators.quantiles import QUARTILES, fences, quantiles
+from shelfcast.operators.quantiles import QUARTILES, fences, quantiles, with_quantiles
 from shelfcast.operators.sampling import DEFAULT_SEED, sample_per_group
 from shelfcast.plans.evaluation.scoring import WINDOW_KEY, read_scored_forecasts
 from shelfcast.sources.scratch import materialize, output_location
@@ -54,7 +54,7 @@ def error_boxes(scored: DataFrame) -> DataFrame:
     cells = forecast_cells(scored).withColumn("segment", F.when(segments()["public"], "public").otherwise("private"))
     inside = error.between(*fences())
     return (
-        cells.join(materialize(quantiles(cells, box, "log_error", QUARTILES)), box)
+        with_quantiles(cells.select(*box, error), box, "log_error", QUARTILES)
         .groupBy(*box, "n", *QUARTILES)
         .agg(
             F.least(F.min(F.when(inside, error)), "q1").alias("whisker_low"),

@@ -14,6 +14,7 @@ from shelfcast.plans.features.holidays import with_copy_count
 from shelfcast.plans.features.promotions import NEVER_PROMOTED, promoted_rows
 from shelfcast.plans.features.table import FeatureTable, day_features
 from shelfcast.session import run_together
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.tables import Tables
 
 NUMERIC_FEATURES = [
@@ -68,11 +69,8 @@ def feature_means_by_sales_level(spark: SparkSession, data_dir: str) -> DataFram
         F.array(*[F.count(name) for name in NUMERIC_FEATURES]).alias("counts"),
         F.array(*[F.avg(name) for name in NUMERIC_FEATURES]).alias("means"),
     )
-    grid = (
-        spark.range(1)
-        .select(F.posexplode(F.lit(SALES_CATEGORIES)).alias("level", "sales_category"))
-        .select("*", F.posexplode(F.lit(NUMERIC_FEATURES)).alias("place", "feature"))
-    )
+    cells = [(*level, *feature) for level in enumerate(SALES_CATEGORIES) for feature in enumerate(NUMERIC_FEATURES)]
+    grid = small_table(spark, cells, "level int, sales_category string, place int, feature string")
     return grid.join(profiles, "level", "left").select(
         "sales_category",
         "feature",

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.functions.numbers import zero_if_null
-from shelfcast.operators.quantiles import frequencies, quantiles
+from shelfcast.operators.quantiles import frequencies, with_quantiles
 from shelfcast.plans.features.oil import filled_oil_prices
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.tables import Tables
 
 REPORTED_PERCENTILES = [25, 50, 75, 95, 99]
@@ -27,17 +28,16 @@ def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, rows in sources.items()
     )
     values = frequencies(sales.union(transactions).union(prices), ["measure"], "value")
-    medians = quantiles(values, ["measure"], "value", {"median": 0.5}, "weight")
 
     # Squares are taken around the median, which is never more than one deviation from the mean.
     n, weight, deviation = F.col("n"), F.col("weight"), F.col("value") - F.col("median")
     squares = F.sum(weight * deviation * deviation) - F.sum(weight * deviation) ** 2 / n
     figures = (
-        values.join(medians, "measure")
+        with_quantiles(values, ["measure"], "value", {"median": 0.5}, "weight")
         .groupBy("measure", "n", "median")
         .agg(F.sum(weight * F.col("value")).alias("sum"), F.sqrt(F.try_divide(squares, n - 1)).alias("std"))
     )
-    measures = spark.range(1).select(F.explode(F.lit(list(sources))).alias("measure"))
+    measures = small_table(spark, [[name] for name in sources], "measure string")
     return measures.join(figures, "measure", "left").select(
         "measure",
         zero_if_null(n).alias("n"),

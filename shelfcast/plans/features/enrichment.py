@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, SERIES_DAY, STORE_ATTRIBUTES, STORE_DAY
+from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, STORE_ATTRIBUTES, STORE_DAY
+from shelfcast.operators.distinct_days import booked_days
 from shelfcast.plans.features.holidays import with_copy_count, with_holiday_copies
 from shelfcast.plans.features.oil import with_oil_price
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.tables import Tables
 
 ENRICHED_COLUMNS = [
@@ -32,11 +34,8 @@ def sales_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, how many rows the joins of the merged table would multiply or leave unmatched."""
     tables = Tables(spark, data_dir)
-    store_days = (
-        tables.sales.groupBy("split", *SERIES_DAY)
-        .agg(F.count("*").alias("rows"), F.count_if(F.isnull("onpromotion")).alias("unplanned"))
-        .groupBy("split", *STORE_DAY)
-        .agg(F.sum("rows").alias("rows"), F.sum("unplanned").alias("unplanned"), F.count("*").alias("families"))
+    store_days = tables.sales.groupBy("split", *STORE_DAY).agg(
+        F.count("*").alias("rows"), F.count_if(F.isnull("onpromotion")).alias("unplanned")
     )
     matched = (
         with_copy_count(store_days, tables.holidays)
@@ -53,8 +52,8 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_unlisted_store": F.when(F.isnull("listed"), rows),
         "n_no_transactions": F.when(F.isnull("transactions"), rows),
         "n_null_onpromotion": F.col("unplanned"),
-        "n_repeated_keys": rows - F.col("families"),
     }
     audit = matched.groupBy("split").agg(*[F.sum(count).alias(name) for name, count in counts.items()])
-    splits = spark.range(1).select(F.explode(F.lit(["train", "test"])).alias("split"))
-    return splits.join(audit, "split", "left").fillna(0)
+    keys = booked_days(tables.sales, ["split", *SERIES]).groupBy("split").agg(F.sum("n_days").alias("n_keys"))
+    audit = audit.join(keys, "split").withColumn("n_repeated_keys", F.col("n_rows") - F.col("n_keys")).drop("n_keys")
+    return small_table(spark, [["train"], ["test"]], "split string").join(audit, "split", "left").fillna(0)

@@ -1,24 +1,27 @@
 """Exchanging the six raw sources as CSV."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
+from pyspark.sql.types import StructField
 
 from shelfcast.functions.numbers import zero_if_null
+from shelfcast.session import run_together
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.location import Location
-from shelfcast.sources.schemas import RAW_SOURCES, TABLE_SCHEMAS
+from shelfcast.sources.schemas import RAW_SOURCES, TABLE_SCHEMAS, small_table
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
 
+# When columns of different types are stacked, each value goes to the slot that holds it without loss.
+_SLOT_TYPES = ["string", "date", "double", "long"]
+
 
 def export_sources(tables: Tables, folder: Location) -> None:
     """Write each raw source to ``<name>.csv``."""
-    for name in RAW_SOURCES:
-        write_csv(tables.read(name), folder / f"{name}.csv")
+    run_together(folder.spark, *[partial(write_csv, tables.read(name), folder / f"{name}.csv") for name in RAW_SOURCES])
 
 
 def load_sources(folder: Location) -> dict[str, DataFrame]:
@@ -26,32 +29,52 @@ def load_sources(folder: Location) -> dict[str, DataFrame]:
     return {name: read_csv(folder / f"{name}.csv", TABLE_SCHEMAS[name]) for name in RAW_SOURCES}
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: rows, nulls, distinct values, total text length and date range, from one scan."""
-    profiles = []
-    for field in rows.schema:
-        column, is_date = F.col(field.name), isinstance(field.dataType, DateType)
-        length = zero_if_null(F.sum(F.length(column))) if isinstance(field.dataType, StringType) else F.lit(None)
-        profile = F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(column.isNull()).alias("n_null"),
-            F.count_distinct(column).alias("n_distinct"),
-            length.cast("long").alias("n_chars"),
-            (F.min(column) if is_date else F.lit(None)).cast("date").alias("first_date"),
-            (F.max(column) if is_date else F.lit(None)).cast("date").alias("last_date"),
-        )
-        profiles.append(profile)
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+def _slot(field: StructField) -> str:
+    return field.dataType.typeName() if field.dataType.typeName() in _SLOT_TYPES else "long"
+
 
+def _stacked(number: int, field: StructField) -> Column:
+    slots = [(F.col(field.name) if slot == _slot(field) else F.lit(None)).cast(slot) for slot in _SLOT_TYPES]
+    return F.struct(F.lit(number).alias("number"), *[value.alias(slot) for slot, value in zip(_SLOT_TYPES, slots)])
 
-def profile_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
-    profiles = [profile_columns(rows).select(F.lit(name).alias("source"), "*") for name, rows in sources.items()]
-    return reduce(DataFrame.unionByName, profiles)
+
+def profile_sources(spark: SparkSession, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per source and column: rows, nulls, distinct values, total text length and date range.
+
+    All columns are stacked, so one scan of each source and one count per value give every figure.
+    """
+    columns = list(enumerate((source, field) for source, rows in sources.items() for field in rows.schema))
+    stacks = [
+        rows.select(F.inline(F.array(*[_stacked(number, field) for number, (of, field) in columns if of == source])))
+        for source, rows in sources.items()
+    ]
+    count, is_null = F.col("count"), F.least(*map(F.isnull, _SLOT_TYPES))
+    figures = (
+        reduce(DataFrame.union, stacks)
+        .groupBy("number", *_SLOT_TYPES)
+        .count()
+        .groupBy("number")
+        .agg(
+            F.sum(count).alias("n_rows"),
+            F.sum(F.when(is_null, count)).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.sum(F.length("string") * count).alias("n_chars"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+    names = [(number, source, field.name, _slot(field)) for number, (source, field) in columns]
+    return (
+        small_table(spark, names, "number int, source string, column_name string, slot string")
+        .join(figures, "number", "left")
+        .fillna(0, ["n_rows", "n_null", "n_distinct"])
+        .withColumn("n_chars", F.when(F.col("slot") == "string", zero_if_null("n_chars")))
+        .drop("number", "slot")
+    )
 
 
 def csv_sources_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw sources as CSV, load them back and describe each loaded column."""
     folder = output_location(spark, output_dir)
     export_sources(Tables(spark, data_dir), folder)
-    return profile_sources(load_sources(folder))
+    return profile_sources(spark, load_sources(folder))

@@ -23,6 +23,7 @@ from shelfcast.plans.series.categories import coded_static_features, static_cat
 from shelfcast.plans.series.panel import daily_means, series_arrays
 from shelfcast.plans.series.splits import PRESETS, SPLITS, SplitPlan
 from shelfcast.session import run_together
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.scratch import materialize, output_location, scratch_location
 from shelfcast.sources.tables import Tables
 
@@ -130,7 +131,7 @@ def sample_validation(spark: SparkSession, data_dir: str, plan: SplitPlan = PRES
         F.count_if(filled_days(1, HISTORY) == HISTORY).alias("n_no_history"),
         F.count_if(F.array_min("sales_target") < 0).alias("n_negative_target"),
     )
-    return spark.range(1).select(F.explode(F.lit(SPLITS)).alias("split")).join(report, "split", "left").fillna(0)
+    return small_table(spark, [[split] for split in SPLITS], "split string").join(report, "split", "left").fillna(0)
 
 
 def random_offset_epoch(

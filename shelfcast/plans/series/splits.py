@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON, SERIES
 from shelfcast.operators.daily_arrays import DayRange
+from shelfcast.operators.distinct_days import booked_days
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.tables import Tables
 
 SPLITS = ["train", "val", "test"]
@@ -39,7 +41,7 @@ class SplitPlan:
 
     @classmethod
     def ending_at(cls, test_start: date) -> SplitPlan:
-        """Splits without leakage: validation ends the day before ``test_start``, training the day before that begins."""
+        """Splits without leakage: each of training and validation ends on the day before the next split begins."""
         return cls(test_start - timedelta(2 * HORIZON), test_start - timedelta(HORIZON), test_start)
 
     def starts(self, split: str) -> list[date]:
@@ -57,10 +59,11 @@ class SplitPlan:
 
     def shared_days(self) -> dict[tuple[str, str], list[date]]:
         """For each pair of splits, the days that are targets of both."""
-        targets = {
-            split: {start + timedelta(day) for start in self.starts(split) for day in range(HORIZON)} for split in SPLITS
-        }
-        return {(first, second): sorted(targets[first] & targets[second]) for first, second in combinations(SPLITS, 2)}
+
+        def targets(split: str) -> set[date]:
+            return {start + timedelta(day) for start in self.starts(split) for day in range(HORIZON)}
+
+        return {(first, second): sorted(targets(first) & targets(second)) for first, second in combinations(SPLITS, 2)}
 
     def require_no_leakage(self) -> None:
         for (first, second), days in self.shared_days().items():
@@ -79,12 +82,7 @@ PRESETS = {
 
 def active_series(spark: SparkSession, data_dir: str, plan: SplitPlan = PRESETS["standard"]) -> DataFrame:
     """The series that have bookings in the training range, with the number and span of their booked days."""
-    return (
-        Tables(spark, data_dir)
-        .train.where(plan.makes_active())
-        .groupBy(*SERIES)
-        .agg(F.count_distinct("date").alias("n_days"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    )
+    return booked_days(Tables(spark, data_dir).train.where(plan.makes_active()), SERIES)
 
 
 def split_leakage_check(
@@ -94,17 +92,14 @@ def split_leakage_check(
 
     With ``strict``, a preset that leaks raises ``LeakageError`` instead.
     """
-    pair_key, pairs, all_shared = ["preset", "split_a", "split_b"], [], set()
-    for preset, plan in presets.items():
-        if strict:
+    if strict:
+        for plan in presets.values():
             plan.require_no_leakage()
-        for splits, days in plan.shared_days().items():
-            names = [F.lit(name).alias(column) for name, column in zip((preset, *splits), pair_key)]
-            pairs.append(F.struct(*names, F.lit(days).cast("array<date>").alias("days")))
-            all_shared.update(days)
-    overlaps = spark.range(1).select(F.inline(F.array(*pairs)))
+    pairs = [(name, *splits, days) for name, plan in presets.items() for splits, days in plan.shared_days().items()]
+    overlaps = small_table(spark, pairs, "preset string, split_a string, split_b string, days array<date>")
+    pair_key, all_shared = ["preset", "split_a", "split_b"], sorted({day for *_, days in pairs for day in days})
 
-    bookings = Tables(spark, data_dir).train.where(F.col("date").isin(sorted(all_shared)) & F.isnotnull("sales"))
+    bookings = Tables(spark, data_dir).train.where(F.col("date").isin(all_shared) & F.isnotnull("sales"))
     touched = (
         bookings.join(overlaps.withColumn("date", F.explode("days")), "date")
         .groupBy(*pair_key)

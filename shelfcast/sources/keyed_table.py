@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.location import Location
-from shelfcast.sources.schemas import empty_table
+from shelfcast.sources.schemas import small_table
 
 
 class KeyedTable:
@@ -34,7 +34,7 @@ class KeyedTable:
         """The current rows, or only those that agree with a row of ``matching`` in all its columns."""
         versions = self._live_versions()
         if not versions:
-            return empty_table(self.folder.spark, self.schema)
+            return small_table(self.folder.spark, [], self.schema)
         snapshot = self._load(versions[:1], matching).select(*self.schema.names)
         if len(versions) == 1:
             return snapshot

@@ -1,7 +1,10 @@
 """Declared schemas of the input tables. Nothing is ever inferred from the files."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 TABLE_SCHEMAS = {
@@ -41,7 +44,8 @@ def column_names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(",")]
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows. Unlike a DataFrame made from an empty list, this one starts no Python worker."""
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A table of a few given rows, or of none. Passed through Arrow, it needs no Python worker to be read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -33,13 +33,15 @@ def keep_current(
         if table.holds_batch(batch_id):
             # Spark saves the state of a batch only if it is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
-            batch.count()
-            table.upsert(changes(batch, batch_id) if changes else batch, batch_id)
-        finally:
-            batch.unpersist()
+        elif changes is None:
+            table.upsert(batch, batch_id)
+        else:
+            batch.persist()
+            try:
+                batch.count()
+                table.upsert(changes(batch, batch_id), batch_id)
+            finally:
+                batch.unpersist()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", (table.folder / "checkpoint").path)
