@@ -85,10 +85,11 @@ def predict(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, options: Options) -> DataFrame:
-    """Rank all tested runs, or analyse the errors of one."""
+    """Test and rank all saved models, or analyse the errors of one run."""
     if options.run:
         return analyse_run(Run(Location(spark, options.run)))
-    return rank_runs(Location(spark, options.work_dir) / "runs").orderBy("rank").drop("run_id")
+    folder, plan = Location(spark, options.work_dir), SplitPlan.ending_at(options.start)
+    return rank_runs(folder / "runs", SeriesCache(folder / "cache"), plan).orderBy("rank").drop("run_id")
 
 
 def submit(spark: SparkSession, options: Options) -> DataFrame:
@@ -135,8 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     option([workflow], "--stage", choices=STAGES)
     option([tune], "--epochs", type=int, default=jobs.TRIAL_EPOCHS)
     option([tune], "--patience", type=int, default=jobs.TRIAL_PATIENCE)
-    for users, start in ([train, tune, predict, workflow], jobs.HOLDOUT.test_start), ([submit], jobs.SUBMISSION_START):
-        option(users, "--start", type=date.fromisoformat, default=start, help=f"first forecast day (default: {start})")
+    first_day = {"type": date.fromisoformat, "help": "first forecast day (default: %(default)s)"}
+    option([train, tune, predict, evaluate, workflow], "--start", default=jobs.HOLDOUT.test_start, **first_day)
+    option([submit], "--start", default=jobs.SUBMISSION_START, **first_day)
     for name, kind in get_type_hints(Settings).items():
         if name != "model_type":
             option([train, submit], f"--{name.replace('_', '-')}", type=kind)

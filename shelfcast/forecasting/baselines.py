@@ -42,8 +42,8 @@ def rule_forecasts(windows: DataFrame) -> DataFrame:
         "history_mean": F.array_repeat(trailing_mean("sales_hist", HISTORY), HORIZON),
         "smoothed": F.array_repeat(smoothed_level("sales_hist", span=WEEK), HORIZON),
     }
-    forecasts = windows.withColumns(rules).unpivot([*SERIES, "pred_start", "targets"], list(rules), "model", "predictions")
-    return forecast_cells(forecasts)
+    window = [*SERIES, "pred_start", "targets"]
+    return forecast_cells(windows.withColumns(rules).unpivot(window, list(rules), "model", "predictions"))
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
@@ -55,7 +55,8 @@ def baseline_forecasts(spark: SparkSession, data_dir: str, start: date = FORECAS
 def baseline_backtest(spark: SparkSession, data_dir: str, starts: Sequence[date] = BACKTEST_STARTS) -> DataFrame:
     """The RMSLE of the four rules from each of twenty weekly starts: overall, on public and on private days."""
     scores = [
-        root_mean_square(F.when(inside, F.col("log_error"))).alias(f"{name}_rmsle") for name, inside in segments().items()
+        root_mean_square(F.when(inside, F.col("log_error"))).alias(f"{name}_rmsle")
+        for name, inside in segments().items()
     ]
     cells = rule_forecasts(sales_windows(Tables(spark, data_dir).train, starts))
     return cells.groupBy("model", "pred_start").agg(F.count("*").alias("n_cells"), *scores)

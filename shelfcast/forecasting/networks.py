@@ -155,7 +155,8 @@ def _train_shard(
         for chosen, batch, level in windows.batches(random.permutation(len(targets)), settings["batch_size"]):
             net = Pass(weights, random, settings["dropout"])
             output = ARCHITECTURES[settings["model_type"]](net, batch, settings["latent_dim"])
-            gradient = net.backward(output, _loss_gradient(level + output.value, targets[chosen], settings["criterion"]))
+            slope = _loss_gradient(level + output.value, targets[chosen], settings["criterion"])
+            gradient = net.backward(output, slope)
             gradient /= max(1.0, np.linalg.norm(gradient) / LARGEST_GRADIENT_NORM)
 
             steps, seen = steps + 1, seen + len(chosen)

@@ -1,20 +1,25 @@
 """Evaluating the runs trained here with the same jobs that evaluate runs trained elsewhere."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.runs import Run
+from shelfcast.forecasting.runs import NoSavedModelError, Run
 from shelfcast.plans.evaluation import error_analysis
 from shelfcast.plans.evaluation.leaderboard import evaluate_runs, publish_leaderboard
 from shelfcast.plans.evaluation.run_logs import RESULTS_FOLDER
 from shelfcast.plans.evaluation.scoring import WINDOW_KEY
+from shelfcast.plans.series.cache import SeriesCache
+from shelfcast.plans.series.splits import SplitPlan
 from shelfcast.session import run_together
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _CELL_SCHEMA = "store_nbr bigint, family string, pred_start date, horizon_day int, prediction double, target double"
 
 _ANALYSES = [
@@ -42,28 +47,44 @@ def run_logs(runs: Location) -> DataFrame:
     return folders.agg(F.max("_metadata.file_modification_time").alias("saved_at"), *texts)
 
 
-def recorded_forecasts(run_folders: Location) -> DataFrame:
-    """The saved test forecasts, with their targets, of one run folder or of a glob of them."""
+def recorded_forecasts(spark: SparkSession, *paths: str) -> DataFrame:
+    """The test forecasts that runs have saved at ``paths``, with their targets."""
     days = F.sort_array(F.collect_list(F.struct("horizon_day", "prediction", "target")))
     return (
-        Run(run_folders)
-        .test_forecast.read_table(_CELL_SCHEMA)
+        spark.read.schema(_CELL_SCHEMA)
+        .parquet(*paths)
         .groupBy(F.xxhash64(_run_name(2)).alias("run_id"), *WINDOW_KEY)
         .agg(days["prediction"].alias("predictions"), days["target"].alias("targets"))
     )
 
 
-def rank_runs(runs: Location) -> DataFrame:
-    """The leaderboard of all tested runs in ``runs``, which is also saved there under ``evaluation_results``."""
-    if not any(Run(folder).test_forecast.exists() for folder in runs.children()):
-        raise FileNotFoundError(f"No run in {runs} has a test forecast. Train or apply a model first.")
-    evaluate_runs(run_logs(runs), recorded_forecasts(runs / "*"), runs / RESULTS_FOLDER)
+def rank_runs(runs: Location, cache: SeriesCache, plan: SplitPlan) -> DataFrame:
+    """Test every model saved in ``runs`` on the plan's test window and rank them. Unreadable ones are skipped.
+
+    The results and the leaderboard are saved beside the runs, under ``evaluation_results``.
+    """
+
+    def retest(run: Run) -> str | None:
+        try:
+            model = run.load_model()
+        except (FileNotFoundError, KeyError, TypeError, ValueError) as problem:
+            log.warning("Skipping %s, whose model cannot be read: %r", run.folder, problem)
+            return None
+        run.record_test(model.forecast(cache, plan))
+        return run.test_forecast.path
+
+    tests = run_together(runs.spark, *[partial(retest, run) for run in Run.all_trained(runs)], at_once=3)
+    if not any(tests):
+        raise NoSavedModelError(f"No run in {runs} has a readable model.")
+    evaluate_runs(run_logs(runs), recorded_forecasts(runs.spark, *filter(None, tests)), runs / RESULTS_FOLDER)
     return publish_leaderboard(runs / RESULTS_FOLDER)
 
 
 def analyse_run(run: Run) -> DataFrame:
     """Save the data of all error charts as JSON under the run's ``analysis``, and return its error statistics."""
-    scored = materialize(recorded_forecasts(run.folder))
+    if not run.test_forecast.exists():
+        raise FileNotFoundError(f"{run.folder} has no test forecast. Apply its model first.")
+    scored = materialize(recorded_forecasts(run.folder.spark, run.test_forecast.path))
 
     def save(analysis: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return (run.folder / "analysis" / analysis.__name__).write_json_lines(analysis(scored))

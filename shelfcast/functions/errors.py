@@ -26,3 +26,8 @@ def segments() -> dict[str, Column]:
     """Whether a row's ``horizon_day`` belongs to the whole horizon, its public part and its private part."""
     public = F.col("horizon_day") <= PUBLIC_DAYS
     return {"overall": F.lit(True), "public": public, "private": ~public}
+
+
+def segment_name() -> Column:
+    """'public' or 'private', by the row's ``horizon_day``."""
+    return F.when(segments()["public"], "public").otherwise("private").alias("segment")

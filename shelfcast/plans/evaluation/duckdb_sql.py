@@ -1,5 +1,7 @@
 """What the evaluation queries compute, stated in plain DuckDB SQL. The tests compare the two."""
 
+from shelfcast.plans.evaluation.learning_curves import LOGGED_METRICS
+
 FORECAST_DEFECTS = """
     SELECT DISTINCT ON (run_id, store_nbr, family, pred_start) *,
            CASE WHEN predictions IS NULL THEN 'no predictions' WHEN len(predictions) <> 16 THEN 'wrong length'
@@ -118,7 +120,8 @@ SAVED_RUN_CATALOGUE = f"""
            CASE WHEN status = 'ok' THEN coalesce((config ->> 'dropout')::DOUBLE, 0.25) END AS dropout,
            CASE WHEN status = 'ok' THEN coalesce((config ->> 'batch_size')::INT, 32) END AS batch_size,
            (config ->> 'lr')::DOUBLE AS lr,
-           status = 'ok' AND row_number() OVER (PARTITION BY status ORDER BY saved_at DESC, run_id DESC) = 1 AS is_latest
+           status = 'ok'
+               AND row_number() OVER (PARTITION BY status ORDER BY saved_at DESC, run_id DESC) = 1 AS is_latest
     FROM ({PARSED_RUNS})
 """
 
@@ -163,6 +166,49 @@ EARLY_STOPPING_REPLAY = f"""
     FROM progress WINDOW run AS (PARTITION BY run_id) QUALIFY epoch = coalesce(stop_epoch, n_epochs)
 """
 
+_FINITE = "list_filter([({})::DOUBLE], lambda x: isfinite(x))[1]"
+
+TRAINING_CURVES = f"""
+    WITH epochs AS (
+        SELECT *, unnest(range(json_array_length(history, split || '_metrics')::INT))::INT AS place
+        FROM (SELECT run_id, history, unnest(['train', 'val']) AS split FROM ({PARSED_RUNS}))
+    )
+    SELECT run_id, place + 1 AS epoch, split,
+           {_FINITE.format("history ->> format('$.{}_losses[{}]', split, place)")} AS loss,
+           {", ".join(_FINITE.format(f"metrics ->> '{name}'") + f" AS {name}" for name in LOGGED_METRICS)}
+    FROM (SELECT *, history -> format('$.{{}}_metrics[{{}}]', split, place) AS metrics FROM epochs)
+"""
+
+LAST_EPOCH_HORIZON_ERRORS = f"""
+    WITH last_epochs AS (
+        SELECT run_id, json_array_length(history, 'val_metrics')::INT AS epoch,
+               history ->> '$.val_metrics[#-1].per_day_rmsle[*]' AS scores
+        FROM ({PARSED_RUNS})
+    )
+    SELECT run_id, epoch, horizon_day, if(horizon_day <= 5, 'public', 'private') AS segment,
+           {_FINITE.format("scores[horizon_day]")} AS val_rmsle
+    FROM (SELECT *, unnest(range(len(scores)))::INT + 1 AS horizon_day FROM last_epochs)
+"""
+
+BEST_EPOCH_METRICS = f"""
+    SELECT run_id, best_epoch, {", ".join(LOGGED_METRICS)}
+    FROM ({EARLY_STOPPING_REPLAY}) JOIN ({TRAINING_CURVES}) USING (run_id) WHERE split = 'val' AND epoch = best_epoch
+"""
+
+LEARNING_RATE_SCHEDULE = f"""
+    WITH RECURSIVE scores AS MATERIALIZED ({VALIDATION_SCORES}),
+    replay (run_id, epoch, score, halvings, best, stalled) AS (
+        SELECT run_id, 0, NULL::DOUBLE, 0, 'infinity'::DOUBLE, 0 FROM scores WHERE epoch = 1
+        UNION ALL
+        SELECT s.run_id, s.epoch, s.score, halvings + (stalled = 3)::INT,
+               if(s.score < best * (1 - 1e-4), s.score, best), if(s.score < best * (1 - 1e-4), 0, stalled % 3 + 1)
+        FROM replay r JOIN scores s ON s.run_id = r.run_id AND s.epoch = r.epoch + 1
+    )
+    SELECT run_id, epoch, score AS val_rmsle, pow(0.5, halvings) AS lr_scale,
+           (config ->> 'lr')::DOUBLE * lr_scale AS lr, stalled = 3 AS halved_after
+    FROM replay JOIN ({PARSED_RUNS}) USING (run_id) WHERE epoch > 0
+"""
+
 MODEL_LEADERBOARD = f"""
     SELECT run_id, row_number() OVER (ORDER BY round(overall_rmsle, 11), run_id) AS rank, run_name,
            coalesce(config ->> 'model_type', 'cnn') AS model_type, n_forecasts, overall_rmsle, overall_r2,

@@ -6,7 +6,7 @@ The steps read their input twice, so the scored forecasts are saved first, 16 ce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.errors import curve_rmsle, root_mean_square, segments
+from shelfcast.functions.errors import curve_rmsle, root_mean_square, segment_name
 from shelfcast.operators.forecast_metrics import forecast_cells
 from shelfcast.operators.histograms import histogram
 from shelfcast.operators.quantiles import QUARTILES, fences, quantiles, with_quantiles
@@ -51,10 +51,10 @@ def error_growth(scored: DataFrame) -> DataFrame:
 def error_boxes(scored: DataFrame) -> DataFrame:
     """Quartiles, whiskers and number of outliers of each run's signed log errors on public and on private days."""
     box, error = ["run_id", "segment"], F.col("log_error")
-    cells = forecast_cells(scored).withColumn("segment", F.when(segments()["public"], "public").otherwise("private"))
+    cells = forecast_cells(scored).select("run_id", segment_name(), error)
     inside = error.between(*fences())
     return (
-        with_quantiles(cells.select(*box, error), box, "log_error", QUARTILES)
+        with_quantiles(cells, box, "log_error", QUARTILES)
         .groupBy(*box, "n", *QUARTILES)
         .agg(
             F.least(F.min(F.when(inside, error)), "q1").alias("whisker_low"),

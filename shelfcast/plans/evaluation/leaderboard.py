@@ -60,7 +60,8 @@ def publish_leaderboard(folder: Location) -> DataFrame:
     )
     write_csv(board.orderBy("rank"), folder / "leaderboard.csv")
     for run in board.orderBy("rank").take(10):
-        log.info("%2d. %s: RMSLE %.4f (%+.4f to the benchmark)", run.rank, run.run_name, run.overall_rmsle, run.benchmark_gap)
+        scores = run.overall_rmsle, run.benchmark_gap
+        log.info("%2d. %s: RMSLE %.4f (%+.4f to the benchmark)", run.rank, run.run_name, *scores)
     return board
 
 

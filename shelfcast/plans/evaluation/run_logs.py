@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.json_objects import complete_object
 from shelfcast.functions.numbers import finite_or_null
+from shelfcast.sources.schemas import column_names
 from shelfcast.sources.scratch import materialize, output_location
 from shelfcast.sources.tables import Tables
 
@@ -16,19 +17,26 @@ log = logging.getLogger(__name__)
 RESULTS_FOLDER = "evaluation_results"
 
 CONFIG_SCHEMA = "model_type string, timesteps int, latent_dim int, dropout double, batch_size int, lr double"
-_EPOCH_METRICS = "array<struct<overall_rmsle double, overall_r2 double, public_rmsle double, private_rmsle double>>"
-HISTORY_SCHEMA = (
-    f"train_losses array<double>, val_losses array<double>, train_metrics {_EPOCH_METRICS}, val_metrics {_EPOCH_METRICS}"
-)
+_MAIN_METRICS = "overall_rmsle double, overall_r2 double, public_rmsle double, private_rmsle double"
 
 # What a model is loaded with when its configuration is silent.
-CONFIG_DEFAULTS = {"model_type": "cnn", "timesteps": 200, "latent_dim": 32, "dropout": 0.25, "batch_size": 32, "lr": None}
+CONFIG_DEFAULTS = {"model_type": "cnn", "timesteps": 200, "latent_dim": 32, "dropout": 0.25, "batch_size": 32}
 
+# Training stops after this many epochs in a row without improvement.
+PATIENCE = 5
 
-def parsed_runs(runs: DataFrame) -> DataFrame:
-    """The run folders with their texts parsed into ``config`` and ``history``, each null unless whole."""
+
+def parsed_runs(runs: DataFrame, metrics: str = _MAIN_METRICS) -> DataFrame:
+    """The run folders with their texts parsed into ``config`` and ``history``, each null unless whole.
+
+    ``metrics`` is the schema of what is read of each epoch.
+    """
+    lists = [f"{split}_losses array<double>, {split}_metrics array<struct<{metrics}>>" for split in ("train", "val")]
     return runs.where(F.col("run_name") != RESULTS_FOLDER).withColumns(
-        {"config": complete_object("config_json", CONFIG_SCHEMA), "history": complete_object("history_json", HISTORY_SCHEMA)}
+        {
+            "config": complete_object("config_json", CONFIG_SCHEMA),
+            "history": complete_object("history_json", ", ".join(lists)),
+        }
     )
 
 
@@ -42,7 +50,7 @@ def validation_scores() -> Column:
 
 
 def replay_early_stopping(scores: Column | str, patience: int) -> Column:
-    """Where training on ``scores`` stops, as a struct of the last ``epoch``, ``best_epoch`` (0 if none) and ``best``."""
+    """Where training on ``scores`` stops: a struct of the last ``epoch``, ``best_epoch`` (or 0) and ``best``."""
 
     def progress(epoch: Column, best_epoch: Column, best: Column) -> Column:
         return F.struct(epoch.alias("epoch"), best_epoch.alias("best_epoch"), best.alias("best"))
@@ -62,8 +70,8 @@ def saved_run_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of saved runs: whether each configuration is usable, its settings, and which is the latest."""
     usable = F.col("status") == "ok"
     settings = [
-        F.when(F.isnotnull("config"), F.coalesce(f"config.{name}", F.lit(default))).alias(name)
-        for name, default in CONFIG_DEFAULTS.items()
+        F.when(F.isnotnull("config"), F.coalesce(f"config.{name}", F.lit(CONFIG_DEFAULTS.get(name)))).alias(name)
+        for name in column_names(CONFIG_SCHEMA)
     ]
     runs = parsed_runs(Tables(spark, data_dir).read("model_runs"))
     catalogue = materialize(runs.select("run_id", "run_name", config_status(), *settings, "saved_at"))
@@ -96,7 +104,7 @@ def epoch_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return (output_location(spark, output_dir) / "epoch_summary").write_json_lines(epochs)
 
 
-def early_stopping_replay(spark: SparkSession, data_dir: str, patience: int = 5) -> DataFrame:
+def early_stopping_replay(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
     """Each run's best epoch and the epoch at which early stopping ends it. Later epochs are ignored."""
     since_best = F.col("epoch") - F.col("best_epoch")
     return (

@@ -3,9 +3,9 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from shelfcast.columns import HOLIDAY_ATTRIBUTES, STORE_DAY
 from shelfcast.plans.exploration import rankings, summaries, traffic, trends
@@ -47,13 +47,15 @@ def _sections(spark: SparkSession, data_dir: str) -> dict[str, Section]:
     }
 
 
+def _as_figure(field: StructField) -> Column:
+    column, nothing = F.col(field.name), F.lit(None)
+    value, text = (column, nothing) if isinstance(field.dataType, NumericType) else (nothing, column)
+    name = F.lit(field.name).alias("figure")
+    return F.struct(name, value.cast("double").alias("value"), text.cast("string").alias("text"))
+
+
 def _as_findings(name: str, keys: list[str], table: DataFrame) -> DataFrame:
-    figures = []
-    for field in table.drop(*keys).schema:
-        column, nothing = F.col(field.name), F.lit(None)
-        value, text = (column, nothing) if isinstance(field.dataType, NumericType) else (nothing, column)
-        figure = F.lit(field.name).alias("figure"), value.cast("double").alias("value"), text.cast("string").alias("text")
-        figures.append(F.struct(*figure))
+    figures = [_as_figure(field) for field in table.drop(*keys).schema]
     subject = F.to_json(F.struct(*keys)) if keys else F.lit("{}")
     return table.select(F.lit(name).alias("section"), subject.alias("subject"), F.inline(F.array(*figures)))
 

@@ -26,8 +26,13 @@ def daily_means(tallies: DataFrame, transactions: DataFrame) -> DataFrame:
 def smoothed_trends(means: DataFrame, span: int = TREND_SPAN) -> DataFrame:
     """Daily means with their exponentially weighted mean. A measure's array has one element per date."""
     days = F.sort_array(F.collect_list(F.struct("date", "n_values", "daily_mean")))
-    curves = means.groupBy("measure").agg(days.alias("day")).withColumn("smoothed", smoothed_curve("day.daily_mean", span))
-    return curves.select("measure", F.inline(F.arrays_zip("day", "smoothed"))).select("measure", "day.*", "smoothed")
+    return (
+        means.groupBy("measure")
+        .agg(days.alias("day"))
+        .withColumn("smoothed", smoothed_curve("day.daily_mean", span))
+        .select("measure", F.inline(F.arrays_zip("day", "smoothed")))
+        .select("measure", "day.*", "smoothed")
+    )
 
 
 def profiles_by_period(means: DataFrame) -> DataFrame:
@@ -54,7 +59,9 @@ def correlation_with_oil(means: DataFrame, oil: DataFrame) -> DataFrame:
     return correlation_matrix(days, ["dcoilwtico", *measures])
 
 
-def sales_on_holidays(tallies: DataFrame, holidays: DataFrame, period: tuple[date, date] = TRAINING_PERIOD) -> DataFrame:
+def sales_on_holidays(
+    tallies: DataFrame, holidays: DataFrame, period: tuple[date, date] = TRAINING_PERIOD
+) -> DataFrame:
     """Each typed calendar entry within ``period`` with the chain's mean sales of its date."""
     entries = holidays.where(F.col("date").between(*period) & F.isnotnull("holiday_type"))
     days = roll_up(tallies.join(entries, "date", "left_semi"), "date")

@@ -20,7 +20,8 @@ def filled_oil_prices(oil: DataFrame) -> DataFrame:
     """
     by_date, price = Window.orderBy("date"), F.col("dcoilwtico")
     carried = forward_fill(price, "position")
-    filled = F.coalesce(price, (carried + interpolate(price, "position")) / 2, carried, backward_fill(price, "position"))
+    blended = (carried + interpolate(price, "position")) / 2
+    filled = F.coalesce(price, blended, carried, backward_fill(price, "position"))
     return (
         oil.withColumn("position", F.row_number().over(by_date))
         .select("date", filled.alias("dcoilwtico"), price.isNull().alias("was_missing"))

@@ -1,5 +1,7 @@
 """Applying corrections and late bookings to stored sales and to the daily values derived from them."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ SALES_VALUES = ["date", *SERIES, "sales", "onpromotion"]
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
-    """Per ``id`` the revision made last, ties going to the greater ``revision_id``, and its rivals' count ``n_rows``."""
-    newest = F.max(F.struct("revised_at", "revision_id", *SALES_VALUES))
-    return revisions.groupBy("id").agg(newest.alias("winner"), F.count("*").alias("n_rows")).select("id", "winner.*", "n_rows")
+    """Per ``id`` its count ``n_rows`` and the revision made last, ties going to the greater ``revision_id``."""
+    newest = F.max(F.struct("revised_at", "revision_id", *SALES_VALUES)).alias("winner")
+    return revisions.groupBy("id").agg(newest, F.count("*").alias("n_rows")).select("id", "winner.*", "n_rows")
 
 
 def sales_table(folder: Location) -> KeyedTable:
@@ -51,8 +53,8 @@ def sales_revision_merge(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def cell_table(folder: Location) -> KeyedTable:
     """Daily values by series and date. A cell that lost all its rows stays, with ``n_rows`` 0."""
-    schema = "store_nbr bigint, family string, date date, n_rows bigint, sales double, onpromotion double, revised boolean"
-    return KeyedTable(folder / "cells", SERIES_DAY, schema)
+    values = "n_rows bigint, sales double, onpromotion double, revised boolean"
+    return KeyedTable(folder / "cells", SERIES_DAY, f"store_nbr bigint, family string, date date, {values}")
 
 
 def stored_cells(folder: Location) -> DataFrame:
@@ -83,5 +85,6 @@ def panel_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: st
     table.upsert(refreshed)
 
     sides = refreshed.where("revised").alias("new").join(daily_cells(old_rows).alias("old"), SERIES_DAY, "left")
-    values = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("sales", "onpromotion") for side in ("old", "new")]
+    pairs = product(["sales", "onpromotion"], ["old", "new"])
+    values = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name, side in pairs]
     return sides.select(*SERIES_DAY, *values).fillna(0.0)

@@ -47,11 +47,12 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
         {name: _unquoted(F.get("fields", place)) for place, name in enumerate(_FIELDS)}
     )
 
+    miscounted = F.format_string(f"%d fields instead of {len(_FIELDS)}", F.size("fields"))
     reason = (
         F.when(text == HEADER, None)
         .when(text.isNull() | (F.trim(text) == ""), "blank line")
         .when(F.array_join("fields", ",") != text, "misplaced or unclosed quote")
-        .when(F.size("fields") != len(_FIELDS), F.format_string(f"%d fields instead of {len(_FIELDS)}", F.size("fields")))
+        .when(F.size("fields") != len(_FIELDS), miscounted)
     )
     typed = {name: F.col(name).try_cast(data_type) for name, (data_type, _) in _FIELDS.items()}
     for name, (_, pattern) in _FIELDS.items():

@@ -241,6 +241,15 @@ def cache_from_sources(tables: Tables, folder: Location) -> SeriesCache:
     return SeriesCache.prepare(FeatureTable.derive(tables.sales, tables).save(folder / "features"), folder / "cache")
 
 
+def saved_or_prepared_cache(tables: Tables, folder: Location) -> SeriesCache:
+    """The finished cache in ``folder``, whatever has become of the sources since. Without one it is prepared."""
+    if not SeriesCache.is_saved_in(folder / "cache"):
+        return cache_from_sources(tables, folder)
+    cache = SeriesCache(folder / "cache")
+    log.info("Reusing the series cache in %s, which ends on %s", cache.folder, cache.days.last)
+    return cache
+
+
 def series_cache_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the series cache from the raw sources and return its 21 day-aligned features per series."""
     return cache_from_sources(Tables(spark, data_dir), output_location(spark, output_dir)).series()
@@ -248,9 +257,6 @@ def series_cache_prepare(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def series_cache_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe the cache in ``output_dir`` from its files alone. It is prepared first only if there is none."""
-    folder = output_location(spark, output_dir)
-    if not SeriesCache.is_saved_in(folder / "cache"):
-        cache_from_sources(Tables(spark, data_dir), folder)
-    cache = SeriesCache(folder / "cache")
+    cache = saved_or_prepared_cache(Tables(spark, data_dir), output_location(spark, output_dir))
     log.info("Reloaded %d static rows and the vocabularies %s", cache.static().count(), cache.dictionary().sizes)
     return cache.describe()

@@ -81,7 +81,8 @@ CACHED_DAYS = f"""
 """
 
 SERIES_CACHE = f"""
-    SELECT store_nbr, family, first_date, {", ".join(f"list({name} ORDER BY date) AS {name}" for name in CACHED_FEATURES)}
+    SELECT store_nbr, family, first_date,
+           {", ".join(f"list({name} ORDER BY date) AS {name}" for name in CACHED_FEATURES)}
     FROM ({CACHED_DAYS}) GROUP BY ALL
 """
 
@@ -137,7 +138,8 @@ _SAMPLES = """
 """
 
 TEMPORAL_SPLIT_SAMPLES = f"""
-    SELECT * EXCLUDE (seen_history, seen_target) FROM ({_SAMPLES.format(starts=TEMPORAL_STARTS, rows="FROM sales_train")})
+    SELECT * EXCLUDE (seen_history, seen_target)
+    FROM ({_SAMPLES.format(starts=TEMPORAL_STARTS, rows="FROM sales_train")})
 """
 
 SUBMISSION_SPLIT_SAMPLES = f"""

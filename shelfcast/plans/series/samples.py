@@ -18,7 +18,7 @@ from shelfcast.operators.ranking import ranked
 from shelfcast.operators.sampling import DEFAULT_SEED, uniform
 from shelfcast.plans.features.promotions import promoted_rows
 from shelfcast.plans.features.table import day_features
-from shelfcast.plans.series.cache import DATE_FEATURES, SeriesCache, cache_from_sources, daily_calendar
+from shelfcast.plans.series.cache import DATE_FEATURES, SeriesCache, daily_calendar, saved_or_prepared_cache
 from shelfcast.plans.series.categories import coded_static_features, static_cat
 from shelfcast.plans.series.panel import daily_means, series_arrays
 from shelfcast.plans.series.splits import PRESETS, SPLITS, SplitPlan
@@ -95,8 +95,11 @@ def window_samples(
     pred_start: date = PRESETS["standard"].test_start,
     history: int = HISTORY,
 ) -> DataFrame:
-    """Prepare the series cache and cut each booked series' history, horizon and static codes from it."""
-    cache = cache_from_sources(Tables(spark, data_dir), output_location(spark, output_dir))
+    """Cut each booked series' history, horizon and static codes from the series cache in ``output_dir``.
+
+    The cache is prepared first if there is none.
+    """
+    cache = saved_or_prepared_cache(Tables(spark, data_dir), output_location(spark, output_dir))
     return cached_windows(cache, pred_start, history)
 
 
@@ -135,7 +138,11 @@ def sample_validation(spark: SparkSession, data_dir: str, plan: SplitPlan = PRES
 
 
 def random_offset_epoch(
-    spark: SparkSession, data_dir: str, plan: SplitPlan = PRESETS["standard"], batch_size: int = 32, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    plan: SplitPlan = PRESETS["standard"],
+    batch_size: int = 32,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One shuffled training epoch: per active series as many windows as there are offsets, each at a random one."""
     days, draw = plan.days(HISTORY), [*SERIES, "draw_no"]

@@ -67,6 +67,8 @@ class Location:
     def read_document(self) -> Any:
         """Parse this small JSON file."""
         file_system, path = self._hadoop()
+        if not file_system.exists(path):
+            raise FileNotFoundError(f"There is no file {self.path}.")
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))

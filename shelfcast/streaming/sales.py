@@ -18,11 +18,14 @@ _PROMO_STATE_SCHEMA = """
 """
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the chain's rows, total and mean sales per date current, late bookings included."""
     bookings = Tables(spark, data_dir).stream("sales_train", pace.files_per_batch)
     days = roll_up(as_tallies(bookings), "date").select("*", mean_sales())
-    return keep_current(KeyedTable(output_location(spark, output_dir) / "daily_sales", ["date"], days.schema), days, pace)
+    table = KeyedTable(output_location(spark, output_dir) / "daily_sales", ["date"], days.schema)
+    return keep_current(table, days, pace)
 
 
 def stream_sales_traffic_join(
@@ -59,12 +62,13 @@ def advance_promo_state(state: DataFrame, bookings: DataFrame) -> DataFrame:
     remembered = state.select(*SERIES, F.inline("recent_days"), "last_promo_date")
     arrived = bookings.select(*SERIES_DAY, "onpromotion", promo_date().alias("last_promo_date"))
     latest_promo = F.max("last_promo_date").alias("last_promo_date")
+    daily_sums = F.collect_list(F.struct("date", "onpromotion")).alias("days")
     series = (
         remembered.unionByName(arrived)
         .groupBy(*SERIES_DAY)
         .agg(zero_if_null(F.sum("onpromotion")).alias("onpromotion"), latest_promo)
         .groupBy(*SERIES)
-        .agg(F.max("date").alias("last_date"), latest_promo, F.collect_list(F.struct("date", "onpromotion")).alias("days"))
+        .agg(F.max("date").alias("last_date"), latest_promo, daily_sums)
     )
 
     def last(days: int) -> Column:
@@ -78,7 +82,9 @@ def advance_promo_state(state: DataFrame, bookings: DataFrame) -> DataFrame:
     return series.withColumns({**sums, "days_since_last_promo": age, "recent_days": last(max(PROMO_WINDOWS))})
 
 
-def stream_promo_state(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_promo_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each series' latest promotion features current, ready for the next forecast."""
     table = KeyedTable(output_location(spark, output_dir) / "promo_state", SERIES, _PROMO_STATE_SCHEMA)
 

@@ -1,11 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.skew import HOT_GROUP_SETTING
 from shelfcast.session import create_session
@@ -13,6 +16,8 @@ from shelfcast.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_chain import odd_chain
 from tests.support import session_settings, write_tables
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 # Small data takes the code paths of large data: groups are hot, nothing is broadcast and partitions stay apart.
 LARGE_DATA_PATHS = {
     HOT_GROUP_SETTING: "3",
@@ -68,9 +73,24 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each data folder in turn. The odd one is processed the way large data is."""
-    if request.param == "odd":
-        request.getfixturevalue("large_data_paths")
+    """Each data folder in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def outcomes(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, odd_dir: str) -> dict[Query, Future]:
+    """The rows, or the error, of each ``query`` that a selected test of the module asks for.
+
+    Tiny queries spend most of their time waiting, so they run side by side. The odd folder is processed the way
+    large data is.
+    """
+
+    def run(query: Query) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests if "outcomes" in test.fixturenames)
+    with session_settings(spark, LARGE_DATA_PATHS if data_dir == odd_dir else {}), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(inheritable_thread_target(spark)(run), query) for query in queries}

@@ -96,12 +96,14 @@ def _revisions(chance: random.Random, bookings: list[tuple]) -> list[tuple]:
         moment = datetime(2017, 8, chance.randrange(1, 4), tzinfo=UTC)
         values = chance.choice([None, -1.0, 8.5]), chance.choice([None, 0, 1])
         row_id += revision_id % 7 == 1
-        rows.append((revision_id, moment, row_id, day + timedelta(chance.choice([0, 0, 0, -400])), store, family, *values))
+        day += timedelta(chance.choice([0, 0, 0, -400]))
+        rows.append((revision_id, moment, row_id, day, store, family, *values))
     return chance.sample(rows + rows[::5] + [rows[1]] * 70, 214)
 
 
 def _history(scores: list[float | None]) -> str:
-    metrics = [{"overall_rmsle": score, "overall_r2": 1, "public_rmsle": 5e-05, "per_day_rmsle": [1.5]} for score in scores]
+    others = {"overall_r2": 1, "public_rmsle": 5e-05, "per_day_rmsle": [1.5, None, math.nan, 0, 2, 0.25]}
+    metrics = [{"overall_rmsle": score, **others} for score in scores]
     lists = {"train_losses": scores, "val_losses": scores[:-1], "train_metrics": metrics[:1], "val_metrics": metrics}
     return json.dumps({**lists, "best_val_loss": math.inf}, indent=len(scores) % 2 or None)
 
@@ -122,20 +124,22 @@ def _runs() -> list[tuple]:
         ("bare null", "null", '{"train_losses": [1], "val_metrics": [null, {}]}'),
     ]
     moment = datetime(2017, 8, 20, tzinfo=UTC)
-    return [(number, name, moment - timedelta(number % 2), *texts) for number, (name, *texts) in enumerate(described, 1)]
+    numbered = enumerate(described, 1)
+    return [(number, name, moment - timedelta(number % 2), *texts) for number, (name, *texts) in numbered]
 
 
 def _forecasts(chance: random.Random, bookings: list[tuple]) -> list[tuple]:
     start, series = date(2017, 7, 26), sorted({row[2:4] for row in bookings})
+    windows = [(1, start), (1, date(2017, 6, 20)), (1, date(2017, 7, 20)), (3, start), (4, start), (50, start)]
     rows = [
         (run_id, *key, day, [round(chance.gauss(15, 12), 2) for _ in range(16)])
-        for run_id, day in [(1, start), (1, date(2017, 6, 20)), (1, date(2017, 7, 20)), (3, start), (4, start), (50, start)]
+        for run_id, day in windows
         for key in series
     ]
     damaged = [None, [], [1.0] * 15, [1.0] * 17, *([bad] + [1.0] * 15 for bad in (None, math.nan, math.inf, -math.inf))]
     rows += [(1, 1, f"damaged {number}", start, predictions) for number, predictions in enumerate(damaged)]
     # Constant targets, met exactly by run 2 and missed equally by runs 7 and 10.
-    rows += [(2, 2, "steady", start, [0.1] * 16), (7, 5, "unsold", start, [2.0] * 16), (10, 5, "unsold", start, [2.0] * 16)]
+    rows += [(2, 2, "steady", start, [0.1] * 16), *[(run_id, 5, "unsold", start, [2.0] * 16) for run_id in (7, 10)]]
     return rows + rows[::4] + [rows[0]] * 50
 
 

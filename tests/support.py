@@ -68,22 +68,23 @@ def _is_close(actual: Any, expected: Any) -> bool:
     return actual == expected
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Sorted by the exact columns, which rounding cannot reorder."""
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [repr(cell) for cell in row if not isinstance(cell, float | list)])
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The two hold the same rows in any order, up to the rounding of doubles."""
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted), f"\n     got {str(got)[:600]}\nexpected {str(wanted)[:600]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """``result`` has the columns, types and rows that ``sql`` gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(sql, data_dir)
 
     def layout(table: pa.Table) -> list[tuple]:
         return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]

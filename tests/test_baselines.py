@@ -11,5 +11,5 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_agrees_with_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+def test_agrees_with_sql(outcomes, data_dir, query):
+    assert_matches_sql(outcomes[query].result(), QUERIES[query], data_dir)

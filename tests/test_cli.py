@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from shelfcast.cli import main
 
 
@@ -29,7 +31,11 @@ def test_a_project_from_features_to_error_analysis(spark, sample_dir, tmp_path,
     assert run("predict", "--start", "2017-07-31") == 0
     assert 0 < json.loads(metrics.read_text())["overall_rmsle"] != score
 
+    (tmp_path / "runs" / "damaged").mkdir()
+    # A model file that was cut off, made up for the test.
+    (tmp_path / "runs" / "damaged" / "best_model.json").write_text('{"epoch": 3, "wei')
     assert run("evaluate") == run("evaluate", "--run", str(tmp_path / "runs" / "line")) == 0
+    assert json.loads(metrics.read_text())["overall_rmsle"] == pytest.approx(score)
     board = spark.read.csv(str(tmp_path / "runs" / "evaluation_results" / "leaderboard.csv"), header=True)
     assert {(row.run_name, row.model_type) for row in board.collect()} == {("line", "one_shot"), ("net", "cnn")}
     assert spark.read.json(str(tmp_path / "runs" / "line" / "analysis" / "error_growth")).count() == 16

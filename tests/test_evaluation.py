@@ -1,20 +1,25 @@
 import json
 import math
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from shelfcast.plans.evaluation import duckdb_sql, error_analysis, leaderboard, run_logs, scoring
+from shelfcast.plans.evaluation import duckdb_sql, error_analysis, leaderboard, learning_curves, run_logs, scoring
 from shelfcast.sources.location import Location
 from shelfcast.sources.tables import Tables
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, run_sql, write_tables
 
 QUERIES = {
     run_logs.saved_run_scan: duckdb_sql.SAVED_RUN_CATALOGUE,
     run_logs.epoch_summary: duckdb_sql.EPOCH_SUMMARY,
     run_logs.early_stopping_replay: duckdb_sql.EARLY_STOPPING_REPLAY,
+    learning_curves.training_curves: duckdb_sql.TRAINING_CURVES,
+    learning_curves.last_epoch_horizon_errors: duckdb_sql.LAST_EPOCH_HORIZON_ERRORS,
+    learning_curves.best_epoch_metrics: duckdb_sql.BEST_EPOCH_METRICS,
+    learning_curves.learning_rate_schedule: duckdb_sql.LEARNING_RATE_SCHEDULE,
     scoring.run_test_metrics: duckdb_sql.RUN_TEST_METRICS,
     scoring.unscorable_forecasts: duckdb_sql.UNSCORABLE_FORECASTS,
     scoring.errors_by_series: duckdb_sql.ERRORS_BY_SERIES,
@@ -32,8 +37,8 @@ def json_records(folder: Path) -> list[dict]:
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_agrees_with_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+def test_agrees_with_sql(outcomes, data_dir, query):
+    assert_matches_sql(outcomes[query].result(), QUERIES[query], data_dir)
 
 
 def test_only_exactly_one_json_object_is_a_usable_configuration(spark, odd_dir):
@@ -52,6 +57,14 @@ def test_ties_and_missing_scores_use_up_the_patience(spark, odd_dir):
     assert replays[10] == (5, None, 4, 0.5, 1)
 
 
+def test_every_third_stalled_epoch_halves_the_learning_rate(spark, tmp_path):
+    scores = [0.9, 0.89999, 0.95, None, 0.9, 0.9, 0.9, 0.5]
+    history = json.dumps({"val_metrics": [{"overall_rmsle": score} for score in scores]})
+    folder = write_tables(tmp_path, model_runs=[(1, "run", datetime(2017, 8, 20, tzinfo=UTC), '{"lr": 0.8}', history)])
+    schedule = learning_curves.learning_rate_schedule(spark, folder).orderBy("epoch").collect()
+    assert [row.lr for row in schedule] == [0.8, 0.8, 0.8, 0.8, 0.4, 0.4, 0.4, 0.2]
+
+
 def test_metrics_and_skipped_forecasts_are_written(spark, odd_dir, tmp_path):
     scoring.run_test_metrics(spark, odd_dir, str(tmp_path))
     error_analysis.run_error_analysis(spark, odd_dir, str(tmp_path))

@@ -47,8 +47,8 @@ SOME_DAY = date(2017, 3, 1)
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_agrees_with_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), QUERIES[query], data_dir)
+def test_agrees_with_sql(outcomes, data_dir, query):
+    assert_matches_sql(outcomes[query].result(), QUERIES[query], data_dir)
 
 
 def test_a_value_on_a_quartile_belongs_below_it(spark, tmp_path):
@@ -67,7 +67,9 @@ def test_sums_that_differ_only_by_rounding_tie(spark, tmp_path):
 
 
 def test_estimated_quantiles_are_within_a_thousandth_of_the_rows(spark, larger_sample_dir):
-    groups = "SELECT family, list(sales ORDER BY sales) FROM sales_train WHERE sales IS NOT NULL GROUP BY ROLLUP (family)"
+    groups = """
+        SELECT family, list(sales ORDER BY sales) FROM sales_train WHERE sales IS NOT NULL GROUP BY ROLLUP (family)
+    """
     values = dict(as_tuples(run_sql(groups, larger_sample_dir)))
     estimates = summaries.approx_sales_quantiles(spark, larger_sample_dir).collect()
     assert len(estimates) == 5 * len(values)

@@ -21,8 +21,8 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_statistics_agree_with_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir).drop("p_value", "reject"), QUERIES[query], data_dir)
+def test_statistics_agree_with_sql(outcomes, data_dir, query):
+    assert_matches_sql(outcomes[query].result().drop_columns(["p_value", "reject"]), QUERIES[query], data_dir)
 
 
 def test_tails_agree_with_commons_math(spark):

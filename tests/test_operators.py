@@ -1,9 +1,11 @@
 import random
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import scans
@@ -28,17 +30,19 @@ def test_sliced_groups_give_what_whole_groups_give(spark, large_data_paths, part
         "latest": scans.RunningMax(F.when(value == 5, F.col("place"))),
         **{f"last_{length}": scans.TrailingSum(value, length) for length in (1, 3, 30)},
     }
-    sliced = scans.scan_in_slices(rows, ["key"], ["place"], **measures)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        sliced = scans.scan_in_slices(rows, ["key"], ["place"], **measures).collect()
     assert_same_rows(sliced, scans.scan_whole(rows, ["key"], ["place"], **measures))
 
 
 def test_only_the_largest_groups_above_the_limit_are_hot(spark):
+    def mark(part: DataFrame, hot: bool) -> DataFrame:
+        return part.withColumn("hot", F.lit(hot))
+
     rows = spark.range(10).select("id", F.explode(F.sequence(F.lit(0), "id")))
     for limit, expected in ((8, {8, 9}), (1, {6, 7, 8, 9}), (10, set())):
         with session_settings(spark, {HOT_GROUP_SETTING: str(limit), "spark.sql.shuffle.partitions": "4"}):
-            marked = route_hot_groups(
-                rows, ["id"], lambda it: it.withColumn("hot", F.lit(False)), lambda it: it.withColumn("hot", F.lit(True))
-            ).collect()
+            marked = route_hot_groups(rows, ["id"], partial(mark, hot=False), partial(mark, hot=True)).collect()
         assert len(marked) == 55 and {row.id for row in marked if row.hot} == expected
 
 

@@ -17,9 +17,9 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("job", QUERIES)
-def test_agrees_with_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), QUERIES[job], data_dir)
+@pytest.mark.parametrize("query", QUERIES)
+def test_agrees_with_sql(outcomes, data_dir, query):
+    assert_matches_sql(outcomes[query].result(), QUERIES[query], data_dir)
 
 
 @pytest.mark.parametrize("job", QUERIES)
