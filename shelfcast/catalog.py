@@ -1,14 +1,27 @@
-"""All queries and jobs by name."""
+"""All queries and jobs by name, and their parameters as text."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from shelfcast.plans.series.splits import PRESETS, SplitPlan
+
 _PACKAGES = ["shelfcast.plans", "shelfcast.forecasting", "shelfcast.streaming"]
 
+_PARSERS: dict[type, Callable[[str], Any]] = {
+    str: str,
+    int: int,
+    float: float,
+    bool: {"true": True, "false": False}.__getitem__,
+    date: date.fromisoformat,
+    SplitPlan: PRESETS.__getitem__,
+}
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions whose first parameters are ``spark`` and ``data_dir``."""
@@ -20,3 +33,17 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
                 if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
+
+
+def parse_parameters(query: Callable[..., DataFrame], assignments: Iterable[str]) -> dict[str, Any]:
+    """Texts such as 'history=90' as typed arguments of ``query``. A split plan is given by the name of its preset."""
+    kinds = {name: kind for name, kind in get_type_hints(query).items() if kind in _PARSERS and name != "data_dir"}
+    parameters = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in kinds:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}. It has: {', '.join(kinds) or 'none'}.")
+        try:
+            parameters[name] = _PARSERS[kinds[name]](text)
+        except (KeyError, ValueError):
+            raise ValueError(f"{text!r} is no {kinds[name].__name__}, which {name} must be.") from None
+    return parameters

@@ -11,7 +11,7 @@ from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.catalog import all_queries
+from shelfcast.catalog import all_queries, parse_parameters
 from shelfcast.forecasting import jobs
 from shelfcast.forecasting.review import analyse_run, rank_runs
 from shelfcast.forecasting.runs import Run
@@ -22,17 +22,21 @@ from shelfcast.plans.features.table import FeatureTable, feature_table_build
 from shelfcast.plans.series.cache import SeriesCache
 from shelfcast.plans.series.splits import SplitPlan
 from shelfcast.session import create_session
-from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.location import Location
 from shelfcast.streaming.sinks import Pace
 
 Options = argparse.Namespace
 
-_WRITERS: dict[str, Callable[[Location, DataFrame], Any]] = {
-    "parquet": Location.write_table,
-    "json": Location.write_json_lines,
-    "csv": lambda target, rows: write_csv(rows, target),
-}
+
+def _write_csv(target: Location, rows: DataFrame) -> DataFrame:
+    if any(kind.startswith("array") for _, kind in rows.dtypes):
+        raise ValueError("This result holds arrays, which CSV cannot. Choose another format.")
+    write_csv(rows, target)
+    return read_csv(target, rows.schema)
+
+
+_WRITERS = {"parquet": Location.write_table, "json": Location.write_json_lines, "csv": _write_csv}
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
@@ -40,10 +44,10 @@ def query(spark: SparkSession, options: Options) -> DataFrame:
     function = all_queries()[options.name]
     offered = {"output_dir": options.output_dir, "pace": Pace(options.files_per_batch, options.every)}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
-    result = function(spark, options.data_dir, **accepted)
-    if options.output_dir:
-        _WRITERS[options.format](Location(spark, options.output_dir) / f"{options.name}.{options.format}", result)
-    return result
+    result = function(spark, options.data_dir, **accepted, **parse_parameters(function, options.set))
+    if not options.output_dir:
+        return result
+    return _WRITERS[options.format](Location(spark, options.output_dir) / f"{options.name}.{options.format}", result)
 
 
 def features(spark: SparkSession, options: Options) -> DataFrame:
@@ -128,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     option(list(commands), "--rows", type=int, default=25, help="rows of the result to print")
     option([query], "--output-dir", help="where the result and whatever the job saves are kept")
     option([query], "--format", choices=_WRITERS, default="parquet", help="of the saved result")
+    option([query], "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     option([query], "--files-per-batch", type=int, help="for streams: the most files in a micro-batch")
     option([query], "--every", help="for streams: keep running at this interval, such as '1 minute'")
     option([train, tune, submit], "--model-type", choices=MODEL_TYPES, default=MODEL_TYPES[0])

@@ -10,9 +10,8 @@ from shelfcast.columns import HISTORY, HORIZON, SERIES, WEEK
 from shelfcast.functions.arrays import last_days, smoothed_level, trailing_mean
 from shelfcast.functions.errors import root_mean_square, segments
 from shelfcast.functions.numbers import non_negative
-from shelfcast.operators.daily_arrays import DayRange
+from shelfcast.operators.daily_arrays import DailyValue, DayRange, to_daily_arrays
 from shelfcast.operators.forecast_metrics import forecast_cells
-from shelfcast.plans.series.panel import series_arrays
 from shelfcast.plans.series.samples import cut_windows
 from shelfcast.plans.series.splits import PRESETS
 from shelfcast.sources.tables import Tables
@@ -28,7 +27,8 @@ def predicted_date() -> Column:
 def sales_windows(sales: DataFrame, starts: Sequence[date], history: int = HISTORY) -> DataFrame:
     """``sales_hist`` and ``targets`` of every series for each ``pred_start``, floored at 0."""
     days = DayRange.around(starts, history, HORIZON)
-    series = series_arrays(sales, days, {"sales": non_negative(F.avg("sales"))})
+    floored_mean = DailyValue(lambda amounts: non_negative(F.avg(amounts)), F.col("sales"))
+    series = to_daily_arrays(sales, SERIES, days, {"sales": floored_mean})
     windows = cut_windows(series.withColumn("pred_start", F.explode(F.lit(list(starts)))), days, history=history)
     return windows.withColumnRenamed("sales_target", "targets")
 

@@ -1,5 +1,7 @@
 """Expressions over arrays that hold one value per day, oldest first."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,13 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def all_finite(values: Column | str) -> Column:
+    """Whether an array has elements and none is null, NaN or infinite. Unlike ``forall``, this is compiled."""
+    # Looking for NaN gives null, rather than false, in an array that holds a null.
+    are_numbers = ~F.array_contains(values, math.nan)
+    return F.coalesce(are_numbers & (F.array_min(values) > -math.inf) & (F.array_max(values) < math.inf), F.lit(False))
+
+
 def last_days(values: Column | str, days: int) -> Column:
     """The last ``days`` elements of an array that has at least as many."""
     return F.slice(values, -days, days)

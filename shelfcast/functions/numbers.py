@@ -18,13 +18,9 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def is_finite(value: Column) -> Column:
-    """False for null, NaN and the infinities."""
-    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
-
-
 def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+    """Null in place of NaN and the infinities."""
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def snap_to_zero(value: Column, tolerance: float) -> Column:

@@ -1,17 +1,22 @@
 """Series as arrays with one element per calendar day.
 
-An array is bounded by the calendar, not by the number of bookings: rows are reduced to one per day first.
+An array is bounded by the calendar, not by the number of bookings: rows are reduced to daily values first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import WEEK
+from shelfcast.functions.numbers import zero_if_null
+from shelfcast.session import shuffle_partitions
+
 
 @dataclass(frozen=True)
 class DayRange:
@@ -48,37 +53,83 @@ class DayRange:
         return F.date_diff(day, F.lit(self.first))
 
 
+@dataclass(frozen=True)
+class DailyValue:
+    """How a day's rows become one number: by an ``aggregate`` that skips nulls of ``value``, or else 0."""
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+
+    def of_week(self, weekday: Column) -> Column:
+        """Aggregate: the numbers of the seven days that ``weekday`` counts from 0."""
+        return F.array(*[zero_if_null(self.aggregate(F.when(weekday == day, self.value))) for day in range(WEEK)])
+
+
+def daily_means(*columns: str) -> dict[str, DailyValue]:
+    """The usual daily value of a column: its mean, so that repeated bookings are averaged rather than added."""
+    return {name: DailyValue(F.avg, F.col(name)) for name in columns}
+
+
+def daily_presence() -> DailyValue:
+    """1 on a day with a row."""
+    return DailyValue(F.max, F.lit(1))
+
+
 def to_daily_arrays(
-    cells: DataFrame, keys: Sequence[str], days: DayRange, fills: Mapping[str, float], *aggregates: Column
+    rows: DataFrame, keys: Sequence[str], days: DayRange, values: Mapping[str, DailyValue], **any_row: Column
 ) -> DataFrame:
-    """Turn rows that are unique in ``keys`` and ``date`` into one row per key, with an array per entry of ``fills``.
+    """One row per group of ``keys``, with an array over ``days`` for each of ``values``.
 
-    Days without a row take the column's fill value, and so do nulls. Rows outside ``days`` add no element,
-    but their key is kept and ``aggregates`` see them.
+    Each ``any_row`` condition becomes a flag that tells whether some row of the group meets it, within ``days``
+    or not. Rows are first aggregated into whole weeks, which leaves a seventh as many to sort and collect.
     """
-    types = {field.name: field.dataType for field in cells.schema}
-    blanks = {name: F.lit(fill).cast(types[name]) for name, fill in fills.items()}
-    booked_day = F.struct(
-        days.index("date").alias("_index"), *[F.coalesce(name, blank).alias(name) for name, blank in blanks.items()]
+    # All rows outside the range share a null week. They shrink to one row per group before the shuffle.
+    place, flags = F.when(days.holds("date"), days.index("date")), [F.bool_or(name).alias(name) for name in any_row]
+    weeks = (
+        rows.withColumns({**any_row, "_week": F.floor(place / WEEK).cast("int"), "_weekday": place % WEEK})
+        .groupBy(*keys, "_week")
+        .agg(*[value.of_week(F.col("_weekday")).alias(name) for name, value in values.items()], *flags)
+        # Few bytes become much work once windows are cut, so the partitions must not be merged by size.
+        .repartition(shuffle_partitions(rows.sparkSession), *keys)
     )
-    blank_day = F.struct(F.lit(-1).alias("_index"), *[blank.alias(name) for name, blank in blanks.items()])
-    booked = F.sort_array(F.collect_list(F.when(days.holds("date"), booked_day)))
-    series = cells.groupBy(*keys).agg(booked.alias("_booked"), *aggregates)
+    blanks = dict.fromkeys(values, F.array_repeat(F.lit(0), WEEK))
+    collected = _collected(weeks, keys, F.col("_week"), math.ceil(len(days) / WEEK), blanks, *flags)
+    return collected.withColumns({name: F.slice(F.flatten(name), 1, len(days)) for name in values})
+
+
+def cells_to_arrays(cells: DataFrame, keys: Sequence[str], days: DayRange, fills: Mapping[str, float]) -> DataFrame:
+    """``to_daily_arrays`` for rows within ``days`` that are already one per group and date.
+
+    Each column of ``fills`` becomes an array. Days without a row take its fill value, and so do nulls.
+    """
+    return _collected(cells, keys, days.index("date"), len(days), {name: F.lit(fill) for name, fill in fills.items()})
+
+
+def _collected(
+    parts: DataFrame, keys: Sequence[str], index: Column, length: int, blanks: Mapping[str, Column], *others: Column
+) -> DataFrame:
+    """Per group the aggregates ``others`` and, for each column of ``blanks``, its values by ``index`` as an array."""
+    types = dict(parts.dtypes)
+    blanks = {name: blank.cast(types[name]) for name, blank in blanks.items()}
+    found = F.struct(index.alias("_index"), *[F.coalesce(name, blank).alias(name) for name, blank in blanks.items()])
+    missing = F.struct(F.lit(-1).alias("_index"), *[blank.alias(name) for name, blank in blanks.items()])
+    in_order = F.sort_array(F.collect_list(F.when(index.isNotNull(), found)))
+    groups = parts.groupBy(*keys).agg(in_order.alias("_found"), *others)
 
     def gap(until: Column, previous: Column) -> Column:
-        return F.array_repeat(blank_day, until - F.coalesce(F.get("_booked", previous)["_index"], F.lit(-1)) - 1)
+        return F.array_repeat(missing, until - F.coalesce(F.get("_found", previous)["_index"], F.lit(-1)) - 1)
 
-    every_day = F.concat(
-        F.flatten(F.transform("_booked", lambda day, place: F.concat(gap(day["_index"], place - 1), F.array(day)))),
-        gap(F.lit(len(days)), F.size("_booked") - 1),
-    )
-    arrays = [F.col("_days")[name].alias(name) for name in fills]
-    return series.withColumn("_days", every_day).select(*series.drop("_booked").columns, *arrays)
+    through_last = F.transform("_found", lambda part, place: F.concat(gap(part["_index"], place - 1), F.array(part)))
+    gapless = F.concat(F.flatten(through_last), gap(F.lit(length), F.size("_found") - 1))
+    arrays = [F.col("_all")[name].alias(name) for name in blanks]
+    return groups.withColumn("_all", gapless).select(*groups.drop("_found").columns, *arrays)
 
 
-def shared_arrays(calendar: DataFrame, days: DayRange, fills: Mapping[str, float]) -> Column:
-    """A table of one row per date as a struct of daily arrays, which any other table can take as a column."""
-    return to_daily_arrays(calendar, [], days, fills).select(F.struct(*fills)).scalar()
+def shared_arrays(calendar: DataFrame, days: DayRange, values: Mapping[str, Column]) -> Column:
+    """A struct of daily arrays, which any table can take as a column, from a table of at most one row per date."""
+    every_day = days.dates(calendar.sparkSession).join(calendar, "date", "left").withColumns(dict(values))
+    in_order = F.sort_array(F.collect_list(F.struct("date", *values)))
+    return every_day.agg(F.struct(*[in_order[name].alias(name) for name in values])).scalar()
 
 
 def realign(values: Column | str, stored: DayRange, wanted: DayRange) -> Column:

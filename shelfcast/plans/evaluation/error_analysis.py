@@ -106,11 +106,11 @@ def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_bins(_scored(spark, data_dir))
 
 
-def residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Up to 5,000 random cells of each run, for charts of predicted against actual sales and of residuals."""
-    return sampled_cells(_scored(spark, data_dir))
+    return sampled_cells(_scored(spark, data_dir), seed=seed)
 
 
-def forecast_curve_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_curve_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Five random forecasts of each run with their predicted and actual curves."""
-    return sampled_curves(_scored(spark, data_dir))
+    return sampled_curves(_scored(spark, data_dir), seed=seed)

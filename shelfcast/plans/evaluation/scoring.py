@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON, PUBLIC_DAYS, SERIES
+from shelfcast.functions.arrays import all_finite
 from shelfcast.functions.errors import curve_rmsle
-from shelfcast.functions.numbers import is_finite, non_negative
+from shelfcast.functions.numbers import non_negative
 from shelfcast.operators.forecast_metrics import forecast_cells, forecast_metrics
 from shelfcast.operators.skew import lookup
 from shelfcast.session import run_together
@@ -24,14 +25,16 @@ def _defect() -> Column:
     return (
         F.when(F.isnull("predictions"), "no predictions")
         .when(F.size("predictions") != HORIZON, "wrong length")
-        .when(~F.forall("predictions", is_finite), "not finite")
+        .when(~all_finite("predictions"), "not finite")
     )
 
 
 def usable_forecasts(forecasts: DataFrame) -> DataFrame:
     """The distinct forecasts that are 16 finite numbers, floored at 0."""
-    usable = forecasts.where(_defect().isNull()).dropDuplicates(FORECAST_KEY)
-    return usable.withColumn("predictions", F.transform("predictions", non_negative))
+    # Rows of plain numbers lose their copies in a hash table. With an array in them they would be sorted.
+    days = {f"day_{step}": non_negative(F.get("predictions", step)) for step in range(HORIZON)}
+    usable = forecasts.where(_defect().isNull()).withColumns(days).select(*FORECAST_KEY, *days).distinct()
+    return usable.select(*FORECAST_KEY, F.array(*days).alias("predictions"))
 
 
 def defective_forecasts(forecasts: DataFrame) -> DataFrame:

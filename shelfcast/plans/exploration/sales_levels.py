@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.functions.numbers import zero_if_null
-from shelfcast.operators.quantiles import QUARTILES, frequencies, quantiles, without_outliers
+from shelfcast.operators.quantiles import FENCE_FACTOR, QUARTILES, frequencies, quantiles, without_outliers
 from shelfcast.plans.features.holidays import with_copy_count
 from shelfcast.sources.tables import Tables
 
@@ -51,7 +51,7 @@ def promo_quartile_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions_by_level(with_copy_count(tables.train, tables.holidays))
 
 
-def sales_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_outlier_filter(spark: SparkSession, data_dir: str, factor: float = FENCE_FACTOR) -> DataFrame:
     """The bookings within 1.5 interquartile ranges of their series' quartiles, with these bounds."""
-    kept = without_outliers(Tables(spark, data_dir).train, SERIES, "sales")
+    kept = without_outliers(Tables(spark, data_dir).train, SERIES, "sales", factor=factor)
     return kept.select("id", "date", *SERIES, "sales", "lower_bound", "upper_bound")

@@ -72,9 +72,9 @@ def _daily_means(tables: Tables) -> DataFrame:
     return daily_means(as_tallies(tables.train), tables.transactions)
 
 
-def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trends(spark: SparkSession, data_dir: str, span: int = TREND_SPAN) -> DataFrame:
     """Daily mean sales and transactions with their exponentially smoothed weekly trend."""
-    return smoothed_trends(_daily_means(Tables(spark, data_dir)))
+    return smoothed_trends(_daily_means(Tables(spark, data_dir)), span)
 
 
 def calendar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,9 @@ def oil_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_with_oil(_daily_means(tables), tables.oil)
 
 
-def holiday_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_sales_impact(
+    spark: SparkSession, data_dir: str, first: date = TRAINING_PERIOD[0], last: date = TRAINING_PERIOD[1]
+) -> DataFrame:
     """Chain-wide mean sales on each holiday and event of the training period."""
     tables = Tables(spark, data_dir)
-    return sales_on_holidays(as_tallies(tables.train), tables.holidays)
+    return sales_on_holidays(as_tallies(tables.train), tables.holidays, (first, last))

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, STORE_ATTRIBUTES, STORE_DAY
+from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, STORE_ATTRIBUTES, STORE_DAY, WEEK
+from shelfcast.functions.numbers import zero_if_null
+from shelfcast.operators.daily_arrays import DailyValue
 from shelfcast.operators.distinct_days import booked_days
+from shelfcast.operators.skew import lookup
 from shelfcast.plans.features.holidays import with_copy_count, with_holiday_copies
 from shelfcast.plans.features.oil import with_oil_price
 from shelfcast.sources.schemas import small_table
@@ -18,16 +21,23 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def with_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the transactions of the store day, 0 if unknown."""
-    return rows.join(transactions, STORE_DAY, "left").fillna({"transactions": 0})
+def with_transactions(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Add the ``transactions`` of the store day, 0 if unknown. ``receipts`` may hold copies.
+
+    They are joined as one row per store and week, which drops the copies and is a seventh as many rows to move.
+    """
+    week, weekday = F.floor(F.unix_date("date") / WEEK).alias("week"), F.pmod(F.unix_date("date"), WEEK)
+    counts = DailyValue(F.max, F.col("transactions")).of_week(weekday)
+    weeks = receipts.groupBy("store_nbr", week).agg(counts.alias("transactions"))
+    matched = lookup(rows.select("*", week), weeks, ["store_nbr", "week"])
+    return matched.select(*rows.columns, zero_if_null(F.col("transactions")[weekday]).alias("transactions"))
 
 
 def sales_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table: all train and test rows with oil price, store, calendar entry and transactions."""
     tables = Tables(spark, data_dir)
     # The joins that may need a shuffle come first, while the rows are still narrow.
-    rows = with_transactions(tables.sales, tables.transactions).join(tables.stores, "store_nbr", "left")
+    rows = with_transactions(tables.sales, tables.receipts).join(tables.stores, "store_nbr", "left")
     return with_holiday_copies(with_oil_price(rows, tables.oil), tables.holidays).select(*ENRICHED_COLUMNS)
 
 

@@ -76,7 +76,7 @@ class FeatureTable(NamedTuple):
     def derive(cls, sales: DataFrame, tables: Tables) -> FeatureTable:
         """The features of ``sales``, which is ``tables.sales`` or one of its splits."""
         # The join comes first, while the rows are narrow. The window then leaves them ordered by series and date.
-        facts = promoted_rows(with_transactions(sales, tables.transactions), tables.holidays, sized_by=sales)
+        facts = promoted_rows(with_transactions(sales, tables.receipts), tables.holidays, sized_by=sales)
         return cls(facts, day_features(sales, tables), tables.stores)
 
     @classmethod

@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.columns import CYCLICAL_FEATURES, SERIES, SERIES_DAY, STATIC_FEATURES, TEXT_INTERACTIONS, encoded
-from shelfcast.operators.daily_arrays import DayRange, realign, shared_arrays, to_daily_arrays
+from shelfcast.functions.numbers import zero_if_null
+from shelfcast.operators.daily_arrays import (
+    DayRange,
+    cells_to_arrays,
+    daily_means,
+    realign,
+    shared_arrays,
+    to_daily_arrays,
+)
 from shelfcast.operators.dictionary import LabelDictionary
 from shelfcast.operators.skew import route_hot_groups
 from shelfcast.plans.features.coding import PROMOTION_LEVELS, Categories
 from shelfcast.plans.features.promotions import NEVER_PROMOTED
 from shelfcast.plans.features.table import FeatureTable
 from shelfcast.plans.series.categories import CATEGORICAL_FEATURES, STATIC_CODES
-from shelfcast.plans.series.panel import daily_means, series_arrays
 from shelfcast.session import run_together
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import column_names
@@ -53,6 +60,8 @@ _STATIC_SCHEMA = (
     + ", ".join(f"{code} int" for code in STATIC_CODES)
 )
 
+_AFTER_ALL_TRAIN_ROWS = 2**62
+
 # A series row decodes to some 100 kB per two years. Small row groups keep a reader's batch in megabytes.
 _SERIES_FILE_OPTIONS = {"parquet.block.row.count.limit": 128}
 
@@ -77,17 +86,17 @@ def feature_arrays(facts: DataFrame, coded: Categories, calendar: DataFrame, day
     a series' own is shuffled; the features of the date are laid over its booked days afterwards.
     """
     series_code, *daily_codes = FEATURE_GROUPS["encoded"]
-    test_after_train = F.col("row_no") + F.when(F.col("split") == "test", 2**62).otherwise(0)
-    last_levels = {f"last_{name}": F.max_by(name, test_after_train) for name in PROMOTION_LEVELS}
-    values = {**daily_means(*SERIES_FEATURES), **last_levels, "booked": F.lit(1)}
+    arrival = F.col("row_no") + F.when(F.col("split") == "test", _AFTER_ALL_TRAIN_ROWS).otherwise(0)
+    last_levels = {f"last_{name}": F.max_by(name, arrival) for name in PROMOTION_LEVELS}
+    values = {**{name: F.avg(name) for name in SERIES_FEATURES}, **last_levels, "booked": F.lit(1)}
     fills = dict.fromkeys([*SERIES_FEATURES, *daily_codes, "booked"], 0) | {"days_since_last_promo": NEVER_PROMOTED}
 
     def build(rows: DataFrame) -> DataFrame:
         cells = rows.groupBy(*SERIES_DAY).agg(*[value.alias(name) for name, value in values.items()])
         cells = coded.with_series_and_crosses(cells, list(last_levels))
-        return to_daily_arrays(cells, [*SERIES, series_code], days, fills)
+        return cells_to_arrays(cells, [*SERIES, series_code], days, fills)
 
-    # Partitioned by series, the rows become days and then arrays in one shuffle. Hot series take two.
+    # Partitioned by series, the rows become arrays in one shuffle. Hot series take two.
     arrays = route_hot_groups(facts, SERIES, ordinary=lambda rows: build(rows.repartition(*SERIES)), hot=build)
     derived = {
         "first_date": F.lit(days.first),
@@ -95,8 +104,8 @@ def feature_arrays(facts: DataFrame, coded: Categories, calendar: DataFrame, day
         "promo_weekend_interaction": _masked("onpromotion", "calendar.is_weekend"),
         series_code: F.transform("booked", lambda booked: booked * F.col(series_code)),
     }
-    arrays = arrays.withColumn("calendar", shared_arrays(calendar, days, dict.fromkeys(DATE_FEATURES, 0)))
-    return arrays.withColumns(derived).select(*SERIES, "first_date", *CACHED_FEATURES)
+    of_dates = shared_arrays(calendar, days, {name: zero_if_null(name) for name in DATE_FEATURES})
+    return arrays.withColumn("calendar", of_dates).withColumns(derived).select(*SERIES, "first_date", *CACHED_FEATURES)
 
 
 class SeriesCache:
@@ -151,7 +160,7 @@ class SeriesCache:
     ) -> SeriesCache:
         """Build a cache of just the ``SALES_FEATURES`` over ``days``. They need no feature table."""
         (folder / "metadata.json").write_document({"complete": False})
-        arrays = series_arrays(sales, days, daily_means(*SALES_FEATURES), in_train=F.col("split") == "train")
+        arrays = to_daily_arrays(sales, SERIES, days, daily_means(*SALES_FEATURES), in_train=F.col("split") == "train")
         series, _ = run_together(
             folder.spark,
             lambda: _save_series(arrays.withColumn("first_date", F.lit(days.first)), folder),

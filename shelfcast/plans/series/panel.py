@@ -1,57 +1,31 @@
 """Daily values of each series: as cells, as arrays, as a dense long panel and as a wide matrix."""
 
-from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_DAY
-from shelfcast.operators.daily_arrays import DayRange, to_daily_arrays
+from shelfcast.functions.numbers import zero_if_null
+from shelfcast.operators.daily_arrays import DailyValue, DayRange, daily_means, to_daily_arrays
 from shelfcast.sources.location import Location
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
 
 
-def daily_means(*columns: str) -> dict[str, Column]:
-    """The usual daily value of a column: its mean, so that repeated bookings are averaged rather than added."""
-    return {name: F.avg(name) for name in columns}
-
-
-def _cell_values() -> dict[str, Column]:
-    return {"n_rows": F.count("*"), **daily_means("sales", "onpromotion")}
-
-
 def daily_cells(sales: DataFrame) -> DataFrame:
     """One row per booked series day: ``n_rows`` and the mean ``sales`` and ``onpromotion``, 0 if unknown."""
-    return sales.groupBy(*SERIES_DAY).agg(*[value.alias(name) for name, value in _cell_values().items()]).fillna(0.0)
-
-
-def series_arrays(
-    rows: DataFrame,
-    days: DayRange,
-    values: Mapping[str, Column],
-    fills: Mapping[str, float] | None = None,
-    **any_row: Column,
-) -> DataFrame:
-    """One row per series of ``rows``, with one array over ``days`` for each of the daily aggregates ``values``.
-
-    A day without a value is 0 unless ``fills`` says otherwise. Each ``any_row`` condition becomes a flag that
-    tells whether some row of the series meets it, within ``days`` or not.
-    """
-    flags = [F.bool_or(name).alias(name) for name in any_row]
-    # All rows outside the range share a null date. They shrink to one row per series before the shuffle.
-    dated = rows.withColumns({**any_row, "date": F.when(days.holds("date"), F.col("date"))})
-    cells = dated.groupBy(*SERIES_DAY).agg(*[value.alias(name) for name, value in values.items()], *flags)
-    return to_daily_arrays(cells, SERIES, days, {name: (fills or {}).get(name, 0) for name in values}, *flags)
+    means = [zero_if_null(F.avg(name)).alias(name) for name in ("sales", "onpromotion")]
+    return sales.groupBy(*SERIES_DAY).agg(F.count("*").alias("n_rows"), *means)
 
 
 def dense_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every series and every calendar day of train and test, days without bookings being 0."""
-    sales, values = Tables(spark, data_dir).sales, _cell_values()
+    sales = Tables(spark, data_dir).sales
     days = DayRange.covering(sales)
+    values = {"n_rows": DailyValue(F.count, F.lit(1)), **daily_means("sales", "onpromotion")}
     return (
-        series_arrays(sales, days, values)
+        to_daily_arrays(sales, SERIES, days, values)
         .select(*SERIES, F.posexplode(F.arrays_zip(*values)).alias("index", "day"))
         .select(*SERIES, F.date_add(F.lit(days.first), "index").alias("date"), "day.*")
     )
@@ -63,7 +37,7 @@ def wide_matrix(rows: DataFrame, value: str) -> DataFrame:
     dates = sorted(row.date for row in known.select("date").distinct().collect())
     if not dates:
         return known.select(*SERIES)
-    arrays = series_arrays(known, DayRange(dates[0], dates[-1]), {"cells": F.avg(value)})
+    arrays = to_daily_arrays(known, SERIES, DayRange(dates[0], dates[-1]), {"cells": DailyValue(F.avg, F.col(value))})
     return arrays.selectExpr(*SERIES, *[f"cells[{(day - dates[0]).days}] AS `{day}`" for day in dates])
 
 

@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CYCLICAL_FEATURES, HISTORY, HORIZON, SERIES
-from shelfcast.functions.arrays import trailing_mean
+from shelfcast.functions.arrays import all_finite, trailing_mean
 from shelfcast.functions.numbers import flag, zero_if_null
-from shelfcast.operators.daily_arrays import DayRange
+from shelfcast.operators.daily_arrays import DailyValue, DayRange, daily_means, daily_presence, to_daily_arrays
 from shelfcast.operators.ranking import ranked
 from shelfcast.operators.sampling import DEFAULT_SEED, uniform
 from shelfcast.plans.features.promotions import promoted_rows
 from shelfcast.plans.features.table import day_features
 from shelfcast.plans.series.cache import DATE_FEATURES, SeriesCache, daily_calendar, saved_or_prepared_cache
 from shelfcast.plans.series.categories import coded_static_features, static_cat
-from shelfcast.plans.series.panel import daily_means, series_arrays
 from shelfcast.plans.series.splits import PRESETS, SPLITS, SplitPlan
 from shelfcast.session import run_together
 from shelfcast.sources.schemas import small_table
@@ -60,7 +59,7 @@ def require_whole_windows(samples: DataFrame, history: int = HISTORY) -> DataFra
     """``samples``, made to fail when one is read whose history or target has a wrong length or a null."""
 
     def is_whole(name: str, length: int) -> Column:
-        return (F.size(name) == length) & ~F.exists(name, F.isnull)
+        return (F.size(name) == length) & all_finite(name)
 
     whole = is_whole("sales_hist", history) & is_whole("sales_target", HORIZON)
     message = F.concat_ws(" ", F.lit("Malformed sample:"), *SERIES, "pred_start")
@@ -79,8 +78,8 @@ def cached_windows(cache: SeriesCache, pred_start: date, history: int = HISTORY)
 def split_samples(sales: DataFrame, plan: SplitPlan, history: int = HISTORY) -> DataFrame:
     """Sales and promotion windows of all three splits, for each series that has 'train' rows in ``sales``."""
     days, booked = plan.days(history), F.col("split") == "train"
-    arrays = series_arrays(
-        sales, days, daily_means("sales", "onpromotion"), in_train=booked, active=booked & plan.makes_active()
+    arrays = to_daily_arrays(
+        sales, SERIES, days, daily_means("sales", "onpromotion"), in_train=booked, active=booked & plan.makes_active()
     )
     windows = with_starts(materialize(arrays.where("in_train")), plan)
     log.info("Samples per split: %s", dict(windows.groupBy("split").count().collect()))
@@ -119,8 +118,9 @@ def sample_validation(spark: SparkSession, data_dir: str, plan: SplitPlan = PRES
 
     Fails if a sample is malformed.
     """
-    days, values = plan.days(HISTORY), {**daily_means("sales"), "observed": flag(F.count("sales") > 0)}
-    series = series_arrays(Tables(spark, data_dir).train, days, values, active=plan.makes_active())
+    days, bookings = plan.days(HISTORY), Tables(spark, data_dir).train
+    values = {**daily_means("sales"), "observed": DailyValue(F.max, flag(F.isnotnull("sales")))}
+    series = to_daily_arrays(bookings, SERIES, days, values, active=plan.makes_active())
     samples = require_whole_windows(cut_windows(with_starts(series, plan), days, ["observed"]))
 
     def filled_days(first: int, length: int) -> Column:
@@ -145,8 +145,8 @@ def random_offset_epoch(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One shuffled training epoch: per active series as many windows as there are offsets, each at a random one."""
-    days, draw = plan.days(HISTORY), [*SERIES, "draw_no"]
-    arrays = series_arrays(Tables(spark, data_dir).train, days, daily_means("sales"), active=plan.makes_active())
+    days, bookings, draw = plan.days(HISTORY), Tables(spark, data_dir).train, [*SERIES, "draw_no"]
+    arrays = to_daily_arrays(bookings, SERIES, days, daily_means("sales"), active=plan.makes_active())
     series = materialize(arrays.where("active"))
 
     # Positions are dealt to the bare draws; the arrays join afterwards and are never sorted.
@@ -172,9 +172,10 @@ def horizon_training_rows(spark: SparkSession, data_dir: str, plan: SplitPlan =
     own = [name for name in KNOWN_FUTURE_FEATURES if name not in DATE_FEATURES]
 
     def own_arrays() -> DataFrame:
-        values = {**daily_means("sales", *own), "booked": F.lit(1)}
+        values = {**daily_means("sales", *own), "booked": daily_presence()}
         active = (F.col("split") == "train") & plan.makes_active()
-        return materialize(series_arrays(promoted_rows(tables.sales, tables.holidays), days, values, active=active))
+        rows = promoted_rows(tables.sales, tables.holidays)
+        return materialize(to_daily_arrays(rows, SERIES, days, values, active=active))
 
     series, static, calendar = run_together(
         spark,

@@ -71,7 +71,12 @@ class Tables:
     def stores(self) -> DataFrame:
         return self.read("stores").withColumnRenamed("type", "store_type")
 
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """The transaction counts as delivered. Rows that repeat a store and day are copies."""
+        return self.read("store_transactions")
+
     @cached_property
     def transactions(self) -> DataFrame:
-        """One row per store and day: rows that repeat both are copies."""
-        return self.read("store_transactions").distinct()
+        """One row per store and day."""
+        return self.receipts.distinct()

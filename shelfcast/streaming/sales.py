@@ -56,19 +56,19 @@ def stream_sales_traffic_join(
 def advance_promo_state(state: DataFrame, bookings: DataFrame) -> DataFrame:
     """The promotion state of series after further ``bookings``, which may be of any date.
 
-    A series keeps only the daily sums of its last 30 days. Its last date never moves back, so an older day
-    can never matter again.
+    A series keeps only the sums of those of its last 30 days that had promotions. Its last date never moves
+    back, so an older day can never matter again.
     """
-    remembered = state.select(*SERIES, F.inline("recent_days"), "last_promo_date")
-    arrived = bookings.select(*SERIES_DAY, "onpromotion", promo_date().alias("last_promo_date"))
-    latest_promo = F.max("last_promo_date").alias("last_promo_date")
-    daily_sums = F.collect_list(F.struct("date", "onpromotion")).alias("days")
+    remembered = state.select(*SERIES, "last_date", "last_promo_date", F.inline_outer("recent_days"))
+    dates = {"last_date": F.col("date"), "last_promo_date": promo_date()}
+    arrived = bookings.withColumns({**dates, "date": F.when(F.col("onpromotion") != 0, F.col("date"))})
+    latest = [F.max(name).alias(name) for name in dates]
     series = (
-        remembered.unionByName(arrived)
+        remembered.unionByName(arrived.select(*remembered.columns))
         .groupBy(*SERIES_DAY)
-        .agg(zero_if_null(F.sum("onpromotion")).alias("onpromotion"), latest_promo)
+        .agg(F.sum("onpromotion").alias("onpromotion"), *latest)
         .groupBy(*SERIES)
-        .agg(F.max("date").alias("last_date"), latest_promo, daily_sums)
+        .agg(F.collect_list(F.struct("date", "onpromotion")).alias("days"), *latest)
     )
 
     def last(days: int) -> Column:

@@ -1,7 +1,9 @@
 import json
+from pathlib import Path
 
 import pytest
 
+from shelfcast.catalog import all_queries
 from shelfcast.cli import main
 
 
@@ -16,6 +18,29 @@ def test_a_query_saves_its_result(spark, odd_dir, tmp_path):
     assert spark.read.csv(str(tmp_path / "top_stores.csv"), header=True).columns == ["store_nbr", "rank", "total_sales"]
 
 
+def test_a_query_takes_typed_parameters(spark, odd_dir, tmp_path):
+    assert main(["query", "top_stores", "--data-dir", odd_dir, "--output-dir", str(tmp_path), "--set", "count=2"]) == 0
+    assert spark.read.parquet(str(tmp_path / "top_stores.parquet")).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "assignment", "message"),
+    [
+        ("split_leakage_check", "strict=true", "share 15 target days"),
+        ("top_stores", "limit=2", "It has: count."),
+        ("active_series", "plan=weekly", "'weekly' is no SplitPlan"),
+    ],
+)
+def test_a_refused_query_says_why(spark, odd_dir, capsys, name, assignment, message):
+    assert main(["query", name, "--data-dir", odd_dir, "--set", assignment]) == 1
+    assert message in capsys.readouterr().err
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_project_from_features_to_error_analysis(spark, sample_dir, tmp_path, capsys):
     def run(*arguments: str) -> int:
         return main([*arguments, "--work-dir", str(tmp_path)])

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from shelfcast.plans.features import duckdb_sql, enrichment, holidays, interactions, oil, promotions, table
-from tests.support import assert_matches_sql, assert_same_rows, write_tables
+from shelfcast.sources.location import Location
+from shelfcast.sources.tables import Tables
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, stopping_at, write_tables
 
 QUERIES = {
     oil.oil_price_imputation: duckdb_sql.OIL_PRICE_IMPUTATION,
@@ -84,3 +86,13 @@ def test_a_rebuild_replaces_both_exports(spark, odd_dir, sample_dir, tmp_path):
         records = [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
         assert shapes[split] == {"rows": counts[split], "columns": width}
         assert (len(records), len(records[0]), "sales" in records[0]) == (counts[split], width, split == "train")
+
+
+def test_a_half_saved_feature_table_is_not_loaded(spark, odd_dir, tmp_path):
+    tables, folder = Tables(spark, odd_dir), Location(spark, str(tmp_path))
+    features = table.FeatureTable.derive(tables.sales, tables)
+    assert_same_rows(features.save(folder).rows(), features.rows())
+    with stopping_at(Location, "write_table"), pytest.raises(Stopped):
+        features.save(folder)
+    with pytest.raises(FileNotFoundError, match="no finished feature table"):
+        table.FeatureTable.load(folder)

@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import all_finite
 from shelfcast.operators import scans
 from shelfcast.operators.correlation import correlation_matrix
-from shelfcast.operators.daily_arrays import DayRange, realign
+from shelfcast.operators.daily_arrays import DayRange, daily_means, daily_presence, realign, to_daily_arrays
 from shelfcast.operators.dictionary import LabelDictionary
-from shelfcast.operators.quantiles import quantiles
+from shelfcast.operators.distinct_days import booked_days
+from shelfcast.operators.least_squares import NormalEquations
+from shelfcast.operators.quantiles import QUARTILES, quantiles, with_quantiles
 from shelfcast.operators.skew import HOT_GROUP_SETTING, route_hot_groups
 from shelfcast.sources.location import Location
 from tests.support import assert_same_rows, session_settings
@@ -58,6 +61,64 @@ def test_weighted_quantiles_equal_those_of_the_repeated_values(spark, large_data
     assert_same_rows(quantiles(rows, ["key"], "x", levels, "copies"), expected)
 
 
+def test_quantiles_of_hot_groups_are_exact_however_their_values_lie(spark, large_data_paths):
+    draw = np.random.default_rng(2)
+    groups = {
+        "within one bucket": 1e6 + draw.random(50),
+        "over all magnitudes": draw.choice([-1, 1], 50) * 10 ** draw.uniform(-300, 300, 50),
+        "mostly zero": np.r_[np.zeros(20), -np.zeros(20), -1e-9, 3.0],
+        "two far values": np.repeat([-5.0, 7e9], 4),
+        "not hot": np.array([2.0, 1.0]),
+        None: draw.normal(size=30),
+    }
+    rows = spark.createDataFrame([(key, x) for key in groups for x in groups[key].tolist()], "key string, x double")
+    expected = {key: (len(xs), *np.quantile(xs, list(QUARTILES.values())).tolist()) for key, xs in groups.items()}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        attached = with_quantiles(rows, ["key"], "x", QUARTILES).collect()
+    assert sorted(row.x for row in attached) == sorted(np.concatenate(list(groups.values())))
+    assert_same_rows({(row.key, *row[2:]) for row in attached}, [(key, *expected[key]) for key in groups])
+
+
+def test_booked_days_are_counted_once_on_both_sides_of_1970(spark):
+    chance = random.Random(4)
+    dates = [date(1970, 1, 1) + timedelta(chance.randrange(-130, 130)) for _ in range(900)]
+    rows = spark.createDataFrame([*((1, day) for day in dates), (2, date.max)], "key int, date date")
+    expected = [(1, len(set(dates)), min(dates), max(dates)), (2, 1, date.max, date.max)]
+    assert_same_rows(booked_days(rows, ["key"]), expected)
+
+
+@pytest.mark.parametrize("length", [1, 7, 23])
+def test_daily_arrays_average_repeats_and_fill_gaps(spark, length):
+    first = date(2017, 1, 4)
+    bookings = [("a", 0, 1.0), ("a", 0, 2.0), ("a", 6, None), ("a", 22, -4.0), ("a", 23, 9.0), ("outside", -1, 5.0)]
+    rows = [(key, first + timedelta(day), x) for key, day, x in bookings]
+    rows = spark.createDataFrame(rows, "key string, date date, x double")
+    values, days = {**daily_means("x"), "seen": daily_presence()}, DayRange(first, first + timedelta(length - 1))
+    means, seen = [1.5, *[0.0] * 21, -4.0], [int(day in (0, 6, 22)) for day in range(23)]
+    expected = [("a", True, means[:length], seen[:length]), ("outside", False, [0.0] * length, [0] * length)]
+    assert_same_rows(to_daily_arrays(rows, ["key"], days, values, high=F.col("x") > 8), expected)
+
+
+def test_only_arrays_of_finite_numbers_pass(spark):
+    arrays = [[0.0, -1e308, 1e308], None, [], *([1.0, bad] for bad in (None, np.nan, np.inf, -np.inf))]
+    rows = spark.createDataFrame([(array,) for array in arrays], "xs array<double>")
+    assert [row[0] for row in rows.select(all_finite("xs")).collect()] == [True, *[False] * 6]
+
+
+def test_ridge_corrections_equal_those_from_the_whole_design_matrix(spark):
+    draw = np.random.default_rng(6)
+    table = pd.DataFrame({"x": draw.normal(size=90), "y": draw.normal(size=90), "slot": draw.integers(0, 4, 90)})
+    rows = spark.createDataFrame(table).repartition(3)
+    # Slot 3 stands for no category. The second category shares slot 0 with the first.
+    categories = [F.nullif(F.col("slot"), F.lit(3)), F.lit(0)]
+    equations = NormalEquations.of(rows, F.col("y"), [F.col("x")], categories, n_slots=5)
+
+    design = np.c_[table.x, np.eye(5)[table.slot] * (table.slot.to_numpy() != 3)[:, None] + np.eye(5)[0]]
+    weights = draw.normal(size=6)
+    padded, residuals = np.r_[design, np.sqrt(90 * 0.1) * np.eye(6)], np.r_[table.y - design @ weights, np.zeros(6)]
+    assert equations.correction(weights, ridge=0.1) == pytest.approx(np.linalg.lstsq(padded, residuals)[0])
+
+
 def test_correlations_use_pairwise_rows_and_survive_a_large_offset(spark):
     draw = np.random.default_rng(5)
     table = pd.DataFrame(draw.normal(size=(400, 2)).round(3), columns=["a", "b"])

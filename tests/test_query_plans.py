@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.skew import lookup
 from shelfcast.plans.evaluation.scoring import errors_by_series
 from shelfcast.plans.exploration.rankings import top_stores
+from shelfcast.plans.features.enrichment import with_transactions
 from shelfcast.plans.features.holidays import holiday_proximity
 from shelfcast.plans.features.promotions import days_since_promotion
 from shelfcast.plans.features.table import FeatureTable, calendar_features
@@ -60,6 +61,6 @@ def test_spark_can_split_a_hot_join_key(spark, sample_dir):
         {"date": F.lit("2017-01-05").cast("date"), "store_nbr": hot_or_not}
     )
     with session_settings(spark, EAGER_SKEW_HANDLING):
-        with_receipts = rows.join(Tables(spark, sample_dir).transactions, ["date", "store_nbr"], "left")
+        with_receipts = with_transactions(rows, Tables(spark, sample_dir).receipts)
         assert "skew=true" in executed_plan(with_receipts)
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("store_nbr").count(), ["store_nbr"]))
