@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import materialize
+from shelfcast.operators.skew import join_bounded, route_hot_groups
 
 DEFAULT_SEED = 42
 
@@ -21,18 +21,21 @@ def uniform(identity: Sequence[Column | str], seed: int, purpose: str) -> Column
 def sample_per_group(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows of each group, all equally likely, or the whole group if it has no more.
 
-    The sample is the rows with the lowest draws. Only the lowest ``2 * size + 100`` or so of a group are
-    shuffled; the chance that these are fewer than ``size`` is below 1e-40. ``rows`` are read twice.
+    The sample is the rows with the lowest draws. A hot group first counts its draws per power of two. Only the
+    lowest of these bands, as many as hold ``size`` rows, are shuffled. ``rows`` are read more than once.
     """
-    candidates = 2 * size + 100
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > candidates)
-    cutoffs = materialize(sizes.select(*keys, (candidates / F.col("count")).alias("_cutoff")))
-    lowest_first = Window.partitionBy(*keys).orderBy("_draw", *identity)
+
+    def lowest_bands(groups: DataFrame) -> DataFrame:
+        banded, band = groups.withColumn("_band", F.floor(F.log2(F.col("_draw") + 2.0**-53))), [*keys, "_band"]
+        rows_below = F.sum("count").over(Window.partitionBy(*keys).orderBy("_band")) - F.col("count")
+        # A group has at most 54 bands.
+        needed = banded.groupBy(*band).count().withColumn("_below", rows_below).where(F.col("_below") < size)
+        return join_bounded(banded, needed.select(*band), band).drop("_band")
+
+    drawn = rows.withColumn("_draw", uniform([*keys, *identity], seed, "sample"))
     return (
-        rows.withColumn("_draw", uniform([*keys, *identity], seed, "sample"))
-        .join(cutoffs, list(keys), "left")
-        .where(F.col("_draw") < F.coalesce("_cutoff", F.lit(1.0)))
-        .withColumn("_place", F.row_number().over(lowest_first))
+        route_hot_groups(drawn, keys, ordinary=lambda groups: groups, hot=lowest_bands)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_draw", *identity)))
         .where(F.col("_place") <= size)
         .select(*rows.columns)
     )

@@ -47,9 +47,17 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> Da
 
     ``bounded`` must not grow with the data. A fixed number of rows per hot group or per partition is fine.
     """
+    return join_for_regrouping(rows, F.broadcast(bounded), keys)
+
+
+def join_for_regrouping(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join saved or broadcast ``facts``, a null key matching a null key, ahead of a grouping by the same ``keys``.
+
+    Spark would let the grouping reuse the join's partitions, and for that reason leave a hot key unsplit.
+    A join on the struct of the keys offers nothing to reuse.
+    """
     key = F.struct(*keys)
-    keyed = F.broadcast(bounded.withColumn("_key", key).drop(*keys))
-    return rows.withColumn("_key", key).join(keyed, "_key").drop("_key")
+    return rows.join(facts.withColumn("_key", key).drop(*keys), key == F.col("_key")).drop("_key")
 
 
 def lookup(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:

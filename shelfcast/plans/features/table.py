@@ -107,6 +107,11 @@ class FeatureTable(NamedTuple):
         return rows.withColumns(interaction_columns()).select(*FEATURE_COLUMNS)
 
 
+def _coded_rows(facts: DataFrame, coded: Categories) -> DataFrame:
+    columns = [F.col(encoded(name)).alias(name) if name in CODED_COLUMNS else name for name in FEATURE_COLUMNS]
+    return coded.attached_to(facts).withColumns(weekend_cross()).select(*columns)
+
+
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature table of both splits and return it with its ten categorical columns coded.
 
@@ -117,11 +122,13 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
     table = FeatureTable.derive(tables.sales, tables).save(folder)
     categories = Categories.found_in(*table)
     dictionary = categories.fit(CODED_COLUMNS, folder / "dictionary", MISSING_CATEGORY)
-    columns = [F.col(encoded(name)).alias(name) if name in CODED_COLUMNS else name for name in FEATURE_COLUMNS]
-    coded = categories.coded(dictionary).attached_to(table.facts).withColumns(weekend_cross()).select(*columns)
+    coded = categories.coded(dictionary)
+    # Spelling out a double is the dearest part of writing CSV. Those of a date are spelled once, not on every row.
+    spelled = {name: F.col(name).cast("string") for name, kind in coded.days.dtypes if kind == "double"}
+    for_export = _coded_rows(table.facts, coded._replace(days=coded.days.withColumns(spelled)))
 
     def export(split: str, *unknown: str) -> dict[str, int]:
-        rows = coded.where(F.col("split") == split).drop("split", "copy_no", *unknown)
+        rows = for_export.where(F.col("split") == split).drop("split", "copy_no", *unknown)
         shape = {"rows": table.facts.where(F.col("split") == split).count(), "columns": len(rows.columns)}
         write_csv(rows, folder / f"{split}.csv")
         return shape
@@ -129,7 +136,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
     train, test = run_together(spark, partial(export, "train"), partial(export, "test", "sales"))
     (folder / "shapes.json").write_document({"train": train, "test": test})
     log.info("Feature tables written to %s: train %s, test %s", folder, train, test)
-    return coded
+    return _coded_rows(table.facts, coded)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from shelfcast.sources.schemas import small_table
 class KeyedTable:
     """A table with one row per key, stored as a full snapshot and the changes made since.
 
-    An upsert writes only its own rows, to a new version folder. The version counts once its commit file
-    exists, so a job that stops half way leaves the table as it was. Committed versions are never rewritten.
+    An upsert writes only its own rows, to a new version folder. The version counts once ``commit.json``
+    names it, so a job that stops half way leaves the table as it was. Committed versions are never rewritten.
     Every ``snapshot_every`` versions the changes are folded into a new snapshot, which keeps reads cheap.
     """
 
@@ -23,12 +23,12 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.snapshot_every = snapshot_every
+        self._commit = folder / "commit.json"
 
     @property
     def version(self) -> int:
         """The last committed version, counted from 0; -1 for a table that was never written."""
-        names = [commit.name for commit in (self.folder / "commits").children()]
-        return max((int(name) for name in names if name.isdigit()), default=-1)
+        return max(self._live_versions(), default=-1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in all its columns."""
@@ -49,7 +49,7 @@ class KeyedTable:
         if len(live) >= self.snapshot_every:
             rows, live = self._overlay(self.read(), rows), []
         (self.folder / "data" / f"version={version}").write_table(rows)
-        (self.folder / "commits" / str(version)).write_document({"versions": [*live, version], "batch_id": batch_id})
+        self._commit.write_document({"versions": [*live, version], "batch_id": batch_id})
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether the stream batch was already applied, as happens when it is replayed after a stop."""
@@ -57,8 +57,7 @@ class KeyedTable:
         return applied is not None and batch_id <= applied
 
     def _last_commit(self) -> dict:
-        version = self.version
-        return (self.folder / "commits" / str(version)).read_document() if version >= 0 else {}
+        return self._commit.read_document() if self._commit.exists() else {}
 
     def _live_versions(self) -> list[int]:
         return self._last_commit().get("versions", [])

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_HDFS_SCHEMES = {"hdfs", "viewfs", "webhdfs"}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -76,19 +78,25 @@ class Location:
             stream.close()
 
     def write_document(self, document: Any) -> None:
-        """Save a small JSON file. It is renamed into place, so a reader never sees a part of it."""
-        file_system, path = self._hadoop()
-        draft = self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), f".{self.name}.{uuid.uuid4().hex}")
+        """Save a small JSON file. It takes the place of an earlier one at once, so a reader never sees a part."""
+        (file_system, path), hadoop = self._hadoop(), self.spark._jvm.org.apache.hadoop.fs
+        draft = hadoop.Path(path.getParent(), f".{self.name}.{uuid.uuid4().hex}")
         stream = file_system.create(draft)
         try:
             stream.write(json.dumps(document, indent=1, default=str).encode())
         finally:
             stream.close()
-        if not file_system.rename(draft, path):
-            # File systems that refuse to rename onto a file get a copy, which object stores publish at once.
-            self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-                file_system, draft, file_system, path, True, True, file_system.getConf()
-            )
+
+        if file_system.rename(draft, path):
+            return
+        # The plain rename refuses to replace a file. HDFS has one that does; object stores publish a copy at once.
+        if file_system.getScheme() in _HDFS_SCHEMES:
+            replacing = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            replacing[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(draft, path, replacing)
+        else:
+            hadoop.FileUtil.copy(file_system, draft, file_system, path, True, True, file_system.getConf())
 
     def _hadoop(self) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -7,7 +7,7 @@ from shelfcast.columns import SERIES_DAY
 from shelfcast.functions.errors import log_error
 from shelfcast.functions.numbers import non_negative
 from shelfcast.plans.evaluation.error_analysis import RUN_DAY, daily_scores
-from shelfcast.plans.evaluation.scoring import predicted_dates, usable_forecasts
+from shelfcast.plans.evaluation.scoring import usable_forecasts
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.scratch import materialize, output_location
 from shelfcast.sources.tables import Tables
@@ -29,7 +29,8 @@ def stream_forecast_monitor(
     cells = forecasts.select("*", F.posexplode("predictions").alias("step", "prediction")).withColumns(
         {"horizon_day": F.col("step") + 1, "date": F.date_add("pred_start", "step")}
     )
-    dates = [row.date for row in predicted_dates(forecasts).select("date").distinct().collect()]
+    run_dates = materialize(cells.select(*RUN_DAY, "date").distinct())
+    dates = [row.date for row in run_dates.select("date").distinct().collect()]
     actuals = (
         tables.stream("sales_train", pace.files_per_batch)
         .where(F.col("date").isin(dates) & F.isnotnull("sales"))
@@ -40,8 +41,8 @@ def stream_forecast_monitor(
 
     def changes(revised: DataFrame, batch_id: int) -> DataFrame:
         targets.upsert(revised, batch_id)
-        outdated = cells.join(F.broadcast(revised.select("date").distinct()), "date").select(*RUN_DAY).distinct()
-        scored = cells.join(outdated, RUN_DAY, "left_semi").join(targets.read(), SERIES_DAY)
+        outdated = run_dates.join(F.broadcast(revised.select("date").distinct()), "date")
+        scored = cells.join(outdated.select(*RUN_DAY), RUN_DAY, "left_semi").join(targets.read(), SERIES_DAY)
         return daily_scores(scored.withColumn("log_error", log_error()))
 
     return keep_current(KeyedTable(folder / "forecast_scores", RUN_DAY, _SCORE_SCHEMA), actuals, pace, changes)

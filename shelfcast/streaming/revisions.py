@@ -28,7 +28,8 @@ def stream_revision_upsert(
 
     def changes(revisions: DataFrame, batch_id: int) -> DataFrame:
         ledger.upsert(revisions.distinct(), batch_id)
-        rivals = ledger.read(matching=revisions.select("id").distinct())
+        # Rebalanced, the ids come straight from a shuffle, which lets Spark split an id with very many revisions.
+        rivals = ledger.read(matching=revisions.select("id").distinct().hint("rebalance"))
         return winning_revisions(rivals).withColumnRenamed("n_rows", "n_revisions")
 
     revisions = Tables(spark, data_dir).stream("sales_revisions", pace.files_per_batch)

@@ -16,6 +16,7 @@ from shelfcast.operators.dictionary import LabelDictionary
 from shelfcast.operators.distinct_days import booked_days
 from shelfcast.operators.least_squares import NormalEquations
 from shelfcast.operators.quantiles import QUARTILES, quantiles, with_quantiles
+from shelfcast.operators.sampling import sample_per_group
 from shelfcast.operators.skew import HOT_GROUP_SETTING, route_hot_groups
 from shelfcast.sources.location import Location
 from tests.support import assert_same_rows, session_settings
@@ -79,6 +80,15 @@ def test_quantiles_of_hot_groups_are_exact_however_their_values_lie(spark, large
     assert_same_rows({(row.key, *row[2:]) for row in attached}, [(key, *expected[key]) for key in groups])
 
 
+@pytest.mark.parametrize("size", [1, 20])
+def test_a_sample_is_the_same_whether_or_not_its_group_is_hot(spark, size):
+    rows = spark.range(600).withColumn("key", F.when(F.col("id") < 300, F.floor(F.log1p("id"))))
+    whole = sample_per_group(rows, ["key"], ["id"], size, seed=3).collect()
+    with session_settings(spark, {HOT_GROUP_SETTING: "3", "spark.sql.shuffle.partitions": "5"}):
+        assert_same_rows(sample_per_group(rows, ["key"], ["id"], size, seed=3), whole)
+    assert len(whole) == sum(min(count, size) for _, count in rows.groupBy("key").count().collect())
+
+
 def test_booked_days_are_counted_once_on_both_sides_of_1970(spark):
     chance = random.Random(4)
     dates = [date(1970, 1, 1) + timedelta(chance.randrange(-130, 130)) for _ in range(900)]

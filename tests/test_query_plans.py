@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.histograms import histogram
 from shelfcast.operators.skew import lookup
 from shelfcast.plans.evaluation.scoring import errors_by_series
 from shelfcast.plans.exploration.rankings import top_stores
@@ -64,3 +65,9 @@ def test_spark_can_split_a_hot_join_key(spark, sample_dir):
         with_receipts = with_transactions(rows, Tables(spark, sample_dir).receipts)
         assert "skew=true" in executed_plan(with_receipts)
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("store_nbr").count(), ["store_nbr"]))
+
+
+def test_a_hot_group_of_a_histogram_is_split_even_if_spark_is_not_forced_to(spark):
+    rows = spark.range(60_000, numPartitions=8).withColumn("run_id", F.expr("IF(id % 3 = 0, id % 11, 1)"))
+    with session_settings(spark, {**EAGER_SKEW_HANDLING, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        assert "skew=true" in executed_plan(histogram(rows, ["run_id"], "id", F.lit(5)))

@@ -1,6 +1,7 @@
 from datetime import date
 from itertools import product
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -54,6 +55,17 @@ def test_a_document_is_replaced_whole(spark, tmp_path):
     assert document.read_document() == {"text": "é"}
 
 
+@pytest.mark.parametrize("scheme", ["hdfs", "s3a"])
+def test_a_document_is_replaced_where_a_plain_rename_is_refused(spark, tmp_path, scheme):
+    document = Location(spark, str(tmp_path)) / "note.json"
+    document.write_document("old")
+    file_system, path = document._hadoop()
+    file_system.rename, file_system.getScheme = lambda *_: False, lambda: scheme
+    with mock.patch.object(Location, "_hadoop", return_value=(file_system, path)):
+        document.write_document("new")
+    assert (tmp_path / "note.json").read_text() == '"new"'
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
