@@ -1,90 +1,38 @@
-"""Upper tail probabilities of the t, F and chi-square distributions.
+"""Upper tail probabilities of the t, F and chi-square distributions; null if an argument is null.
 
-They are evaluated once per test, on aggregated rows. The expansions are those of Abramowitz and Stegun,
-Handbook of Mathematical Functions: 26.5.8 for the incomplete beta, 6.5.29 and 6.5.31 for the incomplete gamma.
+They are evaluated once per test, on aggregated rows, by the Apache Commons Math that ships with Spark.
 """
 
-import math
-import sys
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfcast.functions.numbers import snap_to_zero
 
 SMALLEST_PROBABILITY = 1e-300
 
+# With more rows than this, the beta function's argument rounds towards 1. Bartlett's chi-square limit is then closer.
+_ROWS_PER_GROUP_IN_THE_LIMIT = 1e7
 
-def _terms_needed(shape: float) -> int:
-    return 300 + int(12 * math.sqrt(shape))
-
-
-def _log_beta(a: float, b: float) -> float:
-    small, large = sorted((a, b))
-    if large < 1e4:
-        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    # Stirling's series for the ratio of the two large gammas, whose logarithms would cancel.
-    ratio = (large - 0.5) * math.log1p(small / large) + small * (math.log(a + b) - 1) - small / (12 * large * (a + b))
-    return math.lgamma(small) - ratio
-
-
-def _incomplete_beta(a: float, b: float, odds: float) -> float:
-    """The regularised incomplete beta at x = 1 / (1 + odds), for x up to about its mean."""
-    x, tail = 1 / (1 + odds), 0.0
-    for m in reversed(range(_terms_needed(min(a, b)))):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        tail = odd / (1 + even / (1 + tail))
-    return math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)) / (a * (1 + tail))
-
-
-def f_tail(statistic: float, dof_between: float, dof_within: float) -> float:
-    """P(F >= statistic)."""
-    a, b, odds = dof_within / 2, dof_between / 2, statistic * dof_between / dof_within
-    if odds <= 0:
-        return 1.0
-    return _incomplete_beta(a, b, odds) if odds > (b + 1) / (a + 1) else 1 - _incomplete_beta(b, a, 1 / odds)
-
-
-def chi_square_tail(statistic: float, dof: float) -> float:
-    """P(chi-square >= statistic)."""
-    a, x = dof / 2, statistic / 2
-    if x <= 0:
-        return 1.0
-    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
-    if x < a + 1:
-        return 1 - scale / x * np.cumprod(x / (a + np.arange(_terms_needed(a)))).sum()
-    tail = 0.0
-    for m in range(_terms_needed(a), 0, -1):
-        tail = m * (a - m) / (x - a + 2 * m + 1 + tail)
-    return scale / (x - a + 1 + tail)
-
-
-def _p_value(tail: Callable[..., float], *arguments: Column) -> Column:
-    @F.pandas_udf("double")
-    def p_value(tests: pd.DataFrame) -> pd.Series:
-        complete = tests.dropna().astype(float)
-        values = pd.Series([tail(*test) for test in complete.to_numpy().tolist()], complete.index, dtype=float)
-        return values.mask(values < SMALLEST_PROBABILITY, 0.0).reindex(tests.index)
 
-    return p_value(F.struct(*[argument.alias(f"argument_{index}") for index, argument in enumerate(arguments)]))
+def _special_function(owner: str, method: str, *arguments: Column) -> Column:
+    numbers = [argument.cast("double") for argument in arguments]
+    result = F.reflect(F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(method), *numbers).cast("double")
+    return F.when(sum(numbers).isNotNull(), snap_to_zero(result, SMALLEST_PROBABILITY))
 
 
 def f_p_value(statistic: Column, dof_between: Column, dof_within: Column) -> Column:
-    """Upper tail of the F distribution; null if an argument is null."""
-    return _p_value(f_tail, statistic, dof_between, dof_within)
+    """P(F >= statistic), which is a regularised incomplete beta function."""
+    odds = dof_between * statistic / dof_within
+    exact = _special_function("Beta", "regularizedBeta", 1 / (1 + odds), dof_within / 2, dof_between / 2)
+    in_the_limit = chi_square_p_value((dof_within + dof_between / 2 - 1) * F.log1p(odds), dof_between)
+    return F.when(dof_within > _ROWS_PER_GROUP_IN_THE_LIMIT * dof_between, in_the_limit).otherwise(exact)
 
 
 def t_p_value(statistic: Column, dof: Column) -> Column:
-    """Both tails of Student's t distribution; null if an argument is null."""
+    """Both tails of Student's t distribution."""
     return f_p_value(statistic * statistic, F.lit(1), dof)
 
 
 def chi_square_p_value(statistic: Column, dof: Column) -> Column:
-    """Upper tail of the chi-square distribution; null if an argument is null."""
-    return _p_value(chi_square_tail, statistic, dof)
+    """P(chi-square >= statistic), which is a regularised upper incomplete gamma function."""
+    return _special_function("Gamma", "regularizedGammaQ", dof / 2, statistic / 2)

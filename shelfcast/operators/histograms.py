@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import varies, zero_if_null
-from shelfcast.operators.skew import join_for_regrouping
+from shelfcast.operators.skew import join_splittable
 from shelfcast.sources.scratch import materialize
 
 
@@ -22,7 +22,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: Column, we
 
     position = F.floor(F.try_divide(bins * (F.col(value) - F.col("lo")), F.col("hi") - F.col("lo")))
     filled = (
-        join_for_regrouping(values, materialize(ranges), keys)
+        join_splittable(values, materialize(ranges), keys)
         .groupBy(*keys, "lo", "hi", F.least(position, bins - 1).cast("int").alias("bin"))
         .agg(F.sum(weight or F.lit(1)).alias("n"))
     )

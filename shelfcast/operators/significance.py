@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.distributions import chi_square_p_value, f_p_value, t_p_value
 from shelfcast.functions.numbers import varies, zero_if_null
 from shelfcast.operators.quantiles import frequencies, without_outliers
-from shelfcast.operators.skew import lookup
+from shelfcast.operators.skew import join_splittable
 from shelfcast.sources.scratch import materialize
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -64,7 +64,7 @@ def one_way_anova(parts: DataFrame, group: str) -> DataFrame:
     pooled_mean = F.sum(n * mean) / F.sum(n)
     squares = F.sum(n * (F.col("variance") + (mean - F.col("group_mean")) ** 2))
     groups = materialize(
-        lookup(parts, parts.groupBy(group).agg(pooled_mean.alias("group_mean")), [group])
+        join_splittable(parts, parts.groupBy(group).agg(pooled_mean.alias("group_mean")), [group])
         .groupBy(group)
         .agg(
             F.sum(n).alias("n"),

@@ -47,24 +47,16 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> Da
 
     ``bounded`` must not grow with the data. A fixed number of rows per hot group or per partition is fine.
     """
-    return join_for_regrouping(rows, F.broadcast(bounded), keys)
-
-
-def join_for_regrouping(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join saved or broadcast ``facts``, a null key matching a null key, ahead of a grouping by the same ``keys``.
-
-    Spark would let the grouping reuse the join's partitions, and for that reason leave a hot key unsplit.
-    A join on the struct of the keys offers nothing to reuse.
-    """
     key = F.struct(*keys)
-    return rows.join(facts.withColumn("_key", key).drop(*keys), key == F.col("_key")).drop("_key")
+    return rows.join(F.broadcast(bounded.withColumn("_key", key).drop(*keys)), key == F.col("_key")).drop("_key")
 
 
-def lookup(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to an aggregate by ``keys`` in such a way that Spark can split a hot key.
+def join_splittable(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` of any size by ``keys`` in such a way that Spark can split a hot key of ``rows``.
 
-    Spark broadcasts the aggregate if it finds it small. Otherwise adaptive execution splits oversized
-    partitions of ``rows``, but only where both sides come straight from a shuffle. An aggregate would bring
-    its own partitioning along instead, so it is rebalanced first.
+    Spark broadcasts ``facts`` if it finds them small. Otherwise it splits an oversized partition only if the join
+    shares its partitioning with no aggregate before or after it. A hash as a further key rules that out.
     """
-    return rows.join(aggregate.hint("rebalance"), list(keys), "left")
+    types = dict(rows.dtypes)
+    digest = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+    return rows.withColumn("_hash", digest).join(facts.withColumn("_hash", digest), ["_hash", *keys], how).drop("_hash")

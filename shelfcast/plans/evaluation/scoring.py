@@ -10,7 +10,7 @@ from shelfcast.functions.arrays import all_finite
 from shelfcast.functions.errors import curve_rmsle
 from shelfcast.functions.numbers import non_negative
 from shelfcast.operators.forecast_metrics import forecast_cells, forecast_metrics
-from shelfcast.operators.skew import lookup
+from shelfcast.operators.skew import join_splittable
 from shelfcast.session import run_together
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
@@ -61,7 +61,7 @@ def scored_forecasts(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
         .groupBy(*WINDOW_KEY)
         .agg(F.array(*daily).alias("targets"))
     )
-    matched = lookup(usable_forecasts(forecasts), targets, WINDOW_KEY)
+    matched = join_splittable(usable_forecasts(forecasts), targets, WINDOW_KEY, "left")
     nothing_sold = F.array_repeat(F.lit(0.0), HORIZON)
     return matched.select(*FORECAST_KEY, "predictions", F.coalesce("targets", nothing_sold).alias("targets"))
 

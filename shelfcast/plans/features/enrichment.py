@@ -7,7 +7,7 @@ from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, STORE_ATTRIBUTES, STOR
 from shelfcast.functions.numbers import zero_if_null
 from shelfcast.operators.daily_arrays import DailyValue
 from shelfcast.operators.distinct_days import booked_days
-from shelfcast.operators.skew import lookup
+from shelfcast.operators.skew import join_splittable
 from shelfcast.plans.features.holidays import with_copy_count, with_holiday_copies
 from shelfcast.plans.features.oil import with_oil_price
 from shelfcast.sources.schemas import small_table
@@ -29,7 +29,7 @@ def with_transactions(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     week, weekday = F.floor(F.unix_date("date") / WEEK).alias("week"), F.pmod(F.unix_date("date"), WEEK)
     counts = DailyValue(F.max, F.col("transactions")).of_week(weekday)
     weeks = receipts.groupBy("store_nbr", week).agg(counts.alias("transactions"))
-    matched = lookup(rows.select("*", week), weeks, ["store_nbr", "week"])
+    matched = join_splittable(rows.select("*", week), weeks, ["store_nbr", "week"], "left")
     return matched.select(*rows.columns, zero_if_null(F.col("transactions")[weekday]).alias("transactions"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.skew import join_splittable
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import small_table
 
@@ -66,7 +67,7 @@ class KeyedTable:
         data = self.folder / "data"
         reader = self.folder.spark.read.schema(self.schema).option("basePath", data.path)
         rows = reader.parquet(*[(data / f"version={version}").path for version in versions])
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return rows if matching is None else join_splittable(rows, matching, matching.columns, "left_semi")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(rows.join(changes, self.keys, "left_anti"))

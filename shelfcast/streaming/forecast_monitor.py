@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES_DAY
 from shelfcast.functions.errors import log_error
 from shelfcast.functions.numbers import non_negative
+from shelfcast.operators.skew import join_splittable
 from shelfcast.plans.evaluation.error_analysis import RUN_DAY, daily_scores
 from shelfcast.plans.evaluation.scoring import usable_forecasts
 from shelfcast.sources.keyed_table import KeyedTable
@@ -42,7 +43,7 @@ def stream_forecast_monitor(
     def changes(revised: DataFrame, batch_id: int) -> DataFrame:
         targets.upsert(revised, batch_id)
         outdated = run_dates.join(F.broadcast(revised.select("date").distinct()), "date")
-        scored = cells.join(outdated.select(*RUN_DAY), RUN_DAY, "left_semi").join(targets.read(), SERIES_DAY)
+        scored = join_splittable(cells, outdated, RUN_DAY, "left_semi").join(targets.read(), SERIES_DAY)
         return daily_scores(scored.withColumn("log_error", log_error()))
 
     return keep_current(KeyedTable(folder / "forecast_scores", RUN_DAY, _SCORE_SCHEMA), actuals, pace, changes)

@@ -1,12 +1,15 @@
 import math
 from datetime import date
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.functions.distributions import chi_square_tail, f_tail
+from shelfcast.functions.distributions import chi_square_p_value, f_p_value, t_p_value
 from shelfcast.operators.significance import chi_square_test, trimmed_t_test
 from shelfcast.plans.hypotheses import duckdb_sql, sales_effects
 from tests.support import assert_matches_sql, assert_same_rows, write_tables
+from tests.tails import chi_square_tail, f_tail
 
 QUERIES = {
     sales_effects.ttest_promotion: duckdb_sql.PROMOTION_T_STATISTIC,
@@ -25,21 +28,20 @@ def test_statistics_agree_with_sql(outcomes, data_dir, query):
     assert_matches_sql(outcomes[query].result().drop_columns(["p_value", "reject"]), QUERIES[query], data_dir)
 
 
-def test_tails_agree_with_commons_math(spark):
-    special = spark._jvm.org.apache.commons.math3.special
-    for statistic in (1e-6, 0.3, 1.0, 1.1, 2.9, 3.1, 12.0, 300.0):
-        for between in (1, 2, 5, 170, 20_000):
-            expected = special.Gamma.regularizedGammaQ(between / 2, statistic * between / 2)
-            assert chi_square_tail(statistic * between, between) == pytest.approx(expected, rel=1e-8, abs=1e-300)
-            for within in (1, 4, 33, 19_999, 20_001, 1_200_000):
-                x = within / (within + between * statistic)
-                expected = special.Beta.regularizedBeta(x, within / 2, between / 2)
-                assert f_tail(statistic, between, within) == pytest.approx(expected, rel=1e-6, abs=1e-300)
+def test_tails_agree_with_their_series_expansions(spark):
+    statistics = (1e-6, 0.3, 1.0, 1.1, 2.9, 3.1, 12.0, 300.0)
+    cases = product(statistics, (1, 2, 5, 170, 20_000), (1, 4, 33, 19_999, 20_001, 1_200_000, 60_000_000))
+    tests = spark.createDataFrame(list(cases), "f double, d1 long, d2 long")
+    tails = f_p_value(tests.f, tests.d1, tests.d2), chi_square_p_value(tests.f * tests.d1, tests.d1)
+    for statistic, between, within, of_f, of_chi_square in tests.select("*", *tails).collect():
+        assert of_chi_square == pytest.approx(chi_square_tail(statistic * between, between), rel=1e-8, abs=1e-300)
+        assert of_f == pytest.approx(f_tail(statistic, between, within), rel=1e-6, abs=1e-300)
 
 
 @pytest.mark.parametrize("t", [0.0, 0.5, 1.7, 1.96, 6.0, 30.0])
-def test_t_tail_of_a_trillion_rows_is_normal(t):
-    assert f_tail(t * t, 1, 1e12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-4, abs=0)
+def test_t_tail_of_a_trillion_rows_is_normal(spark, t):
+    tail = spark.range(1).select(t_p_value(F.lit(t), F.lit(10**12))).first()[0]
+    assert tail == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-4, abs=0)
 
 
 def test_t_test_by_hand_after_an_outlier_is_removed(spark):

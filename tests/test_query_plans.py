@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.histograms import histogram
-from shelfcast.operators.skew import lookup
+from shelfcast.operators.skew import join_splittable
 from shelfcast.plans.evaluation.scoring import errors_by_series
 from shelfcast.plans.exploration.rankings import top_stores
 from shelfcast.plans.features.enrichment import with_transactions
@@ -64,7 +64,7 @@ def test_spark_can_split_a_hot_join_key(spark, sample_dir):
     with session_settings(spark, EAGER_SKEW_HANDLING):
         with_receipts = with_transactions(rows, Tables(spark, sample_dir).receipts)
         assert "skew=true" in executed_plan(with_receipts)
-        assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("store_nbr").count(), ["store_nbr"]))
+        assert "skew=true" in executed_plan(join_splittable(rows, rows.groupBy("store_nbr").count(), ["store_nbr"]))
 
 
 def test_a_hot_group_of_a_histogram_is_split_even_if_spark_is_not_forced_to(spark):
