@@ -53,6 +53,17 @@ class Location:
         file_system.deleteOnExit(path)
         return folder
 
+    def remove(self) -> None:
+        """Delete this file or folder. Only for what the running job has made itself."""
+        file_system, path = self._hadoop()
+        file_system.delete(path, True)
+
+    def rename(self, name: str) -> None:
+        """Give this file another name within its folder."""
+        file_system, path = self._hadoop()
+        if not file_system.rename(path, self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), name)):
+            raise OSError(f"{self.path} could not be renamed to {name}.")
+
     def read_table(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 

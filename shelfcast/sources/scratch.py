@@ -6,13 +6,18 @@ Intermediate results are written there rather than kept on executors, so losing
 import tempfile
 import uuid
 from functools import cache
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shelfcast.session import session_settings
 from shelfcast.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay on the executors until the JVM happens to collect the plan that made them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -25,13 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _workspace(spark: SparkSession, parent: str) -> Location:
+def _application_folder(spark: SparkSession, parent: str) -> Location:
     return Location(spark, parent).make_temporary_folder()
 
 
 def scratch_location(spark: SparkSession) -> Location:
     """An unused path whose content lasts as long as the application."""
-    return _workspace(spark, shared_folder(spark)) / uuid.uuid4().hex
+    return _application_folder(spark, shared_folder(spark)) / uuid.uuid4().hex
 
 
 def output_location(spark: SparkSession, output_dir: str | None) -> Location:
@@ -45,3 +50,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has a true size on disk, from which Spark decides whether a join may broadcast it.
     """
     return scratch_location(rows.sparkSession).write_table(rows)
+
+
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    The shuffle files behind each table are freed as soon as it is written, so a long job needs the disk of its
+    largest step rather than that of all steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_location(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, for use within the block."""
+        return self._write(rows, self._folder / uuid.uuid4().hex)
+
+    def measure(self, rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+        """Like ``save``, together with an aggregate of the rows that is taken while they are written."""
+        observation = Observation()
+        saved = self.save(rows.observe(observation, figure.alias("figure")))
+        return saved, observation.get["figure"]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute a result that outlasts the block."""
+        return self._write(rows, scratch_location(rows.sparkSession))
+
+    @staticmethod
+    def _write(rows: DataFrame, target: Location) -> DataFrame:
+        with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+            return target.write_table(rows)

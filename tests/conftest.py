@@ -11,10 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.skew import HOT_GROUP_SETTING
-from shelfcast.session import create_session
+from shelfcast.session import create_session, session_settings
 from shelfcast.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_chain import odd_chain
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -1,7 +1,7 @@
 """Writing small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -11,7 +11,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shelfcast.sources.schemas import TABLE_SCHEMAS
 
@@ -93,21 +93,6 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     assert_same_rows(as_tuples(actual), as_tuples(expected))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The physical plan of ``result`` after it has run, so with the choices of adaptive execution."""
     result.collect()

@@ -18,8 +18,9 @@ from shelfcast.operators.least_squares import NormalEquations
 from shelfcast.operators.quantiles import QUARTILES, quantiles, with_quantiles
 from shelfcast.operators.sampling import sample_per_group
 from shelfcast.operators.skew import HOT_GROUP_SETTING, route_hot_groups
+from shelfcast.session import session_settings
 from shelfcast.sources.location import Location
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize("partitions", [3, 40])

@@ -14,8 +14,9 @@ from shelfcast.plans.features.holidays import holiday_proximity
 from shelfcast.plans.features.promotions import days_since_promotion
 from shelfcast.plans.features.table import FeatureTable, calendar_features
 from shelfcast.plans.series.splits import active_series
+from shelfcast.session import session_settings
 from shelfcast.sources.tables import Tables
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan
 
 EAGER_SKEW_HANDLING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

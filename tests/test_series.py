@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 
 from shelfcast.plans.series import cache, categories, duckdb_sql, panel, samples, splits
+from shelfcast.session import session_settings
 from shelfcast.sources.location import Location
 from shelfcast.sources.tables import Tables
 from tests.conftest import LARGE_DATA_PATHS
-from tests.support import as_tuples, assert_matches_sql, assert_same_rows, run_sql, session_settings
+from tests.support import as_tuples, assert_matches_sql, assert_same_rows, run_sql
 
 QUERIES = {
     categories.label_dictionary: duckdb_sql.LABEL_DICTIONARY,
