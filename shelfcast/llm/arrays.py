@@ -84,6 +84,19 @@ def byte_view(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def eight_bytes(data: np.ndarray, dtype: str = "<u8") -> np.ndarray:
+    """The eight bytes from each position of ``data``, its end included, as one number. Zeros follow the end."""
+    return np.ndarray(len(data) + 1, dtype, np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
+def deal(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of rows by their bucket numbers, the buckets in use, and their offsets in that order."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    ordered = buckets[order]
+    starts, lengths = runs(ordered)
+    return order, ordered[starts].astype(np.int64), offsets_of(lengths)
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary cell per group of ``values``. Spark moves such cells far more cheaply than rows or arrays."""
     bounds = (np.asarray(offsets) * values.itemsize).astype(np.int32)

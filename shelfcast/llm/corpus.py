@@ -30,13 +30,6 @@ def document_key() -> dict[str, Column]:
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, changed until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    while name.lower() in taken:
         name += "_"
     return name
-
-
-def attach(documents: DataFrame, facts: DataFrame, column: str, name: str, how: str = "left") -> DataFrame:
-    """``documents`` with ``column`` of ``facts``, which has one row per document key, under the unused ``name``."""
-    key = {unused_name(documents, f"{name}_{part}"): (part, value) for part, value in document_key().items()}
-    facts = facts.select(*[F.col(part).alias(alias) for alias, (part, _) in key.items()], F.col(column).alias(name))
-    return documents.withColumns({alias: value for alias, (_, value) in key.items()}).join(facts, [*key], how).drop(*key)

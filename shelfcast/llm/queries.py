@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import warc
 from shelfcast.llm.corpus import read_table, utf8
+from shelfcast.llm.decontamination import mark_leaks
+from shelfcast.llm.examples import is_in_fold
 from shelfcast.llm.extraction import extract_main_text
+from shelfcast.llm.jaccard import near_duplicate_classes
+from shelfcast.llm.neighbours import nearest_neighbours
 from shelfcast.llm.packing import list_pieces, pack_documents
+from shelfcast.llm.quality import QUALITY_THRESHOLD, QualityClassifier
+from shelfcast.llm.repeats import kept_bytes, mark_repeats
 from shelfcast.llm.sharding import Topology, assign_shards, shard_of
+from shelfcast.llm.toxicity import TOXICITY_THRESHOLD, ToxicityClassifier
 from shelfcast.sources.scratch import Workspace, materialize, output_location
 
 
@@ -29,12 +36,57 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_pieces(pack_documents(read_table(spark, data_dir, "documents")))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20) -> DataFrame:
+    """The 20 embeddings with the largest inner product, among all, for each whose id ``query_every`` divides."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """Per document: how many bytes and spans lie in passages that occur twice, and the SHA-256 of the other bytes."""
+    marked = mark_repeats(read_table(spark, data_dir, "documents"), min_bytes)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return marked.select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict. The labels of a third of the documents are held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), is_in_fold(3, 1)
+    classifier = ToxicityClassifier.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(classifier.score(documents), held_out, TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict. The labels of a fifth of the documents are held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), is_in_fold(5, 0)
+    classifier = QualityClassifier.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(classifier.score(documents), held_out, QUALITY_THRESHOLD)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, which ones, and the highest similarity with any of them."""
+    marked = mark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return marked.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to WARC files in `archives`, equal payloads only once, and list what reading them back finds."""
     folder = (output_location(spark, output_dir) / "archives").path
@@ -56,3 +108,13 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.col("response.record_type").alias("record_type"),
         page_id("original.metadata").alias("refers_to"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's number of five-word shingles and the least id among its direct and indirect near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), threshold)
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

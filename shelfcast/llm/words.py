@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import byte_view, mix, offsets_of, portions, ranges, true_spans
+from shelfcast.llm.arrays import byte_view, eight_bytes, mix, offsets_of, portions, ranges, run_heads, true_spans
 
 # An odd number without a pattern in its bits: 2**64 divided by the golden ratio.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -53,8 +53,7 @@ def is_letter(data: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, read eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights, lengths = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,)), ends - starts
+    eights, lengths = eight_bytes(data), ends - starts
     hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _STEP
 
     long = np.flatnonzero(lengths > 8)
@@ -90,3 +89,14 @@ def hash_shingles(words: Hashes, width: int) -> Hashes:
     counts = np.maximum(padded_counts - width + 1, 0)
     windows = hash_windows(np.insert(words.values, gaps, 0), width)
     return Hashes(windows[ranges(offsets_of(padded_counts)[:-1], counts)], counts)
+
+
+def count_distinct(hashes: Hashes) -> tuple[Hashes, np.ndarray]:
+    """The distinct hashes of each text, and how often the text has each. ``hashes`` are sorted in place."""
+    values, bounds = hashes.values, offsets_of(hashes.counts)
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        values[start:end].sort()
+    is_new = run_heads(values)
+    is_new[bounds[:-1][hashes.counts > 0]] = True
+    firsts = np.flatnonzero(is_new)
+    return Hashes(values[firsts], np.diff(np.searchsorted(firsts, bounds))), np.diff(firsts, append=len(values))
