@@ -34,7 +34,11 @@ _PROBES = 15
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``recall`` is the least chance with which each true neighbour is found; at 1 every vector is verified."""
+    """``recall`` is the least chance with which each true neighbour is found; at 1 every vector is verified.
+
+    An index has two projections per dimension, since distances differ less in more dimensions, and ``projections`` at
+    least.
+    """
 
     neighbours: int = 20
     recall: float = 0.93
@@ -46,13 +50,12 @@ class SearchSettings:
         if min(self.neighbours, self.projections, self.shard_rows) < 1 or not 0 < self.recall <= 1:
             raise ValueError("The sizes must be positive, and recall must lie above 0 and be at most 1.")
 
-    @property
-    def least_collisions(self) -> int:
-        """The number of windows that a vector at the edge of the radius reaches with the chance ``recall``."""
+    def least_collisions(self, windows: int) -> int:
+        """In how many ``windows`` a vector at the edge of the radius lies with the chance ``recall``."""
         if self.recall == 1:
             return 0
         chance = 2 * NormalDist().cdf(_HALF_WIDTH) - 1
-        collisions = NormalDist(self.projections * chance, math.sqrt(self.projections * chance * (1 - chance)))
+        collisions = NormalDist(windows * chance, math.sqrt(windows * chance * (1 - chance)))
         return max(math.floor(collisions.inv_cdf(1 - self.recall) + 0.5), 0)
 
 
@@ -122,11 +125,11 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings):
         self._ids, self._vectors, self._settings, self.verified = ids, vectors, settings, 0
-        norms = np.linalg.norm(vectors, axis=1)
-        self._scale, self._least_collisions = norms.max(), settings.least_collisions
+        norms, lines = np.linalg.norm(vectors, axis=1), max(settings.projections, 2 * vectors.shape[1])
+        self._scale, self._least_collisions = norms.max(), settings.least_collisions(lines)
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
 
-        self._lines = _random_lines(lifted.shape[1], settings)
+        self._lines = _random_lines(lifted.shape[1], lines, settings.seed)
         projections = self._lines @ lifted.T
         order = np.argsort(projections, axis=1)
         self._sorted = np.take_along_axis(projections, order, axis=1)
@@ -174,10 +177,10 @@ def _distance(cosine: float) -> float:
     return min(math.sqrt(max(2 - 2 * cosine, 0)), _FULL_RADIUS)
 
 
-def _random_lines(dimensions: int, settings: SearchSettings) -> np.ndarray:
+def _random_lines(dimensions: int, count: int, seed: int) -> np.ndarray:
     """Lines on which a unit vector projects with variance 1. Orthogonal ones make collision counts vary less."""
-    random, space, lines = np.random.default_rng(settings.seed), max(dimensions, 64), []
-    for first in range(0, settings.projections, space):
-        basis, _ = np.linalg.qr(random.normal(size=(space, min(space, settings.projections - first))))
+    random, space, lines = np.random.default_rng(seed), max(dimensions, 64), []
+    for first in range(0, count, space):
+        basis, _ = np.linalg.qr(random.normal(size=(space, min(space, count - first))))
         lines.append(basis.T[:, :dimensions])
     return np.vstack(lines) * math.sqrt(space)
