@@ -30,7 +30,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
 
     Words are split at ASCII white space, with A to Z in lower case. A document's set holds its distinct shingles of
     ``words`` words, or the whole text as one if it has fewer. Two documents link if their sets have a Jaccard similarity
-    of at least ``threshold``. Shingles and sets are compared by 64-bit hashes.
+    of at least ``threshold``. Shingles and sets are compared by their hashes.
 
     A null, empty or blank text has an empty set and links with nothing. Rows are compared by their texts alone, so rows
     with a null or repeated id get a result each; a class without any id has a null `component_id`.
@@ -77,6 +77,7 @@ def _link_sets(segments: DataFrame, threshold: Fraction, workspace: Workspace) -
         figures = F.array(F.count_if("is_pivot"), F.count_if(F.col("is_outsider") & ~F.col("is_pivot")))
         members, (pivots, waiting) = workspace.measure(chosen, figures)
         if pivots:
+            segments = workspace.save(segments.join(members.select("set_id").distinct(), "set_id", "left_semi"))
             pivot = members.where("is_pivot").select("group", F.struct(*_MEMBER, "component").alias("pivot"))
             meetings = join_splittable(members, pivot, ["group"]).where(F.col("component") != F.col("pivot.component"))
             once = ~F.col("is_pivot") | (F.col("pivot.set_id") < F.col("set_id"))

@@ -18,14 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.arrays import deal, find, lists, mix, offsets_of, pack, run_heads, runs, unpack
+from shelfcast.llm.arrays import deal, eight_bytes, find, lists, mix, offsets_of, pack, run_heads, runs, unpack
 from shelfcast.llm.words import Hashes, count_distinct, hash_shingles, hash_words, is_space, lines, text_portions
 from shelfcast.sources.scratch import Workspace
 
 _CENSUS = pa.schema(dict.fromkeys(["doc_id", "id", "mark", "set_id", "size", "shingle", "sets"], pa.int64()))
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_SHINGLES_PER_BUCKET = 3 << 19
+_SHINGLES_PER_BUCKET = 3 << 20
+
+# Within its bucket a shingle is told from the others by five bytes: bits of its hash, or a flag and its number in the
+# list of hot shingles.
+_CODE_BYTES = 5
+_CODE_BITS = 8 * _CODE_BYTES - 1
+_HOT_FLAG = 1 << _CODE_BITS
 
 # A shingle is hot if so many sets in one portion of text have it. The list of the hottest is broadcast.
 _HOT_IN_PORTION = 16
@@ -104,29 +110,32 @@ def _post(batches: Iterator[pa.RecordBatch], words: int, buckets: int, hot: Broa
     for batch in batches:
         for _, texts in text_portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             values, set_ids = _without_copies(*_sets(texts, words))
-            is_hot, _ = find(hot.value[0], values)
-            yield _pack_postings(np.where(is_hot, set_ids, values) % buckets, values, set_ids)
+            is_hot, numbers = find(hot.value[0], values)
+            codes = np.where(is_hot, _HOT_FLAG | numbers, values >> (64 - _CODE_BITS) & (_HOT_FLAG - 1))
+            yield _pack_postings(np.where(is_hot, set_ids, values) % buckets, codes, set_ids, _CODE_BYTES)
 
 
 def _rank(postings: pa.Table, buckets: int, hot: Broadcast) -> pa.Table:
     """Rank the shared shingles of one bucket and send them on to their sets."""
-    values, set_ids = _unpack_postings(postings)
-    hot_shingles, hot_counts = hot.value
-    order = np.argsort(values)
-    ordered = values[order]
+    codes, set_ids = _unpack_postings(postings, _CODE_BYTES)
+    order = np.argsort(codes)
+    ordered = codes[order]
     is_head = run_heads(ordered)
-    order = order[~(is_head & np.append(is_head[1:], True)) | find(hot_shingles, ordered)[0]]
-
-    order = order[np.lexsort((set_ids[order], values[order]))]
-    order = order[run_heads(values[order], set_ids[order])]
-    starts, lengths = runs(values[order])
-    frequencies, (is_hot, places) = lengths.copy(), find(hot_shingles, values[order[starts]])
-    frequencies[is_hot] = hot_counts[places[is_hot]]
-
-    levels = np.zeros(len(values), np.int64)
-    levels[order] = np.repeat(np.log2(frequencies), lengths)
-    shared = np.flatnonzero(levels)
-    ranks = levels[shared] << _HASH_BITS | values[shared] & ((1 << _HASH_BITS) - 1)
+    suspects = np.sort(order[~(is_head & np.append(is_head[1:], True)) | (ordered >= _HOT_FLAG)])
+    codes, set_ids = codes[suspects], set_ids[suspects]
+
+    order = np.lexsort((set_ids, codes))
+    order = order[run_heads(codes[order], set_ids[order])]
+    _, lengths = runs(codes[order])
+    frequencies, is_hot = np.zeros(len(codes), np.int64), codes >= _HOT_FLAG
+    frequencies[order] = np.repeat(lengths, lengths)
+    hot_ones = order[is_hot[order]]
+    frequencies[hot_ones] = hot.value[1][codes[hot_ones] - _HOT_FLAG]
+
+    shared, bucket = frequencies > 1, postings["bucket"][0].as_py()
+    hashes = mix(codes.view(np.uint64)) + np.where(is_hot, 0, mix(np.array([bucket], np.uint64)))
+    levels = np.log2(frequencies[shared]).astype(np.int64)
+    ranks = levels << _HASH_BITS | hashes[shared].view(np.int64) % (1 << _HASH_BITS)
     return pa.Table.from_batches([_pack_postings(set_ids[shared] % buckets, ranks, set_ids[shared])])
 
 
@@ -154,16 +163,17 @@ def _cut_segments(postings: pa.Table, sized: pa.Table, threshold: Fraction) -> p
     )
 
 
-def _pack_postings(buckets: np.ndarray, values: np.ndarray, set_ids: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. A set is named once for all its values that follow each other."""
+def _pack_postings(buckets: np.ndarray, values: np.ndarray, set_ids: np.ndarray, width: int = 8) -> pa.RecordBatch:
+    """One row per bucket, with ``width`` bytes per value. A set is named once for its values that follow each other."""
     order, targets, bounds = deal(buckets)
-    set_ids = set_ids[order]
+    set_ids, low_bytes = set_ids[order], values[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]
     starts, lengths = runs(set_ids, np.repeat(targets, np.diff(bounds)))
     set_bounds = np.searchsorted(starts, bounds)
     named = {"set_ids": pack(set_ids[starts], set_bounds), "counts": pack(lengths.astype(np.int32), set_bounds)}
-    return pa.record_batch({"bucket": targets, "values": pack(values[order], bounds), **named})
+    return pa.record_batch({"bucket": targets, "values": pack(low_bytes.ravel(), bounds * width), **named})
 
 
-def _unpack_postings(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _unpack_postings(postings: pa.Table, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
     set_ids, counts = unpack(postings["set_ids"], np.int64)[0], unpack(postings["counts"], np.int32)[0]
-    return unpack(postings["values"], np.int64)[0], np.repeat(set_ids, counts)
+    values = eight_bytes(unpack(postings["values"], np.uint8)[0])[:-1:width] & np.uint64((1 << 8 * width) - 1)
+    return values.view(np.int64), np.repeat(set_ids, counts)
