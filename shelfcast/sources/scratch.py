@@ -15,8 +15,12 @@ from shelfcast.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Without this, shuffle files stay on the executors until the JVM happens to collect the plan that made them.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Without this, shuffle files stay on the executors until the JVM happens to collect the plan that made them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12000000",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,5 +88,5 @@ class Workspace:
 
     @staticmethod
     def _write(rows: DataFrame, target: Location) -> DataFrame:
-        with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        with session_settings(rows.sparkSession, _STEP_SETTINGS):
             return target.write_table(rows)
