@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.tokenizing import TOKEN_TYPE, Encoder, read_tokenizer
 from shelfcast.llm.words import text_portions
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import Workspace
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
@@ -122,7 +122,9 @@ def pack_documents(
     schema = from_arrow_schema(_SEQUENCES)
     tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    packed = materialize(texts.mapInArrow(partial(_pack_partition, settings=settings, tokenizer=tokenizer), schema))
+    pack = partial(_pack_partition, settings=settings, tokenizer=tokenizer)
+    with Workspace(documents.sparkSession) as workspace:
+        packed = workspace.keep(texts.mapInArrow(pack, schema))
 
     is_leftover = F.col("sequence_id") >= _FIRST_LEFTOVER_ID
     group = F.floor(F.shiftright("sequence_id", _NUMBER_BITS) / _PARTITIONS_PER_MERGE)
