@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, workspace: Workspace, edges_per_task:
 
     components = workspace.save(edges.coalesce(1).mapInArrow(_solve, "node long, component long"))
     for merged in reversed(merges):
-        components = workspace.save(with_component(merged, components, "component", "component").unionByName(components))
+        followers = with_component(merged, components, "component", "component")
+        components = workspace.save(components.unionByName(followers))
     return components
 
 

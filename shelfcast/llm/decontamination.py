@@ -77,7 +77,8 @@ def mark_leaks(
     if not 0 < settings.threshold <= 1:
         raise ValueError("threshold must lie above 0 and be at most 1.")
     texts = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
-    hashed = texts.mapInArrow(partial(_hash_items, settings=settings), "item_id long, words binary, shingles array<long>")
+    schema = "item_id long, words binary, shingles array<long>"
+    hashed = texts.mapInArrow(partial(_hash_items, settings=settings), schema)
     found = unused_name(documents, f"{column}_found")
     marked = documents.withColumn(found, F.array().cast(from_arrow_type(_LEAKS)))
 
@@ -162,7 +163,8 @@ class _Finder:
         bounds, best = offsets_of(words.counts), [{} for _ in words.counts]
         shingles = hash_windows(words.values, self._settings.shingle_words)
         for texts, items, starts in self._candidates(words.values, bounds):
-            firsts, ends = np.maximum(starts, bounds[texts]), np.minimum(starts + self._lengths[items], bounds[texts + 1])
+            firsts = np.maximum(starts, bounds[texts])
+            ends = np.minimum(starts + self._lengths[items], bounds[texts + 1])
             counts = np.maximum(ends - firsts - self._settings.shingle_words + 1, 0)
             similarities = self._similarities(items, Hashes(shingles[ranges(firsts, counts)], counts))
             for hit in np.flatnonzero(similarities >= self._settings.threshold):

@@ -94,7 +94,7 @@ def _measure(nodes: list[Node], link_share: float) -> None:
 
 
 def _dense_subtrees(nodes: list[Node], core: Node, threshold: float) -> Iterator[Node]:
-    """In page order, ``core`` and the subtree with the largest density sum in each other branch that is dense enough."""
+    """In page order, ``core`` and the subtree with the largest density sum in each other dense branch."""
     densest = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
         if densest[node].density_sum > densest[node.parent].density_sum:

@@ -29,8 +29,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words:
     """One row per document: `doc_id`, `n_shingles`, and `component_id`, the least id that links lead to.
 
     Words are split at ASCII white space, with A to Z in lower case. A document's set holds its distinct shingles of
-    ``words`` words, or the whole text as one if it has fewer. Two documents link if their sets have a Jaccard similarity
-    of at least ``threshold``. Shingles and sets are compared by their hashes.
+    ``words`` words, or the whole text as one if it has fewer. Two documents link if their sets have a Jaccard
+    similarity of at least ``threshold``. Shingles and sets are compared by their hashes.
 
     A null, empty or blank text has an empty set and links with nothing. Rows are compared by their texts alone, so rows
     with a null or repeated id get a result each; a class without any id has a null `component_id`.

@@ -55,9 +55,9 @@ def mark_repeats(
 ) -> DataFrame:
     """``documents`` with ``column``, which replaces any of that name: the repeated byte ranges of `text`, in order.
 
-    A byte is repeated if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere, in any document or
-    the same one, overlapping or not. All occurrences count, the first too, and no string crosses documents. Each range
-    has a `start` and an exclusive `end`, and ranges that touch are one.
+    A byte is repeated if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts elsewhere, in any document
+    or the same one, overlapping or not. All occurrences count, the first too, and no string crosses documents. Each
+    range has a `start` and an exclusive `end`, and ranges that touch are one.
 
     Null, empty and short texts have no range. Repeated rows repeat each other, while rows that only share a `doc_id`,
     or have none, are told apart. ``shard_bytes`` bounds a suffix array and changes no result.

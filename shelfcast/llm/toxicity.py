@@ -75,7 +75,7 @@ class ToxicityClassifier:
         return cls(costs, terms[weights > 0], weights[weights > 0], bias)
 
     def restore(self, documents: DataFrame, column: str = "restored") -> DataFrame:
-        """``documents`` with the text that is scored as ``column``: in lower case, undisguised, and empty for a null."""
+        """``documents`` with the text that is scored as ``column``: in lower case, undisguised, empty for a null."""
         costs = documents.sparkSession.sparkContext.broadcast(self.costs)
 
         def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

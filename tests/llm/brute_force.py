@@ -49,5 +49,6 @@ def jaccard_classes(texts: Sequence[str | None], percent: int = 80, width: int =
         for shingle in own:
             holders[shingle].append(number)
     overlaps = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
-    links = [(a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+    sizes = [len(own) for own in sets]
+    links = [(a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (sizes[a] + sizes[b] - both)]
     return least_reachable(len(texts), links)

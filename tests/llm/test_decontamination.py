@@ -56,7 +56,8 @@ def test_copies_are_found_anywhere_and_mere_overlaps_are_not(spark, block_words)
 
 def test_rows_are_dropped_by_their_texts_alone(spark):
     item, nothing = prose(1, 20), small_table(spark, [], ITEMS)
-    rows, benchmark = documents(spark, [item, "a", "a", item], [1, 1, 1, None]), small_table(spark, [(None, item)], ITEMS)
+    rows = documents(spark, [item, "a", "a", item], [1, 1, 1, None])
+    benchmark = small_table(spark, [(None, item)], ITEMS)
     assert_same_rows(drop_leaks(rows, benchmark), rows.where("text = 'a'"))
     assert_same_rows(drop_leaks(rows, nothing), rows)
     assert drop_leaks(documents(spark, []), benchmark).isEmpty()

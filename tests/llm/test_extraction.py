@@ -20,6 +20,7 @@ PARAGRAPHS = [prose(1, 70), "Short.", prose(2, 40), prose(3, 90)]
 STORY = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(4, 12).split()) + "</ul>"
 CHATTER = "".join(f"<div><b>reader</b><p>{prose(seed, 80)}</p></div>" for seed in range(5, 11))
+SOUP = ["<a href=x>", *'</a> <p> </p> <div> </div> <li> <td> <article> < > " = x <!--'.split()]
 
 LAYOUTS = {
     "elements": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
@@ -65,7 +66,7 @@ def test_markup_is_read_as_it_would_be_shown(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a\thref=x> </a> <article> < > \" = x <!--".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

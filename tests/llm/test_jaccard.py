@@ -21,7 +21,7 @@ def test_classes_equal_those_of_all_pairs(spark, percent, width):
         *("One two", "one\tTWO ", "one two two", "É", "é", "a b", "a b", "a a a a a a", "a a a a a"),
         *(" ".join(exact[:count]) for count in (14, 12)),
         *(" ".join(chain[start : start + 50]) for start in range(0, 150, 4)),
-        *(edited(prose(3, 70), draw.sample(range(0, 70, 6), draw.randint(2, 4)), draw.randint(0, 1)) for _ in range(150)),
+        *(edited(prose(3, 70), draw.sample(range(0, 70, 6), draw.randint(2, 4)), n % 2) for n in range(150)),
         *(f"{prose(4, 40)} {prose(seed, seed % 12)}" for seed in range(100, 140)),
         *(prose(5, 30_000), edited(prose(5, 30_000), range(0, 30_000, 50))),
     ]
@@ -31,7 +31,8 @@ def test_classes_equal_those_of_all_pairs(spark, percent, width):
 
 
 def test_a_large_group_of_near_copies_needs_no_more_than_a_few_comparisons_each(spark):
-    texts, compared, similar_pairs = [edited(prose(1, 120), [n % 120], n) for n in range(1000)], [], jaccard._similar_pairs
+    texts = [edited(prose(1, 120), [n % 120], n) for n in range(1000)]
+    compared, similar_pairs = [], jaccard._similar_pairs
 
     def counted(meetings, *others):
         compared.append(meetings.select("set_id", "pivot.set_id").distinct().count())

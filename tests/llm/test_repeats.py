@@ -44,7 +44,7 @@ def test_spans_equal_brute_force_however_small_the_shards(spark, min_bytes, shar
 
 def test_cuts_leave_whole_characters_and_tell_rows_apart_by_their_texts(spark):
     shared, twice = "the same twenty-nine bytes,  ", prose(5, 20)
-    texts = [f"one é{shared}é one", f"two ©{shared}è two", twice, twice, "the same twenty", "-nine bytes,  ", None, ""]
+    texts = [f"one é{shared}é one", f"two ©{shared}è two", twice, twice, shared[:15], shared[15:], None, ""]
     rows = documents(spark, texts, [None, None, 1, 1, 1, 2, 3, 4]).selectExpr("*", "-1L AS n_chars")
     kept = remove_repeats(rows, 20)
     assert kept.dtypes == rows.dtypes

@@ -10,7 +10,10 @@ from shelfcast.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import assert_same_rows, executed_plan
 
-UNEVEN = (Shard("east", "a", 1), Shard("east", "a", 3), Shard("east", "b", 2), Shard("west", "a", 0), Shard("west", "b", 4))
+UNEVEN = (
+    *(Shard("east", "a", 1), Shard("east", "a", 3), Shard("east", "b", 2)),
+    *(Shard("west", "a", 0), Shard("west", "b", 4)),
+)
 
 
 def placements(spark, *topologies):

@@ -23,7 +23,8 @@ def record(kind, name, *concurrent_to):
 
 
 def test_pages_come_back_byte_for_byte_from_small_archives(spark, tmp_path):
-    htmls = ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "茶\0", prose(0, 50_000), *(prose(n, 40) for n in range(1, 30))]
+    htmls = ["\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "茶\0", prose(0, 50_000)]
+    htmls += [prose(seed, 40) for seed in range(1, 30)]
     pages = [(number, f"http://example.org/é {number}\r\nX: y", html, "own") for number, html in enumerate(htmls)]
     warc.write_archives(small_table(spark, pages, PAGES), str(tmp_path / "crawl"), archive_bytes=2000)
     files = list((tmp_path / "crawl").glob("*.warc.gz"))
@@ -54,7 +55,8 @@ def test_no_pages_give_no_captures(spark, tmp_path):
 
 
 def test_records_are_joined_in_any_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("metadata", "m1", "q1"), record("response", "r2"), record("request", "q3")]
+    first = [record("warcinfo", "info"), record("metadata", "m1", "q1"), record("response", "r2")]
+    first.append(record("request", "q3"))
     second = [record("request", "q1"), record("response", "r1", "q1"), record("request", "q2", "gone", "r2")]
     third = [record("metadata", name, target) for name, target in [("m2", "r1"), ("m3", "q3"), ("m4", "gone")]]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(first * 2))
@@ -67,7 +69,7 @@ def test_records_are_joined_in_any_direction_and_across_files(spark, tmp_path):
     assert_same_rows(found, [("r1", "q1", ["m1", "m2"]), ("r2", "q2", []), (None, "q3", ["m3"]), (None, None, ["m4"])])
 
 
-@pytest.mark.parametrize("content", [b"<html>", b"WARC/1.0\r\n\r\n", b"WARC/1.0\r\nContent-Length: 99999999999\r\n\r\nx"])
+@pytest.mark.parametrize("content", [b"<html>", b"WARC/1.0\r\n\r\n", b"WARC/1.0\r\nContent-Length: 99999999\r\n\r\nx"])
 def test_damage_is_reported(content):
     with pytest.raises(DamagedArchiveError):
         list(read_archive(content))
