@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 def complete_object(text: Column | str, schema: str) -> Column:
     """``text`` as a struct of ``schema`` if it is exactly one JSON object, else null.
 
-    ``from_json`` alone returns the readable part of a damaged text and overlooks whatever follows the object.
-    Inside an envelope, the closing key is only reached after a whole object. NaN and Infinity are numbers.
+    ``from_json`` alone returns the readable part of a damaged text and overlooks whatever follows the object. So the
+    text is put into an array that must hold exactly one more value: a seal made of the text's hash, which the text
+    itself cannot contain. NaN and Infinity are numbers.
     """
+    seal = F.md5(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}')),
-        f"content struct<{schema}>, closed boolean, damaged string",
+        F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
+        f"values array<struct<{schema}, _seal string>>, damaged string",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "damaged"},
     )
+
+    def content(parsed: Column) -> Column:
+        values = parsed["values"]
+        is_whole = parsed["damaged"].isNull() & (F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal)
+        return F.when(is_whole, F.get(values, 0).dropFields("_seal"))
+
     # Binding the envelope to a lambda variable parses the text once, however many fields are read later.
-    return F.transform(F.array(envelope), lambda it: F.when(it.closed & it.damaged.isNull(), it.content))[0]
+    return F.transform(F.array(envelope), content)[0]

@@ -50,6 +50,21 @@ def test_only_exactly_one_json_object_is_a_usable_configuration(spark, odd_dir):
     }
 
 
+def test_members_after_the_object_make_a_text_broken(spark, tmp_path):
+    # Damaged texts, made up for the test.
+    tails = [', "seed": 42', ',"closed":true} junk', ',{"_seal":"0"}]}', '],"more":[{}', "]}", ",", " null"]
+    logged = {"losses": [math.nan], "metrics": [{"overall_rmsle": 0.5}]}
+    history = {f"{split}_{kind}": values for split in ("train", "val") for kind, values in logged.items()}
+    whole = json.dumps({"lr": 0.2, "limit": math.inf, **history}, indent=1)
+    saved_at = datetime(2017, 8, 20, tzinfo=UTC)
+    runs = [(number, "run", saved_at, whole + tail, whole + tail) for number, tail in enumerate(["", *tails])]
+    folder = write_tables(tmp_path, model_runs=runs)
+
+    scanned = run_logs.saved_run_scan(spark, folder).orderBy("run_id").collect()
+    assert [(row.status, row.is_latest) for row in scanned] == [("ok", True), *[("broken", False)] * len(tails)]
+    assert [row.run_id for row in run_logs.epoch_summary(spark, folder).collect()] == [0]
+
+
 def test_ties_and_missing_scores_use_up_the_patience(spark, odd_dir):
     replays = {row.run_id: row[1:] for row in run_logs.early_stopping_replay(spark, odd_dir).collect()}
     assert replays[1] == (8, 7, 2, 0.7, 5)
@@ -107,6 +122,11 @@ def test_residual_sample_holds_5000_cells_of_a_large_run(spark, larger_sample_di
     assert sizes == {run_id: min(count, 5_000) for run_id, count in cells.items()}
 
 
+def test_another_seed_draws_other_residuals(spark, larger_sample_dir):
+    first, again, other = (error_analysis.residual_sample(spark, larger_sample_dir, seed) for seed in (1, 1, 2))
+    assert first.exceptAll(again).isEmpty() and not first.exceptAll(other).isEmpty()
+
+
 def test_curve_sample_is_an_even_draw_of_true_forecasts(spark, larger_sample_dir):
     key = scoring.FORECAST_KEY
     forecasts = run_sql(duckdb_sql.ERRORS_BY_SERIES, larger_sample_dir).to_pandas().sort_values(key)
