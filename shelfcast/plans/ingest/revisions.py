@@ -1,20 +1,27 @@
 """Applying corrections and late bookings to stored sales and to the daily values derived from them."""
 
-from itertools import product
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_DAY
+from shelfcast.functions.numbers import zero_if_null
 from shelfcast.plans.series.panel import daily_cells
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import KeyedTable, by_block, by_month
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import TABLE_SCHEMAS
-from shelfcast.sources.scratch import materialize, output_location
+from shelfcast.sources.scratch import Workspace, output_location
 from shelfcast.sources.tables import Tables
 
 SALES_VALUES = ["date", *SERIES, "sales", "onpromotion"]
 
+_CELL_KEY_SCHEMA = "store_nbr bigint, family string, date date"
+_TOUCHED_VALUES = {f"{side}_{name}": (side, name) for name in ("sales", "onpromotion") for side in ("old", "new")}
+
+
+def by_id() -> Column:
+    """Partitions of some 17 million ids. Ids rise with arrival, so revisions of recent rows touch only the last few."""
+    return by_block("id", 24)
+
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Per ``id`` its count ``n_rows`` and the revision made last, ties going to the greater ``revision_id``."""
@@ -25,17 +32,18 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 def sales_table(folder: Location) -> KeyedTable:
     """Sales by ``id``. A row remembers which revision it stems from, if any."""
     schema = f"{TABLE_SCHEMAS['sales_train']}, revision_id bigint, change string, revised_at timestamp"
-    return KeyedTable(folder / "sales", ["id"], schema)
+    return KeyedTable(folder / "sales", ["id"], schema, by_id())
 
 
 def merge_revisions(table: KeyedTable, revisions: DataFrame) -> None:
     """Update known ids and insert new ones. A revision no newer than the stored one changes nothing."""
-    winners = materialize(winning_revisions(revisions))
     stamp = F.struct("revised_at", "revision_id")
-    stored = table.read(matching=winners.select("id")).select("id", "change", stamp.alias("stored_stamp"))
     change = F.when(F.col("change").isin("kept", "updated"), "updated").otherwise("inserted")
     is_newer = F.isnull("stored_stamp.revision_id") | (stamp > F.col("stored_stamp"))
-    table.upsert(winners.join(stored, "id", "left").where(is_newer).withColumn("change", change))
+    with Workspace(revisions.sparkSession) as workspace:
+        winners = workspace.save(winning_revisions(revisions))
+        stored = table.read(matching=winners.select("id")).select("id", "change", stamp.alias("stored_stamp"))
+        table.upsert(winners.join(stored, "id", "left").where(is_newer).withColumn("change", change))
 
 
 def sales_revision_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,45 +54,67 @@ def sales_revision_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     tables, table = Tables(spark, data_dir), sales_table(output_location(spark, output_dir))
     if table.version < 0:
         unrevised = {"revision_id": F.lit(None).cast("long"), "revised_at": F.lit(None).cast("timestamp")}
-        table.upsert(tables.train.withColumns({**unrevised, "change": F.lit("kept")}))
+        table.upsert(tables.train.withColumns({**unrevised, "change": F.lit("kept")}), clustered=True)
     merge_revisions(table, tables.read("sales_revisions"))
     return table.read().drop("revised_at")
 
 
 def cell_table(folder: Location) -> KeyedTable:
     """Daily values by series and date. A cell that lost all its rows stays, with ``n_rows`` 0."""
-    values = "n_rows bigint, sales double, onpromotion double, revised boolean"
-    return KeyedTable(folder / "cells", SERIES_DAY, f"store_nbr bigint, family string, date date, {values}")
+    schema = f"{_CELL_KEY_SCHEMA}, n_rows bigint, sales double, onpromotion double"
+    return KeyedTable(folder / "cells", SERIES_DAY, schema, by_month())
 
 
 def stored_cells(folder: Location) -> DataFrame:
     """The stored daily values, equal to ``daily_cells`` of the revised sales."""
-    return cell_table(folder).read().where(F.col("n_rows") > 0).drop("revised")
+    return cell_table(folder).read().where(F.col("n_rows") > 0)
+
+
+def recompute_cells(stale: DataFrame, booked: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``stale`` series days with their old and new values, their new `n_rows`, and whether they are `revised`.
+
+    Only the bookings of their dates are read.
+    """
+    dates = [row.date for row in stale.select("date").distinct().collect()]
+    replaced = winners.select("id", F.lit(False).alias("new"))
+    old_rows = booked.where(F.col("date").isin(dates)).join(stale, SERIES_DAY, "left_semi").join(replaced, "id", "left")
+    new_rows = winners.select(booked.columns).join(stale, SERIES_DAY, "left_semi")
+    rows = old_rows.fillna({"new": True}).withColumn("old", F.lit(True))
+    rows = rows.unionByName(new_rows.withColumns({"old": F.lit(False), "new": F.lit(True)}))
+    means = [
+        zero_if_null(F.avg(F.when(F.col(side), F.col(name)))).alias(alias)
+        for alias, (side, name) in _TOUCHED_VALUES.items()
+    ]
+    is_revised = F.count_if(F.col("old") != F.col("new")) > 0
+    cells = rows.unionByName(stale, allowMissingColumns=True).groupBy(*SERIES_DAY)
+    return cells.agg(*means, F.count_if("new").alias("n_rows"), is_revised.alias("revised"))
 
 
 def panel_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the stored series days that revisions touch and list them with their booked and revised values.
 
-    A revision touches the day that it puts its row on and the day that the row was booked on.
+    A revision touches the day that it puts its row on and the day that the row was booked on. The cells of the booked
+    sales are stored on the first run. Each run then recomputes only the days of those ids whose winning revision is
+    not the one applied before; without any, it reads no sales and changes no table.
     """
-    tables, table = Tables(spark, data_dir), cell_table(output_location(spark, output_dir))
-    booked = tables.train
-    if table.version < 0:
-        table.upsert(daily_cells(booked).withColumn("revised", F.lit(False)))
-
-    winners = materialize(winning_revisions(tables.read("sales_revisions")).select(*booked.columns))
-    touched = winners.unionByName(booked.join(winners, "id", "left_semi")).withColumn("revised", F.lit(True))
-    # Days touched by an earlier run are recomputed too, as their revision may have been superseded since.
-    superseded = table.read().where("revised").withColumn("revised", F.lit(False))
-    both = touched.unionByName(superseded, allowMissingColumns=True)
-    stale = materialize(both.groupBy(*SERIES_DAY).agg(F.max("revised").alias("revised")))
-
-    old_rows = materialize(booked.join(stale, SERIES_DAY, "left_semi"))
-    new_rows = old_rows.join(winners, "id", "left_anti").unionByName(winners)
-    refreshed = materialize(stale.join(daily_cells(new_rows), SERIES_DAY, "left").fillna(0))
-    table.upsert(refreshed)
-
-    sides = refreshed.where("revised").alias("new").join(daily_cells(old_rows).alias("old"), SERIES_DAY, "left")
-    pairs = product(["sales", "onpromotion"], ["old", "new"])
-    values = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name, side in pairs]
-    return sides.select(*SERIES_DAY, *values).fillna(0.0)
+    tables, folder = Tables(spark, data_dir), output_location(spark, output_dir)
+    listed = ", ".join([_CELL_KEY_SCHEMA, *[f"{name} double" for name in _TOUCHED_VALUES], "revised boolean"])
+    cells, touched = cell_table(folder), KeyedTable(folder / "touched_cells", SERIES_DAY, listed, by_month())
+    applied = KeyedTable(folder / "applied_revisions", ["id"], "id bigint, revision_id bigint", by_id())
+    if cells.version < 0:
+        cells.upsert(daily_cells(tables.train))
+
+    with Workspace(spark) as workspace:
+        revisions = tables.read("sales_revisions")
+        winners = workspace.save(winning_revisions(revisions))
+        unapplied = winners.join(applied.read(), ["id", "revision_id"], "left_anti").select("id", "revision_id")
+        due, (first_id, last_id) = workspace.measure(unapplied, F.array(F.min("id"), F.max("id")))
+        if first_id is not None:
+            # Any revision of these ids may have won before, so the days of all of them are recomputed.
+            versions = tables.train.where(F.col("id").between(first_id, last_id)).unionByName(revisions, True)
+            stale = workspace.save(versions.join(due, "id", "left_semi").select(*SERIES_DAY).distinct())
+            refreshed = workspace.save(recompute_cells(stale, tables.train, winners))
+            cells.upsert(refreshed.withColumnsRenamed({"new_sales": "sales", "new_onpromotion": "onpromotion"}))
+            touched.upsert(refreshed)
+            applied.upsert(due)
+    return touched.read().where("revised").drop("revised")

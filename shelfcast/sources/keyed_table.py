@@ -1,8 +1,8 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,47 +10,78 @@ from shelfcast.operators.skew import join_splittable
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import small_table
 
+_MOST_BLOCKS = 1024
+
+# For each partition, the versions that hold its rows: a snapshot and then the changes made since.
+_Layout = dict[str, list[int]]
+
+
+def by_month(date: str = "date") -> Column:
+    return F.date_format(date, "yyyy-MM")
+
+
+def by_block(number: str, bits: int) -> Column:
+    """Partitions of 2 ** ``bits`` neighbouring numbers. After 1024 of them the first is used again."""
+    return F.pmod(F.shiftright(number, bits), _MOST_BLOCKS)
+
 
 class KeyedTable:
-    """A table with one row per key, stored as a full snapshot and the changes made since.
+    """A table with one row per key. Each partition is stored as a snapshot and the changes made since.
 
-    An upsert writes only its own rows, to a new version folder. The version counts once ``commit.json``
-    names it, so a job that stops half way leaves the table as it was. Committed versions are never rewritten.
-    Every ``snapshot_every`` versions the changes are folded into a new snapshot, which keeps reads cheap.
+    ``partition`` is computed from the keys, is never null and has a bounded number of values. An upsert writes only
+    its own rows, to a new version folder. The version counts once ``commit.json`` names it, so a job that stops half
+    way leaves the table as it was. A partition with more than ``snapshot_every`` versions gets a new snapshot; the
+    others are not touched.
+
+    Files that neither the last commit nor the one before needs are removed if this object wrote them, so a running job
+    takes bounded space. What an earlier run wrote is never removed.
     """
 
-    def __init__(self, folder: Location, keys: Sequence[str], schema: StructType | str, snapshot_every: int = 16):
+    def __init__(
+        self,
+        folder: Location,
+        keys: Sequence[str],
+        schema: StructType | str,
+        partition: Column | None = None,
+        snapshot_every: int = 16,
+    ):
         self.folder = folder
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.snapshot_every = snapshot_every
+        self._part = (F.lit("all") if partition is None else partition.cast("string")).alias("part")
         self._commit = folder / "commit.json"
+        self._written: dict[int, set[str]] = {}
 
     @property
     def version(self) -> int:
         """The last committed version, counted from 0; -1 for a table that was never written."""
-        return max(self._live_versions(), default=-1)
+        return self._last_commit().get("version", -1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in all its columns."""
-        versions = self._live_versions()
-        if not versions:
-            return small_table(self.folder.spark, [], self.schema)
-        snapshot = self._load(versions[:1], matching).select(*self.schema.names)
-        if len(versions) == 1:
-            return snapshot
-        newest = F.max_by(F.struct(*self.schema.names), "version").alias("row")
-        changes = self._load(versions[1:], matching).groupBy(*self.keys).agg(newest).select("row.*")
-        return self._overlay(snapshot, changes)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace or add ``rows``, which hold each key once. A stream passes the id of their batch."""
-        version, live = self.version + 1, self._live_versions()
-        rows = rows.select(*self.schema.names)
-        if len(live) >= self.snapshot_every:
-            rows, live = self._overlay(self.read(), rows), []
-        (self.folder / "data" / f"version={version}").write_table(rows)
-        self._commit.write_document({"versions": [*live, version], "batch_id": batch_id})
+        """The current rows, or only those that agree with a row of ``matching`` in all its columns.
+
+        ``matching`` must hold the columns that decide the partition. No other partition is opened.
+        """
+        layout = self._last_commit().get("layout", {})
+        if matching is not None and layout:
+            wanted = {row.part for row in matching.select(self._part).distinct().collect()}
+            layout = {part: layout[part] for part in wanted & layout.keys()}
+        return self._current(layout, matching)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, clustered: bool = False) -> None:
+        """Replace or add ``rows``, which hold each key once. A stream passes the id of their batch.
+
+        Unless they are ``clustered`` by partition already, they are shuffled so as not to end up in many small files.
+        """
+        version, before = self.version + 1, self._last_commit().get("layout", {})
+        layout = before | {part: [*before.get(part, []), version] for part in self._write(rows, version, clustered)}
+        crowded = {part: versions for part, versions in layout.items() if len(versions) > self.snapshot_every}
+        if crowded:
+            version += 1
+            layout |= {part: [version] for part in self._write(self._current(crowded), version)}
+        self._commit.write_document({"version": version, "batch_id": batch_id, "layout": layout})
+        self._expire(before, layout)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether the stream batch was already applied, as happens when it is replayed after a stop."""
@@ -60,14 +91,44 @@ class KeyedTable:
     def _last_commit(self) -> dict:
         return self._commit.read_document() if self._commit.exists() else {}
 
-    def _live_versions(self) -> list[int]:
-        return self._last_commit().get("versions", [])
+    def _folder(self, version: int, part: str | None = None) -> Location:
+        folder = self.folder / "data" / f"version={version}"
+        return folder if part is None else folder / f"part={part}"
 
-    def _load(self, versions: Sequence[int], matching: DataFrame | None) -> DataFrame:
-        data = self.folder / "data"
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", data.path)
-        rows = reader.parquet(*[(data / f"version={version}").path for version in versions])
-        return rows if matching is None else join_splittable(rows, matching, matching.columns, "left_semi")
+    def _write(self, rows: DataFrame, version: int, clustered: bool = False) -> set[str]:
+        """Save ``rows`` as ``version`` and return the partitions that they fall into."""
+        rows, folder = rows.select(*self.schema.names, self._part), self._folder(version)
+        (rows if clustered else rows.hint("rebalance", "part")).write.parquet(folder.path, "overwrite", "part")
+        names = (child.name.partition("=") for child in folder.children())
+        self._written[version] = {part for column, _, part in names if column == "part"}
+        return self._written[version]
+
+    def _expire(self, *layouts: _Layout) -> None:
+        for version, parts in list(self._written.items()):
+            needed = {part for part in parts if any(version in layout.get(part, []) for layout in layouts)}
+            if needed:
+                self._written[version] = needed
+                for part in parts - needed:
+                    self._folder(version, part).remove()
+            else:
+                del self._written[version]
+                self._folder(version).remove()
+
+    def _current(self, layout: _Layout, matching: DataFrame | None = None) -> DataFrame:
+        if not layout:
+            return small_table(self.folder.spark, [], self.schema)
+        snapshot = self._load((self._folder(versions[0], part) for part, versions in layout.items()), matching)
+        later = [self._folder(version, part) for part, versions in layout.items() for version in versions[1:]]
+        if not later:
+            return snapshot.drop("version")
+        newest = F.max_by(F.struct(*self.schema.names), "version").alias("row")
+        changes = self._load(later, matching).groupBy(*self.keys).agg(newest).select("row.*")
+        return changes.unionByName(snapshot.drop("version").join(changes, self.keys, "left_anti"))
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(rows.join(changes, self.keys, "left_anti"))
+    def _load(self, folders: Iterable[Location], matching: DataFrame | None) -> DataFrame:
+        schema = StructType([*self.schema]).add("version", "long").add("part", "string")
+        reader = self.folder.spark.read.schema(schema).option("basePath", (self.folder / "data").path)
+        rows = reader.parquet(*[folder.path for folder in folders]).drop("part")
+        if matching is None:
+            return rows
+        return join_splittable(rows, matching, matching.columns, "left_semi").select(rows.columns)

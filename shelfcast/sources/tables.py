@@ -9,8 +9,10 @@ from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import RAW_SOURCES, TABLE_SCHEMAS
 
-# Delivered CSV files of these tables are large and hold one record per line, so tasks can share a file.
-_SPLITTABLE_DELIVERIES = {"train.csv", "test.csv", "transactions.csv"}
+# Names the tables whose CSV files may have line breaks inside quoted text. Such a file is read by one task, while
+# tasks share the files of all other tables.
+MULTI_LINE_SETTING = "spark.shelfcast.multiLineCsvTables"
+DEFAULT_MULTI_LINE_TABLES = "stores,holidays_events,model_runs"
 
 
 class Tables:
@@ -29,7 +31,8 @@ class Tables:
         for stem in (name, RAW_SOURCES.get(name, name)):
             text = self.folder / f"{stem}.csv"
             if text.exists():
-                return read_csv(text, schema, line_end=None, multi_line=text.name not in _SPLITTABLE_DELIVERIES)
+                multi_line = self.spark.conf.get(MULTI_LINE_SETTING, DEFAULT_MULTI_LINE_TABLES).split(",")
+                return read_csv(text, schema, line_end=None, multi_line=name in multi_line)
         raise FileNotFoundError(f"{self.folder} holds the table {name} neither as Parquet nor as CSV.")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,6 +43,13 @@ class Tables:
         # A file is never too old to be read. The braces make the path a glob, which may name a single file too.
         return reader.option("maxFileAge", "36500d").parquet((self.folder / f"{{{name}.parquet}}").path)
 
+    @cached_property
+    def origin(self) -> dict:
+        """The folder, and when each of its raw sources last changed. It tells whether something derived is current."""
+        names = {*RAW_SOURCES, *RAW_SOURCES.values()}
+        sources = [entry for entry in self.folder.children() if entry.name.partition(".")[0] in names]
+        return {"folder": self.folder.path.rstrip("/"), **{source.name: source.modified_at() for source in sources}}
+
     @cached_property
     def train(self) -> DataFrame:
         return self.read("sales_train")

@@ -1,20 +1,24 @@
 """Scoring stored forecasts while the actual sales come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES_DAY
+from shelfcast.columns import HORIZON, SERIES, SERIES_DAY
 from shelfcast.functions.errors import log_error
-from shelfcast.functions.numbers import non_negative
-from shelfcast.operators.skew import join_splittable
-from shelfcast.plans.evaluation.error_analysis import RUN_DAY, daily_scores
-from shelfcast.plans.evaluation.scoring import usable_forecasts
-from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.scratch import materialize, output_location
+from shelfcast.functions.numbers import flag, non_negative, zero_if_null
+from shelfcast.plans.evaluation.error_analysis import RUN_DAY
+from shelfcast.plans.evaluation.scoring import FORECAST_KEY, predicted_dates, usable_forecasts
+from shelfcast.sources.keyed_table import KeyedTable, by_block, by_month
+from shelfcast.sources.scratch import Workspace, output_location
 from shelfcast.sources.tables import Tables
-from shelfcast.streaming.sinks import Pace, keep_current
+from shelfcast.streaming.sinks import Pace, by_store, keep_current
 
-_SCORE_SCHEMA = "run_id bigint, horizon_day int, n_cells bigint, rmsle double, mae double"
+# Squared log errors are summed as decimals, so that taking one back leaves no rounding error behind.
+_SCORE_SCHEMA = """
+    run_id bigint, horizon_day int, n_cells bigint, rmsle double, mae double, squared decimal(38, 20), absolute double
+"""
+_SQUARE_TYPE = "decimal(26, 20)"
+_RUN_BLOCK_BITS = 10
 
 
 def stream_forecast_monitor(
@@ -22,28 +26,61 @@ def stream_forecast_monitor(
 ) -> DataFrame:
     """Keep RMSLE and MAE per run and horizon day current, over the predicted days whose sales are known so far.
 
-    The stream maintains the target of each series day; a repeated booking revises it. Scores on the dates of a
-    batch are then computed anew from the targets, so no rounding error builds up over the batches.
+    The stream maintains the target of each series day; a repeated booking revises it. A batch joins its series days to
+    their forecasts, takes their old errors out of the stored sums and puts the new ones in. The forecasts are those
+    that were there when the job first ran.
     """
     tables, folder = Tables(spark, data_dir), output_location(spark, output_dir)
-    forecasts = materialize(usable_forecasts(tables.read("run_forecasts")))
-    cells = forecasts.select("*", F.posexplode("predictions").alias("step", "prediction")).withColumns(
-        {"horizon_day": F.col("step") + 1, "date": F.date_add("pred_start", "step")}
-    )
-    run_dates = materialize(cells.select(*RUN_DAY, "date").distinct())
-    dates = [row.date for row in run_dates.select("date").distinct().collect()]
+    usable = usable_forecasts(tables.read("run_forecasts"))
+    forecasts = KeyedTable(folder / "forecasts", FORECAST_KEY, usable.schema, by_store())
+    if forecasts.version < 0:
+        forecasts.upsert(usable)
+
+    dates = sorted({row.date for row in predicted_dates(forecasts.read()).collect()})
     actuals = (
         tables.stream("sales_train", pace.files_per_batch)
         .where(F.col("date").isin(dates) & F.isnotnull("sales"))
         .groupBy(*SERIES_DAY)
         .agg(non_negative(F.avg("sales")).alias("target"))
     )
-    targets = KeyedTable(folder / "targets", SERIES_DAY, actuals.schema)
+    targets = KeyedTable(folder / "targets", SERIES_DAY, actuals.schema, F.concat_ws("_", by_month(), by_store()))
+    scores = KeyedTable(folder / "forecast_scores", RUN_DAY, _SCORE_SCHEMA, by_block("run_id", _RUN_BLOCK_BITS))
+
+    def rescore(revised: DataFrame, batch_id: int) -> DataFrame:
+        # The scores are committed before the targets, so a replayed batch either is in them or finds the old targets.
+        if not scores.holds_batch(batch_id):
+            before = targets.read(matching=revised.select(*SERIES_DAY)).withColumnRenamed("target", "old_target")
+            days = revised.join(before, SERIES_DAY, "left")
+            with Workspace(spark) as workspace:
+                gains = workspace.save(_error_gains(forecasts.read(matching=revised.select(*SERIES)), days))
+                scores.upsert(_scores(scores.read(matching=gains.select(*RUN_DAY)), gains), batch_id)
+        return revised
+
+    keep_current(targets, actuals, pace, rescore)
+    return scores.read().drop("squared", "absolute")
+
 
-    def changes(revised: DataFrame, batch_id: int) -> DataFrame:
-        targets.upsert(revised, batch_id)
-        outdated = run_dates.join(F.broadcast(revised.select("date").distinct()), "date")
-        scored = join_splittable(cells, outdated, RUN_DAY, "left_semi").join(targets.read(), SERIES_DAY)
-        return daily_scores(scored.withColumn("log_error", log_error()))
+def _scores(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_cells", "squared", "absolute")]
+    totals, count = stored.select(gains.columns).union(gains).groupBy(*RUN_DAY).agg(*sums), F.col("n_cells")
+    means = {"rmsle": F.sqrt(F.col("squared").cast("double") / count), "mae": non_negative("absolute") / count}
+    return totals.withColumns(means)
 
-    return keep_current(KeyedTable(folder / "forecast_scores", RUN_DAY, _SCORE_SCHEMA), actuals, pace, changes)
+
+def _error_gains(forecasts: DataFrame, days: DataFrame) -> DataFrame:
+    """What the sums of each run and horizon day gain when series days go from their `old_target` to their `target`."""
+    step = F.date_diff("date", "pred_start")
+    cells = forecasts.join(days, SERIES).where(step.between(0, HORIZON - 1)).withColumn("horizon_day", step + 1)
+    prediction = F.col("predictions")[step]
+
+    def squared(target: str) -> Column:
+        return zero_if_null((log_error(prediction, target) ** 2).cast(_SQUARE_TYPE))
+
+    def absolute(target: str) -> Column:
+        return zero_if_null(F.abs(prediction - F.col(target)))
+
+    return cells.groupBy(*RUN_DAY).agg(
+        F.sum(flag(F.isnull("old_target"))).alias("n_cells"),
+        F.sum(squared("target") - squared("old_target")).alias("squared"),
+        F.sum(absolute("target") - absolute("old_target")).alias("absolute"),
+    )

@@ -2,34 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans.ingest.revisions import winning_revisions
+from shelfcast.plans.ingest.revisions import by_id, winning_revisions
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.schemas import TABLE_SCHEMAS
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
 from shelfcast.streaming.sinks import Pace, keep_current
 
-_REVISED_ROW_SCHEMA = """
-    id bigint, revision_id bigint, date date, store_nbr bigint, family string, sales double, onpromotion bigint,
-    n_revisions bigint
-"""
-
 
 def stream_revision_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each revised id's winning revision and its number of distinct revisions current.
 
-    Revisions are filed in a ledger by ``revision_id``, where a copy replaces its twin. The ids of a batch are
-    then decided anew from the ledger, so neither copies nor the order of arrival can matter.
+    The state store holds the revision ids seen so far and each id's winner and count. So neither copies nor the order
+    of arrival can matter, and a batch reads no stored row.
     """
-    folder = output_location(spark, output_dir)
-    ledger = KeyedTable(folder / "revision_ledger", ["revision_id"], TABLE_SCHEMAS["sales_revisions"])
-
-    def changes(revisions: DataFrame, batch_id: int) -> DataFrame:
-        ledger.upsert(revisions.distinct(), batch_id)
-        rivals = ledger.read(matching=revisions.select("id").distinct())
-        return winning_revisions(rivals).withColumnRenamed("n_rows", "n_revisions")
-
-    revisions = Tables(spark, data_dir).stream("sales_revisions", pace.files_per_batch)
-    return keep_current(KeyedTable(folder / "revised_rows", ["id"], _REVISED_ROW_SCHEMA), revisions, pace, changes)
+    revisions = Tables(spark, data_dir).stream("sales_revisions", pace.files_per_batch).dropDuplicates(["revision_id"])
+    winners = winning_revisions(revisions).withColumnRenamed("n_rows", "n_revisions").drop("revised_at")
+    table = KeyedTable(output_location(spark, output_dir) / "revised_rows", ["id"], winners.schema, by_id())
+    return keep_current(table, winners, pace)

@@ -7,10 +7,10 @@ from shelfcast.columns import SERIES, SERIES_DAY, STORE_DAY
 from shelfcast.functions.numbers import zero_if_null
 from shelfcast.plans.exploration.tallies import as_tallies, mean_sales, roll_up
 from shelfcast.plans.features.promotions import PROMO_WINDOWS, days_since, promo_date
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import KeyedTable, by_month
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
-from shelfcast.streaming.sinks import Pace, keep_current
+from shelfcast.streaming.sinks import Pace, by_store, keep_current
 
 _PROMO_STATE_SCHEMA = """
     store_nbr bigint, family string, last_date date, promo_sum_7d bigint, promo_sum_30d bigint, last_promo_date date,
@@ -49,7 +49,7 @@ def stream_sales_traffic_join(
         .drop("bookings")
         .withColumn("sales_per_transaction", F.try_divide("total_sales", "transactions"))
     )
-    table = KeyedTable(output_location(spark, output_dir) / "sales_traffic", STORE_DAY, store_days.schema)
+    table = KeyedTable(output_location(spark, output_dir) / "sales_traffic", STORE_DAY, store_days.schema, by_month())
     return keep_current(table, store_days, pace)
 
 
@@ -85,8 +85,11 @@ def advance_promo_state(state: DataFrame, bookings: DataFrame) -> DataFrame:
 def stream_promo_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each series' latest promotion features current, ready for the next forecast."""
-    table = KeyedTable(output_location(spark, output_dir) / "promo_state", SERIES, _PROMO_STATE_SCHEMA)
+    """Keep each series' latest promotion features current, ready for the next forecast.
+
+    A batch reads the state of only those blocks of stores that it has bookings for.
+    """
+    table = KeyedTable(output_location(spark, output_dir) / "promo_state", SERIES, _PROMO_STATE_SCHEMA, by_store())
 
     def changes(bookings: DataFrame, _: int) -> DataFrame:
         return advance_promo_state(table.read(matching=bookings.select(*SERIES).distinct()), bookings)

@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.session import session_settings
+from shelfcast.sources.keyed_table import KeyedTable, by_block
+from shelfcast.sources.scratch import Workspace
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,11 @@ class Pace:
     every: str | None = None
 
 
+def by_store() -> Column:
+    """Partitions of 256 stores, so that more stores make more partitions rather than larger ones."""
+    return by_block("store_nbr", 8)
+
+
 def keep_current(
     table: KeyedTable, stream: DataFrame, pace: Pace, changes: Callable[[DataFrame, int], DataFrame] | None = None
 ) -> DataFrame:
@@ -33,15 +40,14 @@ def keep_current(
         if table.holds_batch(batch_id):
             # Spark saves the state of a batch only if it is computed.
             batch.write.format("noop").mode("append").save()
-        elif changes is None:
-            table.upsert(batch, batch_id)
-        else:
-            batch.persist()
-            try:
-                batch.count()
-                table.upsert(changes(batch, batch_id), batch_id)
-            finally:
-                batch.unpersist()
+            return
+        # A stream turns adaptive execution off, but within a batch it may size files and split hot keys as usual.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            if changes is None:
+                table.upsert(batch, batch_id)
+            else:
+                with Workspace(table.folder.spark) as workspace:
+                    table.upsert(changes(workspace.save(batch), batch_id), batch_id)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", (table.folder / "checkpoint").path)

@@ -6,9 +6,10 @@ import pytest
 
 from shelfcast.plans.ingest import csv_sources, duckdb_sql, revisions, sales_lines
 from shelfcast.plans.series.panel import daily_cells
+from shelfcast.session import session_settings
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import RAW_SOURCES
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.tables import MULTI_LINE_SETTING, Tables
 from tests.odd_chain import odd_chain
 from tests.support import Stopped, add_file, assert_matches_sql, assert_same_rows, stopping_at, write_tables
 
@@ -61,7 +62,9 @@ def test_exported_sources_load_back_unchanged(spark, odd_dir, tmp_path):
     tables, folder = Tables(spark, odd_dir), Location(spark, str(tmp_path))
     csv_sources.export_sources(tables, folder)
     for name in RAW_SOURCES:
-        for loaded in (csv_sources.load_sources(folder)[name], Tables(spark, folder.path).read(name)):
+        with session_settings(spark, {MULTI_LINE_SETTING: name}):
+            found = Tables(spark, folder.path).read(name)
+        for loaded in (csv_sources.load_sources(folder)[name], found):
             assert sorted(map(repr, loaded.collect())) == sorted(map(repr, tables.read(name).collect()))
 
 
@@ -104,3 +107,21 @@ def test_refreshed_cells_equal_a_rebuild_even_after_a_revision_is_superseded(spa
         add_file(folder, "sales_revisions", [moved_row])
         revisions.panel_incremental_refresh(spark, folder, output.path)
         assert_same_rows(revisions.stored_cells(output), daily_cells(revisions.sales_revision_merge(spark, folder)))
+
+
+def test_a_refresh_writes_only_the_months_that_new_revisions_touch(spark, tmp_path):
+    chain, output = odd_chain(), tmp_path / "out"
+    folder = write_tables(tmp_path / "in", sales_train=chain["sales_train"], sales_revisions=chain["sales_revisions"])
+    revisions.panel_incremental_refresh(spark, folder, str(output))
+    before = {path: path.stat().st_mtime_ns for path in output.rglob("*")}
+
+    # Without new revisions, the job does not even need the sales.
+    add_file(tmp_path / "no_sales", "sales_revisions", chain["sales_revisions"])
+    listed = revisions.panel_incremental_refresh(spark, str(tmp_path / "no_sales"), str(output))
+    assert_matches_sql(listed, duckdb_sql.REFRESHED_CELLS, folder)
+    assert {path: path.stat().st_mtime_ns for path in output.rglob("*")} == before
+
+    add_file(folder, "sales_revisions", [(999, datetime(2018, 1, 1, tzinfo=UTC), -7, date(2017, 6, 3), 1, "A", 5.0, 0)])
+    revisions.panel_incremental_refresh(spark, folder, str(output))
+    (written,) = set((output / "cells").rglob("*.parquet")) - set(before)
+    assert written.parent.name == "part=2017-06" and spark.read.parquet(str(written)).count() == 1

@@ -4,12 +4,15 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.session import session_settings
 from shelfcast.sources.csv_files import read_csv, write_csv
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import KeyedTable, by_block
 from shelfcast.sources.location import Location
-from shelfcast.sources.scratch import materialize, shared_folder
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.schemas import small_table
+from shelfcast.sources.scratch import Workspace, materialize, shared_folder
+from shelfcast.sources.tables import MULTI_LINE_SETTING, Tables
 from tests.support import assert_same_rows
 
 
@@ -35,9 +38,17 @@ def test_delivered_csv_files_are_found_under_their_short_names(spark, tmp_path):
         tables.read("sales_train")
 
 
+def test_tasks_share_a_large_csv_file_whatever_its_name(spark, tmp_path):
+    (tmp_path / "store_transactions.csv").write_text("date,store_nbr,transactions\n" + "2017-01-02,1,5\n" * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert Tables(spark, str(tmp_path)).receipts.rdd.getNumPartitions() == 4
+        with session_settings(spark, {MULTI_LINE_SETTING: "store_transactions"}):
+            assert Tables(spark, str(tmp_path)).receipts.rdd.getNumPartitions() == 1
+
+
 def test_upserts_act_like_a_dictionary_across_snapshots(spark, tmp_path):
     schema, expected = "key int, value int", {}
-    table = KeyedTable(Location(spark, str(tmp_path)), ["key"], schema, snapshot_every=3)
+    table = KeyedTable(Location(spark, str(tmp_path)), ["key"], schema, by_block("key", 2), snapshot_every=3)
     assert table.read().isEmpty() and not table.holds_batch(0)
     for batch in range(8):
         changes = {key: batch or None for key in range(batch % 3, batch + 2, 2)}
@@ -48,6 +59,31 @@ def test_upserts_act_like_a_dictionary_across_snapshots(spark, tmp_path):
     assert_same_rows(table.read(matching=spark.createDataFrame([(2,), (99,)], "key int")), [(2, expected[2])])
 
 
+def test_upserts_take_bounded_space_and_leave_other_partitions_alone(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(Location(spark, str(tmp_path)), ["key"], schema, by_block("key", 2), snapshot_every=8)
+
+    schema = "key int, value int"
+    opened().upsert(small_table(spark, [(key, -1) for key in range(12)], schema))
+    table, of_the_first_run = opened(), set(tmp_path.rglob("*.parquet"))
+    for value in range(50):
+        table.upsert(small_table(spark, [(5, value)], schema), clustered=True)
+        assert len(set(tmp_path.rglob("*.parquet")) - of_the_first_run) <= 9
+
+    assert of_the_first_run <= set(tmp_path.rglob("*.parquet"))
+    assert_same_rows(table.read(), [(key, 49 if key == 5 else -1) for key in range(12)])
+    (file,) = table.read(matching=small_table(spark, [(9,)], "key int")).inputFiles()
+    assert "/version=0/part=2/" in file
+
+
+def test_a_workspace_removes_all_but_what_is_kept(spark):
+    with Workspace(spark) as workspace:
+        passing, total = workspace.measure(spark.range(5), F.sum("id"))
+        kept = workspace.keep(passing)
+    assert (total, kept.count()) == (10, 5)
+    assert not any(Location(spark, file).exists() for file in passing.inputFiles())
+
+
 def test_a_document_is_replaced_whole(spark, tmp_path):
     document = Location(spark, str(tmp_path)) / "new" / "note.json"
     document.write_document({"text": "long " * 500})

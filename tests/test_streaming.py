@@ -1,3 +1,8 @@
+from datetime import UTC, date, datetime
+from unittest import mock
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -40,3 +45,36 @@ def test_late_files_stops_and_replays_change_nothing(spark, tmp_path, job):
         with stop, pytest.raises(StreamingQueryException, match="Stopped"):
             job(spark, folder, output, pace)
     assert_matches_sql(job(spark, folder, output, pace), QUERIES[job], folder)
+
+
+@pytest.mark.parametrize("job", [job for job in QUERIES if job is not sales.stream_daily_sales])
+def test_a_small_batch_costs_the_same_with_ten_times_the_history(spark, tmp_path, job):
+    day, made, load = date(2017, 7, 26), datetime(2017, 8, 1, tzinfo=UTC), KeyedTable._load
+
+    def cost(blocks: int) -> tuple[int, int]:
+        """The stored rows that one more booking and revision read, and the rows that they write."""
+        stores, output, opened = range(0, 256 * blocks, 32), tmp_path / f"out{blocks}", set()
+        rows = [(store, day, store, "A", 2.0, 1) for store in stores]
+        folder = write_tables(
+            tmp_path / f"in{blocks}",
+            sales_train=rows,
+            sales_revisions=[(row[0], made, *row) for row in rows],
+            run_forecasts=[(1, store, "A", day, [1.0] * 16) for store in stores],
+        )
+        job(spark, folder, str(output))
+        stored = set(output.rglob("*.parquet"))
+        add_file(folder, "sales_train", [(1, day, 0, "A", 4.0, 1)])
+        add_file(folder, "sales_revisions", [(1, made, *rows[0])])
+
+        def watched(table, folders, matching):
+            loaded = load(table, folders, matching)
+            opened.update(loaded.inputFiles() if spark.streams.active else [])
+            return loaded
+
+        with mock.patch.object(KeyedTable, "_load", watched):
+            job(spark, folder, str(output))
+        read = [path for path in stored if str(path) in {urlparse(file).path for file in opened}]
+        written = set(output.rglob("*.parquet")) - stored
+        return tuple(sum(pq.read_metadata(path).num_rows for path in paths) for paths in (read, written))
+
+    assert cost(10) == cost(1)
