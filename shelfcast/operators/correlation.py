@@ -14,6 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import varies
+from shelfcast.sources.schemas import small_table
+
 # Tasks carry this module's code with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -88,3 +91,14 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     swapped = F.struct(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"))
     return unordered.select(F.inline(F.array_distinct(F.array(F.struct("feature_a", "feature_b"), swapped))), "n", "r")
+
+
+def correlations_with(rows: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """One row of ``correlation_matrix``: `n` and `r` of each `feature` with ``target``, by built-in aggregates."""
+    values = F.posexplode(F.array(*[F.col(name).cast("double") for name in features])).alias("place", "x")
+    pairs = rows.select(F.col(target).alias("y"), values).dropna()
+    r = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    bounded = F.when(varies("x") & varies("y") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    found = pairs.groupBy("place").agg(F.count("*").alias("n"), bounded.alias("r"))
+    names = small_table(rows.sparkSession, list(enumerate(features)), "place int, feature string")
+    return names.join(found, "place", "left").fillna({"n": 0}).drop("place")

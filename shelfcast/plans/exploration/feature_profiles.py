@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CYCLICAL_FEATURES
 from shelfcast.functions.numbers import snap_to_zero, zero_if_null
-from shelfcast.operators.correlation import correlation_matrix
+from shelfcast.operators.correlation import correlation_matrix, correlations_with
 from shelfcast.operators.histograms import histogram
 from shelfcast.operators.quantiles import frequencies
 from shelfcast.operators.ranking import highest_first, top
@@ -40,8 +40,7 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_sales_correlations(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """The features with the highest signed correlation with sales."""
-    pairs = feature_correlation_matrix(spark, data_dir).withColumnRenamed("feature_b", "feature")
-    with_sales = pairs.where((F.col("feature_a") == "sales") & (F.col("feature") != "sales"))
+    with_sales = correlations_with(_training_rows(Tables(spark, data_dir)), "sales", NUMERIC_FEATURES)
     return top(with_sales, count, highest_first("r", "feature")).select("feature", "rank", "n", "r")
 
 

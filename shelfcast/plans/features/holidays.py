@@ -13,6 +13,9 @@ from shelfcast.sources.tables import Tables
 
 HOLIDAY = "Holiday"
 
+# All dates up to the year 9999 make some 114,000 blocks of so many days.
+_BLOCK_DAYS = 32
+
 
 def is_holiday() -> Column:
     """1 where ``holiday_type`` is exactly 'Holiday', wherever it applies and even if it was moved, else 0."""
@@ -57,21 +60,25 @@ def with_single_holiday(rows: DataFrame, holidays: DataFrame) -> DataFrame:
 def with_holiday_distance(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``days_to_holiday`` and ``days_from_holiday``: an as-of join in both directions.
 
-    The stretch from one holiday to the next is spelled out day by day, which turns the as-of join into an
-    equi-join with one row per date. After the last holiday there is no next one. Up to the first holiday
-    ``days_from_holiday`` counts towards it and so is 0 or negative.
+    The stretch from one holiday to the next is listed under each block of days that it reaches. That turns the
+    as-of join into an equi-join with a table that stays small even if a year was mistyped. After the last holiday
+    there is no next one. Up to the first holiday ``days_from_holiday`` counts towards it and so is 0 or negative.
     """
+
+    def block(day: str) -> Column:
+        return F.floor(F.unix_date(day) / _BLOCK_DAYS)
+
     dates = holidays.where(is_holiday() == 1).select(F.col("date").alias("next_holiday"))
-    stretch = F.sequence(F.date_add("previous_holiday", 1), "next_holiday")
     neighbours = (
         dates.withColumn("previous_holiday", F.lag("next_holiday").over(Window.orderBy("next_holiday")))
         .where(F.col("previous_holiday") < F.col("next_holiday"))
-        .withColumn("date", F.explode(stretch))
+        .withColumn("block", F.explode(F.sequence(block("previous_holiday"), block("next_holiday"))))
     )
+    in_stretch = (F.col("previous_holiday") < F.col("date")) & (F.col("date") <= F.col("next_holiday"))
     first, last = (dates.agg(extreme("next_holiday")).scalar() for extreme in (F.min, F.max))
     following = F.coalesce("next_holiday", F.when(F.col("date") <= first, first))
     preceding = F.coalesce("previous_holiday", F.when(F.col("date") > last, last), first)
-    return rows.join(F.broadcast(neighbours), "date", "left").select(
+    return rows.join(F.broadcast(neighbours), (block("date") == F.col("block")) & in_stretch, "left").select(
         *rows.columns,
         F.date_diff(following, "date").alias("days_to_holiday"),
         F.date_diff("date", preceding).alias("days_from_holiday"),

@@ -6,7 +6,7 @@ holiday copies and joined with nothing it does not need. In the report it runs o
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import is_weekend
@@ -54,8 +54,12 @@ def pre_holiday_effect(rows: DataFrame) -> DataFrame:
 
 def oil_shock_effect(rows: DataFrame) -> DataFrame:
     """The deviation that defines a shock is taken over rows, so busy days weigh more."""
-    each_copy = F.explode(F.array_repeat("oil_pct_change", F.col("copies").cast("int"))).alias("change")
-    deviation = F.lit(rows.select(each_copy).agg(F.stddev_samp("change")).first()[0]).cast("double")
+    change, weight = F.col("oil_pct_change"), F.col("weight")
+    changes = rows.where(change.isNotNull()).groupBy(change).agg(F.sum("copies").alias("weight"))
+    # There is at most one change per date, so one task can hold them all.
+    mean = F.sum(change * weight).over(Window.partitionBy()) / F.sum(weight).over(Window.partitionBy())
+    variance = F.try_divide(F.sum(weight * (change - F.col("mean")) ** 2), F.sum(weight) - 1)
+    deviation = F.lit(changes.withColumn("mean", mean).agg(F.sqrt(variance)).first()[0]).cast("double")
     size = F.abs("oil_pct_change")
     groups = _grouped(rows, size > SHOCK_DEVIATIONS * deviation, size <= STABLE_DEVIATIONS * deviation)
     return trimmed_t_test(groups, "sales", weight="copies")

@@ -68,6 +68,14 @@ def test_spark_can_split_a_hot_join_key(spark, sample_dir):
         assert "skew=true" in executed_plan(join_splittable(rows, rows.groupBy("store_nbr").count(), ["store_nbr"]))
 
 
+def test_spark_can_split_the_web_store_when_the_stores_are_joined(spark, sample_dir):
+    tables = Tables(spark, sample_dir)
+    table = FeatureTable.derive(tables.sales, tables)
+    facts = table.facts.withColumn("store_nbr", F.expr("IF(id % 3 = 0, id % 11, 1)")).repartition(8)
+    with session_settings(spark, EAGER_SKEW_HANDLING):
+        assert re.search(r"skew=true\) \[store_nbr#\d+L\]", executed_plan(table._replace(facts=facts).rows()))
+
+
 def test_a_hot_group_of_a_histogram_is_split_even_if_spark_is_not_forced_to(spark):
     rows = spark.range(60_000, numPartitions=8).withColumn("run_id", F.expr("IF(id % 3 = 0, id % 11, 1)"))
     with session_settings(spark, {**EAGER_SKEW_HANDLING, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
