@@ -13,8 +13,9 @@ from shelfcast.plans.series.splits import PRESETS, SplitPlan
 
 _PACKAGES = ["shelfcast.plans", "shelfcast.forecasting", "shelfcast.streaming"]
 
-_PARSERS: dict[type, Callable[[str], Any]] = {
+_PARSERS: dict[Any, Callable[[str], Any]] = {
     str: str,
+    str | None: str,
     int: int,
     float: float,
     bool: {"true": True, "false": False}.__getitem__,
@@ -37,7 +38,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def parse_parameters(query: Callable[..., DataFrame], assignments: Iterable[str]) -> dict[str, Any]:
     """Texts such as 'history=90' as typed arguments of ``query``. A split plan is given by the name of its preset."""
-    kinds = {name: kind for name, kind in get_type_hints(query).items() if kind in _PARSERS and name != "data_dir"}
+    hints = get_type_hints(query).items()
+    kinds = {name: kind for name, kind in hints if kind in _PARSERS and name not in ("data_dir", "output_dir")}
     parameters = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in kinds:

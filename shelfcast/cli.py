@@ -18,7 +18,7 @@ from shelfcast.forecasting.runs import Run
 from shelfcast.forecasting.settings import MODEL_TYPES, Settings
 from shelfcast.forecasting.workflow import STAGES, raw_files_to_leaderboard
 from shelfcast.operators.forecast_metrics import forecast_metrics
-from shelfcast.plans.features.table import FeatureTable, feature_table_build
+from shelfcast.plans.features.table import feature_table_build
 from shelfcast.plans.series.cache import SeriesCache
 from shelfcast.plans.series.splits import SplitPlan
 from shelfcast.session import create_session
@@ -59,7 +59,7 @@ def features(spark: SparkSession, options: Options) -> DataFrame:
 def prepare(spark: SparkSession, options: Options) -> DataFrame:
     """Turn the saved feature tables into the series cache."""
     folder = Location(spark, options.work_dir)
-    return SeriesCache.prepare(FeatureTable.load(folder / "features"), folder / "cache").describe()
+    return SeriesCache.prepare(folder / "features", folder / "cache").describe()
 
 
 def describe(spark: SparkSession, options: Options) -> DataFrame:
@@ -69,7 +69,7 @@ def describe(spark: SparkSession, options: Options) -> DataFrame:
 
 def train(spark: SparkSession, options: Options) -> DataFrame:
     """Train a model from the series cache and test it."""
-    folder, settings = Location(spark, options.work_dir), Settings.of(options.model_type, **_chosen_settings(options))
+    folder, settings = Location(spark, options.work_dir), Settings(options.model_type, **_chosen_settings(options))
     plan = SplitPlan.ending_at(options.start)
     _, cells = jobs.train_and_test(folder, SeriesCache(folder / "cache"), plan, settings, options.name)
     return forecast_metrics(cells, []).drop("per_day_rmsle")

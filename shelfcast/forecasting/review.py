@@ -4,10 +4,11 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.runs import NoSavedModelError, Run
+from shelfcast.forecasting.runs import CELL_SCHEMA, NoSavedModelError, Run
 from shelfcast.plans.evaluation import error_analysis
 from shelfcast.plans.evaluation.leaderboard import evaluate_runs, publish_leaderboard
 from shelfcast.plans.evaluation.run_logs import RESULTS_FOLDER
@@ -20,8 +21,6 @@ from shelfcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_CELL_SCHEMA = "store_nbr bigint, family string, pred_start date, horizon_day int, prediction double, target double"
-
 _ANALYSES = [
     error_analysis.error_statistics,
     error_analysis.error_growth,
@@ -51,7 +50,7 @@ def recorded_forecasts(spark: SparkSession, *paths: str) -> DataFrame:
     """The test forecasts that runs have saved at ``paths``, with their targets."""
     days = F.sort_array(F.collect_list(F.struct("horizon_day", "prediction", "target")))
     return (
-        spark.read.schema(_CELL_SCHEMA)
+        spark.read.schema(CELL_SCHEMA)
         .parquet(*paths)
         .groupBy(F.xxhash64(_run_name(2)).alias("run_id"), *WINDOW_KEY)
         .agg(days["prediction"].alias("predictions"), days["target"].alias("targets"))
@@ -67,10 +66,10 @@ def rank_runs(runs: Location, cache: SeriesCache, plan: SplitPlan) -> DataFrame:
     def retest(run: Run) -> str | None:
         try:
             model = run.load_model()
-        except (FileNotFoundError, KeyError, TypeError, ValueError) as problem:
+        except (AnalysisException, FileNotFoundError, KeyError, TypeError, ValueError) as problem:
             log.warning("Skipping %s, whose model cannot be read: %r", run.folder, problem)
             return None
-        run.record_test(model.forecast(cache, plan))
+        run.test(model, cache, plan)
         return run.test_forecast.path
 
     tests = run_together(runs.spark, *[partial(retest, run) for run in Run.all_trained(runs)], at_once=3)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY, HORIZON
-from shelfcast.forecasting.data import shards
+from shelfcast.forecasting.data import Windows, series_with_starts
 from shelfcast.forecasting.jobs import HOLDOUT, train_run
 from shelfcast.forecasting.runs import Run
-from shelfcast.forecasting.settings import REGRESSION_TYPES, Settings
+from shelfcast.forecasting.settings import MODEL_TYPES, Settings
 from shelfcast.operators.forecast_metrics import forecast_metrics
 from shelfcast.operators.ranking import top
-from shelfcast.plans.features.table import FeatureTable, feature_table_build
+from shelfcast.plans.features.table import feature_table_build
 from shelfcast.plans.series.cache import SeriesCache
 from shelfcast.plans.series.samples import cut_windows, require_whole_windows
 from shelfcast.plans.series.splits import SPLITS, SplitPlan
@@ -26,7 +26,7 @@ from shelfcast.sources.scratch import output_location
 
 log = logging.getLogger(__name__)
 
-STAGES = ["features", "cache", "validation", *REGRESSION_TYPES, "leaderboard"]
+STAGES = ["features", "cache", "validation", *MODEL_TYPES, "leaderboard"]
 
 _LEADERBOARD_SCHEMA = """
     model string, rank int, n_cells bigint, mean_target double, overall_rmsle double, public_rmsle double,
@@ -45,9 +45,9 @@ class Workflow:
         self.data_dir, self.folder, self.plan = data_dir, folder, plan
         self._work = {
             "features": lambda: feature_table_build(folder.spark, data_dir, (folder / "features").path),
-            "cache": lambda: SeriesCache.prepare(FeatureTable.load(folder / "features"), folder / "cache"),
+            "cache": lambda: SeriesCache.prepare(folder / "features", folder / "cache"),
             "validation": self._validate_samples,
-            **{model_type: partial(self._train, model_type) for model_type in REGRESSION_TYPES},
+            **{model_type: partial(self._train, model_type) for model_type in MODEL_TYPES},
             "leaderboard": self._rank_models,
         }
 
@@ -87,7 +87,7 @@ class Workflow:
     def _validate_samples(self) -> None:
         self.plan.require_no_leakage()
         cache, days = self._cache(), self.plan.days(HISTORY)
-        series = shards(cache, cache.dictionary(), {split: self.plan.starts(split) for split in SPLITS}, days)
+        series = series_with_starts(cache, [Windows.of(self.plan, split) for split in SPLITS], days)
         samples = require_whole_windows(cut_windows(series.withColumn("pred_start", F.explode("starts")), days))
         counts = dict(samples.groupBy("split").count().collect())
         if len(counts) < len(SPLITS):
@@ -98,15 +98,15 @@ class Workflow:
         return f"{model_type}_{self._receipt(model_type)['attempt']}"
 
     def _train(self, model_type: str) -> None:
-        train_run(self.folder, self._cache(), self.plan, Settings.of(model_type), self._run_name(model_type))
+        train_run(self.folder, self._cache(), self.plan, Settings(model_type), self._run_name(model_type))
 
     def _score(self, model_type: str) -> DataFrame:
         run = Run(self.folder / "runs" / self._run_name(model_type))
-        cells = run.record_test(run.load_model().forecast(self._cache(), self.plan))
+        cells = run.test(run.load_model(), self._cache(), self.plan)
         return cells.select(F.lit(model_type).alias("model"), "horizon_day", "prediction", "target")
 
     def _rank_models(self) -> None:
-        cells = run_together(self.folder.spark, *[partial(self._score, model_type) for model_type in REGRESSION_TYPES])
+        cells = run_together(self.folder.spark, *[partial(self._score, model_type) for model_type in MODEL_TYPES])
         board = top(forecast_metrics(reduce(DataFrame.union, cells), ["model"]), len(cells), ["overall_rmsle", "model"])
         n_cells = (HORIZON * F.col("n_forecasts")).alias("n_cells")
         board = board.select("model", "rank", n_cells, "mean_target", "overall_rmsle", "public_rmsle", "private_rmsle")

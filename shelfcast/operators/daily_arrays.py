@@ -37,6 +37,10 @@ class DayRange:
         starts = list(starts)
         return cls(min(starts) - timedelta(before), max(starts) + timedelta(length - 1))
 
+    @classmethod
+    def before(cls, day: date) -> DayRange:
+        return cls(date.min, day - timedelta(1))
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
@@ -53,6 +57,9 @@ class DayRange:
         return F.date_diff(day, F.lit(self.first))
 
 
+ALL_DAYS = DayRange(date.min, date.max)
+
+
 @dataclass(frozen=True)
 class DailyValue:
     """How a day's rows become one number: by an ``aggregate`` that skips nulls of ``value``, or else 0."""
@@ -116,13 +123,32 @@ def _collected(
     in_order = F.sort_array(F.collect_list(F.when(index.isNotNull(), found)))
     groups = parts.groupBy(*keys).agg(in_order.alias("_found"), *others)
 
-    def gap(until: Column, previous: Column) -> Column:
-        return F.array_repeat(missing, until - F.coalesce(F.get("_found", previous)["_index"], F.lit(-1)) - 1)
+    def gap(place: Column) -> Column:
+        """How many values are missing before the part at ``place``, or after the last part."""
+        until, previous = (F.get("_found", at)["_index"] for at in (place, place - 1))
+        return F.coalesce(until, F.lit(length)) - F.coalesce(previous, F.lit(-1)) - 1
+
+    def padded(first: Column, count: Column) -> Column:
+        return F.concat(F.array_repeat(missing, gap(first)), F.slice("_found", first + 1, count))
 
-    through_last = F.transform("_found", lambda part, place: F.concat(gap(part["_index"], place - 1), F.array(part)))
-    gapless = F.concat(F.flatten(through_last), gap(F.lit(length), F.size("_found") - 1))
+    edged = groups.withColumn("_edges", stretch_edges(F.size("_found"), lambda place: gap(place) > 0))
+    gapless = F.concat(by_stretch("_edges", padded), F.array_repeat(missing, gap(F.size("_found"))))
     arrays = [F.col("_all")[name].alias(name) for name in blanks]
-    return groups.withColumn("_all", gapless).select(*groups.drop("_found").columns, *arrays)
+    return edged.withColumn("_all", gapless).select(*groups.drop("_found").columns, *arrays)
+
+
+def stretch_edges(length: Column, begins: Callable[[Column], Column]) -> Column:
+    """The places in an array of this ``length`` at which a stretch ``begins``, from 0 on and followed by the length."""
+    return F.filter(F.sequence(F.lit(0), length), lambda place: (place == 0) | (place == length) | begins(place))
+
+
+def by_stretch(edges: str, piece: Callable[[Column, Column], Column]) -> Column:
+    """An array made of one ``piece`` per stretch, given its first place and its size.
+
+    Spark interprets lambdas, so copying whole stretches is far cheaper than visiting every day.
+    """
+    firsts, ends = (F.slice(edges, start, F.size(edges) - 1) for start in (1, 2))
+    return F.flatten(F.zip_with(firsts, ends, lambda first, end: piece(first, end - first)))
 
 
 def shared_arrays(calendar: DataFrame, days: DayRange, values: Mapping[str, Column]) -> Column:

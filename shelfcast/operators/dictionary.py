@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,35 +19,39 @@ NULL_LABEL = "MISSING"
 _ENTRY_SCHEMA = "value string, code int"
 
 
-def _label(feature: str, null_label: str) -> Column:
+def label_of(feature: str, null_label: str = NULL_LABEL) -> Column:
+    """The text under which a value is listed."""
     return F.coalesce(F.col(feature).cast("string"), F.lit(null_label))
 
 
+def distinct_labels(sources: Sequence[DataFrame], null_label: str = NULL_LABEL) -> DataFrame:
+    """Each `value` that occurs in a column of ``sources``, with the column's name as `feature`."""
+
+    def labels(source: DataFrame) -> DataFrame:
+        texts = source.select(*[label_of(feature, null_label).alias(feature) for feature in source.columns])
+        return texts.unpivot([], source.columns, "feature", "value")
+
+    return reduce(DataFrame.union, map(labels, sources)).distinct()
+
+
 class LabelDictionary:
     """Saved vocabularies. A code is the position, from 0, of a value's text in code point order.
 
     Each feature has a folder of its own. Spark therefore knows the size of every vocabulary, broadcasts
-    the small ones and joins those that grow with the data by shuffle. Dictionaries with the same ``fit_id``
-    are copies and give the same codes.
+    the small ones and joins those that grow with the data by shuffle.
     """
 
     def __init__(self, folder: Location):
         """Open the dictionary saved in ``folder``."""
         self.folder = folder
-        self._summary = (folder / "vocabularies.json").read_document()
-        self.fit_id: str = self._summary["fit_id"]
-        self.null_label: str = self._summary["null_label"]
-        self.sizes: dict[str, int] = self._summary["sizes"]
+        summary = (folder / "vocabularies.json").read_document()
+        self.null_label: str = summary["null_label"]
+        self.sizes: dict[str, int] = summary["sizes"]
 
     @classmethod
     def fit(cls, sources: Sequence[DataFrame], folder: Location, null_label: str = NULL_LABEL) -> LabelDictionary:
         """Number the values of every column of ``sources``, a null counting as ``null_label``, and save them."""
-
-        def labels(source: DataFrame) -> DataFrame:
-            texts = source.select(*[_label(feature, null_label).alias(feature) for feature in source.columns])
-            return texts.unpivot([], source.columns, "feature", "value")
-
-        values = materialize(reduce(DataFrame.union, map(labels, sources)).distinct())
+        values = materialize(distinct_labels(sources, null_label))
 
         def save_codes() -> None:
             numbered = scan(values, ["feature"], ["value"], code=RunningSum(F.lit(1)))
@@ -57,17 +60,13 @@ class LabelDictionary:
 
         counts, _ = run_together(folder.spark, values.groupBy("feature").count().collect, save_codes)
         sizes = {feature: 0 for source in sources for feature in source.columns} | dict(counts)
-        summary = {"fit_id": uuid.uuid4().hex, "null_label": null_label, "sizes": sizes}
-        (folder / "vocabularies.json").write_document(summary)
+        (folder / "vocabularies.json").write_document({"null_label": null_label, "sizes": sizes})
         return cls(folder)
 
-    def copy(self, features: Sequence[str], folder: Location) -> LabelDictionary:
-        """Save the vocabularies of ``features`` as a dictionary of their own."""
-        entries = self.entries().where(F.col("feature").isin(*features)).drop("n_classes")
-        (folder / "codes").write_table(entries, partition_by="feature")
-        sizes = {feature: self.sizes[feature] for feature in features}
-        (folder / "vocabularies.json").write_document({**self._summary, "sizes": sizes})
-        return LabelDictionary(folder)
+    def damaged_features(self) -> list[str]:
+        """The features that have more or fewer saved entries than they were fitted with."""
+        found = dict(self.entries().groupBy("feature").count().collect()) if (self.folder / "codes").exists() else {}
+        return [feature for feature, size in self.sizes.items() if found.get(feature, 0) != size]
 
     def entries(self) -> DataFrame:
         """``feature``, ``value``, ``code`` and the size ``n_classes`` of the feature's vocabulary."""
@@ -82,6 +81,6 @@ class LabelDictionary:
                 rows = rows.withColumn(encoded(feature), F.lit(None).cast("int"))
                 continue
             codes = (self.folder / "codes" / f"feature={feature}").read_table(_ENTRY_SCHEMA)
-            same_label = _label(feature, self.null_label) == F.col("_label")
+            same_label = label_of(feature, self.null_label) == F.col("_label")
             rows = rows.join(codes.toDF("_label", encoded(feature)), same_label, "left").drop("_label")
         return rows

@@ -6,7 +6,7 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CALENDAR_ENTRY, CYCLICAL_FEATURES, TEXT_INTERACTIONS, encoded
@@ -86,15 +86,21 @@ class FeatureTable(NamedTuple):
             raise FileNotFoundError(f"{folder} holds no finished feature table. Build the features first.")
         return cls(**{name: (folder / name).read_table(schema) for name, schema in _PART_SCHEMAS.items()})
 
-    def save(self, folder: Location) -> FeatureTable:
+    @staticmethod
+    def origin(folder: Location) -> dict | None:
+        """The ``Tables.origin`` that the table in ``folder`` was saved with."""
+        return (folder / "status.json").read_document().get("origin")
+
+    def save(self, folder: Location, origin: dict | None = None) -> FeatureTable:
         """Save the table for the later stages, in place of an earlier one, and return it as read back."""
 
         def save_part(name: str) -> None:
-            (folder / name).write_table(getattr(self, name).select(*column_names(_PART_SCHEMAS[name])))
+            rows = getattr(self, name).select(*column_names(_PART_SCHEMAS[name]))
+            (folder / name).write_table(rows, partition_by="split" if "split" in rows.columns else None)
 
         (folder / "status.json").write_document({"complete": False})
         run_together(folder.spark, *[partial(save_part, name) for name in _PART_SCHEMAS])
-        (folder / "status.json").write_document({"complete": True})
+        (folder / "status.json").write_document({"complete": True, "origin": origin})
         return FeatureTable.load(folder)
 
     def dated_facts(self) -> DataFrame:
@@ -119,7 +125,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
     coded exports ``train.csv`` and ``test.csv``, and their sizes in ``shapes.json``. A rerun replaces them.
     """
     tables, folder = Tables(spark, data_dir), output_location(spark, output_dir)
-    table = FeatureTable.derive(tables.sales, tables).save(folder)
+    table = FeatureTable.derive(tables.sales, tables).save(folder, tables.origin)
     categories = Categories.found_in(*table)
     dictionary = categories.fit(CODED_COLUMNS, folder / "dictionary", MISSING_CATEGORY)
     coded = categories.coded(dictionary)
@@ -129,9 +135,9 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
 
     def export(split: str, *unknown: str) -> dict[str, int]:
         rows = for_export.where(F.col("split") == split).drop("split", "copy_no", *unknown)
-        shape = {"rows": table.facts.where(F.col("split") == split).count(), "columns": len(rows.columns)}
-        write_csv(rows, folder / f"{split}.csv")
-        return shape
+        written = Observation()
+        write_csv(rows.observe(written, F.count("*").alias("rows")), folder / f"{split}.csv")
+        return {"rows": written.get["rows"], "columns": len(rows.columns)}
 
     train, test = run_together(spark, partial(export, "train"), partial(export, "test", "sales"))
     (folder / "shapes.json").write_document({"train": train, "test": test})

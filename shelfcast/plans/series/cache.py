@@ -8,16 +8,18 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcast.columns import CYCLICAL_FEATURES, SERIES, SERIES_DAY, STATIC_FEATURES, TEXT_INTERACTIONS, encoded
-from shelfcast.functions.numbers import zero_if_null
+from shelfcast.functions.numbers import flag, zero_if_null
 from shelfcast.operators.daily_arrays import (
     DayRange,
+    by_stretch,
     cells_to_arrays,
     daily_means,
+    daily_presence,
     realign,
     shared_arrays,
+    stretch_edges,
     to_daily_arrays,
 )
 from shelfcast.operators.dictionary import LabelDictionary
@@ -28,7 +30,7 @@ from shelfcast.plans.features.table import FeatureTable
 from shelfcast.plans.series.categories import CATEGORICAL_FEATURES, STATIC_CODES
 from shelfcast.session import run_together
 from shelfcast.sources.location import Location
-from shelfcast.sources.schemas import column_names
+from shelfcast.sources.schemas import STORE_SCHEMA, column_names, small_table
 from shelfcast.sources.scratch import output_location
 from shelfcast.sources.tables import Tables
 
@@ -75,47 +77,56 @@ def daily_calendar(days: DataFrame) -> DataFrame:
     return days.groupBy("date").agg(*[F.avg(name).alias(name) for name in DATE_FEATURES])
 
 
-def _masked(values: Column | str, mask: Column | str) -> Column:
-    return F.zip_with(values, mask, lambda value, kept: F.when(kept == 1, value).otherwise(0.0))
+def _on_listed_days(values: str) -> Column:
+    """A daily array with 0 on the days on which the series has no row."""
+
+    def stretch(first: Column, count: Column) -> Column:
+        is_listed = F.col("listed")[first] == 1
+        return F.when(is_listed, F.slice(values, first + 1, count)).otherwise(F.array_repeat(F.lit(0.0), count))
+
+    return by_stretch("listed_edges", stretch)
 
 
 def feature_arrays(facts: DataFrame, coded: Categories, calendar: DataFrame, days: DayRange) -> DataFrame:
-    """One row per series with the 21 cached features over ``days``.
+    """One row per series with the 21 cached features over ``days``, and its days with a booking as `booked`.
 
     Numbers are averaged over a day's rows. Codes cannot be, so they are those of the day's last row. Only what is
     a series' own is shuffled; the features of the date are laid over its booked days afterwards.
     """
-    series_code, *daily_codes = FEATURE_GROUPS["encoded"]
     arrival = F.col("row_no") + F.when(F.col("split") == "test", _AFTER_ALL_TRAIN_ROWS).otherwise(0)
     last_levels = {f"last_{name}": F.max_by(name, arrival) for name in PROMOTION_LEVELS}
-    values = {**{name: F.avg(name) for name in SERIES_FEATURES}, **last_levels, "booked": F.lit(1)}
-    fills = dict.fromkeys([*SERIES_FEATURES, *daily_codes, "booked"], 0) | {"days_since_last_promo": NEVER_PROMOTED}
+    marks = {"listed": F.lit(1), "booked": F.max(flag(F.col("split") == "train"))}
+    values = {**{name: F.avg(name) for name in SERIES_FEATURES}, **last_levels, **marks}
+    fills = dict.fromkeys([*SERIES_FEATURES, *FEATURE_GROUPS["encoded"], *marks], 0)
+    fills["days_since_last_promo"] = NEVER_PROMOTED
 
     def build(rows: DataFrame) -> DataFrame:
         cells = rows.groupBy(*SERIES_DAY).agg(*[value.alias(name) for name, value in values.items()])
         cells = coded.with_series_and_crosses(cells, list(last_levels))
-        return cells_to_arrays(cells, [*SERIES, series_code], days, fills)
+        return cells_to_arrays(cells, SERIES, days, fills)
 
     # Partitioned by series, the rows become arrays in one shuffle. Hot series take two.
     arrays = route_hot_groups(facts, SERIES, ordinary=lambda rows: build(rows.repartition(*SERIES)), hot=build)
-    derived = {
-        "first_date": F.lit(days.first),
-        **{name: _masked(f"calendar.{name}", "booked") for name in DATE_FEATURES},
-        "promo_weekend_interaction": _masked("onpromotion", "calendar.is_weekend"),
-        series_code: F.transform("booked", lambda booked: booked * F.col(series_code)),
+    # Spark would extract the bare array from the collected days again for each element. It keeps a slice of it.
+    arrays, listed = arrays.withColumn("listed", F.slice("listed", 1, len(days))), F.col("listed")
+    helpers = {
+        "calendar": shared_arrays(calendar, days, {name: zero_if_null(name) for name in DATE_FEATURES}),
+        "listed_edges": stretch_edges(F.size(listed), lambda day: F.get(listed, day) != F.get(listed, day - 1)),
     }
-    of_dates = shared_arrays(calendar, days, {name: zero_if_null(name) for name in DATE_FEATURES})
-    return arrays.withColumn("calendar", of_dates).withColumns(derived).select(*SERIES, "first_date", *CACHED_FEATURES)
+    on_weekends = F.zip_with("onpromotion", "calendar.is_weekend", lambda n, on: zero_if_null(F.when(on == 1, n)))
+    derived = {name: _on_listed_days(f"calendar.{name}") for name in DATE_FEATURES}
+    derived |= {"first_date": F.lit(days.first), "promo_weekend_interaction": on_weekends}
+    return arrays.withColumns(helpers).withColumns(derived).select(*SERIES, "first_date", *CACHED_FEATURES, "booked")
 
 
 class SeriesCache:
     """A saved cache. Its folder holds:
 
-    - ``series``: one Parquet column per feature, so that each can be read alone
+    - ``series``: one Parquet column per feature, so that each can be read alone, and the days with a booking
     - ``static``: the attributes and codes of each series
     - ``calendar``: what is the same for all series on a date
     - ``dictionary``: the codes of the categorical features
-    - ``metadata.json``: feature lists, calendar and counts; complete only once everything else is
+    - ``metadata.json``: feature lists, calendar, counts and origin; complete only once everything else is
     """
 
     def __init__(self, folder: Location):
@@ -133,8 +144,9 @@ class SeriesCache:
         return document.exists() and document.read_document()["complete"]
 
     @classmethod
-    def prepare(cls, table: FeatureTable, folder: Location) -> SeriesCache:
-        """Build the cache from the saved feature table of both splits, in place of an earlier one."""
+    def prepare(cls, features: Location, folder: Location) -> SeriesCache:
+        """Build the cache from the feature table of both splits saved in ``features``, in place of an earlier one."""
+        table, origin = FeatureTable.load(features), FeatureTable.origin(features)
         (folder / "metadata.json").write_document({"complete": False})
 
         def code_categories() -> Categories:
@@ -152,34 +164,46 @@ class SeriesCache:
             lambda: _save_static(coded.series, folder),
             lambda: _save_series(feature_arrays(table.facts, coded, calendar, days), folder),
         )
-        return cls._finish(folder, FEATURE_GROUPS, CATEGORICAL_FEATURES, days, counts)
+        return cls._finish(folder, FEATURE_GROUPS, CATEGORICAL_FEATURES, days, counts | {"origin": origin})
 
     @classmethod
-    def prepare_sales_only(
-        cls, sales: DataFrame, stores: DataFrame, calendar: DataFrame, days: DayRange, folder: Location
-    ) -> SeriesCache:
-        """Build a cache of just the ``SALES_FEATURES`` over ``days``. They need no feature table."""
+    def prepare_from_bookings(cls, bookings: DataFrame, folder: Location) -> SeriesCache:
+        """Build a cache for a chain of which only the bookings are known: no stores, calendar or transactions."""
         (folder / "metadata.json").write_document({"complete": False})
-        arrays = to_daily_arrays(sales, SERIES, days, daily_means(*SALES_FEATURES), in_train=F.col("split") == "train")
-        series, _ = run_together(
-            folder.spark,
-            lambda: _save_series(arrays.withColumn("first_date", F.lit(days.first)), folder),
-            lambda: (folder / "calendar").write_table(calendar.to(StructType.fromDDL(CALENDAR_SCHEMA))),
-        )
-        register = series.select(*SERIES, "in_train").join(stores, "store_nbr", "left")
+        days, values = DayRange.covering(bookings), daily_means(*SALES_FEATURES) | {"booked": daily_presence()}
+        constants = {"first_date": F.lit(days.first), "transactions": F.array_repeat(F.lit(0.0), len(days))}
+        series = _save_series(to_daily_arrays(bookings, SERIES, days, values).withColumns(constants), folder)
+        (folder / "calendar").write_table(small_table(folder.spark, [], CALENDAR_SCHEMA))
+        no_stores = small_table(folder.spark, [], STORE_SCHEMA)
+        register = series.select(*SERIES, F.lit(True).alias("in_train")).join(no_stores, "store_nbr", "left")
         dictionary = LabelDictionary.fit([register.select(*STATIC_FEATURES)], folder / "dictionary")
         counts = _save_static(dictionary.encode(register), folder)
-        return cls._finish(folder, {"numeric": SALES_FEATURES}, STATIC_FEATURES, days, counts)
+        return cls._finish(folder, {"numeric": [*SALES_FEATURES, "transactions"]}, STATIC_FEATURES, days, counts)
 
-    def series(self, features: Sequence[str] | None = None, days: DayRange | None = None) -> DataFrame:
-        """The arrays of ``features`` (default: all), over ``days`` if given, with 0 outside the cached calendar."""
+    def stems_from(self, tables: Tables) -> bool:
+        """Whether the cache was made from these sources as they are now."""
+        return self.metadata.get("origin") == tables.origin
+
+    def has_booking(self, days: DayRange) -> Column:
+        """For ``series``: whether a series has a booking within ``days``."""
+        shared = DayRange(max(days.first, self.days.first), min(days.last, self.days.last))
+        if shared.first > shared.last:
+            return F.lit(False)
+        return F.array_contains(realign("booked", self.days, shared), 1)
+
+    def series(self, features: Sequence[str] | None = None, days: DayRange | None = None, **more: Column) -> DataFrame:
+        """The arrays of ``features`` (default: all), over ``days`` if given, with 0 outside the cached calendar.
+
+        The columns ``more`` are computed from the arrays as they are stored.
+        """
         features, stored = features or self.features, self.folder.spark.read.parquet((self.folder / "series").path)
         missing = [name for name in features if name not in stored.columns]
         if missing:
             raise IncompleteCacheError(f"The series cache in {self.folder} lacks the features {', '.join(missing)}.")
+        others = [column.alias(name) for name, column in more.items()]
         if days is None:
-            return stored.select(*SERIES, "first_date", *features)
-        return stored.select(*SERIES, *[realign(name, self.days, days).alias(name) for name in features])
+            return stored.select(*SERIES, "first_date", *features, *others)
+        return stored.select(*SERIES, *[realign(name, self.days, days).alias(name) for name in features], *others)
 
     def static(self) -> DataFrame:
         """Attributes and codes of all series. Those found only among the test rows are not ``in_train``."""
@@ -189,7 +213,11 @@ class SeriesCache:
         return (self.folder / "calendar").read_table(CALENDAR_SCHEMA)
 
     def dictionary(self) -> LabelDictionary:
-        return LabelDictionary(self.folder / "dictionary")
+        """The saved dictionary, once its entries have been found complete."""
+        dictionary = LabelDictionary(self.folder / "dictionary")
+        if damaged := dictionary.damaged_features():
+            raise IncompleteCacheError(f"The series cache in {self.folder} lacks codes of {', '.join(damaged)}.")
+        return dictionary
 
     def describe(self) -> DataFrame:
         """One row per feature with its shape, the range and mean magnitude of its values, and the cache's counts."""
@@ -247,7 +275,8 @@ def _save_static(coded_series: DataFrame, folder: Location) -> dict[str, int]:
 
 def cache_from_sources(tables: Tables, folder: Location) -> SeriesCache:
     """Save the feature table to ``features`` and prepare ``cache`` from it."""
-    return SeriesCache.prepare(FeatureTable.derive(tables.sales, tables).save(folder / "features"), folder / "cache")
+    FeatureTable.derive(tables.sales, tables).save(folder / "features", tables.origin)
+    return SeriesCache.prepare(folder / "features", folder / "cache")
 
 
 def saved_or_prepared_cache(tables: Tables, folder: Location) -> SeriesCache:
@@ -259,6 +288,12 @@ def saved_or_prepared_cache(tables: Tables, folder: Location) -> SeriesCache:
     return cache
 
 
+def current_cache(tables: Tables, folder: Location) -> SeriesCache:
+    """The cache in ``folder``, prepared anew unless it stems from the sources as they are now."""
+    cache = saved_or_prepared_cache(tables, folder)
+    return cache if cache.stems_from(tables) else cache_from_sources(tables, folder)
+
+
 def series_cache_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the series cache from the raw sources and return its 21 day-aligned features per series."""
     return cache_from_sources(Tables(spark, data_dir), output_location(spark, output_dir)).series()

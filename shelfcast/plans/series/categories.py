@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HOLIDAY_ATTRIBUTES, SERIES, STATIC_FEATURES, STORE_ATTRIBUTES, TEXT_INTERACTIONS, encoded
-from shelfcast.operators.dictionary import LabelDictionary
+from shelfcast.operators.dictionary import LabelDictionary, distinct_labels
 from shelfcast.plans.features.coding import Categories
 from shelfcast.plans.features.holidays import calendar_entries
 from shelfcast.plans.features.promotions import promoted_rows
@@ -53,14 +53,18 @@ def series_static_features(spark: SparkSession, data_dir: str, output_dir: str |
     return static
 
 
+def _categories(tables: Tables) -> Categories:
+    sales, holidays = tables.sales, tables.holidays
+    return Categories.found_in(promoted_rows(sales, holidays), calendar_entries(sales, holidays), tables.stores)
+
+
 def label_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save integer codes for the 13 categorical features, and return them as reloaded."""
-    tables, folder = Tables(spark, data_dir), output_location(spark, output_dir)
-    sales, holidays = tables.sales, tables.holidays
-    categories = Categories.found_in(promoted_rows(sales, holidays), calendar_entries(sales, holidays), tables.stores)
-    return categories.fit(CATEGORICAL_FEATURES, folder / "dictionary").entries()
+    folder = output_location(spark, output_dir) / "dictionary"
+    return _categories(Tables(spark, data_dir)).fit(CATEGORICAL_FEATURES, folder).entries()
 
 
 def vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of values of each categorical feature, which is what an embedding table must hold."""
-    return label_dictionary(spark, data_dir).where(F.col("code") == 0).select("feature", "n_classes")
+    values = distinct_labels(_categories(Tables(spark, data_dir)).columns_of(CATEGORICAL_FEATURES))
+    return values.groupBy("feature").agg(F.count("*").alias("n_classes"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HORIZON, SERIES
-from shelfcast.operators.daily_arrays import DayRange
+from shelfcast.operators.daily_arrays import ALL_DAYS, DayRange
 from shelfcast.operators.distinct_days import booked_days
 from shelfcast.sources.schemas import small_table
 from shelfcast.sources.tables import Tables
@@ -53,9 +53,14 @@ class SplitPlan:
         """The days that the windows of ``splits`` cover."""
         return DayRange.around([start for split in splits for start in self.starts(split)], history, HORIZON)
 
+    @property
+    def active_days(self) -> DayRange:
+        """The days on which a booking qualifies its series for training."""
+        return DayRange(self.active_since, self.train_start) if self.active_since else ALL_DAYS
+
     def makes_active(self) -> Column:
         """Whether a booking qualifies its series for training."""
-        return F.col("date").between(self.active_since, self.train_start) if self.active_since else F.lit(True)
+        return self.active_days.holds("date") if self.active_since else F.lit(True)
 
     def shared_days(self) -> dict[tuple[str, str], list[date]]:
         """For each pair of splits, the days that are targets of both."""

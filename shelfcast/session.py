@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so beyond this size Spark's smaller, unfused code is faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes into a few partition folders need not sort its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     # Streams drop no late row, so their state only grows. RocksDB keeps it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -49,9 +49,9 @@ def test_a_project_from_features_to_error_analysis(spark, sample_dir, tmp_path,
     assert run("features", "--data-dir", sample_dir) == run("prepare") == 0
     assert run("predict") == run("evaluate") == 1
     assert run("train", "--name", "line", "--epochs", "1") == 0
-    assert run("train", "--name", "net", "--model-type", "cnn", "--epochs", "1", "--criterion", "mse") == 0
+    assert run("train", "--name", "daily", "--model-type", "autoregressive", "--epochs", "1", "--left-out", "oil") == 0
 
-    metrics = tmp_path / "runs" / "net" / "test_metrics.json"
+    metrics = tmp_path / "runs" / "daily" / "test_metrics.json"
     score = json.loads(metrics.read_text())["overall_rmsle"]
     assert run("predict", "--start", "2017-07-31") == 0
     assert 0 < json.loads(metrics.read_text())["overall_rmsle"] != score
@@ -62,5 +62,5 @@ def test_a_project_from_features_to_error_analysis(spark, sample_dir, tmp_path,
     assert run("evaluate") == run("evaluate", "--run", str(tmp_path / "runs" / "line")) == 0
     assert json.loads(metrics.read_text())["overall_rmsle"] == pytest.approx(score)
     board = spark.read.csv(str(tmp_path / "runs" / "evaluation_results" / "leaderboard.csv"), header=True)
-    assert {(row.run_name, row.model_type) for row in board.collect()} == {("line", "one_shot"), ("net", "cnn")}
+    assert {row.run_name: row.model_type for row in board.collect()} == {"line": "one_shot", "daily": "autoregressive"}
     assert spark.read.json(str(tmp_path / "runs" / "line" / "analysis" / "error_growth")).count() == 16

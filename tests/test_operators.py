@@ -118,16 +118,15 @@ def test_only_arrays_of_finite_numbers_pass(spark):
 
 def test_ridge_corrections_equal_those_from_the_whole_design_matrix(spark):
     draw = np.random.default_rng(6)
-    table = pd.DataFrame({"x": draw.normal(size=90), "y": draw.normal(size=90), "slot": draw.integers(0, 4, 90)})
+    table = pd.DataFrame(draw.normal(size=(90, 4)), columns=["y", "a", "unused", "b"])
     rows = spark.createDataFrame(table).repartition(3)
-    # Slot 3 stands for no category. The second category shares slot 0 with the first.
-    categories = [F.nullif(F.col("slot"), F.lit(3)), F.lit(0)]
-    equations = NormalEquations.of(rows, F.col("y"), [F.col("x")], categories, n_slots=5)
-
-    design = np.c_[table.x, np.eye(5)[table.slot] * (table.slot.to_numpy() != 3)[:, None] + np.eye(5)[0]]
-    weights = draw.normal(size=6)
-    padded, residuals = np.r_[design, np.sqrt(90 * 0.1) * np.eye(6)], np.r_[table.y - design @ weights, np.zeros(6)]
-    assert equations.correction(weights, ridge=0.1) == pytest.approx(np.linalg.lstsq(padded, residuals)[0])
+    equations = NormalEquations.of(rows, F.col("y"), [F.col(name) for name in table.columns[1:]])
+
+    design, weights, used = table.to_numpy()[:, 1:], draw.normal(size=3), np.array([True, False, True])
+    padded = np.r_[design * used, np.sqrt(90 * 0.1) * np.eye(3)]
+    expected = np.linalg.lstsq(padded, np.r_[table.y - design @ weights, np.zeros(3)])[0]
+    correction = equations.correction(weights, 0.1, used)
+    assert correction == pytest.approx(expected) and correction[1] == 0 and equations.n_rows == 90
 
 
 def test_correlations_use_pairwise_rows_and_survive_a_large_offset(spark):

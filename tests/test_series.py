@@ -62,6 +62,10 @@ def test_life_of_a_saved_cache(spark, sample_dir, odd_dir, tmp_path):
     with pytest.raises(cache.IncompleteCacheError, match="dcoilwtico"):
         cache.series_cache_reload(spark, odd_dir, folder.path)
 
+    (folder / "cache" / "dictionary" / "codes" / "feature=city").write_table(spark.range(0))
+    with pytest.raises(cache.IncompleteCacheError, match="lacks codes of city"):
+        cache.series_cache_reload(spark, odd_dir, folder.path)
+
 
 def test_strict_mode_refuses_only_leaking_splits(spark, odd_dir):
     with pytest.raises(splits.LeakageError, match="val and test share 15"):
