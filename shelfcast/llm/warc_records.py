@@ -65,7 +65,7 @@ def read_archive(content: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive, up to the first damage."""
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in filter(bytes.strip, stream):
             if not line.startswith(b"WARC/"):
