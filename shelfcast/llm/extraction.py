@@ -29,6 +29,8 @@ _SURROUNDING_WORDS = _COMMENT_WORDS.union(
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# A class such as 'has-sidebar' or 'tag-social' says what an element goes with, not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TEXT_LEVEL = HEADINGS | {"", "p", "pre", "blockquote", "li", "ul", "ol", "dl", "dd", "dt", "figure", "figcaption"}
@@ -60,7 +62,7 @@ def main_text(html: str) -> str:
     nodes = _without_surroundings(nodes)
     _measure(nodes, link_share)
 
-    core = _whole_article(max(nodes, key=lambda node: node.density_sum))
+    core = _whole_article(max(_titled_article(nodes) or nodes, key=lambda node: node.density_sum))
     threshold = min(node.density for node in _ancestry(core))
     content = [core] if _is_article(core) else list(_dense_subtrees(nodes, core, threshold))
 
@@ -108,6 +110,13 @@ def _dense_subtrees(nodes: list[Node], core: Node, threshold: float) -> Iterator
     return (node for node in _walk(nodes[0], lambda node: node.parent not in marked) if node in marked)
 
 
+def _titled_article(nodes: list[Node]) -> list[Node]:
+    """The nodes of the declared article around the page's first title; none if there is no such article."""
+    title = next((node for node in nodes if node.tag == "h1"), None)
+    article = next(filter(_is_article, _ancestry(title)), None)
+    return list(_walk(article, bool)) if article else []
+
+
 def _whole_article(densest: Node) -> Node:
     """The declared article that holds ``densest`` or most of its text, or else the nearest container of blocks."""
     for node in _walk(densest, lambda node: 2 * node.chars > densest.chars):
@@ -144,7 +153,7 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
             or words & _SURROUNDING_WORDS
             or (node not in in_article and "header" in (node.tag, *words))
         )
-        # Some sites wrap the whole page in a form, or in an element with a class such as 'has-sidebar'.
+        # Some sites wrap the whole page in a form, or in an element with a class such as 'sidebar-left'.
         wraps_page = node in titled and 2 * chars[node] > chars[nodes[0]] and not words & _COMMENT_WORDS
         if not surrounds or node in with_main or (wraps_page and node.tag not in ("aside", "footer", "header")):
             kept[node] = None
@@ -158,7 +167,7 @@ def _name_words(node: Node) -> set[str]:
     if not node.attributes:
         return set()
     names = f"{node.attributes.get('class', '')} {'' if node.tag in HEADINGS else node.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    return {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
 
 
 def _is_hidden(node: Node) -> bool:

@@ -25,9 +25,11 @@ SOUP = ["<a href=x>", *'</a> <p> </p> <div> </div> <li> <td> <article> < > " = x
 LAYOUTS = {
     "elements": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
     f"<aside>{CHATTER}</aside><footer>{prose(20, 30)}</footer>",
-    "classes": f'<div id="cookieNotice">{prose(21, 40)}</div><div class="page has-sidebar"><div>{STORY}</div>'
+    "classes": f'<div id="cookieNotice">{prose(21, 40)}</div>'
+    f'<div class="page sidebar-left"><div class="tag-comments">{STORY}</div>'
     f'<div class="sidebar">{prose(22, 60)}</div></div>',
     "long comments": f'<div>{STORY}</div><section id="comments"><article>{CHATTER}</article></section>',
+    "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
     "no hints": f'<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© <a href="/">Site</a></div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>All rights reserved</table>",
     "one form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
