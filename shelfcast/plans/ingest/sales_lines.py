@@ -4,6 +4,8 @@ Spark's CSV parser forgives stray quotes and its casts forgive spaces, signs and
 could then pass as a booking, so the grammar is checked with regular expressions instead.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     for name, (_, pattern) in _FIELDS.items():
         valid = F.col(name).rlike(rf"\A{pattern}\z") & ((F.col(name) == "") | typed[name].isNotNull())
         reason = reason.when(~valid, f"invalid {name}")
+    reason = reason.when(F.abs(typed["sales"]) == math.inf, "sales too large for a double")
 
     status = F.when(text == HEADER, "header").when(F.isnull("reason"), "ok").otherwise("rejected")
     values = [F.when(F.col("status") == "ok", value).alias(name) for name, value in typed.items()]

@@ -1,4 +1,5 @@
 import csv
+import math
 import re
 from datetime import UTC, date, datetime
 
@@ -25,6 +26,8 @@ GOOD_LINES = {
     '"001","2016-02-29","7","A,""B""","",""': (1, LEAP_DAY, 7, 'A,"B"', None, None),
     "999999999999999999,2016-02-29,7, ,,": (999999999999999999, LEAP_DAY, 7, " ", None, None),
     '1,2016-02-29,7,"""",0,0': (1, LEAP_DAY, 7, '"', 0.0, 0),
+    f"1,2016-02-29,7,A,{10**308},0": (1, LEAP_DAY, 7, "A", 1e308, 0),
+    f"1,2016-02-29,7,A,{'0' * 400}1.{'0' * 400}1,0": (1, LEAP_DAY, 7, "A", 1.0, 0),
     '1,2016-02-29,7,"' + 'é""' * 20_000 + '",2,0': (1, LEAP_DAY, 7, 'é"' * 20_000, 2.0, 0),
 }
 # Deliberately damaged lines, made up for the test.
@@ -34,6 +37,7 @@ BAD_LINES = [
     *(f"1,{text},7,A,1,0" for text in ("", "2017-02-29", "2016-2-29", "29/02/2016", "2016-02-29T", "0000-01-01")),
     *(f"1,2016-02-29,7,{text},1,0" for text in ("", '""', '"A', 'A"', 'A"B', '"A"B"', ' "A"', '"A" ')),
     *(f"1,2016-02-29,7,A,{text},0" for text in ('"1,5"', "1.", ".5", "1e3", "NaN", "-", "1d", " ")),
+    *(f"1,2016-02-29,7,A,{amount},0" for amount in (2 * 10**308, -(10**310))),
     *(f"1,2016-02-29,7,A,1,{text}" for text in ("-1", "yes", "0\n", "0\r")),
 ]
 
@@ -47,6 +51,7 @@ def parse_line(text: str | None) -> tuple:
         number, day, store, family, sales, promoted = next(csv.reader([text]))
         assert all(re.fullmatch("[0-9]{1,18}", digits) for digits in (number, store, promoted or "0"))
         assert family and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", sales or "0") and str(date.fromisoformat(day)) == day
+        assert math.isfinite(float(sales or 0))
     except (AssertionError, ValueError):
         return "rejected", *[None] * 6
     amounts = float(sales) if sales else None, int(promoted) if promoted else None
