@@ -31,11 +31,14 @@ _SIEVE_BITS = 0xFFFE
 _TEXT_BYTES_AT_ONCE = 1 << 18
 _EXAMPLES_AT_ONCE = 2048
 
-# The G statistic that chance exceeds once in a thousand times.
+# The G statistics that chance exceeds once in a thousand and once in a million times.
 _LEAST_EVIDENCE = 10.83
+_CERTAIN_EVIDENCE = 23.93
 _LASSO = 0.3
 _RIDGE = 0.01
 _SWEEPS = 20
+# The share of an example's terms that each view of it shows.
+_DROPOUT_VIEWS = np.linspace(0.2, 1, 8)
 
 
 @dataclass(frozen=True)
@@ -69,9 +72,9 @@ class ToxicityClassifier:
         with Workspace(spark) as workspace:
             listed = texts.mapInArrow(describe, "draw long, label double, terms binary")
             listed, (toxic, total) = workspace.measure(listed, F.array(F.count_if(F.col("label") == 1), F.count("*")))
-            terms = _telling_terms(listed, toxic, total, max_terms) if 0 < toxic < total else np.empty(0, np.int64)
+            terms, evidence = _telling_terms(listed, toxic, total, max_terms)
             numbered = listed.mapInArrow(partial(_number_terms, terms=terms), listed.schema)
-            weights, bias = _fit_weights(numbered.toArrow().sort_by("draw"), len(terms))
+            weights, bias = _fit_weights(numbered.toArrow().sort_by("draw"), evidence >= _CERTAIN_EVIDENCE)
         return cls(costs, terms[weights > 0], weights[weights > 0], bias)
 
     def restore(self, documents: DataFrame, column: str = "restored") -> DataFrame:
@@ -142,8 +145,10 @@ def _list_terms(batches: Iterator[pa.RecordBatch], costs: Broadcast) -> Iterator
             yield batch[rows].drop_columns("text").append_column("terms", pack(terms, offsets_of(counts)))
 
 
-def _telling_terms(listed: DataFrame, toxic: int, total: int, max_terms: int) -> np.ndarray:
-    """The hashes, in order, of the terms that a G-test finds most clearly too frequent in toxic examples."""
+def _telling_terms(listed: DataFrame, toxic: int, total: int, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes, in order, of the terms most clearly too frequent in toxic examples, and their G statistics."""
+    if not 0 < toxic < total:
+        return np.empty(0, np.int64), np.empty(0)
     counts = listed.mapInArrow(_count_terms, "term long, toxic long, total long").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     share, held = toxic / total, F.col("total")
@@ -157,7 +162,8 @@ def _telling_terms(listed: DataFrame, toxic: int, total: int, max_terms: int) ->
     evidence = 2 * (both_labels(F.col("toxic"), held) + both_labels(toxic - F.col("toxic"), total - held))
     telling = counts.where(F.col("toxic") > held * share).select("term", evidence.alias("evidence"))
     best = telling.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return np.sort(best.toArrow()["term"].to_numpy())
+    chosen = best.toArrow().sort_by("term")
+    return chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,24 +183,49 @@ def _number_terms(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Itera
         yield batch.drop_columns("terms").append_column("terms", cells)
 
 
-def _fit_weights(sample: pa.Table, width: int) -> tuple[np.ndarray, float]:
-    """Weights of at least 0 under an elastic net, by one damped Newton step per weight and sweep."""
+def _fit_weights(sample: pa.Table, is_certain: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights of the terms, and the bias.
+
+    Insults come in company, so a few of them would explain all examples and leave no weight for the others. The certain
+    terms are therefore first fitted to views of the examples that hide some terms at random (dropout), and keep at
+    least that weight. The other terms may be there by chance, so they only explain what is left.
+    """
     labels, (numbers, counts) = sample["label"].to_numpy(), unpack(sample["terms"], np.int32)
-    order = np.argsort(numbers, kind="stable")
+    order, width = np.argsort(numbers, kind="stable"), len(is_certain)
     holders = np.split(owners(counts)[order], np.searchsorted(numbers[order], np.arange(1, width)))
-    weights, bias = np.zeros(width), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    logits = np.full(len(labels), bias)
-
     purest_first = sorted(range(width), key=lambda term: -labels[holders[term]].sum() / (len(holders[term]) + 2))
-    for _ in range(_SWEEPS if width else 0):
-        for term in purest_first:
-            rows = holders[term]
-            likely = sigmoid(logits[rows])
-            slope = (likely - labels[rows]).sum() + _LASSO + _RIDGE * weights[term]
-            step = max(min(-slope / (likely @ (1 - likely) + _RIDGE), 2), -2, -weights[term])
+
+    certain = {term: holders[term] for term in purest_first if is_certain[term]}
+    floors, _ = _descend(labels, certain, np.zeros(width), _DROPOUT_VIEWS)
+    return _descend(labels, {term: holders[term] for term in purest_first}, floors, np.ones(1))
+
+
+def _descend(
+    labels: np.ndarray, holders: dict[int, np.ndarray], floors: np.ndarray, views: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Weights of at least ``floors`` under an elastic net, by one damped Newton step per weight and sweep."""
+    weights, bias = floors.copy(), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    logits = np.full((len(labels), len(views)), bias)
+    for term, rows in holders.items():
+        logits[rows] += weights[term]
+
+    def slope_and_curvature(rows: np.ndarray | slice, is_shown: np.ndarray | bool = True) -> list[float]:
+        likely = sigmoid(logits[rows])
+        return [(is_shown * part).sum() / len(views) for part in (likely - labels[rows, None], likely * (1 - likely))]
+
+    for _ in range(_SWEEPS if holders else 0):
+        # Every sweep draws the same views again, so that they need not be stored.
+        draw = np.random.default_rng(0)
+        for term, rows in holders.items():
+            is_shown = draw.random((len(rows), len(views))) < views
+            slope, curvature = slope_and_curvature(rows, is_shown)
+            slope += _LASSO + _RIDGE * weights[term]
+            step = max(min(-slope / (curvature + _RIDGE), 2), -2, floors[term] - weights[term])
             weights[term] += step
-            logits[rows] += step
-        likely = sigmoid(logits)
-        step = np.clip((labels - likely).sum() / (likely @ (1 - likely) + _RIDGE), -1, 1)
+            logits[rows] += step * is_shown
+        slope, curvature = slope_and_curvature(slice(None))
+        # One toxic example without any term is imagined, or the bias would sink as far as the floors allow.
+        blank = sigmoid(bias)
+        step = np.clip((1 - blank - slope) / (curvature + blank * (1 - blank) + _RIDGE), -1, 1)
         bias, logits = bias + step, logits + step
     return weights, float(bias)

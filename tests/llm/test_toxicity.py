@@ -1,7 +1,7 @@
 """The insults here and their disguises are made up for the tests."""
 
 import zlib
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,16 @@ def test_one_disguised_insult_anywhere_makes_a_text_toxic(spark, classifier):
     assert scores[0] == scores[1] == scores.min() > 0
 
 
+def test_insults_that_were_only_seen_in_company_are_known_without_it(spark):
+    insults = [*INSULTS, "pathetic", "worthless", "disgusting"]
+    texts = [f"{prose(seed, 20)} {' '.join(insults) if seed % 4 == 0 else 'friend'}" for seed in range(400)]
+    labels = small_table(spark, [(seed, int(seed % 4 == 0)) for seed in range(400)], "doc_id long, toxic int")
+    taught = ToxicityClassifier.train(documents(spark, texts), labels)
+    pairs = [f"{prose(500, 20)} {first} {second}" for first, second in combinations(insults, 2)]
+    scored = taught.score(documents(spark, [*pairs, prose(501, 20)])).collect()
+    assert [row.text for row in scored if row.score >= TOXICITY_THRESHOLD] == pairs
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     untaught = ToxicityClassifier.train(documents(spark, []), small_table(spark, [], "doc_id long, toxic int"))
     assert [row.score for row in untaught.score(documents(spark, ["1d10t", None])).collect()] == [0.5, 0.5]
