@@ -2,10 +2,11 @@
 
 Windows of the items' sizes slide over every document, word by word. A window whose SimHash lies within a Hamming radius
 of an item's is a candidate. The stretch of the document that lines up with the whole item is then compared with it
-exactly, by the weighted Jaccard similarity of their word shingles.
+exactly, by the weighted Jaccard similarity of their word shingles. A copy may have lost or gained words, so the stretch
+is also tried with a margin, and it counts only from the first to the last shingle that it shares with the item.
 
 Sizes are rounded down to a short ladder, far enough that a copy which lacks its beginning or end still holds a whole
-window. All windows of an item are indexed, so an unchanged copy always matches one of them to the bit.
+indexed window. So a copy that is otherwise unchanged always matches one of them to the bit.
 """
 
 import math
@@ -39,6 +40,7 @@ from shelfcast.sources.scratch import Workspace
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}))
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _WORDS_VERIFIED_AT_ONCE = 1 << 18
+_STRIDES_PER_ITEM = 64
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,19 @@ class LeakSettings:
     radius: int = 7
     block_words: int = 1 << 20
 
+    @staticmethod
+    def stride(item_words: int) -> int:
+        """How far apart the indexed windows of an item start. Neighbouring long windows hardly differ."""
+        return math.ceil(item_words / _STRIDES_PER_ITEM)
+
     def window(self, item_words: int) -> int:
-        """The largest size on the ladder that fits into the shortest stretch of an item that is similar enough.
+        """The largest size on the ladder at which every similar enough stretch of an item holds an indexed window.
 
         The sizes are odd, so that no vote on a bit is tied.
         """
         stretch = math.ceil(self.threshold * (item_words - self.shingle_words + 1)) + self.shingle_words - 1
         size = 1
-        while (larger := max(size + 2, size * 5 // 4 | 1)) <= stretch:
+        while (larger := max(size + 2, size * 5 // 4 | 1)) <= stretch - self.stride(item_words) + 1:
             size = larger
         return size
 
@@ -149,12 +156,14 @@ class _Finder:
         self._weights = np.ones(len(distinct))
         self._weights[is_shared] = 1 / (1 + np.log(shared["items"].to_numpy()[places[is_shared]]))
         self._totals = np.bincount(owners(counts)[distinct], self._weights, len(items))
+        self._margins = np.ceil(self._totals * (1 / settings.threshold - 1)).astype(np.int64)
 
         fingerprints, origins = defaultdict(list), defaultdict(list)
         for item, own in enumerate(np.split(words.values, np.cumsum(words.counts))[:-1]):
             for size, first, found in window_fingerprints(own, [settings.window(len(own))]):
-                fingerprints[size].append(found)
-                origins[size].append(np.column_stack([np.full(len(found), item), first + np.arange(len(found))]))
+                indexed = np.flatnonzero((first + np.arange(len(found))) % settings.stride(len(own)) == 0)
+                fingerprints[size].append(found[indexed])
+                origins[size].append(np.column_stack([np.full(len(indexed), item), first + indexed]))
         self._origins = {size: np.concatenate(parts) for size, parts in origins.items()}
         self._indexes = {size: HammingIndex(np.concatenate(fingerprints[size]), settings.radius) for size in origins}
 
@@ -163,13 +172,15 @@ class _Finder:
         bounds, best = offsets_of(words.counts), [{} for _ in words.counts]
         shingles = hash_windows(words.values, self._settings.shingle_words)
         for texts, items, starts in self._candidates(words.values, bounds):
-            firsts = np.maximum(starts, bounds[texts])
-            ends = np.minimum(starts + self._lengths[items], bounds[texts + 1])
-            counts = np.maximum(ends - firsts - self._settings.shingle_words + 1, 0)
-            similarities = self._similarities(items, Hashes(shingles[ranges(firsts, counts)], counts))
-            for hit in np.flatnonzero(similarities >= self._settings.threshold):
-                leak, own = (-similarities[hit], firsts[hit] - bounds[texts[hit]]), best[texts[hit]]
-                own[items[hit]] = min(leak, own.get(items[hit], leak))
+            for margins in (0, self._margins[items]):
+                firsts = np.maximum(starts - margins, bounds[texts])
+                ends = np.minimum(starts + self._lengths[items] + margins, bounds[texts + 1])
+                counts = np.maximum(ends - firsts - self._settings.shingle_words + 1, 0)
+                similarities, skipped = self._similarities(items, Hashes(shingles[ranges(firsts, counts)], counts))
+                first_words = firsts + skipped - bounds[texts]
+                for hit in np.flatnonzero(similarities >= self._settings.threshold):
+                    leak, own = (-similarities[hit], first_words[hit]), best[texts[hit]]
+                    own[items[hit]] = min(leak, own.get(items[hit], leak))
         return [[(self._ids[item], -negated, first) for item, (negated, first) in own.items()] for own in best]
 
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
@@ -181,16 +192,25 @@ class _Finder:
             aligned = np.stack([texts, items, starts - skipped])[:, starts + size <= bounds[texts + 1]]
             aligned = aligned[:, np.lexsort(aligned)]
             aligned = aligned[:, run_heads(*aligned)]
-            yield from (aligned[:, some] for some in portions(self._lengths[aligned[1]], _WORDS_VERIFIED_AT_ONCE))
+            widths = self._lengths[aligned[1]] + 2 * self._margins[aligned[1]]
+            yield from (aligned[:, some] for some in portions(widths, _WORDS_VERIFIED_AT_ONCE))
 
-    def _similarities(self, items: np.ndarray, stretches: Hashes) -> np.ndarray:
-        """The weighted Jaccard similarity of each item with the shingles of its stretch."""
+    def _similarities(self, items: np.ndarray, stretches: Hashes) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted Jaccard similarity of each item with its stretch, taken from their first to their last common
+        shingle, and the number of shingles before that first one.
+        """
         holders = owners(stretches.counts)
-        _, distinct = np.unique(_owned(stretches.values, holders), return_index=True)
-        holders = holders[distinct]
-        is_common, places = find(self._keys, _owned(stretches.values[distinct], items[holders]))
-        common = np.bincount(holders[is_common], self._weights[places[is_common]], len(items))
-        return (common / (self._totals[items] + np.bincount(holders[~is_common], minlength=len(items)))).round(12)
+        is_common, places = find(self._keys, _owned(stretches.values, items[holders]))
+        common_before = offsets_of(is_common)
+        at_bounds = common_before[offsets_of(stretches.counts)]
+        leads, trails = common_before[1:] == at_bounds[holders], common_before[:-1] == at_bounds[holders + 1]
+
+        inside = np.flatnonzero(~leads & ~trails)
+        distinct = inside[np.unique(_owned(stretches.values[inside], holders[inside]), return_index=True)[1]]
+        common, foreign = distinct[is_common[distinct]], distinct[~is_common[distinct]]
+        overlaps = np.bincount(holders[common], self._weights[places[common]], len(items))
+        unions = self._totals[items] + np.bincount(holders[foreign], minlength=len(items))
+        return (overlaps / unions).round(12), np.bincount(holders[leads], minlength=len(items))
 
 
 def _owned(shingles: np.ndarray, numbers: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from shelfcast.llm.decontamination import LeakSettings, drop_leaks, mark_leaks
 from shelfcast.llm.queries import benchmark_leaks
 from shelfcast.llm.simhash import HammingIndex, window_fingerprints
 from shelfcast.sources.schemas import small_table
+from tests.llm.brute_force import shingle_set
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows
 
@@ -54,6 +55,26 @@ def test_copies_are_found_anywhere_and_mere_overlaps_are_not(spark, block_words)
     assert_same_rows(marked.select("doc_id", "leaks"), enumerate(cases.values()))
 
 
+def test_a_shortened_or_lengthened_copy_is_judged_without_the_text_around_it(spark):
+    items = [prose(size, size) for size in (20, 59, 130, 700)]
+    copies = []
+    for number, words in enumerate(map(str.split, items)):
+        spare = (len(words) - 4) // 5
+        copies += [(number, words[cut : len(words) - spare + cut]) for cut in range(spare + 1)]
+    long = items[-1].split()
+    copies += [(3, long[:350] + long[353:]), (3, [*long[:350], "one", "two", "three", *long[350:]])]
+
+    texts, expected = [], []
+    for number, words in copies:
+        own, original = shingle_set(" ".join(words)), shingle_set(items[number])
+        texts.append(" ".join(["before"] * 300 + words + ["after"] * 300))
+        expected.append([(number, len(own & original) / len(own | original), 300)])
+    texts.append(" ".join([items[1]] * 3))
+    expected.append([(1, 1.0, 0)])
+    marked = mark_leaks(documents(spark, texts), small_table(spark, enumerate(items), ITEMS))
+    assert_same_rows(marked.select("doc_id", "leaks"), enumerate(expected))
+
+
 def test_rows_are_dropped_by_their_texts_alone(spark):
     item, nothing = prose(1, 20), small_table(spark, [], ITEMS)
     rows = documents(spark, [item, "a", "a", item], [1, 1, 1, None])
