@@ -3,7 +3,8 @@
 Content has many characters per tag and few links. Every node gets such a density, and the node whose children's
 densities add up to the most is the core of the content. The lowest density on the path from it to the body is the
 threshold that further parts of the page must reach. Density cannot tell prose in a sidebar or a comment from the
-article, so elements whose markup declares such a role are set aside first.
+article, so elements whose markup declares such a role, and threads of signed entries, are set aside first. Titles and
+short sections are never dense, so the core is fitted to the container that the page's title heads.
 """
 
 import math
@@ -38,6 +39,10 @@ _TEXT_LEVEL = HEADINGS | {"", "p", "pre", "blockquote", "li", "ul", "ol", "dl",
 # A part outside the core is content if its density sum and its text are at least this share of the core's.
 _FURTHER_CONTENT_SHARE = 0.3
 
+# A thread has at least so many entries, each opening with a linked line of at most so many characters.
+_THREAD_ENTRIES = 3
+_BYLINE_CHARS = 80
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the main `text` of each `html`, which replaces a column of that name. Nothing is shuffled.
@@ -63,14 +68,14 @@ def main_text(html: str) -> str:
     _measure(nodes, link_share)
 
     core = _whole_article(max(_titled_article(nodes) or nodes, key=lambda node: node.density_sum))
+    core, title = (core, None) if _is_article(core) else _fitted_to_title(nodes, core)
     threshold = min(node.density for node in _ancestry(core))
-    content = [core] if _is_article(core) else list(_dense_subtrees(nodes, core, threshold))
+    content = [core] if _is_article(core) else list(_dense_subtrees(nodes, core, title, threshold))
 
-    def is_no_link_list(node: Node) -> bool:
-        is_linked = node.link_tags > 1 and node.link_chars > 0.7 * node.chars
-        return node.tag in ("", "p") or not is_linked or node.density > threshold
+    def is_shown(node: Node) -> bool:
+        return not _is_link_list(node) or node.density > threshold
 
-    return " ".join(node.text for root in content for node in _walk(root, is_no_link_list) if node.text)
+    return " ".join(node.text for root in content for node in _walk(root, is_shown) if node.text)
 
 
 def composite_density(node: Node, link_share: float) -> float:
@@ -95,14 +100,14 @@ def _measure(nodes: list[Node], link_share: float) -> None:
             parent.density_sum += node.density
 
 
-def _dense_subtrees(nodes: list[Node], core: Node, threshold: float) -> Iterator[Node]:
-    """In page order, ``core`` and the subtree with the largest density sum in each other dense branch."""
+def _dense_subtrees(nodes: list[Node], core: Node, title: Node | None, threshold: float) -> Iterator[Node]:
+    """In page order, ``title``, ``core`` and the subtree with the largest density sum in each other dense branch."""
     densest = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
         if densest[node].density_sum > densest[node.parent].density_sum:
             densest[node.parent] = densest[node]
 
-    above, marked = set(_ancestry(core)), {core}
+    above, marked = set(_ancestry(core)), {core, title} - {None}
     for node in _walk(nodes[0], lambda node: node.density >= threshold and node.parent is not core):
         best, share = densest[node], _FURTHER_CONTENT_SHARE
         if node not in above and best.density_sum >= share * core.density_sum and best.chars >= share * core.chars:
@@ -126,6 +131,31 @@ def _whole_article(densest: Node) -> Node:
     return declared or next(node for node in _ancestry(densest) if node.tag not in _TEXT_LEVEL)
 
 
+def _fitted_to_title(nodes: list[Node], core: Node) -> tuple[Node, Node | None]:
+    """The container of an undeclared article around ``core``, and its title if that lies outside the container.
+
+    The body is the container only if no part of it will do, and what also holds a list of links is a whole page.
+    """
+    title = next((node for node in nodes if node.tag == "h1" and node.chars > node.link_chars), None)
+    if title is None:
+        return core, None
+    above_title = dict.fromkeys(_ancestry(title.parent))
+    if core is nodes[0]:
+        most = (1 - _FURTHER_CONTENT_SHARE) * (core.chars - core.link_chars)
+        return next((node for node in above_title if node.chars - node.link_chars - title.chars > most), core), None
+
+    shared = next(node for node in _ancestry(core) if node in above_title)
+    has_own_title = next((node.parent.tag in HEADINGS for node in _walk(core, bool) if node.text), False)
+    if shared is core or nodes.index(core) < nodes.index(title) or (has_own_title and title.parent is not shared):
+        return core, None
+    is_page = shared is nodes[0] or any(map(_is_link_list, _walk(shared, lambda node: node is not core)))
+    return (core, title) if is_page else (shared, None)
+
+
+def _is_link_list(node: Node) -> bool:
+    return node.tag not in ("", "p") and node.link_tags > 1 and node.link_chars > 0.7 * node.chars
+
+
 def _is_article(node: Node) -> bool:
     return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
 
@@ -140,7 +170,7 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
         if node in with_main or node.tag == "main":
             with_main.update((node, node.parent))
 
-    in_article, kept = set(), {nodes[0]: None}
+    in_article, kept, threads = set(), {nodes[0]: None}, set(_threads(nodes, chars))
     for node in nodes[1:]:
         if node.parent not in kept or _is_hidden(node):
             continue
@@ -151,6 +181,7 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
             node.tag in _SURROUNDING_TAGS
             or node.attributes.get("role") in _SURROUNDING_ROLES
             or words & _SURROUNDING_WORDS
+            or node in threads
             or (node not in in_article and "header" in (node.tag, *words))
         )
         # Some sites wrap the whole page in a form, or in an element with a class such as 'sidebar-left'.
@@ -163,6 +194,33 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
     return list(kept)
 
 
+def _threads(nodes: list[Node], chars: dict[Node, int]) -> Iterator[Node]:
+    """The elements that consist of entries with linked bylines, as unmarked reader comments do.
+
+    They follow the title and a paragraph, outside any article element. ``chars`` are those of whole subtrees.
+    """
+    first_lines: dict[Node, Node] = {}
+    for node in reversed(nodes[1:]):
+        if line := node if node.text else first_lines.get(node):
+            first_lines[node.parent] = line
+
+    def is_signed(entry: Node) -> bool:
+        line = first_lines.get(entry)
+        is_byline = line and line.link_tags and line.chars <= _BYLINE_CHARS and line.parent.tag not in HEADINGS
+        return bool(is_byline) and entry.tag != "tr" and chars[entry] > line.chars
+
+    in_article, after_title, after_paragraph = set(), False, False
+    for node in nodes:
+        after_title |= node.tag == "h1"
+        after_paragraph |= after_title and node.tag == "p" and chars[node] > _BYLINE_CHARS
+        if node.tag == "article" or node.parent in in_article:
+            in_article.add(node)
+        elif after_paragraph:
+            entries = [chars[child] for child in node.children if is_signed(child)]
+            if len(entries) >= _THREAD_ENTRIES and chars[node] - sum(entries) <= _BYLINE_CHARS:
+                yield node
+
+
 def _name_words(node: Node) -> set[str]:
     if not node.attributes:
         return set()

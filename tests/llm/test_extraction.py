@@ -17,9 +17,11 @@ from tests.llm.corpora import prose
 from tests.support import assert_same_rows
 
 PARAGRAPHS = [prose(1, 70), "Short.", prose(2, 40), prose(3, 90)]
-STORY = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
+TITLE, BLOCKS = "<h1>Title</h1>", [f"<p>{text}</p>" for text in PARAGRAPHS]
+STORY = TITLE + "".join(BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(4, 12).split()) + "</ul>"
 CHATTER = "".join(f"<div><b>reader</b><p>{prose(seed, 80)}</p></div>" for seed in range(5, 11))
+THREAD = "<h3>Have your say</h3>" + CHATTER.replace("<b>reader</b>", '<a href="/reader">reader</a> today')
 SOUP = ["<a href=x>", *'</a> <p> </p> <div> </div> <li> <td> <article> < > " = x <!--'.split()]
 
 LAYOUTS = {
@@ -30,6 +32,11 @@ LAYOUTS = {
     f'<div class="sidebar">{prose(22, 60)}</div></div>',
     "long comments": f'<div>{STORY}</div><section id="comments"><article>{CHATTER}</article></section>',
     "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
+    "signed comments": f"<main><div>{STORY}</div><div>{THREAD}</div></main>",
+    "title apart": f"<div>{LINKS}</div><div><div>{TITLE}</div><div>{''.join(BLOCKS)}</div></div>",
+    "title among menus": f"<div><div>{LINKS}</div>{TITLE}<div>{''.join(BLOCKS)}</div><div>{LINKS}</div></div>",
+    "name of the site": f"<div><div><h1>Site</h1></div><nav>{LINKS}</nav><div>{STORY.replace('h1', 'h2')}</div></div>",
+    "line breaks": f"<div>{LINKS}</div><div>{TITLE}{'<br>'.join(PARAGRAPHS)}</div><div>{prose(23, 12)}</div>",
     "no hints": f'<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>© <a href="/">Site</a></div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>All rights reserved</table>",
     "one form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
@@ -44,6 +51,17 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(page) == " ".join(["Title", *PARAGRAPHS])
 
 
+@pytest.mark.parametrize("dense", ["<div><p>{}<p>{}<p>{}</div>", "<table><tr><td>{}<tr><td>{}<tr><td>{}</table>"])
+def test_short_parts_of_an_undeclared_article_stay_beside_a_dense_one(dense):
+    long = [prose(seed, 90) for seed in (30, 31, 32)]
+    page = f"<div>{LINKS}</div><div>{TITLE}<p>Lead.</p>{dense.format(*long)}<div><h2>End</h2><p>Bye.</div></div>"
+    assert main_text(page) == " ".join(["Title Lead.", *long, "End Bye."])
+
+
+def test_signed_entries_within_an_article_are_its_own():
+    assert main_text(f"<article>{STORY}<div>{THREAD}</div></article>").count("reader today") == 6
+
+
 def test_content_in_two_places_is_joined_in_page_order():
     rest = [prose(seed, 60) for seed in (30, 31, 32)]
     second = "".join(f"<p>{text}" for text in rest)
