@@ -125,20 +125,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     placed = companions.join(_memberships(responses, companions), "record_id", "left")
     parts = placed.select(F.coalesce("capture_id", "record_id").alias("capture_id"), record.alias("record"))
     parts = parts.unionByName(responses.select(F.col("record_id").alias("capture_id"), record.alias("record")))
-    gathered = parts.groupBy("capture_id").agg(F.sort_array(F.collect_list("record")).alias("records"))
-
-    def is_new(one: Column, place: Column) -> Column:
-        return ~one["record_id"].eqNullSafe(F.get("records", place - 1)["record_id"])
 
     def of_type(*types: str) -> Column:
-        return F.filter("records", lambda one, place: one["record_type"].isin(*types) & is_new(one, place))
+        return F.when(F.col("record.record_type").isin(*types), F.col("record"))
+
+    def is_new(one: Column, place: Column) -> Column:
+        return ~one["record_id"].eqNullSafe(F.get("metadata", place - 1)["record_id"])
 
-    return gathered.select(
-        "capture_id",
-        F.get(of_type(*_RESPONSE_TYPES), 0).alias("response"),
-        F.get(of_type("request"), 0).alias("request"),
-        of_type("metadata").alias("metadata"),
+    # Repeated records and surplus requests vanish before the shuffle, so a capture is never larger than its row.
+    captures = parts.groupBy("capture_id").agg(
+        F.min(of_type(*_RESPONSE_TYPES)).alias("response"),
+        F.min(of_type("request")).alias("request"),
+        F.sort_array(F.collect_set(of_type("metadata"))).alias("metadata"),
     )
+    return captures.withColumn("metadata", F.filter("metadata", is_new))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfcast.llm.warc_records import DamagedArchiveError, Record, read_archive
 from shelfcast.sources.schemas import small_table
 from shelfcast.sources.scratch import materialize
 from tests.llm.corpora import prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 PAGES = "page_id long, url string, html string, key string"
 
@@ -69,6 +69,17 @@ def test_records_are_joined_in_any_direction_and_across_files(spark, tmp_path):
     assert_same_rows(found, [("r1", "q1", ["m1", "m2"]), ("r2", "q2", []), (None, "q3", ["m3"]), (None, None, ["m4"])])
 
 
+def test_a_capture_with_thousands_of_requests_and_repeated_records_stays_one_small_row(spark, tmp_path):
+    requests = [record("request", f"q{number:04}", "r") for number in range(3000)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*requests, *[record("response", "r")] * 1000]))
+    for name in ("b", "c"):
+        (tmp_path / f"{name}.warc.gz").write_bytes(record("metadata", "m", "r") * 1000)
+    captures = warc.assemble_captures(materialize(warc.read_records(spark, str(tmp_path))))
+    found = captures.select("response.payload", "request.record_id", "metadata.record_id")
+    assert_same_rows(found, [(b"r", "q0000", ["m"])])
+    assert "collect_list" not in executed_plan(found)
+
+
 @pytest.mark.parametrize("content", [b"<html>", b"WARC/1.0\r\n\r\n", b"WARC/1.0\r\nContent-Length: 99999999\r\n\r\nx"])
 def test_damage_is_reported(content):
     with pytest.raises(DamagedArchiveError):
