@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import shuffle_partitions
@@ -28,17 +28,34 @@ def route_hot_groups(
     the number of shuffle partitions. So at most P key hashes are collected, and no ordinary group exceeds both
     that limit and a P-th of the rows.
     """
-    spark, probed = rows.sparkSession, rows if sized_by is None else sized_by
-    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    probed, limit = rows if sized_by is None else sized_by, _hot_group_rows(rows.sparkSession)
     if not keys:
         return hot(rows) if probed.count() > limit else ordinary(rows)
 
-    group, share = F.xxhash64(*keys), min(1.0, _PROBED_ROWS / limit)
-    sizes = probed.select(*keys).sample(share, seed=0).groupBy(group.alias("group")).count()
-    largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(shuffle_partitions(spark))
+    share = min(1.0, _PROBED_ROWS / limit)
+    sizes = probed.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("group")).count()
+    return _route(rows, keys, sizes.where(F.col("count") > limit * share), ordinary, hot)
+
+
+def route_numbered_groups(rows: DataFrame, keys: Sequence[str], number: str, ordinary: Step, hot: Step) -> DataFrame:
+    """``route_hot_groups`` for saved rows whose column ``number`` already counts them from 1 within their groups.
+
+    Only hot groups have numbers beyond the limit, so Parquet's statistics spare reading the others.
+    """
+    beyond = rows.where(F.col(number) > _hot_group_rows(rows.sparkSession))
+    oversized = beyond.groupBy(F.xxhash64(*keys).alias("group")).agg(F.max(number).alias("count"))
+    return _route(rows, keys, oversized, ordinary, hot)
+
+
+def _hot_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
+def _route(rows: DataFrame, keys: Sequence[str], oversized: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+    largest = oversized.orderBy(F.desc("count")).take(shuffle_partitions(rows.sparkSession))
     if not largest:
         return ordinary(rows)
-    is_hot = group.isin([size["group"] for size in largest])
+    is_hot = F.xxhash64(*keys).isin([size["group"] for size in largest])
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 

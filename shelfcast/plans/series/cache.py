@@ -23,7 +23,7 @@ from shelfcast.operators.daily_arrays import (
     to_daily_arrays,
 )
 from shelfcast.operators.dictionary import LabelDictionary
-from shelfcast.operators.skew import route_hot_groups
+from shelfcast.operators.skew import route_numbered_groups
 from shelfcast.plans.features.coding import PROMOTION_LEVELS, Categories
 from shelfcast.plans.features.promotions import NEVER_PROMOTED
 from shelfcast.plans.features.table import FeatureTable
@@ -106,7 +106,7 @@ def feature_arrays(facts: DataFrame, coded: Categories, calendar: DataFrame, day
         return cells_to_arrays(cells, SERIES, days, fills)
 
     # Partitioned by series, the rows become arrays in one shuffle. Hot series take two.
-    arrays = route_hot_groups(facts, SERIES, ordinary=lambda rows: build(rows.repartition(*SERIES)), hot=build)
+    arrays = route_numbered_groups(facts, SERIES, "row_no", lambda rows: build(rows.repartition(*SERIES)), hot=build)
     # Spark would extract the bare array from the collected days again for each element. It keeps a slice of it.
     arrays, listed = arrays.withColumn("listed", F.slice("listed", 1, len(days))), F.col("listed")
     helpers = {

@@ -17,7 +17,7 @@ from shelfcast.operators.distinct_days import booked_days
 from shelfcast.operators.least_squares import NormalEquations
 from shelfcast.operators.quantiles import QUARTILES, quantiles, with_quantiles
 from shelfcast.operators.sampling import sample_per_group
-from shelfcast.operators.skew import HOT_GROUP_SETTING, route_hot_groups
+from shelfcast.operators.skew import HOT_GROUP_SETTING, route_hot_groups, route_numbered_groups
 from shelfcast.session import session_settings
 from shelfcast.sources.location import Location
 from tests.support import assert_same_rows
@@ -40,14 +40,15 @@ def test_sliced_groups_give_what_whole_groups_give(spark, large_data_paths, part
     assert_same_rows(sliced, scans.scan_whole(rows, ["key"], ["place"], **measures))
 
 
-def test_only_the_largest_groups_above_the_limit_are_hot(spark):
+@pytest.mark.parametrize("route", [route_hot_groups, partial(route_numbered_groups, number="row_no")])
+def test_only_the_largest_groups_above_the_limit_are_hot(spark, route):
     def mark(part: DataFrame, hot: bool) -> DataFrame:
         return part.withColumn("hot", F.lit(hot))
 
-    rows = spark.range(10).select("id", F.explode(F.sequence(F.lit(0), "id")))
+    rows = spark.range(10).select("id", F.explode(F.sequence(F.lit(1), F.col("id") + 1)).alias("row_no"))
     for limit, expected in ((8, {8, 9}), (1, {6, 7, 8, 9}), (10, set())):
         with session_settings(spark, {HOT_GROUP_SETTING: str(limit), "spark.sql.shuffle.partitions": "4"}):
-            marked = route_hot_groups(rows, ["id"], partial(mark, hot=False), partial(mark, hot=True)).collect()
+            marked = route(rows, ["id"], ordinary=partial(mark, hot=False), hot=partial(mark, hot=True)).collect()
         assert len(marked) == 55 and {row.id for row in marked if row.hot} == expected
 
 
