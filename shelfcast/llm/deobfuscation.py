@@ -34,9 +34,16 @@ LOOK_ALIKES = {
     "@": "a",
     "|": "il",
 }
-SEPARATORS = " *-._"
+SEPARATORS = " *-./_~"
 
-# What the channel charges, in nats, for a swap and for an inserted character.
+# The separators that may also part longer pieces of a word, and how many may stand between two spaced-out letters.
+_INNER_SEPARATORS = "*-._"
+_WIDEST_GAP = 3
+
+# The soft hyphen and the characters without width, which split a word for a filter but not for a reader.
+_INVISIBLE = "[\u00ad\u200b-\u200d\u2060\ufeff]"
+
+# What the channel charges, in nats, for a swap and for an inserted character or run of separators.
 _SWAP_COST = 1.0
 _INSERTION_COST = 1.0
 
@@ -79,7 +86,7 @@ class Decoder:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Texts without nulls in lower case, with every disguised stretch replaced by its likeliest reading."""
-        data, offsets = lines(pc.utf8_lower(texts))
+        data, offsets = lines(_as_read(texts))
         (starts, ends), written = _disguised_stretches(data), data.tobytes()
         readings = [self._decode(written[start:end].decode()).encode() for start, end in zip(starts, ends)]
         plain = [written[start:end] for start, end in zip([0, *ends], [*starts, len(written)])]
@@ -112,13 +119,17 @@ class Decoder:
         return "".join(reversed(characters))
 
 
+def _as_read(texts: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.replace_substring_regex(texts, _INVISIBLE, ""))
+
+
 def _lattice(written: str) -> Iterator[list[tuple[str, int | None, float]]]:
     """For each character and for the end: what may be meant, its symbol if it has one, and the channel's charge."""
     for before, character in zip("\n" + written, written):
         readings = [(character, _symbol(character), 0.0)]
         readings += [(letter, _symbol(letter), _SWAP_COST) for letter in LOOK_ALIKES.get(character, "")]
         if character in SEPARATORS or character == before:
-            readings.append(("", None, _INSERTION_COST))
+            readings.append(("", None, 0.0 if before in SEPARATORS else _INSERTION_COST))
         yield readings
     yield [("", _BREAK, 0.0)]
 
@@ -134,7 +145,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbol_of = np.array([_symbol(chr(byte)) for byte in range(256)], np.uint8)
     for batch in batches:
         for _, texts in text_portions(batch[0], _TEXT_BYTES_AT_ONCE):
-            data, _ = lines(pc.utf8_lower(texts))
+            data, _ = lines(_as_read(texts))
             symbols = (symbol_of.take(data) * (is_letter(data) | is_digit(data)))[~_continues_character(data)]
             grams = symbols.astype(np.int32)
             for _ in range(_ORDER - 1):
@@ -156,28 +167,30 @@ def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
 def _disguised_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the stretches whose lattice has more than one path.
 
-    A word is disguised if it holds a letter three times in a row or a look-alike next to a letter. Closing marks such
-    as '!' and '$$$' are punctuation. Words form one stretch if only one separator parts them, where a space counts
-    only between three or more single characters.
+    A word is disguised if it holds a letter three times in a row, three doubled letters in a row or a look-alike next
+    to a letter. Closing marks such as '!' and '$$$' are punctuation. Words form one stretch if only one inner
+    separator parts them, and so do three or more single characters with a few separators of any kind between them.
     """
     letter, look_alike = is_letter(data), _is_one_of(data, "".join(LOOK_ALIKES))
     starts, ends = true_spans(letter | look_alike | is_digit(data))
     if not len(starts):
         return starts, ends
 
-    is_triple = np.zeros(len(data), bool)
-    is_triple[:-2] = (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
-    is_clue = letter & is_triple & (data < 0x80)
+    is_double = np.pad(data[:-1] == data[1:], (0, 5))
+    is_triple = is_double[:-4] & is_double[1:-3]
+    is_clue = letter & (is_triple | (is_double[:-4] & is_double[2:-2] & is_double[4:])) & (data < 0x80)
     is_clue[:-1] |= look_alike[:-1] & letter[1:]
     is_clue[1:] |= (look_alike & ~is_triple & (data != ord("!")))[1:] & letter[:-1]
     is_disguised = np.zeros(len(starts), bool)
     is_disguised[np.searchsorted(ends, np.flatnonzero(is_clue), "right")] = True
 
-    lengths, gaps = ends - starts, data[ends[:-1]]
+    lengths, gaps = ends - starts, starts[1:] - ends[:-1]
     is_single = (lengths == 1) | (data[starts + 1] == ord("!")) | ((lengths == 2) & (data[starts] >= 0xC3))
-    is_parted = (starts[1:] - ends[:-1] == 1) & _is_one_of(gaps, SEPARATORS)
+    between = data[ends[:-1] + np.minimum(np.arange(_WIDEST_GAP)[:, None], gaps - 1)]
+    is_parted = (gaps <= _WIDEST_GAP) & _is_one_of(between, SEPARATORS).all(axis=0)
     is_spaced = np.pad(is_parted & is_single[:-1] & is_single[1:], 1)
-    is_joined = (is_parted & (gaps != ord(" "))) | (is_spaced[1:-1] & (is_spaced[:-2] | is_spaced[2:]))
+    is_joined = (gaps == 1) & _is_one_of(between[0], _INNER_SEPARATORS)
+    is_joined |= is_spaced[1:-1] & (is_spaced[:-2] | is_spaced[2:])
 
     firsts = np.flatnonzero(np.append(True, ~is_joined))
     lasts = np.append(firsts[1:], len(starts)) - 1

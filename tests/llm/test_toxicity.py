@@ -24,6 +24,11 @@ DISGUISES = {
     "s.t.u.p.1.d": "stupid",
     "looooserrr": "loser",
     "stu-pid!": "stupid!",
+    "i  d  i  o  t": "idiot",
+    "L - 0 - S - E - R": "loser",
+    "s/t/u/p/i/d": "stupid",
+    "iiddiioott": "idiot",
+    "id\u200bi\u00adot": "idiot",
 }
 
 
