@@ -4,11 +4,13 @@ Content has many characters per tag and few links. Every node gets such a densit
 densities add up to the most is the core of the content. The lowest density on the path from it to the body is the
 threshold that further parts of the page must reach. Density cannot tell prose in a sidebar or a comment from the
 article, so elements whose markup declares such a role, and threads of signed entries, are set aside first. Titles and
-short sections are never dense, so the core is fitted to the container that the page's title heads.
+short sections are never dense, so the core is widened to the declared article around it, or else fitted to the
+container that the page's title heads. A declared article never limits the search.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -39,7 +41,7 @@ _TEXT_LEVEL = HEADINGS | {"", "p", "pre", "blockquote", "li", "ul", "ol", "dl",
 # A part outside the core is content if its density sum and its text are at least this share of the core's.
 _FURTHER_CONTENT_SHARE = 0.3
 
-# A thread has at least so many entries, each opening with a linked line of at most so many characters.
+# A thread has at least so many entries, each opening with a byline of at most so many characters.
 _THREAD_ENTRIES = 3
 _BYLINE_CHARS = 80
 
@@ -67,10 +69,10 @@ def main_text(html: str) -> str:
     nodes = _without_surroundings(nodes)
     _measure(nodes, link_share)
 
-    core = _whole_article(max(_titled_article(nodes) or nodes, key=lambda node: node.density_sum))
+    core = _whole_article(max(nodes, key=lambda node: node.density_sum))
     core, title = (core, None) if _is_article(core) else _fitted_to_title(nodes, core)
     threshold = min(node.density for node in _ancestry(core))
-    content = [core] if _is_article(core) else list(_dense_subtrees(nodes, core, title, threshold))
+    content = _dense_subtrees(nodes, core, {title, _titled_article(nodes)} - {None}, threshold)
 
     def is_shown(node: Node) -> bool:
         return not _is_link_list(node) or node.density > threshold
@@ -100,14 +102,14 @@ def _measure(nodes: list[Node], link_share: float) -> None:
             parent.density_sum += node.density
 
 
-def _dense_subtrees(nodes: list[Node], core: Node, title: Node | None, threshold: float) -> Iterator[Node]:
-    """In page order, ``title``, ``core`` and the subtree with the largest density sum in each other dense branch."""
+def _dense_subtrees(nodes: list[Node], core: Node, titles: set[Node], threshold: float) -> Iterator[Node]:
+    """In page order, ``titles``, ``core`` and the subtree with the largest density sum in each other dense branch."""
     densest = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
         if densest[node].density_sum > densest[node.parent].density_sum:
             densest[node.parent] = densest[node]
 
-    above, marked = set(_ancestry(core)), {core, title} - {None}
+    above, marked = set(_ancestry(core)), {core, *titles}
     for node in _walk(nodes[0], lambda node: node.density >= threshold and node.parent is not core):
         best, share = densest[node], _FURTHER_CONTENT_SHARE
         if node not in above and best.density_sum >= share * core.density_sum and best.chars >= share * core.chars:
@@ -115,18 +117,14 @@ def _dense_subtrees(nodes: list[Node], core: Node, title: Node | None, threshold
     return (node for node in _walk(nodes[0], lambda node: node.parent not in marked) if node in marked)
 
 
-def _titled_article(nodes: list[Node]) -> list[Node]:
-    """The nodes of the declared article around the page's first title; none if there is no such article."""
+def _titled_article(nodes: list[Node]) -> Node | None:
+    """The declared article around the page's first title, which keeps a title with its lead wherever the core lies."""
     title = next((node for node in nodes if node.tag == "h1"), None)
-    article = next(filter(_is_article, _ancestry(title)), None)
-    return list(_walk(article, bool)) if article else []
+    return next(filter(_is_article, _ancestry(title)), None)
 
 
 def _whole_article(densest: Node) -> Node:
-    """The declared article that holds ``densest`` or most of its text, or else the nearest container of blocks."""
-    for node in _walk(densest, lambda node: 2 * node.chars > densest.chars):
-        if node.tag == "article":
-            return node
+    """The declared article that holds ``densest``, or else the nearest container of blocks."""
     declared = next(filter(_is_article, _ancestry(densest)), None)
     return declared or next(node for node in _ancestry(densest) if node.tag not in _TEXT_LEVEL)
 
@@ -195,19 +193,25 @@ def _without_surroundings(nodes: list[Node]) -> list[Node]:
 
 
 def _threads(nodes: list[Node], chars: dict[Node, int]) -> Iterator[Node]:
-    """The elements that consist of entries with linked bylines, as unmarked reader comments do.
+    """The elements that consist of entries with bylines, as unmarked reader comments do.
 
-    They follow the title and a paragraph, outside any article element. ``chars`` are those of whole subtrees.
+    They follow the title and a paragraph, outside any article element. A byline is linked; after an article element it
+    may also be a marked-up name that signs several entries. ``chars`` are those of whole subtrees.
     """
     first_lines: dict[Node, Node] = {}
     for node in reversed(nodes[1:]):
         if line := node if node.text else first_lines.get(node):
             first_lines[node.parent] = line
 
-    def is_signed(entry: Node) -> bool:
+    def is_labelled(entry: Node) -> bool:
         line = first_lines.get(entry)
-        is_byline = line and line.link_tags and line.chars <= _BYLINE_CHARS and line.parent.tag not in HEADINGS
-        return bool(is_byline) and entry.tag != "tr" and chars[entry] > line.chars
+        is_label = line and line.tags and line.chars <= _BYLINE_CHARS and line.parent.tag not in HEADINGS
+        return bool(is_label) and entry.tag != "tr" and chars[entry] > line.chars
+
+    def signed_entries(node: Node, by_name: bool) -> list[Node]:
+        labels = {child: first_lines[child] for child in node.children if is_labelled(child)}
+        uses = Counter(line.text for line in labels.values())
+        return [entry for entry, line in labels.items() if line.link_tags or (by_name and uses[line.text] > 1)]
 
     in_article, after_title, after_paragraph = set(), False, False
     for node in nodes:
@@ -215,8 +219,8 @@ def _threads(nodes: list[Node], chars: dict[Node, int]) -> Iterator[Node]:
         after_paragraph |= after_title and node.tag == "p" and chars[node] > _BYLINE_CHARS
         if node.tag == "article" or node.parent in in_article:
             in_article.add(node)
-        elif after_paragraph:
-            entries = [chars[child] for child in node.children if is_signed(child)]
+        elif after_paragraph and len(node.children) >= _THREAD_ENTRIES:
+            entries = [chars[entry] for entry in signed_entries(node, by_name=bool(in_article))]
             if len(entries) >= _THREAD_ENTRIES and chars[node] - sum(entries) <= _BYLINE_CHARS:
                 yield node
 

@@ -69,6 +69,27 @@ def test_content_in_two_places_is_joined_in_page_order():
     assert main_text(page) == " ".join(["Title", *PARAGRAPHS, *rest])
 
 
+@pytest.mark.parametrize("declared", ["<article>{}</article>", "<main>{}</main>", '<div role="main">{}</div>'])
+def test_a_declared_teaser_does_not_hide_the_text_beside_it(declared):
+    rest = [prose(seed, 90) for seed in range(30, 36)]
+    page = f"<div>{LINKS}</div>{declared.format(TITLE + '<p>Lead.</p>')}<div><p>{'<p>'.join(rest)}</div>"
+    assert main_text(page) == " ".join(["Title Lead.", *rest])
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_declared_article_may_be_continued_outside_it(tag):
+    rest = [prose(seed, 60) for seed in (30, 31)]
+    page = f"<article>{STORY}</article><div>{LINKS}</div><{tag}><p>{'<p>'.join(rest)}</{tag}>"
+    assert main_text(page) == " ".join(["Title", *PARAGRAPHS, *rest])
+
+
+def test_labelled_sections_after_a_declared_article_are_no_thread():
+    steps = [(f"Step {seed}", prose(seed, 80)) for seed in range(30, 36)]
+    sections = "".join(f"<div><b>{label}</b><p>{text}</p></div>" for label, text in steps)
+    page = f"<article>{STORY}</article><div>{sections}</div>"
+    assert main_text(page) == " ".join(["Title", *PARAGRAPHS, *map(" ".join, steps)])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
