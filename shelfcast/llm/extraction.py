@@ -38,8 +38,8 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TEXT_LEVEL = HEADINGS | {"", "p", "pre", "blockquote", "li", "ul", "ol", "dl", "dd", "dt", "figure", "figcaption"}
 
-# A part outside the core is content if its density sum and its text are at least this share of the core's.
-_FURTHER_CONTENT_SHARE = 0.3
+# A container of the title stands in for the body as the core if it has more than this share of the unlinked text.
+_CONTAINER_SHARE = 0.7
 
 # A thread has at least so many entries, each opening with a byline of at most so many characters.
 _THREAD_ENTRIES = 3
@@ -65,13 +65,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse(html)
-    link_share = max(sum(node.link_chars for node in nodes), 1) / max(sum(node.chars for node in nodes), 1)
+    page = _whole_page(nodes)
+    link_share = max(page.link_chars, 1) / max(page.chars, 1)
     nodes = _without_surroundings(nodes)
     _measure(nodes, link_share)
 
     core = _whole_article(max(nodes, key=lambda node: node.density_sum))
     core, title = (core, None) if _is_article(core) else _fitted_to_title(nodes, core)
-    threshold = min(node.density for node in _ancestry(core))
+    # Without its menus the body is as dense as the content on average, which parts of the content would fall below.
+    threshold = min(composite_density(page, link_share), *(node.density for node in _ancestry(core)))
     content = _dense_subtrees(nodes, core, {title, _titled_article(nodes)} - {None}, threshold)
 
     def is_shown(node: Node) -> bool:
@@ -90,33 +92,55 @@ def composite_density(node: Node, link_share: float) -> float:
     return node.chars / tags * math.log(unlinked, base)
 
 
+def _whole_page(nodes: list[Node]) -> Node:
+    """A body with the counts of all ``nodes``, which have not been measured yet."""
+    page = Node("body", None)
+    for node in nodes[1:]:
+        _add_counts(page, node)
+    return page
+
+
+def _add_counts(parent: Node, node: Node) -> None:
+    parent.chars += node.chars
+    parent.link_chars += node.link_chars
+    parent.tags += node.tags + bool(node.tag)
+    parent.link_tags += node.link_tags
+
+
 def _measure(nodes: list[Node], link_share: float) -> None:
     """Add up the counts of every subtree and set the densities, children before parents."""
     for node in reversed(nodes):
         node.density = composite_density(node, link_share)
         if parent := node.parent:
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.tags += node.tags + bool(node.tag)
-            parent.link_tags += node.link_tags
+            _add_counts(parent, node)
             parent.density_sum += node.density
 
 
 def _dense_subtrees(nodes: list[Node], core: Node, titles: set[Node], threshold: float) -> Iterator[Node]:
-    """In page order, ``titles``, ``core`` and the subtree with the largest density sum in each other dense branch."""
+    """In page order, ``titles``, ``core`` and the subtree of largest density sum in each other dense branch."""
     densest = {node: node for node in nodes}
     for node in reversed(nodes[1:]):
         if densest[node].density_sum > densest[node.parent].density_sum:
             densest[node.parent] = densest[node]
 
-    above, marked = set(_ancestry(core)), {core, *titles}
+    above, frame, marked = set(_ancestry(core)), _unmarked_frame(nodes, core), {core, *titles}
     for node in _walk(nodes[0], lambda node: node.density >= threshold and node.parent is not core):
-        best, share = densest[node], _FURTHER_CONTENT_SHARE
-        if node not in above and best.density_sum >= share * core.density_sum and best.chars >= share * core.chars:
-            marked.add(best)
+        if node not in above and densest[node] not in frame:
+            marked.add(densest[node])
     return (node for node in _walk(nodes[0], lambda node: node.parent not in marked) if node in marked)
 
 
+def _unmarked_frame(nodes: list[Node], core: Node) -> set[Node]:
+    """The nodes that hold only the site's name or its footer, each a single line as short as a byline.
+
+    The name is a title that opens the page although ``core`` has its own. The footer ends it outside any paragraph.
+    """
+    lines = [node for node in nodes if node.text]
+    name = [line for line in lines[:1] if line.parent.tag == "h1" and _is_titled(core)]
+    footer = [line for line in lines[-1:] if line.parent.tag not in _TEXT_LEVEL]
+    return {node for line in name + footer for node in _ancestry(line) if node.chars == line.chars <= _BYLINE_CHARS}
+
+
 def _titled_article(nodes: list[Node]) -> Node | None:
     """The declared article around the page's first title, which keeps a title with its lead wherever the core lies."""
     title = next((node for node in nodes if node.tag == "h1"), None)
@@ -139,17 +163,20 @@ def _fitted_to_title(nodes: list[Node], core: Node) -> tuple[Node, Node | None]:
         return core, None
     above_title = dict.fromkeys(_ancestry(title.parent))
     if core is nodes[0]:
-        most = (1 - _FURTHER_CONTENT_SHARE) * (core.chars - core.link_chars)
+        most = _CONTAINER_SHARE * (core.chars - core.link_chars)
         return next((node for node in above_title if node.chars - node.link_chars - title.chars > most), core), None
 
     shared = next(node for node in _ancestry(core) if node in above_title)
-    has_own_title = next((node.parent.tag in HEADINGS for node in _walk(core, bool) if node.text), False)
-    if shared is core or nodes.index(core) < nodes.index(title) or (has_own_title and title.parent is not shared):
+    if shared is core or nodes.index(core) < nodes.index(title) or (_is_titled(core) and title.parent is not shared):
         return core, None
     is_page = shared is nodes[0] or any(map(_is_link_list, _walk(shared, lambda node: node is not core)))
     return (core, title) if is_page else (shared, None)
 
 
+def _is_titled(core: Node) -> bool:
+    return next((node.parent.tag in HEADINGS for node in _walk(core, bool) if node.text), False)
+
+
 def _is_link_list(node: Node) -> bool:
     return node.tag not in ("", "p") and node.link_tags > 1 and node.link_chars > 0.7 * node.chars
 

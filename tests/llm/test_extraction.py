@@ -69,6 +69,27 @@ def test_content_in_two_places_is_joined_in_page_order():
     assert main_text(page) == " ".join(["Title", *PARAGRAPHS, *rest])
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+@pytest.mark.parametrize(("paragraphs", "words"), [(50, 100), (1, 60), (1, 5)])
+def test_a_short_continuation_of_a_long_article_is_kept(tag, paragraphs, words):
+    story, rest = [prose(seed, 100) for seed in range(200)], [prose(300 + seed, words) for seed in range(paragraphs)]
+    first, second = ("".join(f"<p>{text}</p>" for text in part) for part in (story, rest))
+    page = f"<div>{LINKS}</div><{tag}>{TITLE}{first}</{tag}><div>{LINKS}</div><div>{second}</div>"
+    assert main_text(page).split() == " ".join(["Title", *story, *rest]).split()
+
+
+def test_setting_a_menu_aside_does_not_raise_the_threshold():
+    rest = prose(30, 30)
+    page = f"<div>{STORY}</div><nav>{LINKS}</nav><div><p>{rest}</p></div>"
+    assert main_text(page) == " ".join(["Title", *PARAGRAPHS, rest])
+
+
+def test_a_bare_line_is_a_footer_only_at_the_end_of_the_page():
+    line = prose(30, 12)
+    page = f"<div>{STORY}</div><div>{LINKS}</div><div>{line}</div><div>All rights reserved</div>"
+    assert main_text(page) == " ".join(["Title", *PARAGRAPHS, line])
+
+
 @pytest.mark.parametrize("declared", ["<article>{}</article>", "<main>{}</main>", '<div role="main">{}</div>'])
 def test_a_declared_teaser_does_not_hide_the_text_beside_it(declared):
     rest = [prose(seed, 90) for seed in range(30, 36)]
