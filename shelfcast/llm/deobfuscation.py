@@ -47,8 +47,9 @@ _INVISIBLE = "[\u00ad\u200b-\u200d\u2060\ufeff]"
 _SWAP_COST = 1.0
 _INSERTION_COST = 1.0
 
-# The model's symbols: 0 for any break between words, 1 to 26 for a to z, then any other letter and any digit.
-_BREAK, _OTHER_LETTER, _DIGIT = 0, 27, 28
+# The model's symbols: 0 for any break between words, 1 to 26 for a to z, then any other letter, that same letter
+# once more, and any digit. Without a symbol of its own a repeat would pass for ordinary text in other alphabets.
+_BREAK, _OTHER_LETTER, _REPEATED_LETTER, _DIGIT = 0, 27, 28, 29
 _SYMBOL_BITS = 5
 _ORDER = 4
 _CONTEXTS = 1 << _SYMBOL_BITS * (_ORDER - 1)
@@ -126,7 +127,8 @@ def _as_read(texts: pa.Array) -> pa.Array:
 def _lattice(written: str) -> Iterator[list[tuple[str, int | None, float]]]:
     """For each character and for the end: what may be meant, its symbol if it has one, and the channel's charge."""
     for before, character in zip("\n" + written, written):
-        readings = [(character, _symbol(character), 0.0)]
+        symbol = _REPEATED_LETTER if character == before and not character.isascii() else _symbol(character)
+        readings = [(character, symbol, 0.0)]
         readings += [(letter, _symbol(letter), _SWAP_COST) for letter in LOOK_ALIKES.get(character, "")]
         if character in SEPARATORS or character == before:
             readings.append(("", None, 0.0 if before in SEPARATORS else _INSERTION_COST))
@@ -147,6 +149,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_portions(batch[0], _TEXT_BYTES_AT_ONCE):
             data, _ = lines(_as_read(texts))
             symbols = (symbol_of.take(data) * (is_letter(data) | is_digit(data)))[~_continues_character(data)]
+            symbols[1:][_equals_next(data) & (symbols[1:] == _OTHER_LETTER)] = _REPEATED_LETTER
             grams = symbols.astype(np.int32)
             for _ in range(_ORDER - 1):
                 grams[1:] = (grams[:-1] * (symbols[:-1] != _BREAK)) << _SYMBOL_BITS | symbols[1:]
@@ -164,6 +167,21 @@ def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
     return np.logical_or.reduce([data == ord(character) for character in characters])
 
 
+def _equals_next(data: np.ndarray) -> np.ndarray:
+    """For each character but the last, however many bytes it has: whether the same one follows."""
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    return points[:-1] == points[1:]
+
+
+def _repetitions(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the bytes at which three equal characters start, and those at which three doubled characters do."""
+    is_double, is_first = np.pad(_equals_next(data), (0, 5)), ~_continues_character(data)
+    is_triple, is_three_doubles = np.zeros((2, len(data)), bool)
+    is_triple[is_first] = is_double[:-4] & is_double[1:-3]
+    is_three_doubles[is_first] = is_double[:-4] & is_double[2:-2] & is_double[4:]
+    return is_triple, is_three_doubles
+
+
 def _disguised_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the stretches whose lattice has more than one path.
 
@@ -176,9 +194,8 @@ def _disguised_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return starts, ends
 
-    is_double = np.pad(data[:-1] == data[1:], (0, 5))
-    is_triple = is_double[:-4] & is_double[1:-3]
-    is_clue = letter & (is_triple | (is_double[:-4] & is_double[2:-2] & is_double[4:])) & (data < 0x80)
+    is_triple, is_three_doubles = _repetitions(data)
+    is_clue = letter & (is_triple | is_three_doubles)
     is_clue[:-1] |= look_alike[:-1] & letter[1:]
     is_clue[1:] |= (look_alike & ~is_triple & (data != ord("!")))[1:] & letter[:-1]
     is_disguised = np.zeros(len(starts), bool)

@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.llm import deobfuscation
 from shelfcast.llm.corpus import read_table
-from shelfcast.llm.deobfuscation import Decoder
+from shelfcast.llm.deobfuscation import Decoder, train_character_model
 from shelfcast.llm.queries import toxicity_scores
 from shelfcast.llm.toxicity import TOXICITY_THRESHOLD, ToxicityClassifier
 from shelfcast.sources.schemas import small_table
@@ -46,6 +46,24 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, classifier):
     assert restored == [plain, "", *(f"you {meant}, go" for meant in DISGUISES.values())]
 
 
+def test_words_stretched_on_an_accented_letter_are_restored_and_toxic(spark):
+    disguises = {"blöööd": "blöd", "bbllöödd": "blöd", "DÉÉÉÉBILE": "débile", "estúúúpido": "estúpido", "đầầần": "đần"}
+    insults = list(disguises.values())
+    texts = [f"{prose(seed, 20)} {insults[seed % 5] if seed % 4 == 0 else 'friend'}" for seed in range(600)]
+    labels = small_table(spark, [(seed, int(seed % 4 == 0)) for seed in range(600)], "doc_id long, toxic int")
+    taught = ToxicityClassifier.train(documents(spark, texts), labels)
+    written = documents(spark, [f"茶 🙂 {word}, go" for word in [*disguises, "créée"]])
+    rows = taught.score(taught.restore(written)).collect()
+    assert [row.restored for row in rows] == [f"茶 🙂 {word}, go" for word in [*insults, "créée"]]
+    assert [row.score >= TOXICITY_THRESHOLD for row in rows] == [True] * len(insults) + [False]
+
+
+def test_stretched_words_are_restored_in_a_corpus_of_another_alphabet(spark):
+    plain = "ты просто дурак и всё"
+    decoder = Decoder(train_character_model(documents(spark, [plain] * 100)))
+    assert decoder.restore(pa.array([plain, "ты прооосто дуууурак и всё"])).to_pylist() == [plain, plain]
+
+
 @pytest.mark.parametrize("written", ["1d10t", "a l 0 5 e r", "t@aa||.1"])
 def test_viterbi_finds_the_cheapest_of_all_paths(written):
     costs = np.random.default_rng(0).uniform(0, 3, 1 << 20)
