@@ -7,6 +7,8 @@ is also tried with a margin, and it counts only from the first to the last shing
 
 Sizes are rounded down to a short ladder, far enough that a copy which lacks its beginning or end still holds a whole
 indexed window. So a copy that is otherwise unchanged always matches one of them to the bit.
+
+An item with fewer words than a shingle is a single shingle. It is looked up by the exact hash of windows of its length.
 """
 
 import math
@@ -42,6 +44,10 @@ _TEXT_BYTES_AT_ONCE = 1 << 19
 _WORDS_VERIFIED_AT_ONCE = 1 << 18
 _STRIDES_PER_ITEM = 64
 
+# The scripts that are written without spaces between words, and the ideographic and full-width punctuation.
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_WIDE_PUNCTUATION = "[　-〄〈-〠・！-／：-＠［-｀｛-･]"
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -75,10 +81,11 @@ def mark_leaks(
     """``documents`` with ``column``, which replaces any of that name: the items of ``benchmark`` found in `text`.
 
     Each has its `item_id`, its best `similarity`, and the `first_word` of the first stretch that reaches it. Words are
-    runs of letters and digits in any case. A shingle weighs less the more items have it, so the wording that a task's
-    items share does not make a leak.
+    runs of letters and digits in any case, or single characters in scripts without spaces. A shingle weighs less the
+    more items have it, so the wording that a task's items share does not make a leak. An item shorter than a shingle
+    is found wherever all its words stand in a row, however common they are.
 
-    Null and empty texts hold nothing, items shorter than one shingle are found nowhere, and repeated items count once.
+    Null and empty texts hold nothing, items without words are found nowhere, and repeated items count once.
     Each document is judged by its text alone. None is shuffled; they are read once per block of the benchmark.
     """
     if not 0 < settings.threshold <= 1:
@@ -107,7 +114,8 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
 
 
 def _words(texts: pa.Array) -> Hashes:
-    data, offsets = lines(pc.utf8_lower(texts))
+    spaced = pc.replace_substring_regex(texts, f"({_UNSPACED_LETTER})|{_WIDE_PUNCTUATION}", r" \1 ")
+    data, offsets = lines(pc.utf8_lower(spaced))
     return hash_words(data, offsets, is_letter(data) | is_digit(data))
 
 
@@ -121,7 +129,7 @@ def _hash_items(batches: Iterator[pa.RecordBatch], settings: LeakSettings) -> It
                 "words": pack(words.values, offsets_of(words.counts)),
                 "shingles": lists(shingles.values.view(np.int64), shingles.counts),
             }
-            yield pa.record_batch(columns).filter(words.counts >= settings.shingle_words)
+            yield pa.record_batch(columns).filter(words.counts > 0)
 
 
 def _leaks_of_block(items: DataFrame, in_block: Column, settings: LeakSettings) -> Column:
@@ -132,14 +140,46 @@ def _leaks_of_block(items: DataFrame, in_block: Column, settings: LeakSettings)
     block = items.sparkSession.sparkContext.broadcast((items.where(in_block).drop("shingles").toArrow(), shared))
 
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = _Finder(*block.value, settings)
+        own, shingle_uses = block.value
+        is_short = unpack(own["words"], np.uint64)[1] < settings.shingle_words
+        near, exact = _Finder(own.filter(~is_short), shingle_uses, settings), _ExactFinder(own.filter(is_short))
         for texts in batches:
-            portions = text_portions(texts, _TEXT_BYTES_AT_ONCE)
-            yield pa.array([own for _, portion in portions for own in finder.search(_words(portion))], _LEAKS)
+            found = []
+            for _, portion in text_portions(texts, _TEXT_BYTES_AT_ONCE):
+                words = _words(portion)
+                found += [long + short for long, short in zip(near.search(words), exact.search(words))]
+            yield pa.array(found, _LEAKS)
 
     return F.arrow_udf(leaks, from_arrow_type(_LEAKS))(F.make_valid_utf8("text"))
 
 
+class _ExactFinder:
+    """The items of a block that are shorter than a shingle, indexed by their length and the hash of all their words."""
+
+    def __init__(self, items: pa.Table):
+        words, lengths = unpack(items["words"], np.uint64)
+        ids, starts = items["item_id"].to_pylist(), offsets_of(lengths)
+        self._keys, self._ids = {}, defaultdict(list)
+        for size in np.unique(lengths).tolist():
+            members = np.flatnonzero(lengths == size)
+            self._keys[size], places = np.unique(hash_windows(words, size)[starts[members]], return_inverse=True)
+            for item, place in zip(members.tolist(), places.tolist()):
+                self._ids[size, place].append(ids[item])
+
+    def search(self, words: Hashes) -> list[list[tuple]]:
+        """The leaks of each text."""
+        bounds, leaks = offsets_of(words.counts), [[] for _ in words.counts]
+        for size, keys in self._keys.items():
+            is_item, places = find(keys, hash_windows(words.values, size))
+            starts = np.flatnonzero(is_item)
+            texts = np.searchsorted(bounds, starts, "right") - 1
+            hits = np.stack([starts - bounds[texts], places[starts], texts])[:, starts + size <= bounds[texts + 1]]
+            hits = hits[:, np.lexsort(hits)]
+            for first, place, text in hits[:, run_heads(*hits[1:])].T.tolist():
+                leaks[text] += [(item_id, 1.0, first) for item_id in self._ids[size, place]]
+        return leaks
+
+
 class _Finder:
     """One block of items, indexed by the fingerprints of their windows.
 

@@ -41,6 +41,7 @@ def test_copies_are_found_anywhere_and_mere_overlaps_are_not(spark, block_words)
     items = [(1, item), (1, item), (2, short), (3, long), (4, asked[0]), (5, asked[1]), (6, "x"), (None, None)]
     cases = {
         **dict.fromkeys([*ODD_TEXTS, prose(8, 500), item[: len(item) // 2], edited(item, range(0, 44, 6))], []),
+        "x": [(6, 1.0, 0)],
         item: [(1, 1.0, 0)],
         f"{prose(9, 20_000)} “{item.upper().replace(' ', ', ')}”\n{short}": [(1, 1.0, 20_000), (2, 1.0, 20_044)],
         item.split(" ", 6)[-1]: [(1, 34 / 40, 0)],
@@ -75,6 +76,30 @@ def test_a_shortened_or_lengthened_copy_is_judged_without_the_text_around_it(spa
     assert_same_rows(marked.select("doc_id", "leaks"), enumerate(expected))
 
 
+@pytest.mark.parametrize("block_words", [1 << 20, 4])
+def test_items_shorter_than_a_shingle_are_found_exactly(spark, block_words):
+    items = [(1, "one"), (2, "red fox"), (2, "red fox"), (3, "Red, fox!"), (4, "a b c"), (5, "a b c d"), (6, "?!")]
+    cases = {
+        **dict.fromkeys([*ODD_TEXTS, "?!", "someone", "fox red", "red", "fox", "a b x c d"], []),
+        "one": [(1, 1.0, 0)],
+        "a b c": [(4, 1.0, 0)],
+        "so A, B, C, D": [(4, 1.0, 1), (5, 1.0, 1)],
+        f"{prose(1, 300)} red fox one red fox": [(1, 1.0, 302), (2, 1.0, 300), (3, 1.0, 300)],
+    }
+    rows, benchmark = documents(spark, list(cases)).coalesce(1), small_table(spark, items, ITEMS)
+    marked = mark_leaks(rows, benchmark, LeakSettings(block_words=block_words))
+    assert_same_rows(marked.select("doc_id", "leaks"), enumerate(cases.values()))
+    assert drop_leaks(rows, benchmark).count() == list(cases.values()).count([])
+
+
+def test_an_item_in_a_script_without_spaces_is_found_inside_running_text(spark):
+    # The question and the texts around it are made up for the test.
+    item = "小明有三个苹果，吃了一个，还剩几个"
+    texts = [item, f"请问{item}呢？", f"题目：{item.replace('，', ', ')}。", "小明有三个朋友。"]
+    marked = mark_leaks(documents(spark, texts), small_table(spark, [(1, item)], ITEMS))
+    assert_same_rows(marked.select("doc_id", "leaks"), enumerate([[(1, 1.0, 0)], [(1, 1.0, 2)], [(1, 1.0, 2)], []]))
+
+
 def test_rows_are_dropped_by_their_texts_alone(spark):
     item, nothing = prose(1, 20), small_table(spark, [], ITEMS)
     rows = documents(spark, [item, "a", "a", item], [1, 1, 1, None])
