@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.forecasting.baselines import predicted_date
+from shelfcast.forecasting.data import Windows
 from shelfcast.forecasting.jobs import HOLDOUT, train_runs, training_cache
 from shelfcast.forecasting.runs import Model, Run
 from shelfcast.forecasting.settings import INPUT_GROUPS, NOTHING_LEFT_OUT, Settings
 from shelfcast.plans.series.splits import SplitPlan
 from shelfcast.session import run_together
-from shelfcast.sources.scratch import output_location
+from shelfcast.sources.scratch import materialize, output_location
 from shelfcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -25,15 +26,18 @@ def forecast_input_ablation(
 ) -> DataFrame:
     """Train with all inputs and without each group of them in turn, and return the six test forecasts with their RMSLE.
 
-    The models differ in nothing else and share one pass over the training windows. ``input_ablation.json`` reports the
+    The models differ in nothing else and share their training and test windows. ``input_ablation.json`` reports the
     number of series trained on and each model's scores, with their gaps to the model that has all inputs.
     """
     folder, groups = output_location(spark, output_dir), [NOTHING_LEFT_OUT, *INPUT_GROUPS]
     cache = training_cache(Tables(spark, data_dir), folder)
     trained = train_runs(folder, cache, plan, [Settings(left_out=group, **chosen) for group in groups])
+    inputs = trained[0][1].inputs(cache, Windows.of(plan, "test"))
+    inputs = inputs._replace(series=materialize(inputs.series))
 
     def test(run: Run, model: Model) -> tuple[DataFrame, dict[str, float]]:
-        cells = run.test(model, cache, plan).select(*SERIES, "horizon_day", predicted_date(), "target", "prediction")
+        saved = run.record_test(model.predict(inputs))
+        cells = saved.select(*SERIES, "horizon_day", predicted_date(), "target", "prediction")
         rmsle = run.test_metrics.read_document()["overall_rmsle"]
         labelled = cells.select(F.lit(model.settings.left_out).alias("left_out"), "*", F.lit(rmsle).alias("rmsle"))
         return labelled, {"val_rmsle": model.val_metrics["overall_rmsle"], "test_rmsle": rmsle}
