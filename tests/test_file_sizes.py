@@ -17,3 +17,10 @@ def test_a_large_feature_table_is_exported_whole_but_compressed(spark, odd_dir,
         assert {(lines[0][:8], lines[0].count(b",") + 1) for lines in files} == {(b"id,date,", width)}
         exported = [int(line.partition(b",")[0]) for lines in files for line in lines[1:]]
         assert sorted(exported) == sorted(row.id for row in rows if row.split == split)
+
+
+def test_the_facts_are_saved_tightly_compressed(spark, odd_dir, tmp_path):
+    tables = Tables(spark, odd_dir)
+    FeatureTable.derive(tables.sales, tables).save(Location(spark, str(tmp_path)))
+    files = map(pq.read_metadata, tmp_path.glob("facts/*/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
