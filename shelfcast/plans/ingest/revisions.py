@@ -32,7 +32,7 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 def sales_table(folder: Location) -> KeyedTable:
     """Sales by ``id``. A row remembers which revision it stems from, if any."""
     schema = f"{TABLE_SCHEMAS['sales_train']}, revision_id bigint, change string, revised_at timestamp"
-    return KeyedTable(folder / "sales", ["id"], schema, by_id())
+    return KeyedTable(folder / "sales", ["id"], schema, by_id(), screened=True)
 
 
 def merge_revisions(table: KeyedTable, revisions: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.screening import possible_matches, without_matches
 from shelfcast.operators.skew import join_splittable
 from shelfcast.sources.location import Location
 from shelfcast.sources.schemas import small_table
@@ -31,7 +32,8 @@ class KeyedTable:
     ``partition`` is computed from the keys, is never null and has a bounded number of values. An upsert writes only
     its own rows, to a new version folder. The version counts once ``commit.json`` names it, so a job that stops half
     way leaves the table as it was. A partition with more than ``snapshot_every`` versions gets a new snapshot; the
-    others are not touched.
+    others are not touched. A ``screened`` table takes a further small job per read, but shuffles hardly any of the
+    rows that are neither changed nor asked for. That suits large partitions with few changes.
 
     Files that neither the last commit nor the one before needs are removed if this object wrote them, so a running job
     takes bounded space. What an earlier run wrote is never removed.
@@ -44,11 +46,13 @@ class KeyedTable:
         schema: StructType | str,
         partition: Column | None = None,
         snapshot_every: int = 16,
+        screened: bool = False,
     ):
         self.folder = folder
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.snapshot_every = snapshot_every
+        self.screened = screened
         self._part = (F.lit("all") if partition is None else partition.cast("string")).alias("part")
         self._commit = folder / "commit.json"
         self._written: dict[int, set[str]] = {}
@@ -123,6 +127,8 @@ class KeyedTable:
             return snapshot.drop("version")
         newest = F.max_by(F.struct(*self.schema.names), "version").alias("row")
         changes = self._load(later, matching).groupBy(*self.keys).agg(newest).select("row.*")
+        if self.screened:
+            return changes.unionByName(without_matches(snapshot.drop("version"), changes, self.keys))
         return changes.unionByName(snapshot.drop("version").join(changes, self.keys, "left_anti"))
 
     def _load(self, folders: Iterable[Location], matching: DataFrame | None) -> DataFrame:
@@ -131,4 +137,6 @@ class KeyedTable:
         rows = reader.parquet(*[folder.path for folder in folders]).drop("part")
         if matching is None:
             return rows
+        if self.screened:
+            rows = possible_matches(rows, matching, matching.columns)
         return join_splittable(rows, matching, matching.columns, "left_semi").select(rows.columns)
