@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_DAY
 from shelfcast.functions.numbers import zero_if_null
+from shelfcast.operators.screening import possible_matches
 from shelfcast.plans.series.panel import daily_cells
 from shelfcast.sources.keyed_table import KeyedTable, by_block, by_month
 from shelfcast.sources.location import Location
@@ -62,7 +63,7 @@ def sales_revision_merge(spark: SparkSession, data_dir: str, output_dir: str | N
 def cell_table(folder: Location) -> KeyedTable:
     """Daily values by series and date. A cell that lost all its rows stays, with ``n_rows`` 0."""
     schema = f"{_CELL_KEY_SCHEMA}, n_rows bigint, sales double, onpromotion double"
-    return KeyedTable(folder / "cells", SERIES_DAY, schema, by_month())
+    return KeyedTable(folder / "cells", SERIES_DAY, schema, by_month(), screened=True)
 
 
 def stored_cells(folder: Location) -> DataFrame:
@@ -77,7 +78,8 @@ def recompute_cells(stale: DataFrame, booked: DataFrame, winners: DataFrame) ->
     """
     dates = [row.date for row in stale.select("date").distinct().collect()]
     replaced = winners.select("id", F.lit(False).alias("new"))
-    old_rows = booked.where(F.col("date").isin(dates)).join(stale, SERIES_DAY, "left_semi").join(replaced, "id", "left")
+    nearby = possible_matches(booked.where(F.col("date").isin(dates)), stale, SERIES_DAY)
+    old_rows = nearby.join(stale, SERIES_DAY, "left_semi").join(replaced, "id", "left")
     new_rows = winners.select(booked.columns).join(stale, SERIES_DAY, "left_semi")
     rows = old_rows.fillna({"new": True}).withColumn("old", F.lit(True))
     rows = rows.unionByName(new_rows.withColumns({"old": F.lit(False), "new": F.lit(True)}))
@@ -102,7 +104,9 @@ def panel_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: st
     cells, touched = cell_table(folder), KeyedTable(folder / "touched_cells", SERIES_DAY, listed, by_month())
     applied = KeyedTable(folder / "applied_revisions", ["id"], "id bigint, revision_id bigint", by_id())
     if cells.version < 0:
-        cells.upsert(daily_cells(tables.train))
+        # Ranges of dates bring the rows of a cell and the cells of a month together in one shuffle.
+        by_date = tables.train.select(*SALES_VALUES).repartitionByRange("date", *SERIES)
+        cells.upsert(daily_cells(by_date), clustered=True)
 
     with Workspace(spark) as workspace:
         revisions = tables.read("sales_revisions")
@@ -112,7 +116,8 @@ def panel_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: st
         if first_id is not None:
             # Any revision of these ids may have won before, so the days of all of them are recomputed.
             versions = tables.train.where(F.col("id").between(first_id, last_id)).unionByName(revisions, True)
-            stale = workspace.save(versions.join(due, "id", "left_semi").select(*SERIES_DAY).distinct())
+            versions = possible_matches(versions, due, ["id"]).join(due, "id", "left_semi")
+            stale = workspace.save(versions.select(*SERIES_DAY).distinct())
             refreshed = workspace.save(recompute_cells(stale, tables.train, winners))
             cells.upsert(refreshed.withColumnsRenamed({"new_sales": "sales", "new_onpromotion": "onpromotion"}))
             touched.upsert(refreshed)

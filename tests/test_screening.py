@@ -23,3 +23,11 @@ def test_screening_loses_no_match_even_with_too_few_bits(spark, word_bits, most)
 def test_stored_sales_are_screened_before_they_meet_their_revisions(spark, odd_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "bit_or" in executed_plan(revisions.sales_revision_merge(spark, odd_dir))
+
+
+def test_the_cells_of_all_sales_are_stored_after_one_shuffle(spark, odd_dir):
+    table = revisions.KeyedTable
+    with mock.patch.object(table, "upsert", autospec=True, side_effect=table.upsert) as upsert:
+        revisions.panel_incremental_refresh(spark, odd_dir)
+    (_, cells), options = upsert.call_args_list[0]
+    assert options == {"clustered": True} and executed_plan(cells).count("Exchange") == 1
