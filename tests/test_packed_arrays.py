@@ -37,3 +37,7 @@ def test_scattered_rows_are_gathered_into_daily_means_and_last_values(spark):
 def test_each_feature_is_stored_as_one_value_per_series(cache):
     stored = ds.dataset((cache.folder / "series").path).schema
     assert {str(stored.field(name).type) for name in CACHED_FEATURES} == {"binary"}
+
+
+def test_a_description_interprets_no_expression_per_element(cache):
+    assert "lambdafunction" not in executed_plan(cache.describe())
