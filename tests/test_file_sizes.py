@@ -24,3 +24,8 @@ def test_the_facts_are_saved_tightly_compressed(spark, odd_dir, tmp_path):
     FeatureTable.derive(tables.sales, tables).save(Location(spark, str(tmp_path)))
     files = map(pq.read_metadata, tmp_path.glob("facts/*/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_large_partition_is_exported_as_several_files(spark, tmp_path):
+    write_csv(spark.range(1_000_005, numPartitions=1), Location(spark, str(tmp_path / "ids")))
+    assert sorted(part.read_bytes().count(b"\n") - 1 for part in tmp_path.glob("ids/*.csv")) == [5, 1_000_000]
