@@ -41,3 +41,8 @@ def test_each_feature_is_stored_as_one_value_per_series(cache):
 
 def test_a_description_interprets_no_expression_per_element(cache):
     assert "lambdafunction" not in executed_plan(cache.describe())
+
+
+def test_windows_are_cut_before_their_arrays_are_unpacked(cache):
+    plan = executed_plan(cached_windows(cache, date(2017, 7, 26)))
+    assert "slice(sales" in plan and "slice(onpromotion" not in plan
