@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.plans.features import duckdb_sql, enrichment, holidays, interactions, oil, promotions, table
+from shelfcast.plans.features.coding import Categories
 from shelfcast.sources.location import Location
 from shelfcast.sources.tables import Tables
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, stopping_at, write_tables
@@ -96,3 +97,11 @@ def test_a_half_saved_feature_table_is_not_loaded(spark, odd_dir, tmp_path):
         features.save(folder)
     with pytest.raises(FileNotFoundError, match="no finished feature table"):
         table.FeatureTable.load(folder)
+
+
+def test_every_sum_of_recent_promotions_is_crossed_once(spark, empty_dir):
+    sums = [None, -65.0, -64.0, -1.0, 0.0, 1.0, 63.0, 64.0, 2.0**60]
+    schema = "store_nbr bigint, family string, split string, onpromotion bigint, promo_roll_sum_7 double"
+    facts = spark.createDataFrame([(store, "A", "train", 1, recent) for store in (1, 2) for recent in sums], schema)
+    found = Categories.found_in(facts, spark.range(0), Tables(spark, empty_dir).stores)
+    assert_same_rows(found.crosses.select("cross_key.*"), [(1, recent, None) for recent in sums])

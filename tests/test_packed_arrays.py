@@ -7,11 +7,12 @@ import pyarrow.dataset as ds
 import pytest
 
 from shelfcast.operators.packed_arrays import DailyRows, gather_rows
+from shelfcast.plans.features.table import FeatureTable
 from shelfcast.plans.series.cache import CACHED_FEATURES, SeriesCache, cache_from_sources
 from shelfcast.plans.series.samples import cached_windows
 from shelfcast.sources.location import Location
 from shelfcast.sources.tables import Tables
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,12 @@ def test_a_description_interprets_no_expression_per_element(cache):
 def test_windows_are_cut_before_their_arrays_are_unpacked(cache):
     plan = executed_plan(cached_windows(cache, date(2017, 7, 26)))
     assert "slice(sales" in plan and "slice(onpromotion" not in plan
+
+
+def test_transactions_reach_the_cache_without_being_joined_to_every_sale(spark, odd_dir, cache, tmp_path):
+    tables, folder = Tables(spark, odd_dir), Location(spark, str(tmp_path))
+    apart = FeatureTable.load(Location(spark, cache.folder.path.removesuffix("cache")) / "features")
+    joined = FeatureTable.derive(tables.sales, tables).save(folder / "features")
+    assert "transactions" not in apart.facts.columns
+    assert_same_rows(apart.rows(), joined.rows())
+    assert_same_rows(cache.series(), SeriesCache.prepare(folder / "features", folder / "cache").series())
