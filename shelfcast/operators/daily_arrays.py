@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import WEEK
 from shelfcast.functions.numbers import zero_if_null
+from shelfcast.operators.packed_arrays import pack_weeks
 from shelfcast.session import shuffle_partitions
 
 
@@ -91,18 +92,37 @@ def to_daily_arrays(
     Each ``any_row`` condition becomes a flag that tells whether some row of the group meets it, within ``days``
     or not. Rows are first aggregated into whole weeks, which leaves a seventh as many to sort and collect.
     """
+    weeks, blanks = _weeks(rows, keys, days, values, any_row), dict.fromkeys(values, F.array_repeat(F.lit(0), WEEK))
+    collected = _collected(weeks, keys, F.col("_week"), math.ceil(len(days) / WEEK), blanks, *_any_of(any_row))
+    return collected.withColumns({name: F.slice(F.flatten(name), 1, len(days)) for name in values})
+
+
+def to_packed_arrays(
+    rows: DataFrame, keys: Sequence[str], days: DayRange, values: Mapping[str, DailyValue]
+) -> DataFrame:
+    """``to_daily_arrays`` with packed arrays, which are far cheaper to assemble, store and read over many days."""
+    weeks = _weeks(rows, keys, days, values, {}).withColumn("day", F.col("_week") * WEEK)
+    kinds = {name: weeks.schema[name].dataType.elementType.simpleString() for name in values}
+    return pack_weeks(weeks, keys, len(days), kinds)
+
+
+def _any_of(flags: Iterable[str]) -> list[Column]:
+    return [F.bool_or(name).alias(name) for name in flags]
+
+
+def _weeks(
+    rows: DataFrame, keys: Sequence[str], days: DayRange, values: Mapping[str, DailyValue], flags: Mapping[str, Column]
+) -> DataFrame:
+    """Per group and `_week` of ``days``, the seven numbers of each of ``values`` and whether a row meets ``flags``."""
     # All rows outside the range share a null week. They shrink to one row per group before the shuffle.
-    place, flags = F.when(days.holds("date"), days.index("date")), [F.bool_or(name).alias(name) for name in any_row]
-    weeks = (
-        rows.withColumns({**any_row, "_week": F.floor(place / WEEK).cast("int"), "_weekday": place % WEEK})
+    place = F.when(days.holds("date"), days.index("date"))
+    return (
+        rows.withColumns({**flags, "_week": F.floor(place / WEEK).cast("int"), "_weekday": place % WEEK})
         .groupBy(*keys, "_week")
-        .agg(*[value.of_week(F.col("_weekday")).alias(name) for name, value in values.items()], *flags)
+        .agg(*[value.of_week(F.col("_weekday")).alias(name) for name, value in values.items()], *_any_of(flags))
         # Few bytes become much work once windows are cut, so the partitions must not be merged by size.
         .repartition(shuffle_partitions(rows.sparkSession), *keys)
     )
-    blanks = dict.fromkeys(values, F.array_repeat(F.lit(0), WEEK))
-    collected = _collected(weeks, keys, F.col("_week"), math.ceil(len(days) / WEEK), blanks, *flags)
-    return collected.withColumns({name: F.slice(F.flatten(name), 1, len(days)) for name in values})
 
 
 def _collected(

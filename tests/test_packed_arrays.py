@@ -6,9 +6,11 @@ from datetime import date
 import pyarrow.dataset as ds
 import pytest
 
+from shelfcast.columns import SERIES
+from shelfcast.operators.daily_arrays import daily_means, to_daily_arrays
 from shelfcast.operators.packed_arrays import DailyRows, gather_rows
 from shelfcast.plans.features.table import FeatureTable
-from shelfcast.plans.series.cache import CACHED_FEATURES, SeriesCache, cache_from_sources
+from shelfcast.plans.series.cache import CACHED_FEATURES, SALES_FEATURES, SeriesCache, cache_from_sources
 from shelfcast.plans.series.samples import cached_windows
 from shelfcast.sources.location import Location
 from shelfcast.sources.tables import Tables
@@ -56,3 +58,21 @@ def test_transactions_reach_the_cache_without_being_joined_to_every_sale(spark,
     assert "transactions" not in apart.facts.columns
     assert_same_rows(apart.rows(), joined.rows())
     assert_same_rows(cache.series(), SeriesCache.prepare(folder / "features", folder / "cache").series())
+
+
+def test_a_cache_of_bookings_alone_is_packed_too(spark, odd_dir, tmp_path):
+    bookings = Tables(spark, odd_dir).train
+    saved = SeriesCache.prepare_from_bookings(bookings, Location(spark, str(tmp_path)))
+    stored = ds.dataset(tmp_path / "series").schema
+    assert {str(stored.field(name).type) for name in (*saved.features, "booked")} == {"binary"}
+    plain = to_daily_arrays(bookings, SERIES, saved.days, daily_means(*SALES_FEATURES))
+    assert_same_rows(saved.series(SALES_FEATURES, saved.days), plain)
+
+
+def test_a_cache_of_bookings_alone_knows_on_which_days_a_series_was_booked(spark, tmp_path):
+    months = {month: DayRange(date(2017, month, 1), date(2017, month, 28)) for month in (1, 2, 3)}
+    rows = [(month, "A", days.last, 1.0, 0) for month, days in months.items()]
+    bookings = spark.createDataFrame(rows, "store_nbr long, family string, date date, sales double, onpromotion long")
+    saved = SeriesCache.prepare_from_bookings(bookings, Location(spark, str(tmp_path)))
+    for month, days in months.items():
+        assert_same_rows(saved.series(found=saved.has_booking(days)).where("found").select("store_nbr"), [(month,)])
