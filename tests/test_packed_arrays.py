@@ -1,13 +1,13 @@
 """The series cache is built, stored and read in packed arrays."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.dataset as ds
 import pytest
 
 from shelfcast.columns import SERIES
-from shelfcast.operators.daily_arrays import daily_means, to_daily_arrays
+from shelfcast.operators.daily_arrays import DayRange, daily_means, realign, to_daily_arrays
 from shelfcast.operators.packed_arrays import DailyRows, gather_rows
 from shelfcast.plans.features.table import FeatureTable
 from shelfcast.plans.series.cache import CACHED_FEATURES, SALES_FEATURES, SeriesCache, cache_from_sources
@@ -76,3 +76,11 @@ def test_a_cache_of_bookings_alone_knows_on_which_days_a_series_was_booked(spark
     saved = SeriesCache.prepare_from_bookings(bookings, Location(spark, str(tmp_path)))
     for month, days in months.items():
         assert_same_rows(saved.series(found=saved.has_booking(days)).where("found").select("store_nbr"), [(month,)])
+
+
+@pytest.mark.parametrize(("first", "length"), [(-9, 5), (-3, 10), (4, 20), (30, 5000), (9000, 3)])
+def test_only_the_wanted_days_leave_the_files(cache, first, length):
+    days = DayRange.around([cache.days.first + timedelta(first)], 0, length)
+    wanted = cache.series(["sales"], days)
+    assert "substring(sales" in executed_plan(wanted)
+    assert_same_rows(wanted, cache.series(["sales"]).select(*SERIES, realign("sales", cache.days, days).alias("sales")))
