@@ -70,7 +70,7 @@ def cached_windows(cache: SeriesCache, pred_start: date, history: int = HISTORY)
     """The complete model input of every booked series for one start."""
     days = DayRange.around([pred_start], history, HORIZON)
     others = [name for name in cache.features if name != "sales"]
-    series = cache.series(days=days).join(cache.static().where("in_train").select(*SERIES, static_cat()), SERIES)
+    series = cache.booked_series(days)
     # The arrays span just the one window, so only sales are left to cut.
     windows = cut_windows(series.withColumn("pred_start", F.lit(pred_start)), days, history=history)
     return windows.select(*SERIES, "pred_start", "sales_hist", "sales_target", *others, "static_cat")

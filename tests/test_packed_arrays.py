@@ -84,3 +84,7 @@ def test_only_the_wanted_days_leave_the_files(cache, first, length):
     wanted = cache.series(["sales"], days)
     assert "substring(sales" in executed_plan(wanted)
     assert_same_rows(wanted, cache.series(["sales"]).select(*SERIES, realign("sales", cache.days, days).alias("sales")))
+
+
+def test_windows_are_cut_without_a_shuffle_however_many_series_there_are(cache, large_data_paths):
+    assert "Exchange" not in executed_plan(cached_windows(cache, date(2017, 7, 26)))
