@@ -1,5 +1,6 @@
 import csv
 import json
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -104,4 +105,5 @@ def test_every_sum_of_recent_promotions_is_crossed_once(spark, empty_dir):
     schema = "store_nbr bigint, family string, split string, onpromotion bigint, promo_roll_sum_7 double"
     facts = spark.createDataFrame([(store, "A", "train", 1, recent) for store in (1, 2) for recent in sums], schema)
     found = Categories.found_in(facts, spark.range(0), Tables(spark, empty_dir).stores)
-    assert_same_rows(found.crosses.select("cross_key.*"), [(1, recent, None) for recent in sums])
+    keys = map(tuple, found.crosses.select("cross_key.*").collect())
+    assert Counter(keys) == Counter((1, recent, None) for recent in sums)
